@@ -1,13 +1,15 @@
 """How stocks and sectors move with the policy rate, the dollar and inflation."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import ChainMap
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapehouse.functions.statistics import correlation, rolling_correlation, varies
+from tapehouse.functions.statistics import correlation, correlation_from_sums, varies
 from tapehouse.market import Tickers, open_market
 from tapehouse.models.dimensions import with_listing
 from tapehouse.models.economy import with_context
-from tapehouse.operators.timeseries import trailing
+from tapehouse.operators.timeseries import with_trailing_sums
 from tapehouse.schemas import BAR_KEY
 from tapehouse.settings import DEFAULTS, Settings, Since
 
@@ -77,13 +79,30 @@ def price_macro_correlation(
     return correlate_price_levels(market.facts("close_price", *RATE_AND_DOLLAR.values(), since=since, tickers=tickers))
 
 
+def _pair_terms(name: str, indicator: str) -> dict[str, Column]:
+    """What a correlation of the return with an indicator sums up; all 0 unless a fact has both.
+
+    The indicator is taken in whole millionths. Sums of whole numbers are exact, which matters for a level
+    that is large and barely moves.
+    """
+    daily_return, level = F.col("daily_return"), F.rint(F.col(indicator).cast("double") * 1e6)
+    paired = daily_return.isNotNull() & F.isnotnull(indicator)
+    x, y = (F.when(paired, side).otherwise(0.0) for side in (daily_return, level))
+    terms = {"count": paired.cast("double"), "x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
+    return {f"{name}_{term}": value for term, value in terms.items()}
+
+
 def roll_correlations(facts: DataFrame, window: int, min_pairs: int) -> DataFrame:
     """For every fact, the correlation of daily returns with each indicator over the last `window` facts."""
-    rolling = (
-        rolling_correlation(F.col("daily_return"), F.col(column), trailing(window), min_pairs).alias(name)
-        for name, column in ALL_INDICATORS.items()
-    )
-    return facts.select(*BAR_KEY, "daily_return", *rolling)
+    terms = {name: _pair_terms(name, indicator) for name, indicator in ALL_INDICATORS.items()}
+    all_terms = dict(ChainMap(*terms.values()))
+    summed = with_trailing_sums(facts.withColumns(all_terms), all_terms, [window])
+
+    def rolling(name: str) -> Column:
+        pairs, *sums = (F.col(f"{term}_{window}") for term in terms[name])
+        return F.when(pairs >= min_pairs, correlation_from_sums(pairs, *sums)).alias(name)
+
+    return summed.select(*BAR_KEY, "daily_return", *map(rolling, terms))
 
 
 def rolling_macro_correlations(

@@ -1,6 +1,7 @@
 """Price rounding, returns and percentage changes."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,17 +10,24 @@ from tapehouse.schemas import PERCENT, PRICE
 
 TRADING_DAYS_PER_YEAR = 252
 TICKS_PER_UNIT = 10_000
+# From here on, a quote rounds to more than a stored price can hold.
+PRICE_LIMIT = 99_999_999.99995
 
 
-def to_price(quote: Column) -> Column:
-    """Round a floating-point quote to a stored price, half to even; null if it is no number or too large."""
-    scaled = quote * TICKS_PER_UNIT
-    ticks = F.rint(scaled)
-    # `bround` goes through the number's text, which is slow, so it only decides the close calls.
-    close_call = F.abs(scaled - ticks) > 0.499
-    fast = ticks.cast("bigint").cast("decimal(13,0)") * F.lit("0.0001").cast("decimal(4,4)")
-    rounded = F.when(close_call, F.bround(quote, 4).try_cast(PRICE)).otherwise(fast.try_cast(PRICE))
-    return F.when(F.abs(quote) < 1e8, rounded)
+def quote_ticks(quote: Column) -> Column:
+    """A floating-point quote in whole ten-thousandths, half to even; null if it is no number or too large.
+
+    This gives what `bround` gives, without its slow detour through the number's text: the quote is compared
+    with the midpoint between its two neighbouring ticks, and only a quote equal to it is a tie.
+    """
+    midpoint = F.floor(quote * TICKS_PER_UNIT) + 0.5
+    nudge = F.signum(quote - midpoint / TICKS_PER_UNIT) / 4
+    return F.when(F.abs(quote) < PRICE_LIMIT, F.rint(midpoint + nudge).cast("bigint"))
+
+
+def price_of(ticks: Column) -> Column:
+    """Whole ten-thousandths as a stored price."""
+    return (ticks.cast("decimal(12,0)") * F.lit(Decimal(1) / TICKS_PER_UNIT)).cast(PRICE)
 
 
 def _ticks(price: Column) -> Column:

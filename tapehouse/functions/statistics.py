@@ -1,8 +1,11 @@
-"""Correlations that are null, never an error or NaN, where they are undefined."""
+"""Deviations and correlations that are null, never an error or NaN, where they are undefined."""
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Rounding leaves equal values a variance below this share of their mean square.
+ROUNDING_SHARE = 1e-14
+
 
 def varies(value: Column) -> Column:
     """Aggregate: whether the group holds two different values.
@@ -18,11 +21,17 @@ def correlation(x: Column, y: Column) -> Column:
     return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
-def rolling_correlation(x: Column, y: Column, frame: WindowSpec, min_pairs: int) -> Column:
-    """Pearson's correlation over the complete pairs of a window frame; null below `min_pairs` pairs.
+def deviation_from_sums(count: Column, total: Column, squares: Column) -> Column:
+    """The sample standard deviation of values with these sums: null below two values, 0 if all are equal."""
+    return F.when(count > 1, F.sqrt(_scatter(count, total, squares) / (count * (count - 1))))
 
-    A frame is accumulated row by row with no merging, so a constant side has a deviation of exactly zero.
-    """
-    x, y = F.when(y.isNotNull(), x.cast("double")), F.when(x.isNotNull(), y.cast("double"))
-    deviations = F.stddev_pop(x).over(frame) * F.stddev_pop(y).over(frame)
-    return F.when(F.count(x).over(frame) >= min_pairs, F.try_divide(F.covar_pop(x, y).over(frame), deviations))
+
+def correlation_from_sums(count: Column, x: Column, y: Column, xx: Column, yy: Column, xy: Column) -> Column:
+    """Pearson's correlation of pairs with these sums of values and products; null if either side is constant."""
+    return F.try_divide(count * xy - x * y, F.sqrt(_scatter(count, x, xx) * _scatter(count, y, yy)))
+
+
+def _scatter(count: Column, total: Column, squares: Column) -> Column:
+    """The variance times the squared count."""
+    scatter = count * squares - total * total
+    return F.when(scatter > ROUNDING_SHARE * count * squares, scatter).otherwise(0.0)

@@ -37,7 +37,7 @@ def _array_elements(payload: Column) -> Column:
     envelope = F.concat(F.lit('{"elements":'), payload, F.lit(',"closed":true}'))
     exact = F.try_variant_get(F.try_parse_json(envelope), "$", "struct<elements: array<variant>, closed: boolean>")
     split = F.from_json(envelope, "elements array<string>, closed boolean", STRICT_JSON)
-    one_by_one = F.struct(F.transform(split["elements"], F.try_parse_json).alias("elements"), split["closed"].alias("closed"))
+    one_by_one = split.withField("elements", F.transform(split["elements"], F.try_parse_json))
     closed = F.filter(F.array(F.coalesce(exact, one_by_one)), lambda parsed: parsed["closed"])
     return F.get(closed, 0)["elements"]
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -82,21 +82,27 @@ def build_examples(facts: DataFrame, known: DataFrame, split: date) -> DataFrame
         F.coalesce(F.lead("trade_date").over(along_history()) < split, F.lit(False)).alias("is_training"),
         _features().alias("features"),
     )
-    usable = checkpointed(examples.where(F.col("daily_return").isNotNull()).drop("daily_return"))
-    return usable.withColumn("features", array_to_vector("features"))
+    return checkpointed(examples.where(F.col("daily_return").isNotNull()).drop("daily_return"))
+
+
+def _fitted_score(estimator: LogisticRegression | LinearRegression, examples: DataFrame, label: Column) -> Column:
+    """Fit on the training rows and return the model's linear score as a plain expression; 0 without such rows."""
+    training = examples.where("is_training").select(
+        array_to_vector("features").alias("features"), label.cast("double").alias("label")
+    )
+    if training.isEmpty():
+        return F.lit(0.0)
+    model = estimator.fit(training)
+    terms = (F.col("features")[position] * float(weight) for position, weight in enumerate(model.coefficients))
+    return sum(terms, F.lit(model.intercept))
 
 
 def forecast_direction(examples: DataFrame) -> Forecast:
     """Logistic regression for `p_up`, the chance of a strictly higher next close. The loss is the log loss."""
     went_up, p_up = F.col("went_up"), F.col("p_up")
     rows = examples.withColumn("went_up", F.col("next_close") > F.col("close_price"))
-    training = rows.where("is_training").withColumn("label", went_up.cast("double"))
-    if training.isEmpty():
-        scored = rows.withColumn("p_up", F.lit(0.5))
-    else:
-        model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5).fit(training)
-        chance = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
-        scored = model.transform(rows).withColumn("p_up", _clip(chance, MIN_PROBABILITY, 1 - MIN_PROBABILITY))
+    score = _fitted_score(LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5), rows, went_up)
+    scored = rows.withColumn("p_up", _clip(1 / (1 + F.exp(-score)), MIN_PROBABILITY, 1 - MIN_PROBABILITY))
     loss = -F.log(F.when(went_up, p_up).when(~went_up, 1 - p_up))
     return _judged(scored.select(*BAR_KEY, "went_up", "is_training", "p_up"), loss, "Log loss")
 
@@ -105,13 +111,9 @@ def forecast_close(examples: DataFrame) -> Forecast:
     """Least squares for `predicted_close`. The loss is the squared error of the clipped fractional change."""
     close = F.col("close_price")
     actual = _clipped_move(simple_return(F.col("next_close"), close))
-    training = examples.where("is_training").withColumn("label", actual)
-    if training.isEmpty():
-        scored = examples.withColumn("prediction", F.lit(0.0))
-    else:
-        scored = LinearRegression(solver="normal", regParam=1e-9).fit(training).transform(examples)
-    predicted_close = (close * (1 + _clipped_move(F.col("prediction")))).alias("predicted_close")
-    predictions = scored.select(*BAR_KEY, "close_price", "next_close", "is_training", predicted_close)
+    change = _fitted_score(LinearRegression(solver="normal", regParam=1e-9), examples, actual)
+    predicted_close = (close * (1 + _clipped_move(change))).alias("predicted_close")
+    predictions = examples.select(*BAR_KEY, "close_price", "next_close", "is_training", predicted_close)
     return _judged(predictions, (F.col("predicted_close") / close - 1 - actual) ** 2, "Mean squared error")
 
 

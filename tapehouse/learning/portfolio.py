@@ -10,13 +10,16 @@ per trading day: minimise
     h(y) = ridge * |y|^2 + sum_i max(0, 1 - a_i . y)^2.
 
 Weights are proportional to the slacks max(0, 1 - a_i . y), and ridge / h(y) is a lower bound on the cost.
-Newton's method solves it in a few passes over the stocks (Keerthi and DeCoste, "A Modified Finite Newton
-Method for Fast Solution of Large Scale Linear SVMs", 2005), and the bound proves when to stop.
+Newton's method solves it in a few passes over the stocks, and the bound proves when to stop. A stock with
+a price spike puts a kink in h on which plain Newton steps stall, so the steps are taken on a smoothed h whose
+smoothing fades (Chen and Mangasarian, "A Class of Smoothing Functions for Nonlinear and Mixed Complementarity
+Problems", 1996).
 """
 
 import logging
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +38,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 log = logging.getLogger(__name__)
 
 RIDGE = 1e-4
-MAX_PASSES = 200
+MAX_STEPS = 200
+# The lengths tried for a Newton step, from a billionth of it to twice it.
+STEP_LENGTHS = np.concatenate([[0.0], np.exp2(np.arange(-240, 9) / 8)])
 
 
 def min_variance_weights(
@@ -54,24 +59,45 @@ def min_variance_weights(
 
 
 def _solve_dual(stocks: DataFrame, days: np.ndarray, ridge: float, tolerance: float) -> np.ndarray:
-    """Newton steps on h, halved whenever one overshoots."""
-    best, best_value = None, np.inf
-    trial = np.zeros(len(days))
-    for passes in range(1, MAX_PASSES + 1):
-        moments = _held_moments(stocks, days, trial)
-        gram, sums, held = moments[:-1, :-1], moments[-1, :-1], moments[-1, -1]
-        squared_slack = held - 2 * sums @ trial + trial @ gram @ trial
-        value = ridge * trial @ trial + squared_slack
-        if value >= best_value:
-            trial = (best + trial) / 2
-            continue
-        exposure, total_slack = sums - gram @ trial, held - sums @ trial
-        if held and exposure @ exposure + ridge * squared_slack <= (1 + tolerance) * ridge / value * total_slack**2:
-            log.info("The portfolio holds %d stocks after %d passes", held, passes)
-            return trial
-        best, best_value = trial, value
-        trial = np.linalg.solve(gram + ridge * np.eye(len(days)), sums)
-    raise ArithmeticError(f"No portfolio was proven near-optimal in {MAX_PASSES} passes")
+    """Two passes per step: one finds the Newton direction, and one the slope of h at every length along it."""
+    width = len(days)
+    dual, smoothing, smoothing_share = np.zeros(width), 0.0, 0.01
+    for steps in range(MAX_STEPS):
+        sums = _sum_over_stocks(stocks, days, partial(_newton_terms, dual=dual, smoothing=smoothing))
+        (count, total_slack, squared_slack), exposure, pull, curvature = np.split(sums, [3, 3 + width, 3 + 2 * width])
+        value = ridge * dual @ dual + squared_slack
+        if exposure @ exposure + ridge * squared_slack < (1 + tolerance) * ridge / value * total_slack**2:
+            log.info("Found the portfolio of %d stocks in %d steps", count, steps)
+            return dual
+        direction = np.linalg.solve(curvature.reshape(width, width) + ridge * np.eye(width), pull - ridge * dual)
+        along_step = partial(_pulls_along, dual=dual, direction=direction, smoothing=smoothing)
+        pulls = _sum_over_stocks(stocks, days, along_step)
+        slopes = ridge * (dual @ direction + STEP_LENGTHS * (direction @ direction)) - pulls
+        length = np.interp(0, slopes, STEP_LENGTHS)
+        dual = dual + length * direction
+        if length > 0.5:
+            smoothing_share /= 10
+        smoothing = smoothing_share * value / count
+    raise ArithmeticError(f"No portfolio was proven near-optimal in {MAX_STEPS} steps")
+
+
+def _smooth_slack(margin: np.ndarray, smoothing: float) -> np.ndarray:
+    """max(0, margin) with its corner rounded off."""
+    return (margin + np.sqrt(margin * margin + 4 * smoothing)) / 2
+
+
+def _newton_terms(vectors: np.ndarray, dual: np.ndarray, smoothing: float) -> np.ndarray:
+    """These stocks' share of the sums behind the cost, the gradient and the curvature, in one flat array."""
+    margin = 1 - vectors @ dual
+    slack, smooth = np.maximum(margin, 0), _smooth_slack(margin, smoothing)
+    curvature = (vectors.T * (smooth / (2 * smooth - margin))) @ vectors
+    totals = [len(vectors), slack.sum(), slack @ slack]
+    return np.concatenate([totals, slack @ vectors, smooth @ vectors, curvature.ravel()])
+
+
+def _pulls_along(vectors: np.ndarray, dual: np.ndarray, direction: np.ndarray, smoothing: float) -> np.ndarray:
+    speed = vectors @ direction
+    return speed @ _smooth_slack((1 - vectors @ dual)[:, None] - np.outer(speed, STEP_LENGTHS), smoothing)
 
 
 def _deviations(batch: pa.RecordBatch, days: np.ndarray) -> np.ndarray:
@@ -80,23 +106,16 @@ def _deviations(batch: pa.RecordBatch, days: np.ndarray) -> np.ndarray:
     return (returns - returns.mean(axis=1, keepdims=True)) / np.sqrt(max(len(days) - 1, 1))
 
 
-def _held_moments(stocks: DataFrame, days: np.ndarray, dual: np.ndarray) -> np.ndarray:
-    """The sum of (a_i, 1) times its transpose over the stocks with positive slack. Its size depends on days only."""
-    side = len(days) + 1
+def _sum_over_stocks(stocks: DataFrame, days: np.ndarray, terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Add up `terms` of every batch of vectors. The result's size depends on the days and not on the stocks."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((side, side))
-        for batch in batches:
-            vectors = _deviations(batch, days)
-            held = np.pad(vectors[vectors @ dual < 1], ((0, 0), (0, 1)), constant_values=1)
-            total += held.T @ held
-        yield pa.record_batch({"cell": np.arange(side * (side + 1) // 2), "part": total[np.triu_indices(side)]})
+        total = sum((terms(_deviations(batch, days)) for batch in batches), terms(np.zeros((0, len(days)))))
+        yield pa.record_batch({"cell": np.arange(len(total)), "part": total})
 
     parts = stocks.select("points").mapInArrow(sum_partition, "cell bigint, part double")
-    cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow().sort_by("cell")
-    upper = np.zeros((side, side))
-    upper[np.triu_indices(side)] = cells["total"].to_numpy()
-    return upper + np.triu(upper, 1).T
+    cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
+    return cells.sort_by("cell")["total"].to_numpy()
 
 
 def _slacks(stocks: DataFrame, days: np.ndarray, dual: np.ndarray) -> DataFrame:
@@ -113,4 +132,5 @@ def min_variance_portfolio(
     spark: SparkSession, data_dir: str, since: Since = "1Y", min_observations: int = 200, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The mix of all regularly traded stocks, without short positions, that varied least over the period."""
-    return min_variance_weights(open_market(spark, data_dir, settings).facts("daily_return", since=since), min_observations)
+    facts = open_market(spark, data_dir, settings).facts("daily_return", since=since)
+    return min_variance_weights(facts, min_observations)

@@ -34,17 +34,17 @@ def _per_stock_columns(bars: DataFrame, stocks: DataFrame, holidays: DataFrame,
     return sessions.join(stocks.select("ticker", "stock_id"), "ticker")
 
 
-def _completed(sessions: DataFrame, context: DataFrame) -> DataFrame:
+def _completed(sessions: DataFrame, stocks: DataFrame, context: DataFrame) -> DataFrame:
     """Add the part of a fact that depends on its date: the rank among all stocks, and the economy."""
-    facts = with_intraday_moves(with_context(with_volatility_percentile(sessions), context))
-    return facts.withColumn("date_id", date_id(F.col("trade_date"))).select(*FACT_COLUMNS)
+    facts = with_intraday_moves(with_context(with_volatility_percentile(sessions, stocks.count()), context))
+    return facts.withColumn("date_id", date_id(F.col("trade_date"))).selectExpr(*FACT_COLUMNS)
 
 
 def daily_facts(
     bars: DataFrame, stocks: DataFrame, holidays: DataFrame, context: DataFrame, since: date | None = None
 ) -> DataFrame:
     """The fact rows from `since` on, or all of them. They are the same rows either way."""
-    return _completed(_per_stock_columns(bars, stocks, holidays, since), context)
+    return _completed(_per_stock_columns(bars, stocks, holidays, since), stocks, context)
 
 
 def restated_facts(
@@ -66,7 +66,7 @@ def restated_facts(
     remeasured = _per_stock_columns(bars.join(late, "ticker"), stocks, holidays, since=None)
     remeasured = remeasured.where(affected).drop("first_late")
     unaffected = stored.join(late, "ticker", "left").where(~F.coalesce(affected, F.lit(False)))
-    current = _completed(remeasured.unionByName(unaffected.select(*remeasured.columns)), context)
+    current = _completed(remeasured.unionByName(unaffected.select(*remeasured.columns)), stocks, context)
 
     values = F.struct(*(name for name in FACT_COLUMNS if name not in BAR_KEY))
     before = stored.select(*BAR_KEY, "build_no", values.alias("_before"))

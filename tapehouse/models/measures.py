@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.prices import annualized_volatility, simple_return
+from tapehouse.functions.statistics import deviation_from_sums
 from tapehouse.models.staging import clean_bars
 from tapehouse.operators.ranking import percent_rank
-from tapehouse.operators.timeseries import along_history, so_far, trailing
+from tapehouse.operators.timeseries import along_history, so_far, with_trailing_sums
 from tapehouse.schemas import BAR_KEY, RAW_STOCKS, RETURN_COLUMNS, VOLATILITY_COLUMNS
 from tapehouse.settings import DEFAULTS, Settings
 from tapehouse.sources.warehouse import open_tables
@@ -33,31 +34,46 @@ def with_measures(bars: DataFrame, *names: str, price: str = "close_price") -> D
     """
     if not names:
         return bars
-    close, history = F.col(price), along_history()
-    lags = {name: lag for name, lag in RETURN_LAGS.items() if name in names or name == "daily_return"}
-    first_pass = {name: simple_return(close, F.lag(close, lag).over(history)) for name, lag in lags.items()}
-    if "ytd_return" in names:
-        same_year = F.year(F.lag("trade_date").over(history)).eqNullSafe(F.year("trade_date"))
-        first_pass["_year_opener"] = F.when(~same_year, close)
-    second_pass = {name: _running_measure(name, close) for name in names if name not in RETURN_LAGS}
-    return bars.withColumns(first_pass).withColumns(second_pass).select(*bars.columns, *names)
+    close, history, daily = F.col(price), along_history(), F.col("daily_return")
+    previous = {"_previous": F.lag(close).over(history), "_previous_date": F.lag("trade_date").over(history)}
+    opens_year = ~F.year("_previous_date").eqNullSafe(F.year("trade_date"))
+    rows = bars.withColumns(previous).withColumns(
+        {"daily_return": simple_return(close, F.col("_previous")), "_year_opener": F.when(opens_year, close)}
+    )
+    # The other returns come last, so that the rows stay narrow through the window passes before them.
+    bases = {name: _base_price(name, close) for name in names if name in RETURN_COLUMNS and name != "daily_return"}
+    rolling = [name for name in names if name not in RETURN_COLUMNS]
+    if rolling:
+        move = F.zeroifnull(daily)
+        terms = {"_count": daily.isNotNull().cast("double"), "_total": move, "_squares": move * move}
+        rows = with_trailing_sums(rows.withColumns(terms), terms, {REACH[name] for name in rolling})
+    measures = {name: simple_return(close, F.col(name)) for name in bases} | {name: _rolling(name) for name in rolling}
+    return rows.withColumns(bases).withColumns(measures).selectExpr(*bars.columns, *names)
+
+
+def _base_price(name: str, close: Column) -> Column:
+    if name == "ytd_return":
+        return F.last("_year_opener", ignorenulls=True).over(so_far())
+    return F.lag(close, RETURN_LAGS[name]).over(along_history())
 
 
-def _running_measure(name: str, close: Column) -> Column:
-    if name == "ytd_return":
-        return simple_return(close, F.last("_year_opener", ignorenulls=True).over(so_far()))
+def _rolling(name: str) -> Column:
+    count, total, squares = (F.col(f"{term}_{REACH[name]}") for term in ("_count", "_total", "_squares"))
     if name in MEAN_WINDOWS:
-        return F.avg("daily_return").over(trailing(REACH[name]))
-    deviation = F.stddev_samp("daily_return").over(trailing(REACH[name]))
+        return F.try_divide(total, count)
+    deviation = deviation_from_sums(count, total, squares)
     return annualized_volatility(deviation) if name == "annualized_volatility" else deviation
 
 
-def with_volatility_percentile(measured: DataFrame) -> DataFrame:
-    """Rank each bar's 30-day volatility among all stocks that day. A ticker's first bar has no rank."""
-    has_return = F.col("daily_return").isNotNull()
-    return percent_rank(
-        measured, "volatility_30d", per="trade_date", name="volatility_percentile", member="ticker", eligible=has_return
-    )
+def with_volatility_percentile(measured: DataFrame, stock_count: int | None = None) -> DataFrame:
+    """Rank each bar's 30-day volatility among all stocks that day. A ticker's first bar has no rank.
+
+    A known `stock_count` bounds the rows of a day, which lets a small market take a shorter way.
+    """
+    marked = measured.withColumn("_has_return", F.isnotnull("daily_return"))
+    ranked = percent_rank(marked, "volatility_30d", ["trade_date", "_has_return"], "_share", "ticker", stock_count)
+    percentile = F.when(F.col("_has_return"), F.col("_share"))
+    return ranked.withColumn("volatility_percentile", percentile).drop("_has_return", "_share")
 
 
 def returns_model(bars: DataFrame, price: str = "close_price") -> DataFrame:
@@ -65,11 +81,11 @@ def returns_model(bars: DataFrame, price: str = "close_price") -> DataFrame:
     return with_measures(bars.select(*BAR_KEY, price), *RETURN_COLUMNS, price=price)
 
 
-def volatility_model(bars: DataFrame) -> DataFrame:
+def volatility_model(bars: DataFrame, stock_count: int | None = None) -> DataFrame:
     """Rolling volatility, mean returns and the day's volatility rank of every bar that has a return."""
     names = ("daily_return", *VOLATILITY_COLUMNS, *MEAN_WINDOWS)
     measured = with_measures(bars, *names).select(*BAR_KEY, *names)
-    return with_volatility_percentile(measured.where(F.col("daily_return").isNotNull()))
+    return with_volatility_percentile(measured.where(F.col("daily_return").isNotNull()), stock_count)
 
 
 def stock_returns(
@@ -81,4 +97,5 @@ def stock_returns(
 
 def stock_volatility(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Volatility over 7, 30 and 90 returns for every bar, and where it ranks among all stocks that day."""
-    return volatility_model(clean_bars(open_tables(spark, data_dir).read(RAW_STOCKS), settings))
+    raw_stocks = open_tables(spark, data_dir).read(RAW_STOCKS)
+    return volatility_model(clean_bars(raw_stocks, settings), raw_stocks.select("ticker").distinct().count())

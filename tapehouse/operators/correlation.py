@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.operators.ranking import top
@@ -76,7 +76,7 @@ def nearest_series(series: DataFrame, count: int, min_days: int, block_size: int
                 scores[rows, best] = -np.inf
         return pa.concat_tables(found)
 
-    candidates = _map_tiles(series, best_of_tile, min_days, block_size)
+    candidates = _map_tiles(_with_group_size(series), best_of_tile, min_days, block_size)
     return top(candidates, count, [F.desc("correlation"), "other"], per=["name"])
 
 
@@ -89,7 +89,7 @@ def spanning_links(series: DataFrame, threshold: float, min_days: int, block_siz
     def forest_of_tile(tile: Tile) -> pa.Table:
         return tile.pairs(*_spanning_forest(tile.correlation >= threshold))
 
-    return _map_tiles(series, forest_of_tile, min_days, block_size).select("name", "other")
+    return _map_tiles(_with_group_size(series), forest_of_tile, min_days, block_size).select("name", "other")
 
 
 def correlation_matrix(series: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -99,18 +99,24 @@ def correlation_matrix(series: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
         views = tile.both_ways()
         return pa.concat_tables(view.pairs(*np.indices(view.correlation.shape).reshape(2, -1)) for view in views)
 
-    return _map_tiles(series, cells_of_tile, 2, block_size)
+    sized = series.withColumn("group_size", F.count("*").over(Window.partitionBy("group")))
+    return _map_tiles(sized, cells_of_tile, 2, block_size)
+
+
+def _with_group_size(series: DataFrame) -> DataFrame:
+    """The sizes are counted and joined back, since a window would take a huge group through one task."""
+    return series.join(series.groupBy("group").agg(F.count("*").alias("group_size")), "group")
 
 
 def _map_tiles(series: DataFrame, reduce: Callable[[Tile], pa.Table], min_days: int, block_size: int) -> DataFrame:
     """Send each series to the tiles of its block and let `reduce` pick pairs from every tile."""
-    blocks = series.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    placed = series.join(blocks, "group").select(
+    blocks = F.ceil(F.col("group_size") / block_size)
+    placed = series.select(
         "group",
         "name",
         "points",
-        F.pmod(F.xxhash64("name"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
+        F.pmod(F.xxhash64("name"), blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
     )
     corners = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
 

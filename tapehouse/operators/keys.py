@@ -1,30 +1,27 @@
 """Choosing one row per key, and matching keys against a much larger table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.operators.ranking import top
+
 # A key is a few dozen bytes, so this many of them make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that comes first by the `order` columns."""
-    return _one_per_key(rows, key, order, F.min_by)
+    """The row of each key that comes first by the `order` columns.
+
+    Each task sends on only its own first row of a key, so a hot key costs one row per task in the shuffle.
+    """
+    return top(rows, 1, order, per=key).drop("place")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last by the `order` columns."""
-    return _one_per_key(rows, key, order, F.max_by)
-
-
-def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """An aggregate rather than a window: each task sends on one row per key, however hot the key is."""
-    values = [name for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(pick(F.struct(*values), F.struct(*order)).alias("_row")).select(*key, "_row.*")
+    return top(rows, 1, [F.desc(name) for name in order], per=key).drop("place")
 
 
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:

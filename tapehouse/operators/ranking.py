@@ -7,11 +7,20 @@ from pyspark.sql import functions as F
 
 from tapehouse.runtime import checkpointed, spread
 
+# One task sorts this many rows in a second or two.
+MAX_ROWS_PER_SORT = 250_000
+
 # Values are compared in steps of 2**-40 of a doubling, so that noise in the last bits breaks no tie.
-_LEVELS_PER_DOUBLING = 2**40
+_LEVEL_BITS = 40
 # Levels for zero and null, below that of the smallest positive double, 2**-1074.
-_ZERO_LEVEL = -2_000 * _LEVELS_PER_DOUBLING
-_NULL_LEVEL = -3_000 * _LEVELS_PER_DOUBLING
+_ZERO_LEVEL = -2_000 << _LEVEL_BITS
+_NULL_LEVEL = -3_000 << _LEVEL_BITS
+
+
+def salt(member: str, pieces: int) -> Column:
+    """A number below `pieces` that scatters a hot key's rows. It is a hash, so a retried task gets the same."""
+    # Spark takes any remainder for nullable and would guard each join on it with a filter.
+    return F.coalesce(F.pmod(F.xxhash64(member), F.lit(pieces)), F.lit(0))
 
 
 def top(rows: DataFrame, count: int, order: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
@@ -57,31 +66,41 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
 
 def percent_rank(
-    rows: DataFrame, value: str, per: str, name: str, member: str, eligible: Column | None = None
+    rows: DataFrame, value: str, per: Sequence[str], name: str, member: str, largest_group: int | None = None
 ) -> DataFrame:
-    """Add the exact percent rank, nulls first, of a non-negative `value` within groups of any size.
+    """Add the exact percent rank, nulls first, of a non-negative `value` within each group.
+
+    A group is sorted in one task only if the caller knows `largest_group` and it is small. The `per` columns
+    must not be null, and `member` should tell a group's rows apart.
+    """
+    if largest_group is None or largest_group > MAX_ROWS_PER_SORT:
+        return _banded_percent_rank(rows, value, per, name, member)
+    return rows.withColumn(name, F.percent_rank().over(Window.partitionBy(*per).orderBy(_level(value))))
+
+
+def _level(value: str) -> Column:
+    """A whole number that orders like the value, on a logarithmic scale."""
+    tie_level = F.when(F.isnull(value), _NULL_LEVEL).otherwise(_ZERO_LEVEL)
+    return F.coalesce(F.rint(F.log2(value) * 2**_LEVEL_BITS).cast("bigint"), tie_level)
+
+
+def _banded_percent_rank(rows: DataFrame, value: str, per: Sequence[str], name: str, member: str) -> DataFrame:
+    """The percent rank in groups of any size, at the price of a second pass over the rows.
 
     A group is cut into narrow bands of the value. A row's rank is its rank inside its band plus the sizes
     of the bands below, so the band, not the group, is the unit of work. Nulls and zeros come in crowds
     that no cut separates; they are scattered by `member`, which is harmless because all of them tie.
-    Rows that are not `eligible` are kept, with a null rank, and count for nobody.
     """
     pieces = spread(rows.sparkSession)
-    amount = F.col(value)
-    level = (
-        F.when(amount > 0, F.rint(F.log2(amount) * _LEVELS_PER_DOUBLING).cast("bigint"))
-        .when(amount.isNotNull(), _ZERO_LEVEL)
-        .otherwise(_NULL_LEVEL)
-    )
-    banded = rows.withColumn("_level", level).withColumns(
+    level = F.col("_level")
+    banded = rows.withColumn("_level", _level(value)).withColumns(
         {
-            "_band": F.floor(F.col("_level") / (_LEVELS_PER_DOUBLING // pieces)),
-            "_salt": F.when(amount > 0, 0).otherwise(F.pmod(F.hash(member), F.lit(pieces))),
-            "_eligible": F.lit(True) if eligible is None else eligible,
+            "_band": F.shiftright(level, _LEVEL_BITS - (pieces - 1).bit_length()),
+            "_salt": F.when(level > _ZERO_LEVEL, 0).otherwise(salt(member, pieces)),
         }
     )
-    cell = [per, "_eligible", "_band", "_salt"]
-    group = Window.partitionBy(per, "_eligible").orderBy("_band")
+    cell = [*per, "_band", "_salt"]
+    group = Window.partitionBy(*per).orderBy("_band")
     lower_bands = group.rangeBetween(Window.unboundedPreceding, -1)
     all_bands = group.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sizes = banded.groupBy(*cell).count()
@@ -90,6 +109,6 @@ def percent_rank(
         F.coalesce(F.sum("count").over(lower_bands), F.lit(0)).alias("_below"),
         F.greatest(F.sum("count").over(all_bands) - 1, F.lit(1)).alias("_others"),
     )
-    ranked = banded.withColumn("_rank", F.rank().over(Window.partitionBy(*cell).orderBy("_level")))
+    ranked = banded.withColumn("_rank", F.rank().over(Window.partitionBy(*cell).orderBy(level)))
     share = (F.col("_below") + F.col("_rank") - 1) / F.col("_others")
-    return ranked.join(offsets, cell).select(*rows.columns, F.when(F.col("_eligible"), share).alias(name))
+    return ranked.join(offsets, cell, "left").select(*rows.columns, share.alias(name))

@@ -4,15 +4,19 @@ The raw table holds one bar per ticker and date, so the calendar bounds every pa
 by tickers, and no ticker can outweigh the others by more than its age.
 """
 
+from collections.abc import Collection
 from datetime import date
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapehouse.operators.ranking import top
+from tapehouse.operators.ranking import salt, top
 from tapehouse.runtime import spread
 from tapehouse.settings import DateRange
 
+_BLOCK_ROWS = 10
+
 
 def along_history() -> WindowSpec:
     """A ticker's rows in date order. All windows built on it share one shuffle and one sort."""
@@ -29,6 +33,28 @@ def so_far() -> WindowSpec:
     return along_history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def with_trailing_sums(rows: DataFrame, terms: Collection[str], lengths: Collection[int]) -> DataFrame:
+    """Add a column `<term>_<length>` with the sum of each column in `terms` over the last `length` rows.
+
+    Spark adds up a sliding frame afresh for every row. Here only short blocks are summed that way, and a
+    long frame is put together from a few lagged blocks, which is several times faster. Unlike a difference
+    of running totals, it keeps no rounding error from a spike that has left the frame. Terms must not be null.
+    """
+    history = "PARTITION BY ticker ORDER BY trade_date"
+    heads = {length: (length - 1) % _BLOCK_ROWS + 1 for length in lengths}
+
+    def block(term: str, size: int) -> str:
+        return f"sum({term}) OVER ({history} ROWS {size - 1} PRECEDING) AS {term}_block_{size}"
+
+    def frame(term: str, length: int) -> str:
+        lags = range(heads[length], length, _BLOCK_ROWS)
+        earlier = "".join(f" + lag({term}_block_{_BLOCK_ROWS}, {lag}, 0) OVER ({history})" for lag in lags)
+        return f"{term}_block_{heads[length]}{earlier} AS {term}_{length}"
+
+    blocks = rows.selectExpr("*", *starmap(block, product(terms, {_BLOCK_ROWS, *heads.values()})))
+    return blocks.selectExpr(*rows.columns, *starmap(frame, product(terms, lengths)))
+
+
 def every_day(spark: SparkSession, dates: DateRange, name: str) -> DataFrame:
     """One row per calendar day, in a column called `name`."""
     offsets = spark.range((dates.end - dates.start).days + 1, numPartitions=1)
@@ -54,7 +80,7 @@ def with_previous_close(rows: DataFrame, bars: DataFrame, name: str, member: str
     timeline, and the answer is joined back on a key salted by `member`, so a hot key is spread out.
     """
     key = ["ticker", "trade_date", "_salt"]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(member), F.lit(spread(rows.sparkSession))))
+    salted = rows.withColumn("_salt", salt(member, spread(rows.sparkSession)))
     closes = bars.select("ticker", "trade_date", F.col("close_price").alias(name))
     timeline = salted.select(*key).distinct().unionByName(closes, allowMissingColumns=True)
     # Within a date the questions sort before the bar, so they don't see it.

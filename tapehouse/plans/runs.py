@@ -7,7 +7,7 @@ resumed by starting it again, and a finished one can be repeated without changin
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass, field, replace
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,11 +80,8 @@ def run_daily(
     settings: Settings = DEFAULTS,
 ) -> RunReport:
     """Load what was fetched on the run's UTC day for the last few dates, gate, extend the marts and test."""
-    if run_time.tzinfo is None:
-        raise ValueError("The run time needs a time zone")
-    moment = run_time.astimezone(UTC)
-    settings = replace(settings, as_of=moment.date(), run_at=moment.time(), lookback_days=lookback_days)
-    loads = _load_feeds(warehouse, landing, FEEDS, settings.lookback, moment, fetched_on=settings.as_of)
+    settings = replace(settings.at(run_time), lookback_days=lookback_days)
+    loads = _load_feeds(warehouse, landing, FEEDS, settings.lookback, run_time, fetched_on=settings.as_of)
 
     this_run = DateRange(settings.as_of, settings.as_of)
     raw_stocks, raw_indicators = warehouse.read(RAW_STOCKS), warehouse.read(RAW_INDICATORS)

@@ -44,9 +44,8 @@ def judge_daily_loads(raw_stocks: DataFrame, raw_indicators: DataFrame, runs: Da
         return by_run.agg(*(count.alias(name) for name, count in counts.items()))
 
     close = F.col("close_price")
-    stocks = per_run(
-        raw_stocks, stock_rows=F.count("*"), null_prices=F.count_if(close.isNull()), invalid_prices=F.count_if(close <= 0)
-    )
+    faults = {"null_prices": F.count_if(close.isNull()), "invalid_prices": F.count_if(close <= 0)}
+    stocks = per_run(raw_stocks, stock_rows=F.count("*"), **faults)
     indicators = per_run(
         raw_indicators, indicator_rows=F.count("*"), null_values=F.count_if(F.col("indicator_value").isNull())
     )

@@ -149,7 +149,7 @@ REJECTED_SERIES = TableSpec(
     key=("response_id", "record_no"),
 )
 REJECTED_LISTINGS = TableSpec(
-    "rejected_listing_lines", {**LISTING_LINES.columns, "reason": "string"}, key=("line_id",)
+    "rejected_listing_lines", {**LISTING_LINES.columns, "reason": "string"}, key=("file_name", "line_id")
 )
 
 # The star schema.
@@ -223,4 +223,5 @@ DATA_TEST_RESULTS = TableSpec(
 
 SEED_TABLES = (STOCK_METADATA, SERIES_CATALOG, SECTOR_RULES, MARKET_PERIODS, MARKET_HOLIDAYS)
 RAW_TABLES = (RAW_STOCKS, RAW_INDICATORS)
+QUARANTINE_TABLES = (REJECTED_BARS, REJECTED_SERIES, REJECTED_LISTINGS)
 MART_TABLES = (DIM_DATE, DIM_STOCK, DIM_INDICATOR, FACT_DAILY_MARKET)

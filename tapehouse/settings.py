@@ -3,7 +3,7 @@
 import logging
 import re
 from calendar import monthrange
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time, timedelta
 from typing import NamedTuple
 
@@ -78,6 +78,13 @@ class Settings:
         """The instant of the business date's run; `run_at` is a UTC time of day."""
         return datetime.combine(self.as_of, self.run_at, UTC)
 
+    def at(self, run_time: datetime) -> "Settings":
+        """These settings for a run at another instant."""
+        if run_time.tzinfo is None:
+            raise ValueError("The run time needs a time zone")
+        moment = run_time.astimezone(UTC)
+        return replace(self, as_of=moment.date(), run_at=moment.time())
+
     def series_code(self, column: str) -> str:
         """The code of the core series that fills `column`."""
         return {series.column: series.code for series in self.core_series}[column]

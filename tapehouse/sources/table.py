@@ -201,13 +201,13 @@ class StoredTable:
     def _write_batch(self, rows: DataFrame, batch: str) -> tuple[int, int | None]:
         """Write evenly sized files and return the row count and the highest serial id.
 
-        Dated rows are clustered by month, so that a date filter skips most files of a year by their
-        statistics. Rebalancing splits a month that is too large for one task.
+        Rebalancing gives a small year one file and splits a large one over many tasks. Rows are sorted by
+        date, so that a date filter skips most of a year by the files' statistics.
         """
         dated = self.spec.date_column
         if dated:
-            rows = rows.withColumns({"_year": F.year(dated), "_month": F.month(dated)})
-            rows = rows.hint("rebalance", "_year", "_month").sortWithinPartitions("_year", dated).drop("_month")
+            by_year = rows.withColumn("_year", F.year(dated)).hint("rebalance", "_year")
+            rows = by_year.sortWithinPartitions("_year", dated)
         seen = Observation()
         top_serial = F.max(self.spec.serial_column or F.lit(0))
         writer = rows.observe(seen, F.count("*").alias("count"), top_serial.alias("top_serial")).write

@@ -30,7 +30,7 @@ HOURLY_HEALTH = TableSpec(
 def classify_deliveries(landed: DataFrame, lookback_days: int) -> DataFrame:
     """Each landed row's UTC hour and outcome. A bar is old if no daily extraction would have asked for it."""
     fetch_date = utc_date(F.col("fetched_at"))
-    age = F.datediff(fetch_date, "bar.trade_date")
+    age = F.datediff(fetch_date, "trade_date")
     outcome = (
         F.when(F.col("reason").isNotNull(), "rejected")
         .when(age < 0, "future_bars")
