@@ -11,7 +11,7 @@ from tapehouse.functions.prices import earliest, latest, percent_change
 from tapehouse.market import Tickers, open_market
 from tapehouse.models.dimensions import with_listing
 from tapehouse.models.economy import latest_known, with_context
-from tapehouse.operators.timeseries import along_history, so_far, trailing
+from tapehouse.operators.timeseries import along_history, opens_year, so_far, with_trailing_sums
 from tapehouse.schemas import BAR_KEY, OHLC
 from tapehouse.settings import DEFAULTS, STANDARD_PERIODS, Settings, Since
 
@@ -67,9 +67,13 @@ def historical_volatility(
 def with_trend(facts: DataFrame, average_days: int = 30) -> DataFrame:
     """Add the moving average of the close and the year-to-date change, both over trading days only."""
     close = F.col("close_price")
-    year_so_far = so_far().partitionBy("ticker", F.year("trade_date"))
-    averaged = facts.withColumn(f"ma_{average_days}d", F.avg(close.cast("double")).over(trailing(average_days)))
-    return averaged.withColumn("ytd_return_pct", percent_change(close, F.first(close).over(year_so_far)))
+    terms = {"_days": F.lit(1), "_closes": close.cast("double")}
+    marked = facts.withColumns(terms).withColumn("_opener", F.when(opens_year(), close))
+    trend = {
+        f"ma_{average_days}d": F.col(f"_closes_{average_days}") / F.col(f"_days_{average_days}"),
+        "ytd_return_pct": percent_change(close, F.last("_opener", ignorenulls=True).over(so_far())),
+    }
+    return with_trailing_sums(marked, terms, [average_days]).withColumns(trend).select(*facts.columns, *trend)
 
 
 def stock_performance_view(

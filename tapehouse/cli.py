@@ -10,7 +10,7 @@ from contextlib import suppress
 from dataclasses import asdict, replace
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse import schemas
@@ -26,10 +26,10 @@ from tapehouse.plans.incremental import merge_late_facts
 from tapehouse.plans.maintenance import describe_tables
 from tapehouse.plans.runs import FEEDS, run_backfill, run_daily
 from tapehouse.plans.series_backfill import WINDOW_YEARS, backfill_dry_run, backfill_series
-from tapehouse.quality import FAIL, CheckFailed
 from tapehouse.quality.feeds import missing_entities
 from tapehouse.quality.gates import FULL_HISTORY, Minimums
 from tapehouse.quality.validation import layer_validation_report
+from tapehouse.quality.verdicts import FAIL, CheckFailed
 from tapehouse.runtime import build_session, cached
 from tapehouse.settings import DEFAULTS, DateRange, Settings
 from tapehouse.sources.downloads import read_listing_files, read_series_files, read_vendor_files
@@ -84,9 +84,10 @@ class Commands:
         self.warehouse.adopt(self.landing, *filter(self.landing.find, specs))
 
     def seed(self) -> None:
-        """Replace the configuration tables with those in a folder."""
+        """Replace or extend the configuration tables with those in a folder."""
+        write = StoredTable.insert_absent if self.args.keep_existing else StoredTable.replace
         for spec in filter(self.landing.find, schemas.SEED_TABLES):
-            self.warehouse.table(spec).replace(self.landing.read(spec, verify=True))
+            write(self.warehouse.table(spec), self.landing.read(spec, verify=True))
 
     def daily(self) -> bool:
         """Load the last days of both feeds, gate, append new facts and test."""
@@ -105,7 +106,7 @@ class Commands:
         if self.args.dry_run:
             self._emit(backfill_dry_run(self.spark, self.args.warehouse, years, self.settings))
         else:
-            landed = self.landing.read(schemas.LANDED_SERIES, verify=True)
+            landed = self.landing.read_feed(schemas.LANDED_SERIES)
             self._emit(backfill_series(self.warehouse, landed, self.args.code, years, self.settings))
 
     def fill_dollar(self) -> None:
@@ -193,13 +194,18 @@ class Commands:
 
     def _emit(self, rows: DataFrame) -> None:
         if self.args.order_by:
-            rows = rows.orderBy(*self.args.order_by)
+            rows = rows.orderBy(*map(_sort_key, self.args.order_by))
         if self.args.out:
             rows.write.parquet(self.args.out)
         else:
             rows.show(self.args.show, truncate=60)
 
 
+def _sort_key(text: str) -> Column:
+    name, _, direction = text.partition(":")
+    return F.desc_nulls_last(name) if direction == "desc" else F.asc_nulls_last(name)
+
+
 def _instant(text: str) -> datetime:
     """An ISO date or time, in UTC unless it names an offset."""
     moment = datetime.fromisoformat(text)
@@ -230,12 +236,15 @@ def build_parser() -> argparse.ArgumentParser:
         if prints_rows:
             sub.add_argument("--out", help="write all rows to this new folder as Parquet")
             sub.add_argument("--show", type=int, default=50, help="how many rows to print without --out")
-            sub.add_argument("--order-by", nargs="+", metavar="COLUMN")
+            sub.add_argument("--order-by", nargs="+", metavar="COLUMN[:desc]", help="nulls always sort last")
         return sub
 
-    for method in (Commands.adopt, Commands.seed, Commands.fill_dollar):
+    for method in (Commands.adopt, Commands.fill_dollar):
         command(method, "warehouse", "landing")
 
+    seed = command(Commands.seed, "warehouse", "landing")
+    seed.add_argument("--keep-existing", action="store_true", help="only add rows whose key is new")
+
     daily = command(Commands.daily, "warehouse", "landing")
     daily.add_argument("--lookback-days", type=int, default=DEFAULTS.lookback_days)
 

@@ -33,3 +33,11 @@ def parse_day_month_year(text: Column) -> Column:
 def parse_plain_decimal(text: Column) -> Column:
     """A number such as '-8.25', with optional spaces around it, that fits a stored value; else null."""
     return F.when(text.rlike(r"\A *-?\d+(\.\d+)? *\z"), text.try_cast(VALUE))
+
+
+def parsed_once(**parsers: Column) -> Column:
+    """Generator: the given columns, computed once per row however many filters test them.
+
+    Spark moves a filter below an ordinary projection by copying the projected expressions into it.
+    """
+    return F.inline(F.array(F.struct(*(parser.alias(name) for name, parser in parsers.items()))))

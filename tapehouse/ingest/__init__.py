@@ -3,15 +3,3 @@
 Every load quarantines what it can't use and inserts only keys that are new, in one commit. The first
 write of a key wins, so a load can be repeated or resumed at any point.
 """
-
-from dataclasses import dataclass
-
-from tapehouse.sources.table import Written
-
-
-@dataclass(frozen=True)
-class LoadResult:
-    """What a load added to its table and to the quarantine."""
-
-    inserted: Written
-    quarantined: Written

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.ingest import LoadResult
+from tapehouse.ingest.result import LoadResult
 from tapehouse.operators.keys import first_per_key, last_per_key
 from tapehouse.runtime import in_parallel
 from tapehouse.schemas import LISTING_COLUMNS, LISTING_LINES, MAX_TICKER_LENGTH, REJECTED_LISTINGS, STOCK_METADATA

@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.functions.text import parse_day_month_year, parse_plain_decimal
-from tapehouse.ingest import LoadResult
+from tapehouse.functions.text import parse_day_month_year, parse_plain_decimal, parsed_once
+from tapehouse.ingest.result import LoadResult
 from tapehouse.operators.keys import first_per_key
 from tapehouse.runtime import cached, in_parallel
 from tapehouse.schemas import LANDED_SERIES, OBSERVATION_KEY, RAW_INDICATORS, REJECTED_SERIES, SERIES_CATALOG
@@ -64,8 +64,8 @@ def inspect_records(landed: DataFrame) -> DataFrame:
     record = F.col("record")
     # An unquoted number only becomes a double if it isn't written as a plain decimal.
     value_text = F.when(F.schema_of_variant(record["valor"]) != "DOUBLE", record["valor"].cast("string"))
-    parsed = exploded.withColumn("record", F.try_variant_get("element", "$", RECORD_SCHEMA)).withColumns(
-        {"ref_date": parse_day_month_year(record["data"]), "indicator_value": parse_plain_decimal(value_text)}
+    parsed = exploded.withColumn("record", F.try_variant_get("element", "$", RECORD_SCHEMA)).select(
+        "*", parsed_once(ref_date=parse_day_month_year(record["data"]), indicator_value=parse_plain_decimal(value_text))
     )
     flaw = F.when(F.col("ref_date").isNull(), "bad_date").when(F.col("indicator_value").isNull(), "bad_value")
     return parsed.select(
@@ -126,7 +126,7 @@ def load_indicator_series(spark: SparkSession, data_dir: str, settings: Settings
     """Load all landed answers into a sandbox copy of the raw indicator table and return the rows it gained."""
     inputs = InputFolder(spark, data_dir)
     warehouse = sandbox(inputs, RAW_INDICATORS, SERIES_CATALOG)
-    inserted = load_series(warehouse, inputs.read(LANDED_SERIES, verify=True), settings.run_time).inserted
+    inserted = load_series(warehouse, inputs.read_feed(LANDED_SERIES), settings.run_time).inserted
     return inserted.rows.select(
         *OBSERVATION_KEY, "indicator_value", "indicator_name", "unit", "frequency", "response_id"
     )
@@ -135,5 +135,5 @@ def load_indicator_series(spark: SparkSession, data_dir: str, settings: Settings
 def rejected_series_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine, in a sandbox, the unusable answers and invalid records, and return them with their reasons."""
     inputs = InputFolder(spark, data_dir)
-    records = inspect_records(inputs.read(LANDED_SERIES, verify=True))
+    records = inspect_records(inputs.read_feed(LANDED_SERIES))
     return quarantine_records(sandbox(inputs), records).rows.drop("rejected_text")

@@ -1,6 +1,6 @@
 """Next-day forecasts from a stock's own moves, the policy rate and the dollar.
 
-One model serves all stocks. It is fitted on the facts whose outcome was known before a split date and judged
+One model serves all stocks. It is fitted on the facts whose outcome was known before a split date and scored
 on the later ones, and no feature uses anything dated after its fact.
 """
 
@@ -104,7 +104,7 @@ def forecast_direction(examples: DataFrame) -> Forecast:
     score = _fitted_score(LogisticRegression(family="binomial", regParam=1e-3, tol=1e-5), rows, went_up)
     scored = rows.withColumn("p_up", _clip(1 / (1 + F.exp(-score)), MIN_PROBABILITY, 1 - MIN_PROBABILITY))
     loss = -F.log(F.when(went_up, p_up).when(~went_up, 1 - p_up))
-    return _judged(scored.select(*BAR_KEY, "went_up", "is_training", "p_up"), loss, "Log loss")
+    return _with_losses(scored.select(*BAR_KEY, "went_up", "is_training", "p_up"), loss, "Log loss")
 
 
 def forecast_close(examples: DataFrame) -> Forecast:
@@ -114,10 +114,10 @@ def forecast_close(examples: DataFrame) -> Forecast:
     change = _fitted_score(LinearRegression(solver="normal", regParam=1e-9), examples, actual)
     predicted_close = (close * (1 + _clipped_move(change))).alias("predicted_close")
     predictions = examples.select(*BAR_KEY, "close_price", "next_close", "is_training", predicted_close)
-    return _judged(predictions, (F.col("predicted_close") / close - 1 - actual) ** 2, "Mean squared error")
+    return _with_losses(predictions, (F.col("predicted_close") / close - 1 - actual) ** 2, "Mean squared error")
 
 
-def _judged(predictions: DataFrame, loss: Column, loss_name: str) -> Forecast:
+def _with_losses(predictions: DataFrame, loss: Column, loss_name: str) -> Forecast:
     is_training = F.col("is_training")
     training, held_out = predictions.agg(F.avg(F.when(is_training, loss)), F.avg(F.when(~is_training, loss))).first()
     log.info("%s: %s on the training rows, %s on the later rows", loss_name, training, held_out)

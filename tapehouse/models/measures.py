@@ -7,7 +7,7 @@ from tapehouse.functions.prices import annualized_volatility, simple_return
 from tapehouse.functions.statistics import deviation_from_sums
 from tapehouse.models.staging import clean_bars
 from tapehouse.operators.ranking import percent_rank
-from tapehouse.operators.timeseries import along_history, so_far, with_trailing_sums
+from tapehouse.operators.timeseries import along_history, opens_year, so_far, with_trailing_sums
 from tapehouse.schemas import BAR_KEY, RAW_STOCKS, RETURN_COLUMNS, VOLATILITY_COLUMNS
 from tapehouse.settings import DEFAULTS, Settings
 from tapehouse.sources.warehouse import open_tables
@@ -34,12 +34,9 @@ def with_measures(bars: DataFrame, *names: str, price: str = "close_price") -> D
     """
     if not names:
         return bars
-    close, history, daily = F.col(price), along_history(), F.col("daily_return")
-    previous = {"_previous": F.lag(close).over(history), "_previous_date": F.lag("trade_date").over(history)}
-    opens_year = ~F.year("_previous_date").eqNullSafe(F.year("trade_date"))
-    rows = bars.withColumns(previous).withColumns(
-        {"daily_return": simple_return(close, F.col("_previous")), "_year_opener": F.when(opens_year, close)}
-    )
+    close, daily = F.col(price), F.col("daily_return")
+    looking_back = {"_previous": F.lag(close).over(along_history()), "_year_opener": F.when(opens_year(), close)}
+    rows = bars.withColumns(looking_back).withColumn("daily_return", simple_return(close, F.col("_previous")))
     # The other returns come last, so that the rows stay narrow through the window passes before them.
     bases = {name: _base_price(name, close) for name in names if name in RETURN_COLUMNS and name != "daily_return"}
     rolling = [name for name in names if name not in RETURN_COLUMNS]

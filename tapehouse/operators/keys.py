@@ -24,6 +24,11 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return top(rows, 1, [F.desc(name) for name in order], per=key).drop("place")
 
 
+def are_few(count: int) -> bool:
+    """Whether this many keys, or rows as narrow, may be broadcast."""
+    return count <= MAX_BROADCAST_KEYS
+
+
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Broadcast narrow rows that were counted and found few; otherwise leave the join to a shuffle."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if are_few(count) else keys

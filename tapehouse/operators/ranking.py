@@ -17,12 +17,6 @@ _ZERO_LEVEL = -2_000 << _LEVEL_BITS
 _NULL_LEVEL = -3_000 << _LEVEL_BITS
 
 
-def salt(member: str, pieces: int) -> Column:
-    """A number below `pieces` that scatters a hot key's rows. It is a hash, so a retried task gets the same."""
-    # Spark takes any remainder for nullable and would guard each join on it with a filter.
-    return F.coalesce(F.pmod(F.xxhash64(member), F.lit(pieces)), F.lit(0))
-
-
 def top(rows: DataFrame, count: int, order: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
     """The first `count` rows of each group, with their `place` from 1.
 
@@ -96,7 +90,7 @@ def _banded_percent_rank(rows: DataFrame, value: str, per: Sequence[str], name:
     banded = rows.withColumn("_level", _level(value)).withColumns(
         {
             "_band": F.shiftright(level, _LEVEL_BITS - (pieces - 1).bit_length()),
-            "_salt": F.when(level > _ZERO_LEVEL, 0).otherwise(salt(member, pieces)),
+            "_salt": F.when(level > _ZERO_LEVEL, 0).otherwise(F.pmod(F.xxhash64(member), F.lit(pieces))),
         }
     )
     cell = [*per, "_band", "_salt"]

@@ -8,11 +8,10 @@ from collections.abc import Collection
 from datetime import date
 from itertools import product, starmap
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapehouse.operators.ranking import salt, top
-from tapehouse.runtime import spread
+from tapehouse.operators.ranking import top
 from tapehouse.settings import DateRange
 
 _BLOCK_ROWS = 10
@@ -23,16 +22,16 @@ def along_history() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("trade_date")
 
 
-def trailing(length: int) -> WindowSpec:
-    """This row and those before it, `length` rows at most."""
-    return along_history().rowsBetween(1 - length, Window.currentRow)
-
-
 def so_far() -> WindowSpec:
     """This row and all before it."""
     return along_history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def opens_year() -> Column:
+    """Whether this is the ticker's first row of its calendar year."""
+    return ~F.year(F.lag("trade_date").over(along_history())).eqNullSafe(F.year("trade_date"))
+
+
 def with_trailing_sums(rows: DataFrame, terms: Collection[str], lengths: Collection[int]) -> DataFrame:
     """Add a column `<term>_<length>` with the sum of each column in `terms` over the last `length` rows.
 
@@ -62,32 +61,25 @@ def every_day(spark: SparkSession, dates: DateRange, name: str) -> DataFrame:
 
 
 def with_lead_in(bars: DataFrame, start: date, depth: int) -> DataFrame:
-    """The bars from `start` on, and at least the last `depth` bars before it of their tickers, however old.
+    """The bars from `start` on, and each ticker's last `depth` closes before it, however old.
 
-    A window that reaches back `depth` rows gives the same values on these as on the whole history.
+    A window over the close that reaches back `depth` rows gives the same values here as on the whole history.
     """
     recent = bars.where(F.col("trade_date") >= start)
     if depth == 0:
         return recent
-    lead_in = top(bars.where(F.col("trade_date") < start), depth, [F.desc("trade_date")], per=["ticker"])
-    return recent.unionByName(lead_in.drop("place"))
+    earlier = bars.where(F.col("trade_date") < start).select("ticker", "trade_date", "close_price")
+    lead_in = top(earlier, depth, [F.desc("trade_date")], per=["ticker"]).drop("place")
+    return recent.unionByName(lead_in, allowMissingColumns=True)
 
 
-def with_previous_close(rows: DataFrame, bars: DataFrame, name: str, member: str) -> DataFrame:
+def with_previous_close(sessions: DataFrame, bars: DataFrame, name: str) -> DataFrame:
     """As-of join: add the close of the ticker's latest bar dated strictly before each row's trade date.
 
-    `rows` may repeat a ticker and date any number of times. Only its distinct keys enter the ticker's
-    timeline, and the answer is joined back on a key salted by `member`, so a hot key is spread out.
+    Both sides are merged into one timeline per ticker, so `sessions` should have one row per ticker and date.
     """
-    key = ["ticker", "trade_date", "_salt"]
-    salted = rows.withColumn("_salt", salt(member, spread(rows.sparkSession)))
-    closes = bars.select("ticker", "trade_date", F.col("close_price").alias(name))
-    timeline = salted.select(*key).distinct().unionByName(closes, allowMissingColumns=True)
-    # Within a date the questions sort before the bar, so they don't see it.
-    before = (
-        Window.partitionBy("ticker")
-        .orderBy("trade_date", F.asc_nulls_last("_salt"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    answers = timeline.withColumn(name, F.last(name, ignorenulls=True).over(before))
-    return salted.join(answers.where(F.col("_salt").isNotNull()), key).drop("_salt")
+    closes = bars.select("ticker", "trade_date", F.col("close_price").alias("_close"))
+    timeline = sessions.unionByName(closes.dropna(), allowMissingColumns=True)
+    # Within a date the row without a close sorts before the bar, so it doesn't see it.
+    previous = F.last("_close", ignorenulls=True).over(so_far().orderBy("trade_date", F.asc_nulls_first("_close")))
+    return timeline.withColumn(name, previous).where(F.isnull("_close")).drop("_close")

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.market import BuiltMarket, Market, open_market
+from tapehouse.market import Market
 from tapehouse.models.calendar import date_dimension
 from tapehouse.models.dimensions import indicator_dimension, stock_dimension
 from tapehouse.models.economy import indicators_by_date
@@ -14,6 +14,7 @@ from tapehouse.models.facts import daily_facts
 from tapehouse.models.measures import returns_model, volatility_model
 from tapehouse.models.staging import with_intraday_moves
 from tapehouse.quality.data_tests import evaluate_tests, failed_tests, standard_tests
+from tapehouse.quality.verdicts import require_no_failure
 from tapehouse.runtime import in_parallel
 from tapehouse.schemas import (
     DATA_TEST_RESULTS,
@@ -33,7 +34,7 @@ from tapehouse.schemas import (
 from tapehouse.settings import DEFAULTS, Settings
 from tapehouse.sources.files import InputFolder
 from tapehouse.sources.table import Written
-from tapehouse.sources.warehouse import Warehouse, sandbox
+from tapehouse.sources.warehouse import Warehouse, open_tables, sandbox
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +60,9 @@ def view_models(market: Market) -> dict[str, DataFrame]:
 
 
 def built_models(warehouse: Warehouse, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    """The raw tables, the views over them and the stored marts, by name."""
+    """The raw tables, the views over them and the stored marts, by name. The marts must have been built."""
+    if unbuilt := [spec.name for spec in MART_TABLES if not warehouse.table(spec).exists()]:
+        raise FileNotFoundError(f"{warehouse.root} has no {', '.join(unbuilt)}; build them with a full refresh")
     stored = {spec.name: warehouse.read(spec) for spec in (*RAW_TABLES, *MART_TABLES)}
     return stored | view_models(Market(warehouse, settings))
 
@@ -161,11 +164,16 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str, settings: Setting
     return full_refresh(sandbox(InputFolder(spark, data_dir), *STAR_INPUTS), settings)
 
 
-def data_test_suite(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The result of each standard test on a built warehouse. Input files are built in a sandbox first."""
-    market = open_market(spark, data_dir, settings)
-    warehouse = market.tables
-    if not isinstance(market, BuiltMarket):
-        warehouse = sandbox(InputFolder(spark, data_dir), *STAR_INPUTS)
+def data_test_suite(
+    spark: SparkSession, data_dir: str, strict: bool = False, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The result of each standard test on a built warehouse. Input files are built in a sandbox first.
+
+    With `strict`, raises `CheckFailed` if any test fails, after all of them have run.
+    """
+    warehouse = open_tables(spark, data_dir)
+    if isinstance(warehouse, InputFolder):
+        warehouse = sandbox(warehouse, *STAR_INPUTS)
         rebuild_marts(warehouse, settings)
-    return evaluate_tests(standard_tests(settings), built_models(warehouse, settings))
+    results = evaluate_tests(standard_tests(settings), built_models(warehouse, settings))
+    return require_no_failure(results) if strict else results

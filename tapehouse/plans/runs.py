@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import falls_on
-from tapehouse.ingest import LoadResult
 from tapehouse.ingest.bars import load_bars
+from tapehouse.ingest.result import LoadResult
 from tapehouse.ingest.series import load_series
 from tapehouse.market import Market
 from tapehouse.plans.builds import (
@@ -28,9 +28,9 @@ from tapehouse.plans.builds import (
     write_indicator_dimension,
 )
 from tapehouse.plans.incremental import append_facts
-from tapehouse.quality import FAIL, PASS
-from tapehouse.quality.gates import FULL_HISTORY, Minimums, judge_backfill, judge_daily_loads
+from tapehouse.quality.gates import FULL_HISTORY, Minimums, assess_backfill, assess_daily_loads
 from tapehouse.quality.validation import summarize_raw_table
+from tapehouse.quality.verdicts import FAIL, PASS
 from tapehouse.runtime import in_parallel
 from tapehouse.schemas import (
     BAR_KEY,
@@ -85,7 +85,7 @@ def run_daily(
 
     this_run = DateRange(settings.as_of, settings.as_of)
     raw_stocks, raw_indicators = warehouse.read(RAW_STOCKS), warehouse.read(RAW_INDICATORS)
-    verdict = judge_daily_loads(raw_stocks, raw_indicators, this_run, settings.run_at).first()
+    verdict = assess_daily_loads(raw_stocks, raw_indicators, this_run, settings.run_at).first()
     log.info("Load gate: %s", verdict.asDict())
     if verdict.status == FAIL:
         return _stopped(warehouse, loads)
@@ -111,7 +111,7 @@ def run_backfill(
     """Load everything that landed for `dates`, gate, seed the stock metadata, rebuild the marts and test."""
     loads = _load_feeds(warehouse, landing, feeds, checked_range(dates, settings.as_of), settings.run_time)
 
-    gate = judge_backfill(warehouse.read(RAW_STOCKS), warehouse.read(RAW_INDICATORS), minimums)
+    gate = assess_backfill(warehouse.read(RAW_STOCKS), warehouse.read(RAW_INDICATORS), minimums)
     missed, _ = in_parallel(warehouse.spark, gate.where(~F.col("passed")).collect, lambda: _log_totals(warehouse))
     for check in missed:
         log.error("Backfill gate: %d %s, expected at least %d", check.observed, check.check_name, check.minimum)
@@ -148,7 +148,7 @@ def _load_feeds(
 
     def load_feed(feed: str) -> LoadResult:
         spec, load = FEEDS[feed]
-        landed = landing.read(spec, verify=True)
+        landed = landing.read_feed(spec)
         if fetched_on:
             landed = landed.where(falls_on(F.col("fetched_at"), fetched_on))
         return load(warehouse, landed, loaded_at, dates)

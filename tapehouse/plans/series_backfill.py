@@ -88,7 +88,8 @@ def _windowed_records(
 ) -> DataFrame:
     """The winning record of each key inside a window, and whether a backfill has stored it or still must."""
     winners = first_per_key(valid_records(records), OBSERVATION_KEY, BY_FETCH_TIME)
-    sources = stored.select(*OBSERVATION_KEY, F.col("source_name").eqNullSafe(BACKFILL_SOURCE).alias("is_ours"))
+    is_ours = F.bool_or(F.col("source_name").eqNullSafe(BACKFILL_SOURCE))
+    sources = stored.groupBy(*OBSERVATION_KEY).agg(is_ours.alias("is_ours"))
     day = F.col("ref_date")
     return (
         winners.join(sources, list(OBSERVATION_KEY), "left")
@@ -137,7 +138,7 @@ def batched_series_backfill(
     """Backfill the series into a sandbox copy of the raw indicator table and report on every window."""
     inputs = InputFolder(spark, data_dir)
     warehouse = sandbox(inputs, RAW_INDICATORS, SERIES_CATALOG)
-    return backfill_series(warehouse, inputs.read(LANDED_SERIES, verify=True), code, window_years, settings)
+    return backfill_series(warehouse, inputs.read_feed(LANDED_SERIES), code, window_years, settings)
 
 
 def backfill_dry_run(

@@ -1,9 +1 @@
 """Checks on every layer: the feeds, the raw tables and the built models."""
-
-PASS = "PASS"
-WARN = "WARN"
-FAIL = "FAIL"
-
-
-class CheckFailed(Exception):
-    """A check that the caller asked to be strict did not pass."""

@@ -1,14 +1,14 @@
 """Gates between loading and building: they keep a bad load from reaching the models."""
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import utc_date
 from tapehouse.operators.timeseries import every_day
-from tapehouse.quality import FAIL, PASS, WARN
+from tapehouse.quality.verdicts import FAIL, PASS, WARN
 from tapehouse.schemas import RAW_INDICATORS, RAW_STOCKS
 from tapehouse.settings import DEFAULTS, DateRange, Settings, midnight
 from tapehouse.sources.warehouse import open_tables
@@ -27,7 +27,7 @@ class Minimums:
 FULL_HISTORY = Minimums()
 
 
-def judge_daily_loads(raw_stocks: DataFrame, raw_indicators: DataFrame, runs: DateRange, run_at: time) -> DataFrame:
+def assess_daily_loads(raw_stocks: DataFrame, raw_indicators: DataFrame, runs: DateRange, run_at: time) -> DataFrame:
     """A verdict for each day's run on the rows loaded in the 24 hours up to `run_at`, UTC.
 
     No bars at all or a non-positive close fails the run, and a missing close warns. Indicators are only
@@ -63,10 +63,10 @@ def raw_load_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """For every daily run so far, whether what it had loaded allowed the models to be built."""
     tables = open_tables(spark, data_dir)
     runs = DateRange(settings.first_run, settings.as_of)
-    return judge_daily_loads(tables.read(RAW_STOCKS), tables.read(RAW_INDICATORS), runs, settings.run_at)
+    return assess_daily_loads(tables.read(RAW_STOCKS), tables.read(RAW_INDICATORS), runs, settings.run_at)
 
 
-def judge_backfill(raw_stocks: DataFrame, raw_indicators: DataFrame, minimums: Minimums) -> DataFrame:
+def assess_backfill(raw_stocks: DataFrame, raw_indicators: DataFrame, minimums: Minimums) -> DataFrame:
     """One row per minimum with what was observed, and on every row whether all of them were reached."""
 
     def measure(rows: DataFrame, **counts: Column) -> DataFrame:
@@ -89,4 +89,4 @@ def judge_backfill(raw_stocks: DataFrame, raw_indicators: DataFrame, minimums: M
 def backfill_gate(spark: SparkSession, data_dir: str, minimums: Minimums = FULL_HISTORY) -> DataFrame:
     """Whether the raw tables hold enough rows, tickers and series. A miss is reported, not raised."""
     tables = open_tables(spark, data_dir)
-    return judge_backfill(tables.read(RAW_STOCKS), tables.read(RAW_INDICATORS), minimums)
+    return assess_backfill(tables.read(RAW_STOCKS), tables.read(RAW_INDICATORS), minimums)

@@ -11,8 +11,8 @@ from tapehouse.functions.prices import is_suspicious, more_than_doubled, simple_
 from tapehouse.market import BuiltMarket, open_market
 from tapehouse.models.calendar import on_trading_days
 from tapehouse.operators.timeseries import along_history, every_day
-from tapehouse.quality import FAIL, PASS
 from tapehouse.quality.data_tests import constraint_tests, evaluate_tests
+from tapehouse.quality.verdicts import FAIL, PASS, require_no_failure
 from tapehouse.schemas import (
     BAR_KEY,
     FACT_DAILY_MARKET,
@@ -66,12 +66,18 @@ def validate_layers(raw_stocks: DataFrame, raw_indicators: DataFrame, facts: Dat
     return stocks.union(indicators).unionByName(fact, allowMissingColumns=True)
 
 
-def layer_validation_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Validate both raw tables and the facts: a warehouse's stored ones, or those that input files imply."""
+def layer_validation_report(
+    spark: SparkSession, data_dir: str, strict: bool = False, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Validate both raw tables and the facts: a warehouse's stored ones, or those that input files imply.
+
+    With `strict`, raises `CheckFailed` if any table fails.
+    """
     market = open_market(spark, data_dir, settings)
     unbuilt = isinstance(market.tables, Warehouse) and not isinstance(market, BuiltMarket)
     facts = None if unbuilt else market.facts("close_price", "daily_return")
-    return validate_layers(market.tables.read(RAW_STOCKS), market.tables.read(RAW_INDICATORS), facts)
+    report = validate_layers(market.tables.read(RAW_STOCKS), market.tables.read(RAW_INDICATORS), facts)
+    return require_no_failure(report) if strict else report
 
 
 def summarize_raw_table(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -96,14 +102,12 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, (summarize_raw_table(tables.read(spec), spec) for spec in RAW_TABLES))
 
 
-def judge_freshness(raw_stocks: DataFrame, dates: DateRange, min_tickers: int) -> DataFrame:
+def assess_freshness(raw_stocks: DataFrame, dates: DateRange, min_tickers: int) -> DataFrame:
     """For each calendar day, how many tickers have a bar and how many had it loaded by the next day."""
     day = F.col("trade_date")
     on_time = utc_date(F.col("loaded_at")) <= F.date_add(day, 1)
-    # The table has one row per ticker and date, so counting a date's rows counts its tickers.
-    counts = raw_stocks.where(day.between(*dates)).groupBy(day).agg(
-        F.count("*").alias("tickers"), F.count_if(on_time).alias("on_time_tickers")
-    )
+    tickers = raw_stocks.where(day.between(*dates)).groupBy(*BAR_KEY).agg(F.bool_or(on_time).alias("on_time"))
+    counts = tickers.groupBy(day).agg(F.count("*").alias("tickers"), F.count_if("on_time").alias("on_time_tickers"))
     punctual = F.col("on_time_tickers")
     status = F.when(punctual == 0, "EMPTY").when(punctual < min_tickers, "LOW").otherwise("FRESH")
     days = every_day(raw_stocks.sparkSession, dates, "trade_date")
@@ -115,7 +119,7 @@ def freshness_by_day(
 ) -> DataFrame:
     """For every day from the first run until yesterday, whether enough of its bars arrived on time."""
     dates = DateRange(settings.first_run, settings.as_of - timedelta(days=1))
-    return judge_freshness(open_tables(spark, data_dir).read(RAW_STOCKS), dates, min_tickers)
+    return assess_freshness(open_tables(spark, data_dir).read(RAW_STOCKS), dates, min_tickers)
 
 
 def find_anomalies(bars: DataFrame, holidays: DataFrame) -> DataFrame:

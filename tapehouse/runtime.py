@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A bar is a few bytes and much arithmetic, so even a small partition is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 MAX_SPREAD = 1024
@@ -70,6 +72,12 @@ def spread(spark: SparkSession) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SPREAD)
 
 
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to parse if their files are too few to occupy the cluster."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once and return their results in order.
 

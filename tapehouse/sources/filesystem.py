@@ -24,6 +24,11 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The path that sorts last among those that match a glob pattern."""
+        matches = self._files.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
 

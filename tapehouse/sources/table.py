@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.operators.keys import broadcast_if_few, last_per_key
+from tapehouse.operators.keys import are_few, broadcast_if_few, last_per_key
 from tapehouse.runtime import cached
 from tapehouse.schemas import TableSpec
 from tapehouse.sources.files import conform, no_rows
@@ -106,17 +106,10 @@ class StoredTable:
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of `keys` in all its columns.
 
-        If the keys include the table's date, only their dates are read. The keys are counted, and if they
-        are few they are sent to the table's scan, so that a small batch never shuffles a large table.
+        The keys are counted, and if they are few they are sent to the table's scan, so that a small batch
+        never shuffles a large table.
         """
-        if self._head().is_empty:
-            return no_rows(self.spark, self.spec)
-        dated = self.spec.date_column
-        bounds = [F.unix_date(F.min(dated)), F.unix_date(F.max(dated))] if dated in keys.columns else []
-        count, *days = keys.agg(F.count("*"), *bounds).first()
-        if count == 0:
-            return no_rows(self.spark, self.spec)
-        stored = self.read(*map(_date_if_representable, days))
+        stored, count = self._read_dates_of(keys)
         return stored.join(broadcast_if_few(keys, count), keys.columns, "left_semi")
 
     def last_serial(self) -> int:
@@ -167,7 +160,10 @@ class StoredTable:
             return self.append(rows)
         key = list(self.spec.key)
         with cached(rows):
-            return self.append(rows.join(self.matching(rows.select(*key)), key, "left_anti"))
+            stored, count = self._read_dates_of(rows)
+            if are_few(count):
+                stored = stored.join(F.broadcast(rows.select(*key)), key, "left_semi")
+            return self.append(rows.join(stored, key, "left_anti"))
 
     def compact(self) -> None:
         """Rewrite the table as a single batch with the same rows."""
@@ -179,14 +175,18 @@ class StoredTable:
         live = {COMMITS, *head.batches, *head.upserts}
         return [self._at(name) for name in self._files.names(self.root) if name not in live]
 
+    def _read_dates_of(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The part of the table that `rows` can match, going by their dates, and how many rows could match it."""
+        dated = self.spec.date_column
+        bounds = [F.unix_date(F.min(dated)), F.unix_date(F.max(dated))] if dated in rows.columns else []
+        count, *days = [0] if self._head().is_empty else rows.agg(F.count("*"), *bounds).first()
+        return self.read(*map(_date_if_representable, days)) if count else no_rows(self.spark, self.spec), count
+
     def _store(self, rows: DataFrame, base: Commit, is_upsert: bool = False, even_if_empty: bool = False) -> Written:
         """Write one batch and commit it on top of `base`."""
-        serial = self.spec.serial_column
         last_serial = self._last_serial(base)
-        if serial and serial not in rows.columns:
-            rows = rows.withColumn(serial, F.monotonically_increasing_id() + last_serial + 1)
         batch = f"_batch={base.version + 1:010d}-{uuid.uuid4().hex}"
-        count, top_serial = self._write_batch(conform(rows, self.spec), batch)
+        count, top_serial = self._write_batch(rows, batch, last_serial)
         log.info("%s: wrote %d rows", self.spec.name, count)
         if count == 0:
             if even_if_empty or base.version == 0:
@@ -198,20 +198,24 @@ class StoredTable:
             self.compact()
         return Written(count, self._scan([batch]).drop("_batch"))
 
-    def _write_batch(self, rows: DataFrame, batch: str) -> tuple[int, int | None]:
+    def _write_batch(self, rows: DataFrame, batch: str, last_serial: int) -> tuple[int, int | None]:
         """Write evenly sized files and return the row count and the highest serial id.
 
         Rebalancing gives a small year one file and splits a large one over many tasks. Rows are sorted by
-        date, so that a date filter skips most of a year by the files' statistics.
+        date, so that a date filter skips most of a year by the files' statistics. Ids are given after that
+        shuffle, where a task that is run again replaces all the ids it gave.
         """
-        dated = self.spec.date_column
+        dated, serial = self.spec.date_column, self.spec.serial_column
+        needs_ids = serial is not None and serial not in rows.columns
+        rows = conform(rows.withColumn(serial, F.lit(None)) if needs_ids else rows, self.spec)
         if dated:
             by_year = rows.withColumn("_year", F.year(dated)).hint("rebalance", "_year")
             rows = by_year.sortWithinPartitions("_year", dated)
+        if needs_ids:
+            rows = rows.withColumn(serial, F.monotonically_increasing_id() + (last_serial + 1))
         seen = Observation()
-        top_serial = F.max(self.spec.serial_column or F.lit(0))
-        writer = rows.observe(seen, F.count("*").alias("count"), top_serial.alias("top_serial")).write
-        writer.parquet(self._at(batch), partitionBy=["_year"] if dated else None)
+        observed = rows.observe(seen, F.count("*").alias("count"), F.max(serial or F.lit(0)).alias("top_serial"))
+        observed.write.parquet(self._at(batch), partitionBy=["_year"] if dated else None)
         return seen.get["count"], seen.get["top_serial"]
 
     def _last_serial(self, base: Commit) -> int:
@@ -231,10 +235,8 @@ class StoredTable:
         return rows.drop("_year")
 
     def _head(self) -> Commit:
-        commits = [name for name in self._files.names(self._at(COMMITS)) if name.endswith(".json")]
-        if not commits:
-            return Commit()
-        return Commit(**json.loads(self._files.read_text(self._at(f"{COMMITS}/{commits[-1]}"))))
+        newest = self._files.last_match(self._at(f"{COMMITS}/*.json"))
+        return Commit(**json.loads(self._files.read_text(newest))) if newest else Commit()
 
     def _commit(self, state: Commit) -> None:
         """Publish `state` as the next version. This fails if another writer got there first."""

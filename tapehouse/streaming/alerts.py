@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.prices import is_suspicious, more_than_doubled
 from tapehouse.ingest.bars import accepted_bars
 from tapehouse.models.staging import clean_bars
+from tapehouse.operators.keys import broadcast_if_few
 from tapehouse.operators.timeseries import with_previous_close
 from tapehouse.runtime import cached
 from tapehouse.schemas import BAR_KEY, LANDED_BARS, PRICE, RAW_STOCKS, TableSpec
@@ -30,23 +31,39 @@ ALERTS = TableSpec(
 )
 
 
-def find_alerts(deliveries: DataFrame, bars: DataFrame) -> DataFrame:
-    """One row per delivery that closed far from its own open or above twice the last stored close before it."""
+def delivered_sessions(deliveries: DataFrame) -> DataFrame:
+    """One row per ticker and date, however often it was polled, with all that decides whether it can alert."""
     close = F.col("close_price")
-    flagged = with_previous_close(deliveries, bars, "stored_close", member="delivery_id").withColumns(
+    suspicious = F.bool_or(is_suspicious(close, F.col("open_price")))
+    return deliveries.groupBy(*BAR_KEY).agg(F.max(close).alias("highest_close"), suspicious.alias("any_suspicious"))
+
+
+def alerting_sessions(sessions: DataFrame, bars: DataFrame) -> DataFrame:
+    """The sessions with at least one alert, and the last stored close before each."""
+    alerting = F.col("any_suspicious") | more_than_doubled(F.col("highest_close"), F.col("stored_close"))
+    return with_previous_close(sessions, bars, "stored_close").where(alerting).select(*BAR_KEY, "stored_close")
+
+
+def find_alerts(deliveries: DataFrame, alerting: DataFrame) -> DataFrame:
+    """One row per delivery that closed far from its own open or above twice its session's `stored_close`."""
+    close = F.col("close_price")
+    flagged = deliveries.join(alerting, list(BAR_KEY)).withColumns(
         {
             "is_suspicious": is_suspicious(close, F.col("open_price")),
             "is_extreme": more_than_doubled(close, F.col("stored_close")),
         }
     )
-    return flagged.where(F.col("is_suspicious") | F.col("is_extreme")).select(*ALERTS.columns)
+    return flagged.where(F.col("is_suspicious") | F.col("is_extreme")).select(*ALERTS.columns).distinct()
 
 
 def _raise_alerts(warehouse: Warehouse, landed: DataFrame, settings: Settings) -> Written:
-    once = accepted_bars(landed).select("delivery_id", *BAR_KEY, "open_price", "close_price").distinct()
-    with cached(once) as deliveries:
-        stored = warehouse.table(RAW_STOCKS).matching(deliveries.select("ticker").distinct())
-        return warehouse.table(ALERTS).insert_absent(find_alerts(deliveries, clean_bars(stored, settings)))
+    """Alerts are rare, so the history is searched per session and only the few hits go back to the deliveries."""
+    deliveries = accepted_bars(landed)
+    with cached(delivered_sessions(deliveries)) as sessions:
+        stored = warehouse.table(RAW_STOCKS).matching(sessions.select("ticker").distinct())
+        with cached(alerting_sessions(sessions, clean_bars(stored, settings))) as alerting:
+            alerts = find_alerts(deliveries, broadcast_if_few(alerting, alerting.count()))
+            return warehouse.table(ALERTS).insert_absent(alerts)
 
 
 PRICE_ALERTS = StreamJob("price-alerts", LANDED_BARS, "delivery_id", _raise_alerts)

@@ -1,6 +1,6 @@
 """Hourly counts of what the vendor feed delivers, to notice when it stalls or turns bad."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import utc_date, utc_hour
@@ -27,22 +27,21 @@ HOURLY_HEALTH = TableSpec(
 )
 
 
+def _fetch_hour() -> list[Column]:
+    fetched_at = F.col("fetched_at")
+    return [utc_date(fetched_at).alias("fetch_date"), utc_hour(fetched_at).alias("hour_start")]
+
+
 def classify_deliveries(landed: DataFrame, lookback_days: int) -> DataFrame:
     """Each landed row's UTC hour and outcome. A bar is old if no daily extraction would have asked for it."""
-    fetch_date = utc_date(F.col("fetched_at"))
-    age = F.datediff(fetch_date, "trade_date")
+    age = F.datediff(utc_date(F.col("fetched_at")), "trade_date")
     outcome = (
         F.when(F.col("reason").isNotNull(), "rejected")
         .when(age < 0, "future_bars")
         .when(age > lookback_days, "old_bars")
         .otherwise("current_bars")
     )
-    return inspect_bars(landed).select(
-        "delivery_id",
-        fetch_date.alias("fetch_date"),
-        utc_hour(F.col("fetched_at")).alias("hour_start"),
-        outcome.alias("outcome"),
-    )
+    return inspect_bars(landed).select("delivery_id", *_fetch_hour(), outcome.alias("outcome"))
 
 
 def count_by_hour(deliveries: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def _update_counts(warehouse: Warehouse, landed: DataFrame, settings: Settings)
     deliveries = classify_deliveries(landed, settings.lookback_days)
     seen = warehouse.table(DELIVERY_LOG)
     seen.insert_absent(deliveries.distinct())
-    touched = seen.matching(deliveries.select("fetch_date", "hour_start").distinct())
+    touched = seen.matching(landed.select(*_fetch_hour()).distinct())
     return warehouse.table(HOURLY_HEALTH).upsert(count_by_hour(touched))
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.ingest import LoadResult, bars, series
+from tapehouse.ingest import bars, series
+from tapehouse.ingest.result import LoadResult
+from tapehouse.runtime import on_all_cores
 from tapehouse.schemas import BAR_COLUMNS, LANDED_BARS, LANDED_SERIES, OBSERVATION_KEY, RAW_INDICATORS, RAW_STOCKS
 from tapehouse.settings import DEFAULTS, Settings
 from tapehouse.sources.files import InputFolder
@@ -16,7 +18,7 @@ def _load_bars(warehouse: Warehouse, landed: DataFrame, settings: Settings) -> L
 
 
 def _load_series(warehouse: Warehouse, landed: DataFrame, settings: Settings) -> LoadResult:
-    return series.load_series(warehouse, landed, settings.run_time, first_by=series.BY_ARRIVAL)
+    return series.load_series(warehouse, on_all_cores(landed), settings.run_time, first_by=series.BY_ARRIVAL)
 
 
 BAR_INGEST = StreamJob("bar-ingest", LANDED_BARS, "delivery_id", _load_bars)

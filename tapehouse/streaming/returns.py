@@ -30,12 +30,12 @@ def restated_returns(stored: DataFrame, bars: DataFrame) -> DataFrame:
     already is not new, so a repeated batch restates nothing.
     """
     offered = bars.select(*BAR_KEY, "close_price", F.lit(True).alias("is_new"))
+    stored_first = along_history().orderBy("trade_date", "is_new")
     timeline = (
         stored.select(*BAR_KEY, "close_price", F.lit(False).alias("is_new"))
         .union(offered)
-        .repartition("ticker")
-        .groupBy(*BAR_KEY)
-        .agg(F.min_by("close_price", "is_new").alias("close_price"), F.min("is_new").alias("is_new"))
+        .withColumn("is_repeat", F.equal_null("trade_date", F.lag("trade_date").over(stored_first)))
+        .where(~F.col("is_repeat"))
         .withColumn("bar_no", F.row_number().over(along_history()))
     )
     bars_since_new = F.col("bar_no") - F.max(F.when(F.col("is_new"), F.col("bar_no"))).over(so_far())
@@ -59,5 +59,6 @@ def stream_returns_upkeep(
     """Stream the raw bars in load order into a sandbox and return the returns table at the end."""
     inputs = InputFolder(spark, data_dir)
     warehouse = sandbox(inputs)
-    RETURNS_UPKEEP.replay(warehouse, inputs.read(RAW_STOCKS), batches, settings)
+    archive = inputs.read(RAW_STOCKS).select("bar_id", *BAR_KEY, "high_price", "low_price", "close_price")
+    RETURNS_UPKEEP.replay(warehouse, archive, batches, settings)
     return warehouse.read(LIVE_RETURNS)

@@ -86,8 +86,8 @@ def _stored_observations(chance: random.Random) -> list[dict]:
     for month in range(2, 13):
         on = date(2025, month, 1)
         rows += [
-            observation("433", on, chance.choice([None, -0.1, 0.4, 0.41]), frequency="monthly", unit=f"unit {month % 2}"),
-            observation("12", on, month, frequency="quarterly" if month == 12 else None, indicator_name=f"name {month}"),
+            observation("433", on, chance.choice([None, -0.1, 0.4, 0.41]), frequency="monthly", unit=str(month % 2)),
+            observation("12", on, month, frequency="quarterly" if month == 12 else None, indicator_name=str(month)),
             observation("4", on, month, frequency="monthly" if month < 12 else None),
         ]
     return [*rows, observation("189", "2014-12-01", 1), observation("24363", "2026-04-01", 1)]

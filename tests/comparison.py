@@ -1,13 +1,18 @@
 """Comparing a job's result with its SQL definition, or with another result."""
 
 import math
+from collections.abc import Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse.catalog import jobs
 from tapehouse.sql_definitions import sql_definition
 
 
@@ -23,6 +28,30 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str | Path
     assert_same_rows(result, run_sql(data_dir, sql_definition(name)))
 
 
+@contextmanager
+def compared_in_background(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dirs: Sequence[str]
+) -> Iterator[dict[str, list[Future]]]:
+    """Start comparing every `job` of the module's selected tests with its definition, on each folder.
+
+    On small tables Spark mostly waits, so running several jobs at once saves most of the time.
+    """
+    selected = [item for item in request.session.items if item.module is request.module and "job" in item.fixturenames]
+    functions = jobs()
+
+    def compare(name: str, data_dir: str) -> None:
+        try:
+            assert_matches_definition(functions[name](spark.newSession(), data_dir), name, data_dir)
+        except AssertionError as mismatch:
+            mismatch.add_note(f"Input: {data_dir}")
+            raise
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        names = (item.callspec.params["job"] for item in selected)
+        yield {name: [pool.submit(compare, name, data_dir) for data_dir in data_dirs] for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows, in any row order. Only floating-point numbers may differ, and only by noise."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

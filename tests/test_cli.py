@@ -59,6 +59,7 @@ def test_adopted_tables_are_validated_and_extended(run, inputs, warehouse, tmp_p
 
     (tmp_path / "changes.csv").write_text("A3.SA,Renamed,,,,\n")
     assert run("load", tmp_path / "changes.csv", "--kind", "changed-listings") == 0
+    assert run("seed", landing, "--keep-existing") == 0
     assert tuples(warehouse.read(STOCK_METADATA), "company_name") == [("Renamed",)]
     assert run("tables") == 0 and "ticker,trade_date" in capsys.readouterr().out
 

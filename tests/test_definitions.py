@@ -1,31 +1,26 @@
 """Every job that has a SQL definition must return exactly what DuckDB computes from it."""
 
-from functools import partial
-
 import pytest
 
 from tapehouse.catalog import jobs
-from tapehouse.runtime import in_parallel
 from tapehouse.sql_definitions import defined_jobs
-from tests.comparison import assert_matches_definition
+from tests.comparison import compared_in_background
 
-JOBS = jobs()
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    with compared_in_background(request, spark, [sample_dir, awkward_dir, empty_dir]) as pending:
+        yield pending
 
-@pytest.mark.parametrize("name", defined_jobs())
-def test_job_matches_its_definition(spark, name, sample_dir, awkward_dir, empty_dir):
-    def check(data_dir: str) -> None:
-        try:
-            assert_matches_definition(JOBS[name](spark.newSession(), data_dir), name, data_dir)
-        except AssertionError as mismatch:
-            mismatch.add_note(f"Input: {data_dir}")
-            raise
 
-    in_parallel(spark, *(partial(check, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir)))
+@pytest.mark.parametrize("job", defined_jobs())
+def test_job_matches_its_definition(comparisons, job):
+    for comparison in comparisons[job]:
+        comparison.result()
 
 
 def test_only_approximate_and_open_ended_jobs_lack_a_definition():
-    assert set(JOBS) - set(defined_jobs()) == {
+    assert set(jobs()) - set(defined_jobs()) == {
         "approx_feed_distincts",
         "approx_return_quantiles",
         "min_variance_portfolio",

@@ -72,17 +72,17 @@ def test_trailing_sums_of_any_length_forget_a_spike(spark):
 
 def test_lead_in_reaches_back_over_any_gap(spark):
     days = ["2015-01-05", "2016-01-05", "2017-01-05", "2026-01-05"]
-    bars = spark.createDataFrame([("A", day(on)) for on in days], "ticker string, trade_date date")
-    assert column(with_lead_in(bars, day("2026-01-01"), depth=2), "trade_date")[-3:] == days[1:]
+    bars = spark.createDataFrame([("A", day(on), 1) for on in days], "ticker string, trade_date date, close_price int")
+    assert column(with_lead_in(bars, day("2026-01-01"), depth=2), "trade_date") == days[1:]
 
 
-def test_previous_close_is_strictly_earlier_even_for_a_hot_key(spark):
+def test_previous_close_is_strictly_earlier(spark):
     closes = [("A", day("2026-01-05"), 1), ("A", day("2026-01-07"), 2)]
     bars = spark.createDataFrame(closes, "ticker string, trade_date date, close_price int")
     keys = [("A", "2026-01-05"), ("A", "2026-01-08"), ("B", "2026-01-08"), *[("A", "2026-01-07")] * 500]
     questions = [(number, ticker, day(on)) for number, (ticker, on) in enumerate(keys)]
     rows = spark.createDataFrame(questions, "id int, ticker string, trade_date date")
-    assert column(with_previous_close(rows, bars, "before", "id"), "before", order="id") == [None, 2, None, *[1] * 500]
+    assert column(with_previous_close(rows, bars, "before"), "before", order="id") == [None, 2, None, *[1] * 500]
 
 
 @pytest.mark.parametrize("shape", ["chain", "hub", "random"])

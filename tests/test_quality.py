@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tapehouse.plans.builds import STAR_INPUTS, built_models, rebuild_marts
-from tapehouse.quality import CheckFailed
+from tapehouse.plans.builds import STAR_INPUTS, built_models, data_test_suite, rebuild_marts
 from tapehouse.quality.data_tests import evaluate_tests, failed_tests, standard_tests
 from tapehouse.quality.feeds import approx_feed_distincts, estimate_distincts, missing_entities
 from tapehouse.quality.gates import raw_load_gate
 from tapehouse.quality.validation import layer_validation_report, raw_constraint_checks
+from tapehouse.quality.verdicts import CheckFailed
 from tapehouse.schemas import RAW_TABLES
 from tapehouse.sources.warehouse import sandbox
 from tests.rows import answer, bar, delivery, listing, observation, series, tuples
@@ -62,6 +62,15 @@ def test_an_unbuilt_fact_table_is_not_found(spark, inputs):
     ]
 
 
+def test_strict_checks_raise_and_an_unbuilt_warehouse_never_passes(spark, inputs):
+    folder = inputs(raw_stocks=[bar("A", "2026-01-05", None)])
+    for check in (layer_validation_report, data_test_suite):
+        with pytest.raises(CheckFailed, match="raw_stocks"):
+            check(spark, folder.root, strict=True)
+    with pytest.raises(FileNotFoundError, match="full refresh"):
+        data_test_suite(spark, sandbox(folder, *RAW_TABLES).root)
+
+
 def test_only_a_wholly_silent_source_is_a_failure(spark, inputs):
     tables = {
         "stock_metadata": [listing("A3.SA"), listing("B3.SA")],
