@@ -8,6 +8,7 @@ from tapehouse.market import Tickers, open_market
 from tapehouse.models.dimensions import with_listing
 from tapehouse.operators.ranking import number_rows
 from tapehouse.operators.timeseries import along_history, so_far
+from tapehouse.runtime import checkpointed
 from tapehouse.settings import DEFAULTS, Settings, Since
 
 
@@ -43,7 +44,7 @@ def max_drawdowns(
 ) -> DataFrame:
     """The worst and the mean drawdown of every stock, with its `place` among all stocks from the deepest."""
     market = open_market(spark, data_dir, settings)
-    worst = worst_drawdowns(market.facts("close_price", since=since))
+    worst = checkpointed(worst_drawdowns(market.facts("close_price", since=since)))
     ranked = number_rows(worst, ["max_drawdown_pct", "ticker"], "place")
     return with_listing(ranked, market.listings, "sector").select("ticker", "sector", *ranked.columns[1:])
 

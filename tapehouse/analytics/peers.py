@@ -7,6 +7,7 @@ from tapehouse.market import open_market
 from tapehouse.models.dimensions import with_listing
 from tapehouse.operators.components import connected_components
 from tapehouse.operators.correlation import correlation_matrix, nearest_series, spanning_links
+from tapehouse.operators.keys import salted_lookup
 from tapehouse.operators.vectors import gather_series
 from tapehouse.settings import DEFAULTS, Settings, Since
 
@@ -44,11 +45,12 @@ def group_comovers(facts: DataFrame, listings: DataFrame, threshold: float, min_
     A group is named after its first ticker. A ticker without such a peer is a group of its own.
     """
     links = spanning_links(_peer_series(facts, listings, min_days), threshold, min_days)
-    roots = connected_components(links).withColumnRenamed("node", "ticker")
-    sizes = roots.groupBy(F.col("root").alias("group_ticker")).agg((F.count("*") + 1).alias("group_size"))
-    members = facts.select("ticker").distinct().join(roots, "ticker", "left")
-    grouped = members.withColumn("group_ticker", F.coalesce("root", "ticker")).join(sizes, "group_ticker", "left")
-    return grouped.select("ticker", "group_ticker", "group_size").fillna({"group_size": 1})
+    followers = connected_components(links).withColumnRenamed("node", "ticker")
+    sizes = followers.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
+    linked = salted_lookup(followers, sizes, "root", "ticker").unionByName(sizes.withColumn("ticker", F.col("root")))
+    members = facts.select("ticker").distinct().join(linked, "ticker", "left")
+    group_ticker = F.coalesce("root", "ticker").alias("group_ticker")
+    return members.select("ticker", group_ticker, "group_size").fillna({"group_size": 1})
 
 
 def comovement_groups(

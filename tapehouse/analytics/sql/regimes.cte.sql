@@ -1,7 +1,8 @@
 -- Each sector's figures under each regime of the policy rate.
 regimes AS (
     SELECT sector,
-           if(selic_rate >= 12, 'High (>=12%)', if(selic_rate >= 7, 'Medium (7-12%)', 'Low (<7%)')) AS selic_regime,
+           CASE WHEN selic_rate < 7 THEN 'Low (<7%)' WHEN selic_rate < 12 THEN 'Medium (7-12%)'
+                ELSE 'High (>=12%)' END AS selic_regime,
            count(*) AS fact_count, 25200 * avg(daily_return) AS annualized_return_pct,
            100 * sqrt(252 * var_samp(daily_return)) AS annualized_volatility_pct,
            avg(selic_rate) AS avg_selic_rate

@@ -35,13 +35,13 @@ from tapehouse.settings import DEFAULTS, DateRange, Settings
 from tapehouse.sources.downloads import read_listing_files, read_series_files, read_vendor_files
 from tapehouse.sources.files import InputFolder
 from tapehouse.sources.table import StoredTable, TableExists
-from tapehouse.sources.warehouse import Warehouse
+from tapehouse.sources.warehouse import Warehouse, open_tables
 from tapehouse.streaming.alerts import ALERTS, PRICE_ALERTS
 from tapehouse.streaming.health import DELIVERY_LOG, FEED_HEALTH, HOURLY_HEALTH
 from tapehouse.streaming.ingest import BAR_INGEST, SERIES_INGEST
 from tapehouse.streaming.quotes import LATEST_QUOTES, QUOTE_BOARD
 from tapehouse.streaming.returns import LIVE_RETURNS, RETURNS_UPKEEP
-from tapehouse.streaming.runner import follow_folder
+from tapehouse.streaming.runner import REPLAY_BATCHES, follow_folder
 
 log = logging.getLogger(__name__)
 
@@ -155,6 +155,12 @@ class Commands:
         feed = follow_folder(self.spark, self.args.inbox, job.feed, self.args.max_files)
         job.start(self.warehouse, feed, self._current_settings, self.args.every).awaitTermination()
 
+    def replay(self) -> None:
+        """Put an archived feed through a stream job, to catch up on history."""
+        job = STREAM_JOBS[self.args.job]
+        archive = open_tables(self.spark, self.args.archive).read(job.feed)
+        job.replay(self.warehouse, archive, self.args.batches, self.settings)
+
     def reports(self) -> None:
         """List the reports."""
         for name, job in sorted(jobs().items()):
@@ -275,6 +281,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="files per micro-batch")
 
+    replay = command(Commands.replay, "warehouse", "archive")
+    replay.add_argument("--job", required=True, choices=STREAM_JOBS)
+    replay.add_argument("--batches", type=int, default=REPLAY_BATCHES)
+
     command(Commands.reports)
     for method, subject in ((Commands.report, "name"), (Commands.sql, "statement")):
         sub = command(method, "warehouse", subject, prints_rows=True)

@@ -17,7 +17,8 @@ CSV_OPTIONS = {"escape": '"'}
 # Spark's CSV parser forgives unclosed quotes and surplus or missing fields, so the shape is checked first.
 _FIELD = r'(?:(?:"[^"]*+")++|[^",][^,]*+|)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LISTING_COLUMNS) - 1}}}\z"
-_HEADER = r'\A(?:ticker|"ticker")(?:,|\z)'
+# A header may follow the byte order mark that spreadsheets put at the start of a file.
+_HEADER = r'\A\x{FEFF}?(?:ticker|"ticker")(?:,|\z)'
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ STEP_LENGTHS = np.concatenate([[0.0], np.exp2(np.arange(-240, 9) / 8)])
 
 
 def min_variance_weights(
-    facts: DataFrame, min_observations: int, ridge: float = RIDGE, tolerance: float = 1e-3
+    facts: DataFrame, min_observations: int, ridge: float = RIDGE, tolerance: float = 1e-7
 ) -> DataFrame:
     """A weight for every ticker with enough daily returns, at a cost within `tolerance` of the least possible.
 

@@ -9,6 +9,7 @@ from tapehouse.functions.text import placeholder_company_name
 from tapehouse.models.staging import clean_bars
 from tapehouse.operators.keys import first_per_key, last_per_key
 from tapehouse.operators.ranking import number_rows
+from tapehouse.runtime import checkpointed
 from tapehouse.schemas import DIM_INDICATOR, DIM_STOCK, LISTING_COLUMNS, RAW_STOCKS, SECTOR_RULES
 from tapehouse.settings import DEFAULTS, Settings
 from tapehouse.sources.warehouse import open_tables
@@ -60,16 +61,20 @@ def stock_dimension(
     if previous is None:
         stocks = number_rows(traded, ["ticker"], "stock_id").withColumn("first_build", F.lit(build_no))
     else:
-        known = previous.select("ticker", "stock_id", "first_build")
-        highest_id = F.coalesce(known.agg(F.max("stock_id")).scalar(), F.lit(0))
-        newcomers = number_rows(traded.join(known, "ticker", "left_anti"), ["ticker"], "stock_id").withColumns(
-            {"stock_id": F.col("stock_id") + highest_id, "first_build": F.lit(build_no)}
-        )
-        stocks = known.join(traded, "ticker", "left").unionByName(newcomers)
+        stocks = _with_lasting_ids(checkpointed(traded), previous, build_no)
     described = with_listing(stocks, listings, *LISTING_ATTRIBUTES)
     return described.withColumn("is_active", F.col("last_traded_date").isNotNull()).select(*DIM_STOCK.columns)
 
 
+def _with_lasting_ids(traded: DataFrame, previous: DataFrame, build_no: int) -> DataFrame:
+    known = previous.select("ticker", "stock_id", "first_build")
+    highest_id = F.coalesce(known.agg(F.max("stock_id")).scalar(), F.lit(0))
+    newcomers = number_rows(traded.join(known, "ticker", "left_anti"), ["ticker"], "stock_id").withColumns(
+        {"stock_id": F.col("stock_id") + highest_id, "first_build": F.lit(build_no)}
+    )
+    return known.join(traded, "ticker", "left").unionByName(newcomers)
+
+
 def indicator_dimension(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per series in use. Its newest observation describes it, so a change of unit adds no row."""
     newest = last_per_key(observations.drop("indicator_value"), ["indicator_code"], ["ref_date"])

@@ -70,8 +70,9 @@ indicators AS (
            selic_rate - ipca AS real_interest_rate,
            selic_rate - cdi AS selic_cdi_spread,
            "1" - lag("1") OVER by_date AS usd_brl_change,
-           ['Very Low', 'Low', 'Moderate', 'High', 'Very High']
-               [5 - len([cut FOR cut IN [5, 8, 11, 14] IF "432" < cut])] AS selic_category
+           CASE WHEN selic_rate < 5 THEN 'Very Low' WHEN selic_rate < 8 THEN 'Low'
+                WHEN selic_rate < 11 THEN 'Moderate' WHEN selic_rate < 14 THEN 'High'
+                ELSE 'Very High' END AS selic_category
     FROM published
     WINDOW by_date AS (ORDER BY ref_date)
 ),

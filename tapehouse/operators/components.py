@@ -2,12 +2,13 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with
 the logarithm of a component's size, so long chains are as cheap as clusters. Neighbourhoods are reduced by
-aggregates and never gathered, so a hub with very many edges stays spread over tasks.
+aggregates and joins are salted, so a hub with very many edges stays spread over tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapehouse.operators.keys import salted_lookup
 from tapehouse.runtime import checkpointed
 
 
@@ -28,12 +29,12 @@ def _least_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link past its root, at the least node that the root links to."""
     onward = _least_roots(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return salted_lookup(links, onward, "root", "node").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its roots to the least of these roots."""
-    moved = links.join(_least_roots(links), "node").select(
+    moved = salted_lookup(links, _least_roots(links), "node", "root").select(
         F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root")).alias("node"),
         F.col("least").alias("root"),
     )

@@ -9,7 +9,7 @@ A correlation is Pearson's over the days on which both series have a value.
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapehouse.operators.ranking import top
 from tapehouse.operators.vectors import as_matrix
@@ -30,6 +31,9 @@ BLOCK_SIZE = 2048
 # Correlations keep this many decimals, so that noise in the last bits breaks no tie.
 _DECIMALS = 12
 
+_LINKS = pa.schema({"name": pa.string(), "other": pa.string()})
+_PAIRS = pa.schema([*_LINKS, ("shared_days", pa.int64()), ("correlation", pa.float64())])
+
 
 class Tile(NamedTuple):
     """Correlations of the `rows` series with the `columns` series, both sorted by name; NaN if undefined."""
@@ -46,17 +50,9 @@ class Tile(NamedTuple):
         return [self] if self.on_diagonal else [self, mirrored]
 
     def pairs(self, row: np.ndarray, column: np.ndarray) -> pa.Table:
-        return pa.table(
-            {
-                "name": pa.array(self.rows[row], pa.string()),
-                "other": pa.array(self.columns[column], pa.string()),
-                "shared_days": self.shared_days[row, column].astype(np.int64),
-                "correlation": pa.array(self.correlation[row, column], from_pandas=True),
-            }
-        )
-
-
-_PAIRS = "name string, other string, shared_days bigint, correlation double"
+        correlation = pa.array(self.correlation[row, column], from_pandas=True)
+        shared_days = self.shared_days[row, column].astype(np.int64)
+        return pa.table([self.rows[row], self.columns[column], shared_days, correlation], schema=_PAIRS)
 
 
 def nearest_series(series: DataFrame, count: int, min_days: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -76,7 +72,7 @@ def nearest_series(series: DataFrame, count: int, min_days: int, block_size: int
                 scores[rows, best] = -np.inf
         return pa.concat_tables(found)
 
-    candidates = _map_tiles(_with_group_size(series), best_of_tile, min_days, block_size)
+    candidates = _map_tiles(_with_group_size(series), best_of_tile, _PAIRS, min_days, block_size)
     return top(candidates, count, [F.desc("correlation"), "other"], per=["name"])
 
 
@@ -86,10 +82,15 @@ def spanning_links(series: DataFrame, threshold: float, min_days: int, block_siz
     A tile returns fewer edges than it has series, even if all of them move as one.
     """
 
-    def forest_of_tile(tile: Tile) -> pa.Table:
-        return tile.pairs(*_spanning_forest(tile.correlation >= threshold))
+    def stars_of_tile(tile: Tile) -> pa.Table:
+        names, others = [], []
+        for rows, columns in _linked_sets(tile.correlation >= threshold):
+            first, *rest = sorted({*tile.rows[rows], *tile.columns[columns]})
+            names += rest
+            others += [first] * len(rest)
+        return pa.table([names, others], schema=_LINKS)
 
-    return _map_tiles(_with_group_size(series), forest_of_tile, min_days, block_size).select("name", "other")
+    return _map_tiles(_with_group_size(series), stars_of_tile, _LINKS, min_days, block_size)
 
 
 def correlation_matrix(series: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -100,7 +101,7 @@ def correlation_matrix(series: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
         return pa.concat_tables(view.pairs(*np.indices(view.correlation.shape).reshape(2, -1)) for view in views)
 
     sized = series.withColumn("group_size", F.count("*").over(Window.partitionBy("group")))
-    return _map_tiles(sized, cells_of_tile, 2, block_size)
+    return _map_tiles(sized, cells_of_tile, _PAIRS, 2, block_size)
 
 
 def _with_group_size(series: DataFrame) -> DataFrame:
@@ -108,7 +109,9 @@ def _with_group_size(series: DataFrame) -> DataFrame:
     return series.join(series.groupBy("group").agg(F.count("*").alias("group_size")), "group")
 
 
-def _map_tiles(series: DataFrame, reduce: Callable[[Tile], pa.Table], min_days: int, block_size: int) -> DataFrame:
+def _map_tiles(
+    series: DataFrame, reduce: Callable[[Tile], pa.Table], schema: pa.Schema, min_days: int, block_size: int
+) -> DataFrame:
     """Send each series to the tiles of its block and let `reduce` pick pairs from every tile."""
     blocks = F.ceil(F.col("group_size") / block_size)
     placed = series.select(
@@ -122,10 +125,9 @@ def _map_tiles(series: DataFrame, reduce: Callable[[Tile], pa.Table], min_days:
 
     def run_tile(members: pa.Table) -> pa.Table:
         tile = _correlate_tile(members.sort_by("name"), min_days)
-        nothing = np.zeros(0, dtype=int)
-        return reduce(tile) if tile.correlation.size else tile.pairs(nothing, nothing)
+        return reduce(tile) if tile.correlation.size else schema.empty_table()
 
-    return placed.withColumns(corners).groupBy("group", "low", "high").applyInArrow(run_tile, _PAIRS)
+    return placed.withColumns(corners).groupBy("group", "low", "high").applyInArrow(run_tile, from_arrow_schema(schema))
 
 
 def _correlate_tile(members: pa.Table, min_days: int) -> Tile:
@@ -157,21 +159,15 @@ def pairwise_correlation(left: np.ndarray, right: np.ndarray, min_days: int) ->
     return days, ((days * (x @ y.T) - sum_x * sum_y) / scale).round(_DECIMALS).clip(-1, 1)
 
 
-def _spanning_forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column indices of a few true cells that connect the same rows and columns as all of them do."""
-    open_rows, open_columns = linked.any(axis=1), linked.any(axis=0)
-    rows, columns = [np.zeros(0, dtype=int)], [np.zeros(0, dtype=int)]
-    while open_rows.any():
-        frontier = open_rows.argmax(keepdims=True)
+def _linked_sets(linked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Breadth-first search: the masks of the rows and columns of each set that true cells hold together."""
+    unvisited = linked.any(axis=1)
+    while unvisited.any():
+        before, columns = unvisited.copy(), np.zeros(linked.shape[1], dtype=bool)
+        frontier = unvisited.argmax(keepdims=True)
         while frontier.size:
-            open_rows[frontier] = False
-            reached = np.flatnonzero(linked[frontier].any(axis=0) & open_columns)
-            if not reached.size:
-                break
-            open_columns[reached] = False
-            rows.append(frontier[linked[np.ix_(frontier, reached)].argmax(axis=0)])
-            columns.append(reached)
-            frontier = np.flatnonzero(linked[:, reached].any(axis=1) & open_rows)
-            rows.append(frontier)
-            columns.append(reached[linked[np.ix_(frontier, reached)].argmax(axis=1)])
-    return np.concatenate(rows), np.concatenate(columns)
+            unvisited[frontier] = False
+            reached = linked[frontier].any(axis=0) & ~columns
+            columns |= reached
+            frontier = np.flatnonzero(linked[:, reached].any(axis=1) & unvisited)
+        yield before & ~unvisited, columns

@@ -1,4 +1,4 @@
-"""Choosing one row per key, and matching keys against a much larger table."""
+"""Choosing one row per key and looking keys up, however unevenly the rows are spread over them."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapehouse.operators.ranking import top
+from tapehouse.runtime import spread
 
 # A key is a few dozen bytes, so this many of them make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -24,6 +25,16 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return top(rows, 1, [F.desc(name) for name in order], per=key).drop("place")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, member: str) -> DataFrame:
+    """Left join with a `table` that has one row per key and may be large, where one key may hold most `rows`.
+
+    A key's rows are scattered by `member`, and its row of the table is copied only to the pieces that occur.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(spread(rows.sparkSession))))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def are_few(count: int) -> bool:
     """Whether this many keys, or rows as narrow, may be broadcast."""
     return count <= MAX_BROADCAST_KEYS

@@ -51,12 +51,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """
     slots = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
     placed = checkpointed(rows.orderBy(*order).withColumns(slots))
-    ranges = placed.groupBy("_range").agg(F.count("*").alias("size"), F.max("_slot").alias("last_slot"))
-    # One row per partition, which bounds both this window and the broadcast.
-    last_number = F.sum("size").over(Window.orderBy("_range"))
-    shifts = ranges.select("_range", (last_number - F.col("last_slot")).alias("_shift"))
-    numbered = placed.join(F.broadcast(shifts), "_range")
-    return numbered.select(*rows.columns, (F.col("_slot") + F.col("_shift")).alias(name))
+    # One row per partition, however many rows there are.
+    ranges = placed.groupBy("_range").agg(F.count("*"), F.max("_slot")).collect()
+    shifts, last_number = {}, 0
+    for range_no, size, last_slot in sorted(ranges):
+        last_number += size
+        shifts[range_no] = last_number - last_slot
+    by_range = ", ".join(f"{shifts.get(range_no, 0)}L" for range_no in range(max(shifts, default=0) + 1))
+    return placed.selectExpr(*rows.columns, f"_slot + array({by_range})[_range] AS {name}")
 
 
 def percent_rank(

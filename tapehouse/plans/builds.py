@@ -76,19 +76,23 @@ def write_indicator_dimension(warehouse: Warehouse, market: Market) -> Written:
     return warehouse.table(DIM_INDICATOR).replace(series)
 
 
-def write_stock_dimension(warehouse: Warehouse, bars: DataFrame, keep_ids: bool = True) -> Written:
-    """Rebuild the stock dimension. Ids may only be given up when the fact table is replaced as well."""
-    table, listings = warehouse.table(DIM_STOCK), warehouse.read(STOCK_METADATA)
-    if keep_ids and table.exists():
-        return table.replace(stock_dimension(bars, listings, table.read(), build_no=table.version() + 1))
-    return table.replace(stock_dimension(bars, listings))
+def write_stock_dimension(warehouse: Warehouse, bars: DataFrame) -> Written:
+    """Rebuild the stock dimension, keeping the ids that it has stored."""
+    table = warehouse.table(DIM_STOCK)
+    previous = table.read() if table.exists() else None
+    return table.replace(stock_dimension(bars, warehouse.read(STOCK_METADATA), previous, table.version() + 1))
 
 
 def rebuild_facts(warehouse: Warehouse, market: Market) -> Written:
-    """Number the stocks afresh and replace the whole fact table."""
-    stocks = write_stock_dimension(warehouse, market.bars, keep_ids=False).rows
+    """Number the stocks afresh and replace the fact table and the stock dimension.
+
+    The facts take far longer and go first, so the two tables disagree on ids only for a moment.
+    """
+    stocks = stock_dimension(market.bars, market.listings)
     facts = daily_facts(market.bars, stocks, market.holidays, market.context())
-    return warehouse.table(FACT_DAILY_MARKET).replace(facts.withColumn("build_no", F.lit(1)))
+    written = warehouse.table(FACT_DAILY_MARKET).replace(facts.withColumn("build_no", F.lit(1)))
+    warehouse.table(DIM_STOCK).replace(stocks)
+    return written
 
 
 def rebuild_marts(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Written:

@@ -2,7 +2,8 @@
 
 Spark writes every batch into a folder of its own. A small commit file, written last, names the folders
 that make up the table. A job that dies halfway therefore changes nothing, and a frame that was read
-earlier stays valid, because no file is ever changed or deleted. A table takes one writer at a time.
+earlier stays valid, because no file is ever changed or deleted. Of two writers that overlap, the
+later one fails and can be run again.
 """
 
 import json
@@ -11,7 +12,7 @@ import uuid
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.operators.keys import are_few, broadcast_if_few, last_per_key
@@ -109,6 +110,8 @@ class StoredTable:
         The keys are counted, and if they are few they are sent to the table's scan, so that a small batch
         never shuffles a large table.
         """
+        if self._head().is_empty:
+            return no_rows(self.spark, self.spec)
         stored, count = self._read_dates_of(keys)
         return stored.join(broadcast_if_few(keys, count), keys.columns, "left_semi")
 
@@ -156,14 +159,15 @@ class StoredTable:
 
     def insert_absent(self, rows: DataFrame) -> Written:
         """Insert those rows, one per key, whose key is new. Stored rows win, so a repeat inserts nothing."""
-        if self._head().is_empty:
-            return self.append(rows)
+        head = self._head()
+        if head.is_empty:
+            return self._store(rows, head)
         key = list(self.spec.key)
         with cached(rows):
             stored, count = self._read_dates_of(rows)
             if are_few(count):
                 stored = stored.join(F.broadcast(rows.select(*key)), key, "left_semi")
-            return self.append(rows.join(stored, key, "left_anti"))
+            return self._store(rows.join(stored, key, "left_anti"), head)
 
     def compact(self) -> None:
         """Rewrite the table as a single batch with the same rows."""
@@ -172,21 +176,25 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Batches of earlier versions and failed writes, for a retention policy to remove when no job runs."""
         head = self._head()
-        live = {COMMITS, *head.batches, *head.upserts}
-        return [self._at(name) for name in self._files.names(self.root) if name not in live]
+        batches = (name for name in self._files.names(self.root) if name.startswith("_batch="))
+        return [self._at(name) for name in batches if name not in head.batches + head.upserts]
 
     def _read_dates_of(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """The part of the table that `rows` can match, going by their dates, and how many rows could match it."""
+        """The part of the table that `rows` can match, going by their dates, and the number of `rows`."""
         dated = self.spec.date_column
         bounds = [F.unix_date(F.min(dated)), F.unix_date(F.max(dated))] if dated in rows.columns else []
-        count, *days = [0] if self._head().is_empty else rows.agg(F.count("*"), *bounds).first()
-        return self.read(*map(_date_if_representable, days)) if count else no_rows(self.spark, self.spec), count
+        count, *days = rows.agg(F.count("*"), *bounds).first()
+        if count == 0:
+            return no_rows(self.spark, self.spec), 0
+        return self.read(*map(_date_if_representable, days)), count
 
     def _store(self, rows: DataFrame, base: Commit, is_upsert: bool = False, even_if_empty: bool = False) -> Written:
-        """Write one batch and commit it on top of `base`."""
+        """Write one batch, read it back, and commit it on top of `base`."""
         last_serial = self._last_serial(base)
         batch = f"_batch={base.version + 1:010d}-{uuid.uuid4().hex}"
-        count, top_serial = self._write_batch(rows, batch, last_serial)
+        self._write_files(rows, batch, last_serial)
+        stored = self._scan([batch]).drop("_batch")
+        count, top_serial = stored.agg(F.count("*"), F.max(self.spec.serial_column or F.lit(0))).first()
         log.info("%s: wrote %d rows", self.spec.name, count)
         if count == 0:
             if even_if_empty or base.version == 0:
@@ -196,10 +204,10 @@ class StoredTable:
         self._commit(state)
         if state.is_fragmented:
             self.compact()
-        return Written(count, self._scan([batch]).drop("_batch"))
+        return Written(count, stored)
 
-    def _write_batch(self, rows: DataFrame, batch: str, last_serial: int) -> tuple[int, int | None]:
-        """Write evenly sized files and return the row count and the highest serial id.
+    def _write_files(self, rows: DataFrame, batch: str, last_serial: int) -> None:
+        """Write evenly sized files, giving ids to rows that have none.
 
         Rebalancing gives a small year one file and splits a large one over many tasks. Rows are sorted by
         date, so that a date filter skips most of a year by the files' statistics. Ids are given after that
@@ -213,10 +221,7 @@ class StoredTable:
             rows = by_year.sortWithinPartitions("_year", dated)
         if needs_ids:
             rows = rows.withColumn(serial, F.monotonically_increasing_id() + (last_serial + 1))
-        seen = Observation()
-        observed = rows.observe(seen, F.count("*").alias("count"), F.max(serial or F.lit(0)).alias("top_serial"))
-        observed.write.parquet(self._at(batch), partitionBy=["_year"] if dated else None)
-        return seen.get["count"], seen.get["top_serial"]
+        rows.write.parquet(self._at(batch), partitionBy=["_year"] if dated else None)
 
     def _last_serial(self, base: Commit) -> int:
         if base.last_serial is None and base.linked and self.spec.serial_column:

@@ -27,22 +27,24 @@ class Warehouse:
         return [name for name in files.names(self.root) if files.exists(f"{self.root}/{name}/{COMMITS}")]
 
     def adopt(self, inputs: InputFolder, *specs: TableSpec) -> None:
-        """Start tables as copies of input files. Parquet is linked in place; other formats are converted."""
+        """Start tables, which must not exist yet, as copies of input files."""
         for spec in specs:
-            path = inputs.find(spec)
-            if path and path.endswith(".parquet"):
-                self.table(spec).link(path)
-            else:
-                self.table(spec).write(inputs.read(spec), mode="fail")
+            self.table(spec).write(inputs.read(spec, verify=True), mode="fail")
 
 
 def sandbox(inputs: InputFolder, *specs: TableSpec) -> Warehouse:
     """A new warehouse in the shared scratch folder that starts from copies of the given input tables.
 
     Jobs run in a sandbox to show what they would do to those tables, and leave the originals as they are.
+    Parquet input is linked instead of copied, so a sandbox costs nothing however large the tables are.
     """
     warehouse = Warehouse(inputs.spark, scratch_folder(inputs.spark, "sandbox"))
-    warehouse.adopt(inputs, *specs)
+    for spec in specs:
+        path = inputs.find(spec)
+        if path and path.endswith(".parquet"):
+            warehouse.table(spec).link(path)
+        else:
+            warehouse.adopt(inputs, spec)
     return warehouse
 
 

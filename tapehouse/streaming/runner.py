@@ -18,7 +18,8 @@ REPLAY_BATCHES = 3
 
 def follow_folder(spark: SparkSession, folder: str, feed: TableSpec, max_files: int | None = None) -> DataFrame:
     """The Parquet files that appear under `folder` as a stream, oldest first and `max_files` at a time."""
-    reader = spark.readStream.schema(feed.ddl).option("recursiveFileLookup", True)
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(feed.ddl).options(recursiveFileLookup=True, maxFileAge="36500d")
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 
 
@@ -32,9 +33,14 @@ class StreamJob:
     merge: Callable[[Warehouse, DataFrame, Settings], object]
 
     def start(
-        self, warehouse: Warehouse, stream: DataFrame, clock: Callable[[], Settings], every: str | None = None
+        self,
+        warehouse: Warehouse,
+        stream: DataFrame,
+        clock: Callable[[], Settings],
+        every: str | None = None,
+        checkpoint: str | None = None,
     ) -> StreamingQuery:
-        """Go on from where the job last stopped in this warehouse.
+        """Go on from where the job last stopped. Its `checkpoint` is kept in the warehouse by default.
 
         It polls at the interval `every`, such as '1 minute', or else takes what has arrived and ends.
         `clock` supplies each batch's settings, so that a long-running job sees the date change.
@@ -45,15 +51,15 @@ class StreamJob:
 
         writer = stream.writeStream.foreachBatch(merge_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{self.name}")
+        return writer.start(checkpointLocation=checkpoint or f"{warehouse.root}/_streams/{self.name}")
 
     def replay(
         self, warehouse: Warehouse, archive: DataFrame, batches: int = REPLAY_BATCHES, settings: Settings = DEFAULTS
-    ) -> None:
-        """Stream archived rows, in order of arrival, into a warehouse in which the job hasn't run yet.
+    ) -> int:
+        """Stream archived rows in order of arrival, to catch up on history. Returns the number of batches.
 
-        The archive is cut into consecutive slices. The job is restarted from its checkpoint for each one,
-        only after all of that slice's files are in place.
+        The archive is cut into consecutive slices. For each one the job is restarted from a checkpoint of
+        this replay's own, only after all of that slice's files are in place.
         """
         spark = warehouse.spark
         folder = scratch_folder(spark, f"replay-{self.name}")
@@ -62,10 +68,11 @@ class StreamJob:
         files = FileSystem(spark, folder)
         files.make_folder(inbox)
         stream = follow_folder(spark, inbox, self.feed)
-        for number in range(batches):
-            if files.exists(f"{waiting}/slice={number}"):
-                files.move(f"{waiting}/slice={number}", f"{inbox}/{number}")
-                self.start(warehouse, stream, lambda: settings).awaitTermination()
+        filled = [number for number in range(batches) if files.exists(f"{waiting}/slice={number}")]
+        for number in filled:
+            files.move(f"{waiting}/slice={number}", f"{inbox}/{number}")
+            self.start(warehouse, stream, lambda: settings, checkpoint=f"{folder}/checkpoint").awaitTermination()
+        return len(filled)
 
     def _sliced(self, archive: DataFrame, batches: int) -> DataFrame:
         """Number about equally large slices from 0. Rows that arrived together stay together."""

@@ -64,11 +64,13 @@ def test_adopted_tables_are_validated_and_extended(run, inputs, warehouse, tmp_p
     assert run("tables") == 0 and "ticker,trade_date" in capsys.readouterr().out
 
 
-def test_a_stream_takes_what_has_arrived(run, warehouse, tmp_path):
+def test_a_stream_goes_on_from_a_replayed_archive(run, inputs, warehouse, tmp_path):
+    archive = inputs(landed_bars=[delivery("A3", "2026-03-16", 8.0)]).root
+    assert run("replay", archive, "--job", "latest-quotes") == 0
     (tmp_path / "inbox").mkdir()
     write_table(tmp_path / "inbox" / "first.parquet", LANDED_BARS, [delivery("A3", "2026-03-17", 12.0)])
     assert run("stream", tmp_path / "inbox", "--job", "latest-quotes") == 0
-    assert tuples(warehouse.read(QUOTE_BOARD), "ticker", "last_price") == [("A3.SA", 12)]
+    assert tuples(warehouse.read(QUOTE_BOARD), "ticker", "last_price", "change_pct") == [("A3.SA", 12, 50)]
 
 
 def test_bad_requests_are_refused(run, empty_dir):

@@ -152,7 +152,7 @@ def test_any_well_formed_csv_record_survives_a_round_trip(inputs):
 )
 def test_listings_are_merged_once(inputs, load, names):
     texts = ["ticker,name", "NEW3.SA,First,,,,", "NEW3.SA,Last,,,,", "OLD3.SA,Renamed,,,,"]
-    texts += ['NEW3.SA,"Open,,,,', ",x,,,,"]
+    texts += ['NEW3.SA,"Open,,,,', ",x,,,,", "\N{BYTE ORDER MARK}ticker,company_name,,,,"]
     folder = inputs(stock_metadata=[listing("OLD3.SA", "Shops")], listing_lines=list(map(line, texts)))
     warehouse = sandbox(folder, STOCK_METADATA)
     load(warehouse, folder.read(LISTING_LINES))

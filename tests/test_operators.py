@@ -144,7 +144,7 @@ def test_spanning_links_connect_what_all_links_connect(series, returns, block_si
 def test_a_crowd_of_copies_gives_few_links(spark):
     points = F.transform(F.sequence(F.lit(0), F.lit(59)), lambda n: F.struct(n.alias("day"), F.sin(n).alias("value")))
     copies = spark.range(500).select(F.lit("all").alias("group"), F.hex("id").alias("name"), points.alias("points"))
-    assert 499 <= spanning_links(copies, 0.8, 30).count() < 1000
+    assert spanning_links(copies, 0.8, 30).count() == 499
 
 
 def test_correlation_matrix_has_every_cell_once(series, returns):

@@ -15,6 +15,7 @@ from tapehouse.schemas import LANDED_BARS, MARKET_HOLIDAYS, RAW_STOCKS, STOCK_ME
 from tapehouse.sources import table as table_module
 from tapehouse.sources.downloads import read_listing_files, read_series_files, read_vendor_files
 from tapehouse.sources.files import BadInput, InputFolder
+from tapehouse.sources.filesystem import FileSystem
 from tapehouse.sources.table import TableExists
 from tapehouse.sources.warehouse import Warehouse, open_tables, sandbox
 from tests.rows import bar, day, tuples
@@ -112,6 +113,21 @@ def test_a_write_that_dies_halfway_changes_nothing(spark, warehouse, operation):
     assert tuples(table.read()) == [(0,)] and table.version() == 1
 
 
+def test_the_later_of_two_overlapping_writers_fails(warehouse, table, notes, monkeypatch):
+    table.append(notes(A))
+    publish = FileSystem.publish_text
+
+    def let_a_rival_go_first(files, path, text):
+        monkeypatch.undo()
+        warehouse.table(NOTES).insert_absent(notes(B))
+        publish(files, path, text)
+
+    monkeypatch.setattr(FileSystem, "publish_text", let_a_rival_go_first)
+    with pytest.raises(FileExistsError):
+        table.insert_absent(notes(B, C))
+    assert table.insert_absent(notes(B, C)).count == 1 and stored(table) == [A, B, C]
+
+
 def test_a_sandbox_leaves_its_input_alone(inputs):
     folder = inputs(raw_stocks=[bar("A.SA", "2026-01-05", 1)])
     before = Path(folder.find(RAW_STOCKS)).read_bytes()

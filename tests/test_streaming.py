@@ -69,8 +69,8 @@ def test_a_job_resumes_after_crashes_around_its_commit(
 
 
 def test_a_replay_takes_several_batches_and_quarantines(spark, awkward_dir, warehouse):
-    BAR_INGEST.replay(warehouse, InputFolder(spark, awkward_dir).read(LANDED_BARS), batches=2)
-    assert {"0", "1"} <= set(os.listdir(f"{warehouse.root}/_streams/{BAR_INGEST.name}/commits"))
+    assert BAR_INGEST.replay(warehouse, InputFolder(spark, awkward_dir).read(LANDED_BARS), batches=2) == 2
+    assert warehouse.table(REJECTED_BARS).version() == 2
     quarantined = warehouse.read(REJECTED_BARS).select("delivery_id", "symbol", "reason", "copies")
     assert_same_rows(quarantined, run_sql(awkward_dir, sql_definition("rejected_bars")))
 
