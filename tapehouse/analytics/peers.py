@@ -68,8 +68,7 @@ def comovement_groups(
 
 def correlate_sector_returns(facts: DataFrame) -> DataFrame:
     """The correlation matrix of the sectors' mean daily returns. Facts shrink to a row per sector and day first."""
-    returns = facts.groupBy("sector", "trade_date").agg(F.avg("daily_return").alias("sector_return"))
-    series = gather_series(returns, ["sector"], "sector_return")
+    series = gather_series(facts, ["sector"], "daily_return")
     matrix = correlation_matrix(series.select(F.lit("market").alias("group"), F.col("sector").alias("name"), "points"))
     return matrix.withColumnsRenamed({"name": "sector_a", "other": "sector_b"})
 

@@ -53,7 +53,8 @@ def cluster_profiles(profiles: DataFrame, count: int, unsettled_share: float = 0
         improved = _nearest(centres)
         improved_clusters = _describe(points, improved, assignment)
         moved = sum(cluster.newcomers for cluster in improved_clusters)
-        if moved <= unsettled_share * spread.stocks and len(clusters) == len(centres) == len(improved_clusters):
+        none_empty = len(clusters) == len(centres) == max(row.cluster for row in clusters)
+        if none_empty and moved <= unsettled_share * spread.stocks:
             log.info("%d clusters settled after %d passes", len(clusters), passes)
             return points.select(*profiles.columns, assignment.alias("cluster_no"))
         assignment, clusters = improved, improved_clusters

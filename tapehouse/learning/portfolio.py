@@ -39,10 +39,28 @@ log = logging.getLogger(__name__)
 
 RIDGE = 1e-4
 MAX_STEPS = 200
+MAX_VECTOR_LENGTH = 100
 # The lengths tried for a Newton step, from a billionth of it to twice it.
 STEP_LENGTHS = np.concatenate([[0.0], np.exp2(np.arange(-240, 9) / 8)])
 
 
+class _Block:
+    """The vectors a_i of some stocks. The squared length of a weighted sum of them is that mix's variance.
+
+    A bad tick can make one vector a billion times longer than the others, which doubles can't solve for.
+    Each stock's term of h is therefore scaled, as if its ridge were larger by a trifle of its own variance.
+    """
+
+    def __init__(self, returns: np.ndarray):
+        returns = np.nan_to_num(returns)
+        deviations = (returns - returns.mean(axis=1, keepdims=True)) / np.sqrt(max(returns.shape[1] - 1, 1))
+        self.scales = 1 / np.hypot(1, np.linalg.norm(deviations, axis=1) / MAX_VECTOR_LENGTH)
+        self.vectors = deviations * self.scales[:, None]
+
+    def margins(self, dual: np.ndarray) -> np.ndarray:
+        return self.scales - self.vectors @ dual
+
+
 def min_variance_weights(
     facts: DataFrame, min_observations: int, ridge: float = RIDGE, tolerance: float = 1e-7
 ) -> DataFrame:
@@ -86,31 +104,27 @@ def _smooth_slack(margin: np.ndarray, smoothing: float) -> np.ndarray:
     return (margin + np.sqrt(margin * margin + 4 * smoothing)) / 2
 
 
-def _newton_terms(vectors: np.ndarray, dual: np.ndarray, smoothing: float) -> np.ndarray:
+def _newton_terms(block: _Block, dual: np.ndarray, smoothing: float) -> np.ndarray:
     """These stocks' share of the sums behind the cost, the gradient and the curvature, in one flat array."""
-    margin = 1 - vectors @ dual
+    vectors, margin = block.vectors, block.margins(dual)
     slack, smooth = np.maximum(margin, 0), _smooth_slack(margin, smoothing)
     curvature = (vectors.T * (smooth / (2 * smooth - margin))) @ vectors
-    totals = [len(vectors), slack.sum(), slack @ slack]
+    totals = [len(vectors), slack @ block.scales, slack @ slack]
     return np.concatenate([totals, slack @ vectors, smooth @ vectors, curvature.ravel()])
 
 
-def _pulls_along(vectors: np.ndarray, dual: np.ndarray, direction: np.ndarray, smoothing: float) -> np.ndarray:
-    speed = vectors @ direction
-    return speed @ _smooth_slack((1 - vectors @ dual)[:, None] - np.outer(speed, STEP_LENGTHS), smoothing)
-
-
-def _deviations(batch: pa.RecordBatch, days: np.ndarray) -> np.ndarray:
-    """The vectors a_i: the squared length of a weighted sum of them is that mix's sample variance."""
-    returns = np.nan_to_num(as_matrix(batch["points"], days))
-    return (returns - returns.mean(axis=1, keepdims=True)) / np.sqrt(max(len(days) - 1, 1))
+def _pulls_along(block: _Block, dual: np.ndarray, direction: np.ndarray, smoothing: float) -> np.ndarray:
+    """These stocks' pull on the slope of h at each of the step lengths."""
+    speed = block.vectors @ direction
+    return speed @ _smooth_slack(block.margins(dual)[:, None] - np.outer(speed, STEP_LENGTHS), smoothing)
 
 
-def _sum_over_stocks(stocks: DataFrame, days: np.ndarray, terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Add up `terms` of every batch of vectors. The result's size depends on the days and not on the stocks."""
+def _sum_over_stocks(stocks: DataFrame, days: np.ndarray, terms: Callable[[_Block], np.ndarray]) -> np.ndarray:
+    """Add up `terms` of every block of stocks. The result's size depends on the days and not on the stocks."""
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((terms(_deviations(batch, days)) for batch in batches), terms(np.zeros((0, len(days)))))
+        nothing = terms(_Block(np.zeros((0, len(days)))))
+        total = sum((terms(_Block(as_matrix(batch["points"], days))) for batch in batches), nothing)
         yield pa.record_batch({"cell": np.arange(len(total)), "part": total})
 
     parts = stocks.select("points").mapInArrow(sum_partition, "cell bigint, part double")
@@ -122,7 +136,8 @@ def _slacks(stocks: DataFrame, days: np.ndarray, dual: np.ndarray) -> DataFrame:
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             observations = batch["points"].value_lengths().cast(pa.int64())
-            slack = np.maximum(0.0, 1 - _deviations(batch, days) @ dual)
+            block = _Block(as_matrix(batch["points"], days))
+            slack = block.scales * np.maximum(block.margins(dual), 0)
             yield pa.record_batch({"ticker": batch["ticker"], "observations": observations, "slack": slack})
 
     return stocks.mapInArrow(score_partition, "ticker string, observations bigint, slack double")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tapehouse.functions.dates import date_id
 from tapehouse.models.calendar import on_trading_days
 from tapehouse.models.economy import with_context
-from tapehouse.models.measures import REACH, with_measures, with_volatility_percentile
+from tapehouse.models.measures import bars_needed_before, with_measures, with_volatility_percentile
 from tapehouse.models.staging import with_intraday_moves
+from tapehouse.operators.keys import broadcast_if_few
 from tapehouse.operators.timeseries import with_lead_in
 from tapehouse.schemas import BAR_KEY, FACT_COLUMNS, RETURN_COLUMNS, VOLATILITY_COLUMNS
 
@@ -24,19 +25,17 @@ def measured_sessions(bars: DataFrame, holidays: DataFrame, *measures: str, sinc
     """
     if since is None:
         return on_trading_days(with_measures(bars, *measures), holidays)
-    needed = with_lead_in(bars, since, depth=max((REACH[name] for name in measures), default=0))
+    needed = with_lead_in(bars, since, depth=bars_needed_before(since, measures))
     return on_trading_days(with_measures(needed, *measures).where(F.col("trade_date") >= since), holidays)
 
 
-def _per_stock_columns(bars: DataFrame, stocks: DataFrame, holidays: DataFrame, since: date | None) -> DataFrame:
-    """The part of a fact that depends on its own ticker alone."""
-    sessions = measured_sessions(bars, holidays, *FACT_MEASURES, since=since)
-    return sessions.join(stocks.select("ticker", "stock_id"), "ticker")
+def _with_stock_ids(sessions: DataFrame, stocks: DataFrame, stock_count: int) -> DataFrame:
+    return sessions.join(broadcast_if_few(stocks.select("ticker", "stock_id"), stock_count), "ticker")
 
 
-def _completed(sessions: DataFrame, stocks: DataFrame, context: DataFrame) -> DataFrame:
+def _completed(sessions: DataFrame, context: DataFrame, stock_count: int) -> DataFrame:
     """Add the part of a fact that depends on its date: the rank among all stocks, and the economy."""
-    facts = with_intraday_moves(with_context(with_volatility_percentile(sessions, stocks.count()), context))
+    facts = with_intraday_moves(with_context(with_volatility_percentile(sessions, stock_count), context))
     return facts.withColumn("date_id", date_id(F.col("trade_date"))).selectExpr(*FACT_COLUMNS)
 
 
@@ -44,7 +43,9 @@ def daily_facts(
     bars: DataFrame, stocks: DataFrame, holidays: DataFrame, context: DataFrame, since: date | None = None
 ) -> DataFrame:
     """The fact rows from `since` on, or all of them. They are the same rows either way."""
-    return _completed(_per_stock_columns(bars, stocks, holidays, since), stocks, context)
+    stock_count = stocks.count()
+    sessions = measured_sessions(bars, holidays, *FACT_MEASURES, since=since)
+    return _completed(_with_stock_ids(sessions, stocks, stock_count), context, stock_count)
 
 
 def restated_facts(
@@ -61,12 +62,13 @@ def restated_facts(
     measured again; the others lend their stored volatility to the day's ranking. The result keeps the
     `build_no` of the stored row, which is null for a new fact.
     """
-    late = late_bars.groupBy("ticker").agg(F.min("trade_date").alias("first_late"))
+    stock_count = stocks.count()
+    late = broadcast_if_few(late_bars.groupBy("ticker").agg(F.min("trade_date").alias("first_late")), stock_count)
     affected = F.col("trade_date") >= F.col("first_late")
-    remeasured = _per_stock_columns(bars.join(late, "ticker"), stocks, holidays, since=None)
-    remeasured = remeasured.where(affected).drop("first_late")
+    sessions = measured_sessions(bars.join(late, "ticker"), holidays, *FACT_MEASURES)
+    remeasured = _with_stock_ids(sessions.where(affected).drop("first_late"), stocks, stock_count)
     unaffected = stored.join(late, "ticker", "left").where(~F.coalesce(affected, F.lit(False)))
-    current = _completed(remeasured.unionByName(unaffected.select(*remeasured.columns)), stocks, context)
+    current = _completed(remeasured.unionByName(unaffected.select(*remeasured.columns)), context, stock_count)
 
     values = F.struct(*(name for name in FACT_COLUMNS if name not in BAR_KEY))
     before = stored.select(*BAR_KEY, "build_no", values.alias("_before"))

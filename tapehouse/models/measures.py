@@ -1,5 +1,8 @@
 """Returns and volatility of every bar. All distances count bars, not calendar days."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +30,12 @@ REACH = {
 }
 
 
+def bars_needed_before(start: date, names: Iterable[str]) -> int:
+    """How many of a ticker's bars before `start` the named measures of its later bars can depend on."""
+    reach = REACH | {"ytd_return": (start - start.replace(month=1, day=1)).days}
+    return max((reach[name] for name in names), default=0)
+
+
 def with_measures(bars: DataFrame, *names: str, price: str = "close_price") -> DataFrame:
     """Add the named measures, any of those in `REACH`, at the cost of one shuffle by ticker and one sort.
 

@@ -14,9 +14,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def gather_series(rows: DataFrame, key: Sequence[str], value: str, min_days: int = 1) -> DataFrame:
-    """One row per key with its non-null values as `points`. With one value per date, the calendar bounds it."""
-    point = F.struct(F.unix_date("trade_date").alias("day"), F.col(value).alias("value"))
-    series = rows.where(F.col(value).isNotNull()).groupBy(*key).agg(F.collect_list(point).alias("points"))
+    """One row per key with its mean value of each date as `points`, so the calendar bounds a row's size."""
+    days = rows.where(F.isnotnull(value)).groupBy(*key, "trade_date").agg(F.avg(value).alias("value"))
+    point = F.struct(F.unix_date("trade_date").alias("day"), "value")
+    series = days.groupBy(*key).agg(F.collect_list(point).alias("points"))
     return series.where(F.size("points") >= min_days)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapehouse.runtime import scratch_folder
+from tapehouse.runtime import on_all_cores, scratch_folder
 from tapehouse.schemas import TableSpec
 from tapehouse.settings import DEFAULTS, Settings
 from tapehouse.sources.filesystem import FileSystem
@@ -64,7 +64,7 @@ class StreamJob:
         spark = warehouse.spark
         folder = scratch_folder(spark, f"replay-{self.name}")
         waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-        self._sliced(archive, batches).write.parquet(waiting, partitionBy="slice")
+        on_all_cores(self._sliced(archive, batches)).write.parquet(waiting, partitionBy="slice")
         files = FileSystem(spark, folder)
         files.make_folder(inbox)
         stream = follow_folder(spark, inbox, self.feed)

@@ -61,10 +61,11 @@ def test_the_portfolio_is_near_optimal(spark, data_dir):
     assert cost <= 1.01 * (2 * half_gradient.min() - cost)
 
 
-def test_the_portfolio_copes_with_more_stocks_than_days_and_with_spikes(spark):
+@pytest.mark.parametrize("spike", [1e4, 1e10])
+def test_the_portfolio_copes_with_more_stocks_than_days_and_with_spikes(spark, spike):
     chance = np.random.default_rng(9)
     values = chance.normal(0, 0.02, (30, 1)) * chance.uniform(0.5, 2, 400) + chance.normal(0, 0.003, (30, 400))
-    values[chance.integers(30, size=8), np.arange(8)] = 1e4
+    values[chance.integers(30, size=8), np.arange(8)] = spike
     wide = pd.DataFrame(values, index=weekdays("2026-01-05", 30), columns=[f"T{number}" for number in range(400)])
     returns = wide.stack().rename_axis(["trade_date", "ticker"]).reset_index(name="daily_return")
     weights = min_variance_weights(spark.createDataFrame(returns), min_observations=30).toPandas()

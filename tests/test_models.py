@@ -1,6 +1,7 @@
 """The models on rows small enough to work out by hand, and their options."""
 
 from dataclasses import replace
+from datetime import timedelta
 from statistics import stdev
 
 import pytest
@@ -17,7 +18,7 @@ from tapehouse.schemas import MARKET_HOLIDAYS, SECTOR_RULES
 from tapehouse.settings import CORE_SERIES, DEFAULTS
 from tapehouse.sources.files import InputFolder
 from tests.comparison import assert_matches_definition
-from tests.rows import bar, column, history, observation, tuples
+from tests.rows import bar, column, day, history, observation, tuples
 
 
 def test_staging_drops_blanks_and_flags(spark, inputs):
@@ -44,6 +45,12 @@ def test_returns_count_bars_and_restart_each_year(spark, inputs):
     assert last[3:] == pytest.approx([261 / base - 1 for base in (260, 256, 240, 9, 260)])
 
 
+def test_recent_facts_reach_back_to_the_first_bar_of_a_crowded_year(inputs):
+    every_day = [bar("A", day("2025-01-01") + timedelta(days=offset), offset + 1) for offset in range(365)]
+    recent = Market(inputs(raw_stocks=every_day)).facts("ytd_return", since=day("2025-12-31"))
+    assert tuples(recent) == [("A", "2025-12-31", 364)]
+
+
 def test_adjusted_returns_see_through_a_split(spark, inputs):
     folder = inputs(raw_stocks=[bar("A", "2026-01-05", 100, adj_close=50), bar("A", "2026-01-06", 55)])
     assert column(stock_returns(spark, folder.root), "daily_return") == [None, -0.45]

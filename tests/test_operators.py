@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tapehouse.functions.statistics import deviation_from_sums
 from tapehouse.operators.components import connected_components
 from tapehouse.operators.correlation import correlation_matrix, nearest_series, spanning_links
 from tapehouse.operators.ranking import both_ends, number_rows, percent_rank
@@ -70,6 +71,13 @@ def test_trailing_sums_of_any_length_forget_a_spike(spark):
         assert column(summed, f"x_{length}") == pytest.approx(expected, rel=1e-13)
 
 
+def test_sums_of_any_constant_give_a_deviation_of_exactly_zero(spark):
+    rows = spark.range(3000 * 100).selectExpr("id DIV 100 AS ticker", "id AS trade_date", "tan(ticker) AS x")
+    summed = with_trailing_sums(rows.selectExpr("*", "1D AS n", "x * x AS xx"), ["n", "x", "xx"], [90])
+    deviation = deviation_from_sums(F.col("n_90"), F.col("x_90"), F.col("xx_90"))
+    assert summed.agg(F.max(deviation)).first()[0] == 0
+
+
 def test_lead_in_reaches_back_over_any_gap(spark):
     days = ["2015-01-05", "2016-01-05", "2017-01-05", "2026-01-05"]
     bars = spark.createDataFrame([("A", day(on), 1) for on in days], "ticker string, trade_date date, close_price int")

@@ -20,7 +20,7 @@ from tapehouse.streaming.runner import StreamJob, follow_folder
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.outages import outage
-from tests.rows import history, write_table
+from tests.rows import delivery, history, tuples, write_table
 
 
 def drop_files(inbox: Path, job: StreamJob, rows: list[dict], count: int) -> None:
@@ -75,6 +75,16 @@ def test_a_replay_takes_several_batches_and_quarantines(spark, awkward_dir, ware
     assert_same_rows(quarantined, run_sql(awkward_dir, sql_definition("rejected_bars")))
 
 
+def test_a_file_that_is_years_older_than_the_last_one_is_still_taken(spark, warehouse, tmp_path_factory):
+    inbox = tmp_path_factory.mktemp("inbox")
+    for symbol, modified in [("A3", 1_700_000_000), ("B3", 1)]:
+        write_table(inbox / f"{symbol}.parquet", LANDED_BARS, [delivery(symbol, "2026-03-17", 1.0)])
+        os.utime(inbox / f"{symbol}.parquet", (modified, modified))
+        stream = follow_folder(spark, str(inbox), LANDED_BARS)
+        LATEST_QUOTES.start(warehouse, stream, lambda: DEFAULTS).awaitTermination()
+    assert tuples(warehouse.read(QUOTE_BOARD), "ticker") == [("A3.SA",), ("B3.SA",)]
+
+
 def test_a_late_bar_restates_only_the_thirty_rows_after_it(inputs, warehouse):
     bars = history("A", "2025-01-01", [10 + position % 7 for position in range(100)])
     late = bars.pop(20)
