@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.text import parse_day_month_year, parse_plain_decimal, parsed_once
 from tapehouse.ingest.result import LoadResult
 from tapehouse.operators.keys import first_per_key
-from tapehouse.runtime import cached, in_parallel
+from tapehouse.runtime import cached, in_parallel, on_all_cores
 from tapehouse.schemas import LANDED_SERIES, OBSERVATION_KEY, RAW_INDICATORS, REJECTED_SERIES, SERIES_CATALOG
 from tapehouse.settings import DEFAULTS, DateRange, Settings
 from tapehouse.sources.files import InputFolder, conform
@@ -50,7 +50,7 @@ def inspect_records(landed: DataFrame) -> DataFrame:
     """
     answered = F.col("http_status").eqNullSafe(200)
     elements = F.when(answered, _array_elements(F.col("payload")))
-    answers = conform(landed, LANDED_SERIES).withColumn("elements", elements)
+    answers = on_all_cores(conform(landed, LANDED_SERIES)).withColumn("elements", elements)
     unusable = F.col("elements").isNull()
     exploded = answers.select(
         "response_id",
@@ -126,7 +126,7 @@ def load_indicator_series(spark: SparkSession, data_dir: str, settings: Settings
     """Load all landed answers into a sandbox copy of the raw indicator table and return the rows it gained."""
     inputs = InputFolder(spark, data_dir)
     warehouse = sandbox(inputs, RAW_INDICATORS, SERIES_CATALOG)
-    inserted = load_series(warehouse, inputs.read_feed(LANDED_SERIES), settings.run_time).inserted
+    inserted = load_series(warehouse, inputs.read(LANDED_SERIES, verify=True), settings.run_time).inserted
     return inserted.rows.select(
         *OBSERVATION_KEY, "indicator_value", "indicator_name", "unit", "frequency", "response_id"
     )
@@ -135,5 +135,5 @@ def load_indicator_series(spark: SparkSession, data_dir: str, settings: Settings
 def rejected_series_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine, in a sandbox, the unusable answers and invalid records, and return them with their reasons."""
     inputs = InputFolder(spark, data_dir)
-    records = inspect_records(inputs.read_feed(LANDED_SERIES))
+    records = inspect_records(inputs.read(LANDED_SERIES, verify=True))
     return quarantine_records(sandbox(inputs), records).rows.drop("rejected_text")

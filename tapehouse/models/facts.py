@@ -12,7 +12,7 @@ from tapehouse.models.measures import bars_needed_before, with_measures, with_vo
 from tapehouse.models.staging import with_intraday_moves
 from tapehouse.operators.keys import broadcast_if_few
 from tapehouse.operators.timeseries import with_lead_in
-from tapehouse.schemas import BAR_KEY, FACT_COLUMNS, RETURN_COLUMNS, VOLATILITY_COLUMNS
+from tapehouse.schemas import BAR_KEY, ECONOMY_COLUMNS, FACT_COLUMNS, RETURN_COLUMNS, VOLATILITY_COLUMNS
 
 FACT_MEASURES = (*RETURN_COLUMNS, *VOLATILITY_COLUMNS)
 
@@ -70,6 +70,7 @@ def restated_facts(
     unaffected = stored.join(late, "ticker", "left").where(~F.coalesce(affected, F.lit(False)))
     current = _completed(remeasured.unionByName(unaffected.select(*remeasured.columns)), context, stock_count)
 
-    values = F.struct(*(name for name in FACT_COLUMNS if name not in BAR_KEY))
+    # A stored bar never changes, so only what is derived from other rows can differ.
+    values = F.struct(*FACT_MEASURES, "volatility_percentile", *ECONOMY_COLUMNS)
     before = stored.select(*BAR_KEY, "build_no", values.alias("_before"))
     return current.join(before, list(BAR_KEY), "left").where(~values.eqNullSafe(F.col("_before"))).drop("_before")

@@ -40,7 +40,7 @@ def repeated_bars(deliveries: DataFrame) -> DataFrame:
 
 def duplicate_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars that landed more than once, and whether the vendor changed its mind about their close."""
-    return repeated_bars(accepted_bars(InputFolder(spark, data_dir).read_feed(LANDED_BARS)))
+    return repeated_bars(accepted_bars(InputFolder(spark, data_dir).read(LANDED_BARS, verify=True)))
 
 
 def contradicted_bars(deliveries: DataFrame, raw_stocks: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def contradicted_bars(deliveries: DataFrame, raw_stocks: DataFrame) -> DataFrame
 
 def ignored_corrections(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Corrections that the vendor sent and the loads passed over, since the first write of a bar wins."""
-    deliveries = accepted_bars(InputFolder(spark, landing_dir or data_dir).read_feed(LANDED_BARS))
+    deliveries = accepted_bars(InputFolder(spark, landing_dir or data_dir).read(LANDED_BARS, verify=True))
     return contradicted_bars(deliveries, open_tables(spark, data_dir).read(RAW_STOCKS))
 
 
@@ -97,8 +97,8 @@ def missing_entities(
     With `strict`, raises `CheckFailed` if that is true of all stocks or of all series.
     """
     tables, landing = open_tables(spark, data_dir), InputFolder(spark, landing_dir or data_dir)
-    bars = accepted_bars(landing.read_feed(LANDED_BARS))
-    records = valid_records(inspect_records(landing.read_feed(LANDED_SERIES)))
+    bars = accepted_bars(landing.read(LANDED_BARS, verify=True))
+    records = valid_records(inspect_records(landing.read(LANDED_SERIES, verify=True)))
     stocks = delivery_status(
         "stock",
         tables.read(STOCK_METADATA).select(F.col("ticker").alias("entity")),
@@ -148,4 +148,4 @@ def estimate_distincts(bars: DataFrame) -> DataFrame:
 
 def approx_feed_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many different tickers and bars the vendor feed brought, to see how much of it is repeats."""
-    return estimate_distincts(identified_bars(InputFolder(spark, data_dir).read_feed(LANDED_BARS)))
+    return estimate_distincts(identified_bars(InputFolder(spark, data_dir).read(LANDED_BARS, verify=True)))

@@ -17,6 +17,7 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A bar is a few bytes and much arithmetic, so even a small partition is worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
@@ -73,7 +74,7 @@ def spread(spark: SparkSession) -> int:
 
 
 def on_all_cores(scanned: DataFrame) -> DataFrame:
-    """Deal out rows that are costly to parse if their files are too few to occupy the cluster."""
+    """Deal out rows that are costly to process if their files are too few to occupy the cluster."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
     return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
 

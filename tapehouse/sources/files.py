@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.runtime import on_all_cores
 from tapehouse.schemas import TableSpec
 from tapehouse.sources.filesystem import FileSystem
 
@@ -74,7 +73,3 @@ class InputFolder:
         if verify and extension != "json":
             require_columns(reader.load(path), spec)
         return reader.schema(spec.ddl).load(path)
-
-    def read_feed(self, spec: TableSpec) -> DataFrame:
-        """A landed table, verified and ready to be parsed."""
-        return on_all_cores(self.read(spec, verify=True))

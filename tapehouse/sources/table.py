@@ -219,6 +219,8 @@ class StoredTable:
         if dated:
             by_year = rows.withColumn("_year", F.year(dated)).hint("rebalance", "_year")
             rows = by_year.sortWithinPartitions("_year", dated)
+        else:
+            rows = rows.hint("rebalance")
         if needs_ids:
             rows = rows.withColumn(serial, F.monotonically_increasing_id() + (last_serial + 1))
         rows.write.parquet(self._at(batch), partitionBy=["_year"] if dated else None)

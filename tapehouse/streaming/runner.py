@@ -14,6 +14,8 @@ from tapehouse.sources.filesystem import FileSystem
 from tapehouse.sources.warehouse import Warehouse
 
 REPLAY_BATCHES = 3
+# Only a few tasks write each slice. Small row groups let all tasks share in reading it.
+REPLAY_ROW_GROUP_BYTES = 4 * 2**20
 
 
 def follow_folder(spark: SparkSession, folder: str, feed: TableSpec, max_files: int | None = None) -> DataFrame:
@@ -64,7 +66,8 @@ class StreamJob:
         spark = warehouse.spark
         folder = scratch_folder(spark, f"replay-{self.name}")
         waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-        on_all_cores(self._sliced(archive, batches)).write.parquet(waiting, partitionBy="slice")
+        writer = on_all_cores(self._sliced(archive, batches)).write.option("parquet.block.size", REPLAY_ROW_GROUP_BYTES)
+        writer.parquet(waiting, partitionBy="slice")
         files = FileSystem(spark, folder)
         files.make_folder(inbox)
         stream = follow_folder(spark, inbox, self.feed)
