@@ -1,15 +1,21 @@
 """Sessions, shared scratch space and running several Spark actions side by side."""
 
-import tempfile
+import io
+import os
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tapehouse.sources.filesystem import FileSystem
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -23,6 +29,9 @@ SESSION_DEFAULTS = {
 }
 
 MAX_SPREAD = 1024
+SCRATCH_VARIABLE = "TAPEHOUSE_SCRATCH_DIR"
+
+_contexts_with_library: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,14 +43,15 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave that setting out; it then gets a temporary folder.
+    Only a single-machine session may leave that setting out. It then uses the folder that the environment
+    variable TAPEHOUSE_SCRATCH_DIR names, or else `_scratch` in `spark.sql.warehouse.dir`.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="tapehouse-")
+        folder = os.environ.get(SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -52,6 +62,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tapehouse/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in tasks, whether or not the executors have it installed."""
+    if spark.sparkContext in _contexts_with_library:
+        return
+    package, archive = Path(__file__).parent, io.BytesIO()
+    if package.is_dir():
+        with zipfile.ZipFile(archive, "w") as sources:
+            for source in package.rglob("*.py"):
+                sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{scratch_folder(spark, 'library')}.zip"
+        FileSystem(spark, path).publish(path, archive.getvalue())
+        spark.sparkContext.addPyFile(path)
+    _contexts_with_library.add(spark.sparkContext)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -45,12 +45,12 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
+    def publish(self, path: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)

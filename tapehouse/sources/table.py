@@ -248,7 +248,7 @@ class StoredTable:
     def _commit(self, state: Commit) -> None:
         """Publish `state` as the next version. This fails if another writer got there first."""
         state = replace(state, version=state.version + 1)
-        self._files.publish_text(self._at(f"{COMMITS}/{state.version:010d}.json"), json.dumps(asdict(state)))
+        self._files.publish(self._at(f"{COMMITS}/{state.version:010d}.json"), json.dumps(asdict(state)).encode())
 
     def _refuse_if_present(self) -> None:
         if self.exists():

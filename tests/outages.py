@@ -16,7 +16,7 @@ def outage(table: TableSpec, after: int = 0, committed: bool = False) -> Iterato
 
     The failing write has stored its files. With `committed` it has even published them.
     """
-    publish = FileSystem.publish_text
+    publish = FileSystem.publish
     passed = []
 
     def publish_or_die(files: FileSystem, path: str, text: str) -> None:
@@ -28,5 +28,5 @@ def outage(table: TableSpec, after: int = 0, committed: bool = False) -> Iterato
             passed.append(path)
         publish(files, path, text)
 
-    with patch.object(FileSystem, "publish_text", publish_or_die), pytest.raises(Exception, match="made-up outage"):
+    with patch.object(FileSystem, "publish", publish_or_die), pytest.raises(Exception, match="made-up outage"):
         yield

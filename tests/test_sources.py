@@ -115,14 +115,14 @@ def test_a_write_that_dies_halfway_changes_nothing(spark, warehouse, operation):
 
 def test_the_later_of_two_overlapping_writers_fails(warehouse, table, notes, monkeypatch):
     table.append(notes(A))
-    publish = FileSystem.publish_text
+    publish = FileSystem.publish
 
     def let_a_rival_go_first(files, path, text):
         monkeypatch.undo()
         warehouse.table(NOTES).insert_absent(notes(B))
         publish(files, path, text)
 
-    monkeypatch.setattr(FileSystem, "publish_text", let_a_rival_go_first)
+    monkeypatch.setattr(FileSystem, "publish", let_a_rival_go_first)
     with pytest.raises(FileExistsError):
         table.insert_absent(notes(B, C))
     assert table.insert_absent(notes(B, C)).count == 1 and stored(table) == [A, B, C]
