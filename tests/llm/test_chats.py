@@ -22,7 +22,8 @@ def test_maximal_conversations_equal_brute_force(spark, turns_per_part):
         for n, turns in conversations.items()
         if not any(other[: len(turns)] == turns and (other != turns or m < n) for m, other in conversations.items())
     }
-    rows = format_chats(frame(spark, "conversations", logged(conversations)), ChatTemplate("<", ">", ";"), turns_per_part)
+    log = frame(spark, "conversations", logged(conversations))
+    rows = format_chats(log, ChatTemplate("<", ">", ";"), turns_per_part)
     texts, trained = defaultdict(str), defaultdict(list)
     for row in sorted(rows.collect()):
         assert row.n_turns <= turns_per_part

@@ -11,7 +11,9 @@ NAMES = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["ge
 
 def plain_scan(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
-    places = [(at, label) for label, name in NAMES.items() for at in range(len(words)) if words[at : at + len(name)] == name]
+    places = [
+        (at, label) for label, name in NAMES.items() for at in range(len(words)) if words[at : at + len(name)] == name
+    ]
     starts, labels = [at for at, _ in places], sorted({label for _, label in places})
     return len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)
 

@@ -45,7 +45,8 @@ def learned(spark, texts, **options):
 
 def test_rules_equal_the_plain_patterns(spark, sample_dir, tmp_path):
     chance = random.Random(1)
-    parts = [*"@.+- ()a_\n🙂0", "a@b.c", "1.", "255.", "256", "0007.", "+1 555", "4111 1111 1111 1111", "000000", "1.2.3.4"]
+    parts = [*"@.+- ()a_\n🙂0", "a@b.c", "1.", "255.", "256", "0007.", "+1 555"]
+    parts += ["4111 1111 1111 1111", "000000", "1.2.3.4"]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(3000)]
     rows = with_odd_rows(texts + [text for _, text, _ in sample_rows(sample_dir, "documents")])
     found = pii_spans(spark, folder_of(tmp_path, documents=rows))
