@@ -18,8 +18,14 @@ from tapehouse.sources.warehouse import Warehouse, sandbox
 
 CENTRAL_BANK = "central_bank"
 
-# One element of an answer. The value stays a variant because it may or may not be quoted.
-RECORD_SCHEMA = "struct<data: string, valor: variant>"
+# Spark's JSON parsers rewrite numbers and ignore what follows the first value. So before an answer is parsed,
+# each of its strings and numbers becomes a string that begins with '_'. A number then keeps its own text, and
+# nothing in the answer can pass for an object or for the unmarked word that is put after it.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?!\s*:)"
+_NEXT_SCALAR = rf'\G([^"0-9-]*+)(?:"({_STRING_BODY})"|({_NUMBER}))'
+
+RECORD_SCHEMA = "_data string, _valor string"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Which of several records for one series and date counts as the first.
@@ -28,18 +34,21 @@ BY_ARRIVAL = ("response_id", "record_no")
 
 
 def _array_elements(payload: Column) -> Column:
-    """The elements of a well-formed JSON array as variants, which keep numbers exact; else null.
+    """The marked texts of the elements of a well-formed JSON array; else null."""
+    marked = F.regexp_replace(payload, _NEXT_SCALAR, '$1"_$2$3"')
+    parts = F.from_json(F.concat(F.lit("["), marked, F.lit(',["closed"]]')), "array<array<string>>", STRICT_JSON)
+    closed = F.filter(F.array(parts), lambda parsed: F.get(F.get(parsed, 1), 0) == "closed")
+    return F.get(F.get(closed, 0), 0)
 
-    Spark's parsers ignore whatever follows the first value, so the payload is parsed inside an envelope
-    whose closing field is only reached if nothing follows. The variant parser also refuses a whole document
-    over one repeated key; the second attempt splits the array first, so that only that element is lost.
-    """
-    envelope = F.concat(F.lit('{"elements":'), payload, F.lit(',"closed":true}'))
-    exact = F.try_variant_get(F.try_parse_json(envelope), "$", "struct<elements: array<variant>, closed: boolean>")
-    split = F.from_json(envelope, "elements array<string>, closed boolean", STRICT_JSON)
-    one_by_one = split.withField("elements", F.transform(split["elements"], F.try_parse_json))
-    closed = F.filter(F.array(F.coalesce(exact, one_by_one)), lambda parsed: parsed["closed"])
-    return F.get(closed, 0)["elements"]
+
+def _scalar_text(marked: Column) -> Column:
+    """The original text of a string or number; null for any other value."""
+    return F.when(marked.startswith("_"), F.substr(marked, F.lit(2)))
+
+
+def _element_text(marked: Column) -> Column:
+    """An element for a person to read. Its numbers stay quoted."""
+    return F.coalesce(_scalar_text(marked), F.regexp_replace(marked, f'"_({_STRING_BODY})"', '"$1"'))
 
 
 def inspect_records(landed: DataFrame) -> DataFrame:
@@ -61,11 +70,14 @@ def inspect_records(landed: DataFrame) -> DataFrame:
         F.posexplode_outer("elements").alias("position", "element"),
     ).where(F.col("fault").isNotNull() | F.col("position").isNotNull())
 
-    record = F.col("record")
-    # An unquoted number only becomes a double if it isn't written as a plain decimal.
-    value_text = F.when(F.schema_of_variant(record["valor"]) != "DOUBLE", record["valor"].cast("string"))
-    parsed = exploded.withColumn("record", F.try_variant_get("element", "$", RECORD_SCHEMA)).select(
-        "*", parsed_once(ref_date=parse_day_month_year(record["data"]), indicator_value=parse_plain_decimal(value_text))
+    element = F.col("element")
+    record = F.when(element.startswith("{"), F.from_json(element, RECORD_SCHEMA))
+    parsed = exploded.select("*", parsed_once(record=record)).select(
+        "*",
+        parsed_once(
+            ref_date=parse_day_month_year(_scalar_text(F.col("record._data"))),
+            indicator_value=parse_plain_decimal(_scalar_text(F.col("record._valor"))),
+        ),
     )
     flaw = F.when(F.col("ref_date").isNull(), "bad_date").when(F.col("indicator_value").isNull(), "bad_value")
     return parsed.select(
@@ -76,7 +88,7 @@ def inspect_records(landed: DataFrame) -> DataFrame:
         "ref_date",
         "indicator_value",
         F.coalesce("fault", flaw).alias("reason"),
-        F.when(flaw.isNotNull(), F.coalesce("faulty_payload", F.to_json("element"))).alias("rejected_text"),
+        F.when(flaw.isNotNull(), F.coalesce("faulty_payload", _element_text(element))).alias("rejected_text"),
     )
 
 

@@ -109,6 +109,23 @@ def test_series_are_loaded_once_and_described_from_the_catalog(inputs):
         ('[{"data":"01/01/2026","valor":"1"}]}', [(0, None, "bad_payload")]),
         ('[{"data":"01/01/2026","valor":"1"},]', [(0, None, "bad_payload")]),
         ('[{"data":"01/01/2026","valor":NaN}]', [(0, None, "bad_payload")]),
+        ('[{"data":"01/01/2026","valor":"1"}],"x":1', [(0, None, "bad_payload")]),
+        ('[{"data":"01/01/2026","valor":"1"}],"closed":true} <html>', [(0, None, "bad_payload")]),
+        ('[{"data":"01/01/2026","valor":"1"}],["closed"]] <html>', [(0, None, "bad_payload")]),
+        ('[{"data":"01/01/2026","valor":01}]', [(0, None, "bad_payload")]),
+        ('[{"data":"01/01/2026","valor":1.}]', [(0, None, "bad_payload")]),
+        ('[{"data":"01/01/2026","valor":"1",12 :3}]', [(0, None, "bad_payload")]),
+        ('[{"data":"01/01/2026","valor":0.00001},{"a":1,"a":2}]', [(1, "0.000010", None), (2, None, "bad_date")]),
+        (
+            '[{"data":"01/01/2026","valor":12345678.5},{"a":1,"a":2}]',
+            [(1, "12345678.500000", None), (2, None, "bad_date")],
+        ),
+        ('[{"data":"01/01/2026","valor":1e2},{"a":1,"a":2}]', [(1, None, "bad_value"), (2, None, "bad_date")]),
+        ('[{"data":"01/01/2026","valor":8.25' + "0" * 40 + "}]", [(1, "8.250000", None)]),
+        ('[{"data":"01/01/2026","valor":-1,"n":1,"n":[2,{"valor":3}]}]', [(1, "-1.000000", None)]),
+        ('[{"data":"01/01/2026","valor":[1]},null]', [(1, None, "bad_value"), (2, None, "bad_date")]),
+        ("null", [(0, None, "bad_payload")]),
+        ("", [(0, None, "bad_payload")]),
         (" [ ] ", []),
     ],
 )
