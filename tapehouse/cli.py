@@ -53,6 +53,8 @@ STORED_TABLES = (
     *schemas.RAW_TABLES,
     *schemas.QUARANTINE_TABLES,
     *schemas.MART_TABLES,
+    schemas.STOCK_TAILS,
+    schemas.SERIES_TAILS,
     schemas.DATA_TEST_RESULTS,
     QUOTE_BOARD,
     ALERTS,
@@ -140,7 +142,7 @@ class Commands:
 
     def validate(self) -> bool:
         """Count the faults of the raw tables and the fact table."""
-        with cached(layer_validation_report(self.spark, self.args.warehouse, self.settings)) as report:
+        with cached(layer_validation_report(self.spark, self.args.warehouse, settings=self.settings)) as report:
             self._emit(report)
             return report.where(F.col("status") == FAIL).isEmpty()
 
@@ -190,7 +192,7 @@ class Commands:
     def compact(self) -> None:
         """Rewrite each table as one batch, and print the folders that no table uses any more."""
         for table in filter(StoredTable.exists, map(self.warehouse.table, STORED_TABLES)):
-            table.compact()
+            table.replace(table.read())
             for folder in table.unused_folders():
                 print(folder)
 

@@ -1,7 +1,7 @@
 """The read side: what reports see of the data, wherever it is kept."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tapehouse.models.economy import economic_context, with_context
 from tapehouse.models.facts import measured_sessions
-from tapehouse.models.measures import REACH
-from tapehouse.models.staging import clean_bars, clean_observations, known_before
+from tapehouse.models.measures import REACH, bars_needed_before
+from tapehouse.models.staging import clean_bars, clean_observations
+from tapehouse.operators.timeseries import with_lead_in
 from tapehouse.schemas import (
     BAR_KEY,
     ECONOMY_COLUMNS,
@@ -19,7 +20,6 @@ from tapehouse.schemas import (
     RAW_INDICATORS,
     RAW_STOCKS,
     STOCK_METADATA,
-    TableSpec,
 )
 from tapehouse.settings import DEFAULTS, Settings, Since
 from tapehouse.sources.files import InputFolder
@@ -29,25 +29,19 @@ Tickers = Sequence[str] | None
 
 
 class Market:
-    """The market as the raw tables describe it, or as they described it at the instant `known_at`.
+    """The market as the raw tables describe it. Facts are derived on demand, and only the columns asked for."""
 
-    Facts are derived on demand, and only the columns that are asked for.
-    """
-
-    def __init__(
-        self, tables: Warehouse | InputFolder, settings: Settings = DEFAULTS, known_at: datetime | None = None
-    ):
+    def __init__(self, tables: Warehouse | InputFolder, settings: Settings = DEFAULTS):
         self.tables = tables
         self.settings = settings
-        self.known_at = known_at
 
     @cached_property
     def bars(self) -> DataFrame:
-        return clean_bars(self._raw(RAW_STOCKS), self.settings)
+        return clean_bars(self.tables.read(RAW_STOCKS), self.settings)
 
     @cached_property
     def observations(self) -> DataFrame:
-        return clean_observations(self._raw(RAW_INDICATORS), self.settings)
+        return clean_observations(self.tables.read(RAW_INDICATORS), self.settings)
 
     @cached_property
     def holidays(self) -> DataFrame:
@@ -57,14 +51,25 @@ class Market:
     def listings(self) -> DataFrame:
         return self.tables.read(STOCK_METADATA)
 
-    def context(self, *columns: str) -> DataFrame:
+    def context(self, *columns: str, since: date | None = None) -> DataFrame:
         """The economic columns of the facts, one row per date. Cheaper than `facts` for reports by date."""
-        return economic_context(self.observations, *columns, settings=self.settings)
-
-    def facts(self, *columns: str, since: Since | None = None, tickers: Tickers = None) -> DataFrame:
-        """`ticker`, `trade_date` and the named prices, measures and economic columns, up to the business date."""
+        if since is None:
+            return economic_context(self.observations, *columns, settings=self.settings)
+        carried = [series.code for series in self.settings.core_series if series.is_monthly]
+        needed = self.observations.where((F.col("ref_date") >= since) | F.col("indicator_code").isin(carried))
+        return economic_context(needed, *columns, settings=self.settings).where(F.col("trade_date") >= since)
+
+    def facts(
+        self, *columns: str, since: Since | None = None, until: date | None = None, tickers: Tickers = None
+    ) -> DataFrame:
+        """`ticker`, `trade_date` and the named prices, measures and economic columns.
+
+        They end on `until` or on the business date, whichever is earlier.
+        """
         start = None if since is None else self.settings.start_of(since)
         facts = self._facts(columns, start)
+        if until is not None:
+            facts = facts.where(F.col("trade_date") <= until)
         if tickers is not None:
             facts = facts.where(F.col("ticker").isin(list(tickers)))
         return facts.select(*BAR_KEY, *columns)
@@ -85,14 +90,12 @@ class Market:
                 return found
         return self.settings.as_of
 
-    def _raw(self, table: TableSpec) -> DataFrame:
-        rows = self.tables.read(table)
-        return rows.where(known_before(table, self.known_at)) if self.known_at else rows
-
     def _facts(self, columns: Sequence[str], start: date | None) -> DataFrame:
-        facts = measured_sessions(self.bars, self.holidays, *(name for name in columns if name in REACH), since=start)
+        measures = [name for name in columns if name in REACH]
+        bars = with_lead_in(self.bars, start, bars_needed_before(start, measures)) if start else self.bars
+        facts = measured_sessions(bars, self.holidays, *measures, since=start)
         economy = [name for name in columns if name in ECONOMY_COLUMNS]
-        return with_context(facts, self.context(*economy)) if economy else facts
+        return with_context(facts, self.context(*economy, since=start)) if economy else facts
 
 
 class BuiltMarket(Market):

@@ -1,6 +1,7 @@
 """The stock and indicator dimensions, and describing stocks that have no metadata."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tapehouse.models.staging import clean_bars
 from tapehouse.operators.keys import first_per_key, last_per_key
 from tapehouse.operators.ranking import number_rows
 from tapehouse.runtime import checkpointed
-from tapehouse.schemas import DIM_INDICATOR, DIM_STOCK, LISTING_COLUMNS, RAW_STOCKS, SECTOR_RULES
+from tapehouse.schemas import DIM_INDICATOR, DIM_STOCK, LISTING_COLUMNS, RAW_STOCKS, SECTOR_RULES, STOCK_METADATA
 from tapehouse.settings import DEFAULTS, Settings
 from tapehouse.sources.warehouse import open_tables
 
@@ -21,11 +22,24 @@ LISTING_DEFAULTS = {
     "market_cap_category": "Mid Cap",
     "listing_segment": "Novo Mercado",
 }
+LARGE_CAP = "Large Cap"
 DEFAULT_SERIES_DESCRIPTION = "Economic indicator from BCB"
 
 LISTING_ATTRIBUTES = tuple(name for name in LISTING_COLUMNS if name != "ticker")
 
 
+class Numbering(NamedTuple):
+    """How many stocks a dimension has, and a fingerprint of the ids that its first build gave."""
+
+    count: int
+    fingerprint: int
+
+
+def numbering_of(stocks: DataFrame) -> Numbering:
+    first_ids = F.when(F.col("first_build") == 1, F.xxhash64("ticker", "stock_id"))
+    return Numbering(*stocks.agg(F.count("*"), F.zeroifnull(F.bit_xor(first_ids))).first())
+
+
 def _or_default(attribute: str) -> Column:
     if attribute == "company_name":
         return F.coalesce(attribute, placeholder_company_name(F.col("ticker")))
@@ -101,19 +115,35 @@ def classify_by_prefix(tickers: DataFrame, rules: DataFrame) -> DataFrame:
     return winners.withColumns({name: _or_default(name) for name in labels})
 
 
-def listings_from_rules(tickers: DataFrame, rules: DataFrame, large_caps: Sequence[str] = ()) -> DataFrame:
+def listings_from_rules(tickers: DataFrame, rules: DataFrame, large_caps: DataFrame) -> DataFrame:
     """Stock metadata for a team that keeps none: sectors from prefix rules, sizes from a list of large caps."""
-    size = F.when(F.col("ticker").isin(list(large_caps)), "Large Cap")
-    return classify_by_prefix(tickers, rules).select(
+    sizes = large_caps.select("ticker", F.lit(LARGE_CAP).alias("market_cap_category")).distinct()
+    sized = classify_by_prefix(tickers, rules).join(sizes, "ticker", "left")
+    return sized.select(
         "ticker",
         placeholder_company_name(F.col("ticker")).alias("company_name"),
         "sector",
         "subsector",
-        size.otherwise(LISTING_DEFAULTS["market_cap_category"]).alias("market_cap_category"),
+        _or_default("market_cap_category").alias("market_cap_category"),
         F.lit(LISTING_DEFAULTS["listing_segment"]).alias("listing_segment"),
     )
 
 
+def rule_based_listings(
+    spark: SparkSession, data_dir: str, large_caps: Sequence[str] | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A full description of every traded ticker from rules alone, to seed or to cross-check the metadata.
+
+    Without a list of `large_caps`, it takes the tickers that the metadata calls so. All others are mid caps.
+    """
+    tables = open_tables(spark, data_dir)
+    if large_caps is None:
+        listed = tables.read(STOCK_METADATA).where(F.col("market_cap_category") == LARGE_CAP)
+    else:
+        listed = spark.createDataFrame([(ticker,) for ticker in large_caps], "ticker string")
+    return listings_from_rules(clean_bars(tables.read(RAW_STOCKS), settings), tables.read(SECTOR_RULES), listed)
+
+
 def classify_ticker_prefixes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sector and subsector that the prefix rules imply for every traded ticker; 'Other' without a match."""
     tables = open_tables(spark, data_dir)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tapehouse.functions.dates import date_id
 from tapehouse.models.calendar import on_trading_days
 from tapehouse.models.economy import with_context
-from tapehouse.models.measures import bars_needed_before, with_measures, with_volatility_percentile
+from tapehouse.models.measures import with_measures, with_volatility_percentile
 from tapehouse.models.staging import with_intraday_moves
 from tapehouse.operators.keys import broadcast_if_few
-from tapehouse.operators.timeseries import with_lead_in
+from tapehouse.runtime import checkpointed
 from tapehouse.schemas import BAR_KEY, ECONOMY_COLUMNS, FACT_COLUMNS, RETURN_COLUMNS, VOLATILITY_COLUMNS
 
 FACT_MEASURES = (*RETURN_COLUMNS, *VOLATILITY_COLUMNS)
@@ -21,31 +21,22 @@ def measured_sessions(bars: DataFrame, holidays: DataFrame, *measures: str, sinc
     """The bars of trading days from `since` on, with the named measures.
 
     Measures come first and the other days are dropped afterwards, so a stray Saturday bar is Monday's
-    previous bar. With `since`, only as much older history is measured as the measures reach into.
+    previous bar. Before `since`, `bars` need only hold what the measures reach back into.
     """
-    if since is None:
-        return on_trading_days(with_measures(bars, *measures), holidays)
-    needed = with_lead_in(bars, since, depth=bars_needed_before(since, measures))
-    return on_trading_days(with_measures(needed, *measures).where(F.col("trade_date") >= since), holidays)
+    measured = with_measures(bars, *measures)
+    return on_trading_days(measured.where(F.col("trade_date") >= since) if since else measured, holidays)
 
 
-def _with_stock_ids(sessions: DataFrame, stocks: DataFrame, stock_count: int) -> DataFrame:
-    return sessions.join(broadcast_if_few(stocks.select("ticker", "stock_id"), stock_count), "ticker")
+def fact_sessions(bars: DataFrame, holidays: DataFrame, since: date | None = None) -> DataFrame:
+    """The part of the facts that depends on a ticker's history, computed once for both passes of the ranking."""
+    return checkpointed(measured_sessions(bars, holidays, *FACT_MEASURES, since=since))
 
 
-def _completed(sessions: DataFrame, context: DataFrame, stock_count: int) -> DataFrame:
-    """Add the part of a fact that depends on its date: the rank among all stocks, and the economy."""
-    facts = with_intraday_moves(with_context(with_volatility_percentile(sessions, stock_count), context))
-    return facts.withColumn("date_id", date_id(F.col("trade_date"))).selectExpr(*FACT_COLUMNS)
-
-
-def daily_facts(
-    bars: DataFrame, stocks: DataFrame, holidays: DataFrame, context: DataFrame, since: date | None = None
-) -> DataFrame:
-    """The fact rows from `since` on, or all of them. They are the same rows either way."""
-    stock_count = stocks.count()
-    sessions = measured_sessions(bars, holidays, *FACT_MEASURES, since=since)
-    return _completed(_with_stock_ids(sessions, stocks, stock_count), context, stock_count)
+def daily_facts(sessions: DataFrame, stocks: DataFrame, stock_count: int, context: DataFrame) -> DataFrame:
+    """Complete all sessions of some dates: the rank among all stocks, the economy, and the stock's id."""
+    facts = with_intraday_moves(with_context(with_volatility_percentile(sessions), context))
+    numbered = facts.join(broadcast_if_few(stocks.select("ticker", "stock_id"), stock_count), "ticker")
+    return numbered.withColumn("date_id", date_id(F.col("trade_date"))).selectExpr(*FACT_COLUMNS)
 
 
 def restated_facts(
@@ -53,6 +44,7 @@ def restated_facts(
     late_bars: DataFrame,
     bars: DataFrame,
     stocks: DataFrame,
+    stock_count: int,
     holidays: DataFrame,
     context: DataFrame,
 ) -> DataFrame:
@@ -62,13 +54,12 @@ def restated_facts(
     measured again; the others lend their stored volatility to the day's ranking. The result keeps the
     `build_no` of the stored row, which is null for a new fact.
     """
-    stock_count = stocks.count()
     late = broadcast_if_few(late_bars.groupBy("ticker").agg(F.min("trade_date").alias("first_late")), stock_count)
     affected = F.col("trade_date") >= F.col("first_late")
     sessions = measured_sessions(bars.join(late, "ticker"), holidays, *FACT_MEASURES)
-    remeasured = _with_stock_ids(sessions.where(affected).drop("first_late"), stocks, stock_count)
+    remeasured = checkpointed(sessions.where(affected).drop("first_late"))
     unaffected = stored.join(late, "ticker", "left").where(~F.coalesce(affected, F.lit(False)))
-    current = _completed(remeasured.unionByName(unaffected.select(*remeasured.columns)), context, stock_count)
+    current = daily_facts(remeasured.unionByName(unaffected.select(*remeasured.columns)), stocks, stock_count, context)
 
     # A stored bar never changes, so only what is derived from other rows can differ.
     values = F.struct(*FACT_MEASURES, "volatility_percentile", *ECONOMY_COLUMNS)

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.prices import annualized_volatility, simple_return
@@ -11,6 +11,7 @@ from tapehouse.functions.statistics import deviation_from_sums
 from tapehouse.models.staging import clean_bars
 from tapehouse.operators.ranking import percent_rank
 from tapehouse.operators.timeseries import along_history, opens_year, so_far, with_trailing_sums
+from tapehouse.runtime import checkpointed
 from tapehouse.schemas import BAR_KEY, RAW_STOCKS, RETURN_COLUMNS, VOLATILITY_COLUMNS
 from tapehouse.settings import DEFAULTS, Settings
 from tapehouse.sources.warehouse import open_tables
@@ -71,13 +72,19 @@ def _rolling(name: str) -> Column:
     return annualized_volatility(deviation) if name == "annualized_volatility" else deviation
 
 
-def with_volatility_percentile(measured: DataFrame, stock_count: int | None = None) -> DataFrame:
-    """Rank each bar's 30-day volatility among all stocks that day. A ticker's first bar has no rank.
+def lasting_bars(bars: DataFrame) -> DataFrame:
+    """The bars that a ticker's future can depend on: its last 252, its last year's first, and its very first."""
+    depth = max(reach for name, reach in REACH.items() if name != "ytd_return")
+    last_day = F.max("trade_date").over(Window.partitionBy("ticker"))
+    is_recent, is_first = (F.lead("trade_date", step).over(along_history()).isNull() for step in (depth, -1))
+    lasts = is_recent | is_first | (opens_year() & (F.year("trade_date") == F.year(last_day)))
+    return bars.withColumn("_lasts", lasts).where("_lasts").drop("_lasts")
 
-    A known `stock_count` bounds the rows of a day, which lets a small market take a shorter way.
-    """
+
+def with_volatility_percentile(measured: DataFrame) -> DataFrame:
+    """Rank each bar's 30-day volatility among all stocks that day. A ticker's first bar has no rank."""
     marked = measured.withColumn("_has_return", F.isnotnull("daily_return"))
-    ranked = percent_rank(marked, "volatility_30d", ["trade_date", "_has_return"], "_share", "ticker", stock_count)
+    ranked = percent_rank(marked, "volatility_30d", ["trade_date", "_has_return"], "_share", "ticker")
     percentile = F.when(F.col("_has_return"), F.col("_share"))
     return ranked.withColumn("volatility_percentile", percentile).drop("_has_return", "_share")
 
@@ -87,11 +94,21 @@ def returns_model(bars: DataFrame, price: str = "close_price") -> DataFrame:
     return with_measures(bars.select(*BAR_KEY, price), *RETURN_COLUMNS, price=price)
 
 
-def volatility_model(bars: DataFrame, stock_count: int | None = None) -> DataFrame:
-    """Rolling volatility, mean returns and the day's volatility rank of every bar that has a return."""
+def rolling_measures(bars: DataFrame) -> DataFrame:
+    """Rolling volatility and mean returns of every bar that has a return: all but each ticker's first."""
     names = ("daily_return", *VOLATILITY_COLUMNS, *MEAN_WINDOWS)
-    measured = with_measures(bars, *names).select(*BAR_KEY, *names)
-    return with_volatility_percentile(measured.where(F.col("daily_return").isNotNull()), stock_count)
+    return with_measures(bars, *names).select(*BAR_KEY, *names).where(F.col("daily_return").isNotNull())
+
+
+def volatility_model(bars: DataFrame) -> DataFrame:
+    """`rolling_measures` with the day's volatility rank, as a view that computes nothing until it is read."""
+    return with_volatility_percentile(rolling_measures(bars))
+
+
+def volatility_row_counts(bars: DataFrame) -> DataFrame:
+    """Per ticker, how many `rows` the volatility model has and how many are `undated`, without its windows."""
+    counts = {"rows": F.count("*"), "undated": F.count_if(F.isnull("trade_date"))}
+    return bars.groupBy("ticker").agg(*(F.greatest(count - 1, F.lit(0)).alias(name) for name, count in counts.items()))
 
 
 def stock_returns(
@@ -103,5 +120,5 @@ def stock_returns(
 
 def stock_volatility(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Volatility over 7, 30 and 90 returns for every bar, and where it ranks among all stocks that day."""
-    raw_stocks = open_tables(spark, data_dir).read(RAW_STOCKS)
-    return volatility_model(clean_bars(raw_stocks, settings), raw_stocks.select("ticker").distinct().count())
+    bars = clean_bars(open_tables(spark, data_dir).read(RAW_STOCKS), settings)
+    return with_volatility_percentile(checkpointed(rolling_measures(bars)))

@@ -35,6 +35,12 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, member: str) -> D
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def evenly_by(rows: DataFrame, folder: str, entity: Sequence[str]) -> DataFrame:
+    """Partition rows for a write with a folder per value of `folder`, dealing each one out by `entity`."""
+    bucket = F.pmod(F.xxhash64(*entity), F.lit(spread(rows.sparkSession)))
+    return rows.withColumn("_bucket", bucket).hint("rebalance", folder, "_bucket").drop("_bucket")
+
+
 def are_few(count: int) -> bool:
     """Whether this many keys, or rows as narrow, may be broadcast."""
     return count <= MAX_BROADCAST_KEYS

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from tapehouse.runtime import checkpointed, spread
 
-# One task sorts this many rows in a second or two.
-MAX_ROWS_PER_SORT = 250_000
-
 # Values are compared in steps of 2**-40 of a doubling, so that noise in the last bits breaks no tie.
 _LEVEL_BITS = 40
 # Levels for zero and null, below that of the smallest positive double, 2**-1074.
@@ -61,27 +58,16 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return placed.selectExpr(*rows.columns, f"_slot + array({by_range})[_range] AS {name}")
 
 
-def percent_rank(
-    rows: DataFrame, value: str, per: Sequence[str], name: str, member: str, largest_group: int | None = None
-) -> DataFrame:
-    """Add the exact percent rank, nulls first, of a non-negative `value` within each group.
-
-    A group is sorted in one task only if the caller knows `largest_group` and it is small. The `per` columns
-    must not be null, and `member` should tell a group's rows apart.
-    """
-    if largest_group is None or largest_group > MAX_ROWS_PER_SORT:
-        return _banded_percent_rank(rows, value, per, name, member)
-    return rows.withColumn(name, F.percent_rank().over(Window.partitionBy(*per).orderBy(_level(value))))
-
-
 def _level(value: str) -> Column:
     """A whole number that orders like the value, on a logarithmic scale."""
     tie_level = F.when(F.isnull(value), _NULL_LEVEL).otherwise(_ZERO_LEVEL)
     return F.coalesce(F.rint(F.log2(value) * 2**_LEVEL_BITS).cast("bigint"), tie_level)
 
 
-def _banded_percent_rank(rows: DataFrame, value: str, per: Sequence[str], name: str, member: str) -> DataFrame:
-    """The percent rank in groups of any size, at the price of a second pass over the rows.
+def percent_rank(rows: DataFrame, value: str, per: Sequence[str], name: str, member: str) -> DataFrame:
+    """Add the exact percent rank, nulls first, of a non-negative `value` within groups of any size.
+
+    The `per` columns must not be null. The rows are read twice, so checkpoint those that are costly to compute.
 
     A group is cut into narrow bands of the value. A row's rank is its rank inside its band plus the sizes
     of the bands below, so the band, not the group, is the unit of work. Nulls and zeros come in crowds

@@ -6,9 +6,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.market import BuiltMarket, Market, open_market
-from tapehouse.models.calendar import date_dimension
+from tapehouse.models.calendar import date_dimension, with_period_edges
 from tapehouse.models.dimensions import indicator_dimension, stock_dimension
-from tapehouse.models.facts import daily_facts
+from tapehouse.models.facts import FACT_MEASURES, daily_facts, measured_sessions
 from tapehouse.plans.builds import built_models
 from tapehouse.runtime import in_parallel
 from tapehouse.schemas import DIM_DATE, DIM_INDICATOR, DIM_STOCK, FACT_DAILY_MARKET, RAW_TABLES, SERIES_CATALOG
@@ -27,9 +27,14 @@ SECTOR_QUARTERS_SQL = """
 
 
 def queryable_tables(market: Market) -> dict[str, DataFrame]:
-    """Everything a statement can name. Where no marts are stored, they are views over the raw tables."""
-    if isinstance(market, BuiltMarket):
-        return built_models(market.tables, market.settings)
+    """Everything a statement can name. The calendar also flags the ends of quarters and years."""
+    tables = built_models(market.tables, market.settings) if isinstance(market, BuiltMarket) else _as_views(market)
+    return tables | {DIM_DATE.name: with_period_edges(tables[DIM_DATE.name])}
+
+
+def _as_views(market: Market) -> dict[str, DataFrame]:
+    """The star schema of a folder that stores none, as views over the raw tables."""
+    sessions = measured_sessions(market.bars, market.holidays, *FACT_MEASURES)
     stocks, indicators = in_parallel(
         market.tables.spark,
         lambda: stock_dimension(market.bars, market.listings),
@@ -39,7 +44,7 @@ def queryable_tables(market: Market) -> dict[str, DataFrame]:
         DIM_DATE.name: date_dimension(market.holidays, market.settings.calendar),
         DIM_STOCK.name: stocks,
         DIM_INDICATOR.name: indicators,
-        FACT_DAILY_MARKET.name: daily_facts(market.bars, stocks, market.holidays, market.context()),
+        FACT_DAILY_MARKET.name: daily_facts(sessions, stocks, stocks.count(), market.context()),
     }
 
 

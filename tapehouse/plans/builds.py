@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tapehouse.market import Market
 from tapehouse.models.calendar import date_dimension
-from tapehouse.models.dimensions import indicator_dimension, stock_dimension
+from tapehouse.models.dimensions import indicator_dimension, numbering_of, stock_dimension
 from tapehouse.models.economy import indicators_by_date
-from tapehouse.models.facts import daily_facts
-from tapehouse.models.measures import returns_model, volatility_model
+from tapehouse.models.facts import daily_facts, fact_sessions
+from tapehouse.models.measures import returns_model, volatility_model, volatility_row_counts
 from tapehouse.models.staging import with_intraday_moves
-from tapehouse.quality.data_tests import evaluate_tests, failed_tests, standard_tests
+from tapehouse.plans.tails import BAR_TAIL, OBSERVATION_TAIL, Abridged
+from tapehouse.quality.data_tests import VOLATILITY_COUNTS, evaluate_tests, failed_tests, standard_tests
 from tapehouse.quality.verdicts import require_no_failure
 from tapehouse.runtime import in_parallel
 from tapehouse.schemas import (
@@ -72,8 +73,9 @@ def write_date_dimension(warehouse: Warehouse, market: Market) -> Written:
 
 
 def write_indicator_dimension(warehouse: Warehouse, market: Market) -> Written:
-    series = indicator_dimension(market.observations, warehouse.read(SERIES_CATALOG))
-    return warehouse.table(DIM_INDICATOR).replace(series)
+    """Rebuild the indicator dimension from each series' newest observation, which is kept from run to run."""
+    newest = Abridged(warehouse, OBSERVATION_TAIL, market.settings.as_of, market.settings).store_tail().rows
+    return warehouse.table(DIM_INDICATOR).replace(indicator_dimension(newest, warehouse.read(SERIES_CATALOG)))
 
 
 def write_stock_dimension(warehouse: Warehouse, bars: DataFrame) -> Written:
@@ -86,11 +88,19 @@ def write_stock_dimension(warehouse: Warehouse, bars: DataFrame) -> Written:
 def rebuild_facts(warehouse: Warehouse, market: Market) -> Written:
     """Number the stocks afresh and replace the fact table and the stock dimension.
 
-    The facts take far longer and go first, so the two tables disagree on ids only for a moment.
+    The facts take far longer and go first. They carry a fingerprint of their ids, so if the job stops between
+    the two tables, later appends and merges notice and refuse to go on until it is run again.
     """
-    stocks = stock_dimension(market.bars, market.listings)
-    facts = daily_facts(market.bars, stocks, market.holidays, market.context())
-    written = warehouse.table(FACT_DAILY_MARKET).replace(facts.withColumn("build_no", F.lit(1)))
+    stocks, sessions, _ = in_parallel(
+        warehouse.spark,
+        lambda: stock_dimension(market.bars, market.listings),
+        lambda: fact_sessions(market.bars, market.holidays),
+        lambda: Abridged(warehouse, BAR_TAIL, market.latest_date, market.settings).store_tail(),
+    )
+    numbering = numbering_of(stocks)
+    facts = daily_facts(sessions, stocks, numbering.count, market.context())
+    stamp = {"build_no": F.lit(1), "numbering": F.lit(numbering.fingerprint)}
+    written = warehouse.table(FACT_DAILY_MARKET).replace(facts.withColumns(stamp))
     warehouse.table(DIM_STOCK).replace(stocks)
     return written
 
@@ -129,9 +139,15 @@ def describe_models(spark: SparkSession) -> DataFrame:
     return reduce(DataFrame.union, (describe(model, layer) for layer, models in LAYERS.items() for model in models))
 
 
+def _standard_test_results(warehouse: Warehouse, settings: Settings) -> DataFrame:
+    models = built_models(warehouse, settings)
+    counts = {VOLATILITY_COUNTS: volatility_row_counts(models["stage_stock_bars"])}
+    return evaluate_tests(standard_tests(settings), models | counts)
+
+
 def run_data_tests(warehouse: Warehouse, settings: Settings = DEFAULTS) -> list[str]:
     """Run the standard tests, store their results under the run's time, and return the failures."""
-    results = evaluate_tests(standard_tests(settings), built_models(warehouse, settings))
+    results = _standard_test_results(warehouse, settings)
     stamped = results.withColumn("run_time", F.lit(settings.run_time))
     failures = failed_tests(warehouse.table(DATA_TEST_RESULTS).upsert(stamped).rows)
     for failure in failures:
@@ -169,7 +185,7 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str, settings: Setting
 
 
 def data_test_suite(
-    spark: SparkSession, data_dir: str, strict: bool = False, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, *, strict: bool = False, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The result of each standard test on a built warehouse. Input files are built in a sandbox first.
 
@@ -179,5 +195,5 @@ def data_test_suite(
     if isinstance(warehouse, InputFolder):
         warehouse = sandbox(warehouse, *STAR_INPUTS)
         rebuild_marts(warehouse, settings)
-    results = evaluate_tests(standard_tests(settings), built_models(warehouse, settings))
+    results = _standard_test_results(warehouse, settings)
     return require_no_failure(results) if strict else results

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import years_between
 from tapehouse.ingest.series import BY_FETCH_TIME, as_raw_rows, inspect_records, quarantine_records, valid_records
-from tapehouse.operators.keys import first_per_key
+from tapehouse.operators.keys import evenly_by, first_per_key
 from tapehouse.runtime import cached, in_parallel, scratch_folder
 from tapehouse.schemas import LANDED_SERIES, OBSERVATION_KEY, RAW_INDICATORS, SERIES_CATALOG
 from tapehouse.settings import DEFAULTS, Settings
@@ -102,7 +102,7 @@ def _windowed_records(
 def _set_aside_by_window(records: DataFrame) -> DataFrame:
     """Write the records to shared scratch space by window, so that each commit reads only its own."""
     folder = scratch_folder(records.sparkSession, "series-windows")
-    records.hint("rebalance", "window_no").write.parquet(folder, partitionBy="window_no")
+    evenly_by(records, "window_no", ["indicator_code"]).write.parquet(folder, partitionBy="window_no")
     return records.sparkSession.read.schema(records.schema).parquet(folder)
 
 

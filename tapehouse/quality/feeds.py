@@ -89,6 +89,7 @@ def missing_entities(
     spark: SparkSession,
     data_dir: str,
     landing_dir: str | None = None,
+    *,
     strict: bool = False,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:

@@ -67,7 +67,7 @@ def validate_layers(raw_stocks: DataFrame, raw_indicators: DataFrame, facts: Dat
 
 
 def layer_validation_report(
-    spark: SparkSession, data_dir: str, strict: bool = False, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, *, strict: bool = False, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Validate both raw tables and the facts: a warehouse's stored ones, or those that input files imply.
 

@@ -203,13 +203,26 @@ FACT_COLUMNS = {
     **_of_type("double", "intraday_range_pct", *RETURN_COLUMNS, *VOLATILITY_COLUMNS, "volatility_percentile"),
     **ECONOMY_COLUMNS,
 }
+# `numbering` is a fingerprint of the stock ids that the table was last rebuilt with.
 FACT_DAILY_MARKET = TableSpec(
     "fact_daily_market",
-    {**FACT_COLUMNS, "build_no": "int"},
+    {**FACT_COLUMNS, "build_no": "int", "numbering": "bigint"},
     key=("stock_id", "trade_date"),
     date_column="trade_date",
 )
 
+# What the daily run keeps of the raw tables' past, and how far that is complete.
+
+TAIL_EXTENT = {"from_date": "date", "through": "date", "raw_version": "bigint"}
+STOCK_TAILS = TableSpec(
+    "stock_tails", {"ticker": "string", "trade_date": "date", "close_price": PRICE, **TAIL_EXTENT}, key=BAR_KEY
+)
+SERIES_TAILS = TableSpec(
+    "series_tails",
+    {**_of_type("string", "indicator_code", "indicator_name", "unit", "frequency"), "ref_date": "date", **TAIL_EXTENT},
+    key=("indicator_code",),
+)
+
 DATA_TEST_RESULTS = TableSpec(
     "data_test_results",
     {

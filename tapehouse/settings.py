@@ -1,6 +1,7 @@
 """The business date, the date ranges and the series that every job agrees on."""
 
 import logging
+import os
 import re
 from calendar import monthrange
 from dataclasses import dataclass, replace
@@ -9,6 +10,7 @@ from typing import NamedTuple
 
 log = logging.getLogger(__name__)
 
+BUSINESS_DATE_VARIABLE = "TAPEHOUSE_AS_OF"
 STANDARD_PERIODS = ("1M", "3M", "6M", "1Y", "2Y", "3Y", "5Y", "10Y", "MAX")
 
 # Where a report starts: a date, or a look-back from the business date such as '30D', '6M', '5Y' or 'MAX'.
@@ -43,14 +45,30 @@ CORE_SERIES = (
 )
 
 
+class _TodayUnlessGiven:
+    """A date field that is looked up when it is read if it was left out, so that a default never grows stale."""
+
+    def __get__(self, settings: object, _owner: type) -> date | None:
+        if settings is None:
+            return None
+        if given := vars(settings)["as_of"]:
+            return given
+        scheduled = os.environ.get(BUSINESS_DATE_VARIABLE)
+        return date.fromisoformat(scheduled) if scheduled else datetime.now(UTC).date()
+
+    def __set__(self, settings: object, day: date | None) -> None:
+        vars(settings)["as_of"] = day
+
+
 @dataclass(frozen=True)
 class Settings:
     """What a job needs to know besides its input.
 
-    No job reads the clock. `as_of` is its "today", so any run can be repeated with the same result.
+    `as_of`, the business date, is a job's "today". Give it, and the run can be repeated with the same result.
+    It defaults to the ISO date in the environment variable TAPEHOUSE_AS_OF, or else to the current UTC date.
     """
 
-    as_of: date = date(2026, 3, 18)
+    as_of: date = _TodayUnlessGiven()
     history_start: date = date(2015, 1, 1)
     calendar_end: date = date(2030, 12, 31)
     first_run: date = date(2024, 1, 1)

@@ -1,6 +1,6 @@
 """The few file operations that jobs need, on whatever file system Spark is configured for."""
 
-import uuid
+import re
 
 from pyspark.sql import SparkSession
 
@@ -15,19 +15,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def absolute(self, path: str) -> str:
-        return self._files.makeQualified(self._path(path)).toString()
-
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it doesn't exist."""
-        if not self.exists(folder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
-
-    def last_match(self, pattern: str) -> str | None:
-        """The path that sorts last among those that match a glob pattern."""
-        matches = self._files.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths under `folder` that match a pattern; none if the folder doesn't exist."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        matches = self._files.globStatus(self._path(f"{literal}/{pattern}")) or ()
+        return sorted(match.getPath().toString() for match in matches)
 
     def make_folder(self, path: str) -> None:
         self._files.mkdirs(self._path(path))
@@ -38,19 +30,10 @@ class FileSystem:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
-    def read_text(self, path: str) -> str:
-        stream = self._files.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish(self, path: str, content: bytes) -> None:
-        """Create a small file that readers see whole or not at all."""
-        draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._path(draft), False)
+    def publish(self, path: str, content: bytes = b"") -> None:
+        """Create a small file that must not exist yet."""
+        stream = self._files.create(self._path(path), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        self.move(draft, path)

@@ -1,21 +1,22 @@
 """Parquet tables whose writes appear whole or not at all.
 
-Spark writes every batch into a folder of its own. A small commit file, written last, names the folders
-that make up the table. A job that dies halfway therefore changes nothing, and a frame that was read
-earlier stays valid, because no file is ever changed or deleted. Of two writers that overlap, the
-later one fails and can be run again.
+Spark writes each batch into a new folder, and an empty marker file, created last, publishes it. The folder's
+name says what the batch replaces: nothing, some years, or everything. A read is one scan of the published
+folders. No file is ever changed or deleted, so a job that dies halfway changes nothing.
+
+A table must have one writer at a time.
 """
 
-import json
 import logging
 import uuid
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.operators.keys import are_few, broadcast_if_few, last_per_key
+from tapehouse.operators.keys import are_few, broadcast_if_few, evenly_by
 from tapehouse.runtime import cached
 from tapehouse.schemas import TableSpec
 from tapehouse.sources.files import conform, no_rows
@@ -23,13 +24,10 @@ from tapehouse.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
 
-COMMITS = "_commits"
+MARKERS = "_batch=*/_PUBLISHED"
 WRITE_MODES = ("fail", "append", "replace")
 
-# A table is rewritten as one batch when it has gathered too many, or when its upserts outnumber its other
-# rows. Rewriting then costs no more than the upserts did. Below the minimum it isn't worth a job.
-MAX_BATCHES = 256
-MIN_UPSERTS_TO_COMPACT = 50_000_000
+_NOTHING, _EVERYTHING = "none", "all"
 
 
 class TableExists(Exception):
@@ -44,65 +42,54 @@ class Written:
     rows: DataFrame
 
 
-@dataclass(frozen=True)
-class Commit:
-    """One version of a table. Rows in `upserts` supersede older rows with the same key."""
+class _Batch(NamedTuple):
+    """The parts of a folder name such as `_batch=0000000007-2024_2025-9f1c`."""
 
-    version: int = 0
-    linked: str | None = None
-    batches: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    batch_rows: int = 0
-    upsert_rows: int = 0
-    last_serial: int | None = None
+    number: str
+    replaces: str
+    suffix: str
 
     @property
-    def is_empty(self) -> bool:
-        return not (self.linked or self.batches)
+    def name(self) -> str:
+        return "-".join(self)
 
     @property
-    def is_fragmented(self) -> bool:
-        outgrown = self.upsert_rows > max(self.batch_rows, MIN_UPSERTS_TO_COMPACT)
-        return outgrown or len(self.batches) + len(self.upserts) > MAX_BATCHES
-
-    def plus(self, batch: str, count: int, is_upsert: bool) -> "Commit":
-        if is_upsert and not self.is_empty:
-            return replace(self, upserts=[*self.upserts, batch], upsert_rows=self.upsert_rows + count)
-        return replace(self, batches=[*self.batches, batch], batch_rows=self.batch_rows + count)
+    def years(self) -> list[int]:
+        return [int(year) for year in self.replaces.split("_") if year.isdigit()]
 
 
 class StoredTable:
-    """A table in the folder `root`, laid out as its `spec` says."""
+    """A table in the folder `root`, laid out as its `spec` says. It holds the `initial` rows before any write."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, initial: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.spec = spec
+        self._initial = initial
         self._files = FileSystem(spark, root)
 
     def version(self) -> int:
         """How many writes the table has taken."""
-        return self._head().version
+        return max((int(batch.number) for batch in self._batches()), default=0)
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return self._initial is not None or self.version() > 0
 
     def read(self, since: date | None = None, until: date | None = None) -> DataFrame:
         """The table's rows, none if it doesn't exist. Dates, both included, skip the other years' folders."""
-        head = self._head()
-        rows = self._scan(head.batches, since, until).drop("_batch")
-        if head.linked:
-            rows = rows.unionByName(self.spark.read.schema(self.spec.ddl).parquet(head.linked))
-        if head.upserts:
-            key = list(self.spec.key)
-            upserted = self._scan(head.upserts, since, until)
-            newest = last_per_key(upserted, key, ["_batch"]) if len(head.upserts) > 1 else upserted
-            rows = rows.join(upserted, key, "left_anti").unionByName(newest.drop("_batch"))
+        batches, dated = self._batches(), self.spec.date_column
+        rows = self._scan(batches, since, until)
+        if self._initial is not None and not (batches and batches[0].replaces == _EVERYTHING):
+            replaced = [year for batch in batches for year in batch.years]
+            rows = rows.unionByName(self._initial.where(~F.year(dated).isin(replaced)) if replaced else self._initial)
         if since:
-            rows = rows.where(F.col(self.spec.date_column) >= since)
-        if until:
-            rows = rows.where(F.col(self.spec.date_column) <= until)
-        return rows.selectExpr(*self.spec.columns)
+            rows = rows.where(F.col(dated) >= since)
+        return rows.where(F.col(dated) <= until) if until else rows
+
+    def appended_after(self, version: int) -> DataFrame | None:
+        """The rows that came after that version, or None if the table has changed in any other way since."""
+        later = [batch for batch in self._batches() if int(batch.number) > version]
+        return self._scan(later) if all(batch.replaces == _NOTHING for batch in later) else None
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of `keys` in all its columns.
@@ -110,155 +97,142 @@ class StoredTable:
         The keys are counted, and if they are few they are sent to the table's scan, so that a small batch
         never shuffles a large table.
         """
-        if self._head().is_empty:
-            return no_rows(self.spark, self.spec)
-        stored, count = self._read_dates_of(keys)
+        stored, count = self._in_range_of(keys)
         return stored.join(broadcast_if_few(keys, count), keys.columns, "left_semi")
 
     def last_serial(self) -> int:
-        """The highest id given so far. Rows inserted from now on get higher ones."""
-        return self._last_serial(self._head())
+        """The highest id. Ids rise from load to load, so the newest batch holds it."""
+        newest = self._batches()[-1:]
+        return (self._scan(newest) if newest else self.read()).agg(F.max(self.spec.serial_column)).first()[0] or 0
 
     def latest_date(self) -> date | None:
         """The greatest date in the table, found without reading the years before it."""
-        head = self._head()
-        folders = (name for batch in head.batches + head.upserts for name in self._files.names(self._at(batch)))
-        years = [int(name.partition("=")[2]) for name in folders if name.startswith("_year=")]
-        since = date(max(years), 1, 1) if years else None
-        return self.read(since).agg(F.max(self.spec.date_column)).first()[0]
-
-    def link(self, parquet_path: str) -> None:
-        """Start the table as a copy of existing Parquet files, without moving data or ever changing them."""
-        self._refuse_if_present()
-        self._commit(Commit(linked=self._files.absolute(parquet_path)))
+        live = {f"_batch={batch.name}" for batch in self._batches()}
+        folders = (path.split("/")[-2:] for path in self._files.glob(self.root, "_batch=*/_year=*"))
+        years = [int(year.removeprefix("_year=")) for batch, year in folders if batch in live]
+        return self.read(date(max(years), 1, 1) if years else None).agg(F.max(self.spec.date_column)).first()[0]
 
     def write(self, rows: DataFrame, mode: str = "append") -> Written:
         """Bulk-write rows. The mode says what to do if the table exists: 'fail', 'append' or 'replace'."""
         if mode not in WRITE_MODES:
             raise ValueError(f"Unknown write mode {mode!r}; use one of {', '.join(WRITE_MODES)}")
-        if mode == "fail":
-            self._refuse_if_present()
+        if mode == "fail" and self.exists():
+            raise TableExists(f"{self.spec.name} already exists in {self.root}")
         return self.append(rows) if mode == "append" else self.replace(rows)
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows whose keys are known to be new."""
-        return self._store(rows, self._head())
+        return self._store(rows, _NOTHING)
 
     def replace(self, rows: DataFrame) -> Written:
         """Make `rows` the whole table. They may be computed from the table itself."""
-        return self._store(rows, Commit(self.version()), even_if_empty=True)
+        return self._store(rows, _EVERYTHING)
 
     def truncate(self) -> Written:
         """Leave an empty table with its schema."""
-        self._commit(Commit(self.version()))
-        return self._nothing_written()
-
-    def upsert(self, rows: DataFrame) -> Written:
-        """Insert or replace rows, one per key. Only these rows are written; readers skip the superseded."""
-        return self._store(rows, self._head(), is_upsert=True)
+        return self.replace(no_rows(self.spark, self.spec))
 
     def insert_absent(self, rows: DataFrame) -> Written:
         """Insert those rows, one per key, whose key is new. Stored rows win, so a repeat inserts nothing."""
-        head = self._head()
-        if head.is_empty:
-            return self._store(rows, head)
+        if not self.exists():
+            return self.append(rows)
         key = list(self.spec.key)
         with cached(rows):
-            stored, count = self._read_dates_of(rows)
+            stored, count = self._in_range_of(rows)
             if are_few(count):
                 stored = stored.join(F.broadcast(rows.select(*key)), key, "left_semi")
-            return self._store(rows.join(stored, key, "left_anti"), head)
+            return self.append(rows.join(stored, key, "left_anti"))
 
-    def compact(self) -> None:
-        """Rewrite the table as a single batch with the same rows."""
-        self.replace(self.read())
-
-    def unused_folders(self) -> list[str]:
-        """Batches of earlier versions and failed writes, for a retention policy to remove when no job runs."""
-        head = self._head()
-        batches = (name for name in self._files.names(self.root) if name.startswith("_batch="))
-        return [self._at(name) for name in batches if name not in head.batches + head.upserts]
+    def upsert(self, rows: DataFrame) -> Written:
+        """Insert or replace rows, one per key. Only the years in which a stored row is replaced are rewritten.
 
-    def _read_dates_of(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """The part of the table that `rows` can match, going by their dates, and the number of `rows`."""
-        dated = self.spec.date_column
-        bounds = [F.unix_date(F.min(dated)), F.unix_date(F.max(dated))] if dated in rows.columns else []
-        count, *days = rows.agg(F.count("*"), *bounds).first()
-        if count == 0:
-            return no_rows(self.spark, self.spec), 0
-        return self.read(*map(_date_if_representable, days)), count
-
-    def _store(self, rows: DataFrame, base: Commit, is_upsert: bool = False, even_if_empty: bool = False) -> Written:
-        """Write one batch, read it back, and commit it on top of `base`."""
-        last_serial = self._last_serial(base)
-        batch = f"_batch={base.version + 1:010d}-{uuid.uuid4().hex}"
-        self._write_files(rows, batch, last_serial)
-        stored = self._scan([batch]).drop("_batch")
-        count, top_serial = stored.agg(F.count("*"), F.max(self.spec.serial_column or F.lit(0))).first()
-        log.info("%s: wrote %d rows", self.spec.name, count)
-        if count == 0:
-            if even_if_empty or base.version == 0:
-                self._commit(base)
-            return self._nothing_written()
-        state = replace(base.plus(batch, count, is_upsert), last_serial=max(last_serial, top_serial or 0))
-        self._commit(state)
-        if state.is_fragmented:
-            self.compact()
-        return Written(count, stored)
-
-    def _write_files(self, rows: DataFrame, batch: str, last_serial: int) -> None:
-        """Write evenly sized files, giving ids to rows that have none.
-
-        Rebalancing gives a small year one file and splits a large one over many tasks. Rows are sorted by
-        date, so that a date filter skips most of a year by the files' statistics. Ids are given after that
-        shuffle, where a task that is run again replaces all the ids it gave.
+        A table without a date column is rewritten whole if any of its rows is replaced.
         """
-        dated, serial = self.spec.date_column, self.spec.serial_column
-        needs_ids = serial is not None and serial not in rows.columns
-        rows = conform(rows.withColumn(serial, F.lit(None)) if needs_ids else rows, self.spec)
-        if dated:
-            by_year = rows.withColumn("_year", F.year(dated)).hint("rebalance", "_year")
-            rows = by_year.sortWithinPartitions("_year", dated)
-        else:
-            rows = rows.hint("rebalance")
-        if needs_ids:
-            rows = rows.withColumn(serial, F.monotonically_increasing_id() + (last_serial + 1))
-        rows.write.parquet(self._at(batch), partitionBy=["_year"] if dated else None)
-
-    def _last_serial(self, base: Commit) -> int:
-        if base.last_serial is None and base.linked and self.spec.serial_column:
-            return self.read().agg(F.max(self.spec.serial_column)).first()[0] or 0
-        return base.last_serial or 0
+        if not self.exists():
+            return self.append(rows)
+        key, dated = list(self.spec.key), self.spec.date_column
+        with cached(rows):
+            stored, count = self._in_range_of(rows)
+            keys = broadcast_if_few(rows.select(*key), count)
+            touched = stored.join(keys, key, "left_semi").select(F.year(dated) if dated else F.lit(_EVERYTHING))
+            parts = sorted(part for (part,) in touched.distinct().collect())
+            if not parts:
+                return self.append(rows)
+            others = self.read()
+            if dated:
+                others = self.read(date(parts[0], 1, 1), date(parts[-1], 12, 31)).where(F.year(dated).isin(parts))
+            return self._store(rows, "_".join(map(str, parts)), carried=others.join(keys, key, "left_anti"))
 
-    def _scan(self, batches: list[str], since: date | None = None, until: date | None = None) -> DataFrame:
+    def unused_folders(self) -> list[str]:
+        """Replaced batches and failed writes, for a retention policy to remove when no job runs."""
+        live = {f"_batch={batch.name}" for batch in self._batches()}
+        return [path for path in self._files.glob(self.root, "_batch=*") if path.rpartition("/")[2] not in live]
+
+    def _batches(self) -> list[_Batch]:
+        """The published batches in order, from the last one that replaced everything."""
+        folders = (marker.split("/")[-2] for marker in self._files.glob(self.root, MARKERS))
+        batches = [_Batch(*folder.removeprefix("_batch=").split("-")) for folder in folders]
+        return batches[max((at for at, batch in enumerate(batches) if batch.replaces == _EVERYTHING), default=0) :]
+
+    def _scan(self, batches: list[_Batch], since: date | None = None, until: date | None = None) -> DataFrame:
+        """All filters here are on folder names, so the files that they rule out are never opened."""
         if not batches:
             return no_rows(self.spark, self.spec)
-        reader = self.spark.read.schema(self.spec.ddl).option("basePath", self.root)
-        rows = reader.parquet(*map(self._at, batches))
+        reader = self.spark.read.schema(f"{self.spec.ddl}, _batch string, _year int").option("basePath", self.root)
+        rows = reader.parquet(*(f"{self.root}/_batch={batch.name}" for batch in batches))
+        for year, name in {year: batch.name for batch in batches for year in batch.years}.items():
+            rows = rows.where(f"_year != {year} OR _batch >= '{name}'")
         if since:
             rows = rows.where(F.col("_year") >= since.year)
         if until:
             rows = rows.where(F.col("_year") <= until.year)
-        return rows.drop("_year")
-
-    def _head(self) -> Commit:
-        newest = self._files.last_match(self._at(f"{COMMITS}/*.json"))
-        return Commit(**json.loads(self._files.read_text(newest))) if newest else Commit()
-
-    def _commit(self, state: Commit) -> None:
-        """Publish `state` as the next version. This fails if another writer got there first."""
-        state = replace(state, version=state.version + 1)
-        self._files.publish(self._at(f"{COMMITS}/{state.version:010d}.json"), json.dumps(asdict(state)).encode())
+        return rows.drop("_batch", "_year")
 
-    def _refuse_if_present(self) -> None:
-        if self.exists():
-            raise TableExists(f"{self.spec.name} already exists in {self.root}")
+    def _in_range_of(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The part of the table that `rows` can match, going by their dates and ids, and the number of `rows`."""
+        dated = self.spec.date_column
+        ids = [name for name in self.spec.key if name in rows.columns and self.spec.columns[name] == "bigint"]
+        days = [F.unix_date(F.min(dated)), F.unix_date(F.max(dated))] if dated in rows.columns else []
+        count, days, *id_ranges = rows.agg(
+            F.count("*"), F.array(*days), *(F.array(F.min(name), F.max(name)) for name in ids)
+        ).first()
+        if count == 0:
+            return no_rows(self.spark, self.spec), 0
+        stored = self.read(*map(_date_if_representable, days))
+        for name, bounds in zip(ids, id_ranges, strict=True):
+            stored = stored.where(F.col(name).between(*bounds))
+        return stored, count
 
-    def _nothing_written(self) -> Written:
-        return Written(0, no_rows(self.spark, self.spec))
+    def _store(self, rows: DataFrame, replaces: str, carried: DataFrame | None = None) -> Written:
+        """Write `rows`, and the stored rows that are `carried` over, as one batch, and publish it.
 
-    def _at(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        Files are sorted by date, so that a date filter skips most of a year by their statistics. Missing ids
+        are given after the shuffle, where a task that is run again replaces all the ids it gave.
+        """
+        dated, serial = self.spec.date_column, self.spec.serial_column
+        needs_ids = serial is not None and serial not in rows.columns
+        batch = conform(rows.withColumn(serial, F.lit(None)) if needs_ids else rows, self.spec)
+        if carried is not None:
+            batch = batch.unionByName(carried.withColumn("_is_carried", F.lit(True)), allowMissingColumns=True)
+        if dated:
+            entity = [name for name in self.spec.key if name != dated]
+            batch = evenly_by(batch.withColumn("_year", F.year(dated)), "_year", entity)
+            batch = batch.sortWithinPartitions("_year", dated)
+        else:
+            batch = batch.hint("rebalance")
+        if needs_ids:
+            new_id = F.monotonically_increasing_id() + (self.last_serial() + 1)
+            batch = batch.withColumn(serial, F.coalesce(serial, new_id))
+
+        folder = f"{self.root}/_batch={self.version() + 1:010d}-{replaces}-{uuid.uuid4().hex}"
+        batch.write.parquet(folder, partitionBy=["_year"] if dated else None)
+        stored = self.spark.read.schema(f"{self.spec.ddl}, _is_carried boolean").parquet(folder)
+        written = stored.where(F.isnull("_is_carried")).selectExpr(*self.spec.columns)
+        count = written.count()
+        log.info("%s: wrote %d rows", self.spec.name, count)
+        if count or replaces == _EVERYTHING or not self.exists():
+            self._files.publish(f"{folder}/_PUBLISHED")
+        return Written(count, written)
 
 
 def _date_if_representable(days_since_epoch: int) -> date | None:

@@ -1,30 +1,36 @@
 """The warehouse: a folder of stored tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapehouse.runtime import scratch_folder
 from tapehouse.schemas import RAW_TABLES, SEED_TABLES, TableSpec
 from tapehouse.sources.files import InputFolder
 from tapehouse.sources.filesystem import FileSystem
-from tapehouse.sources.table import COMMITS, StoredTable
+from tapehouse.sources.table import MARKERS, StoredTable
 
 
 class Warehouse:
-    """All stored tables of one installation, each in the subfolder of `root` that bears its name."""
+    """All stored tables of one installation, each in the subfolder of `root` that bears its name.
+
+    `initial` gives, by table name, rows that a table holds before any write and that are kept elsewhere.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, initial: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._initial = initial or {}
 
     def table(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/{spec.name}", spec)
+        return StoredTable(self.spark, f"{self.root}/{spec.name}", spec, self._initial.get(spec.name))
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
     def table_names(self) -> list[str]:
-        files = FileSystem(self.spark, self.root)
-        return [name for name in files.names(self.root) if files.exists(f"{self.root}/{name}/{COMMITS}")]
+        markers = FileSystem(self.spark, self.root).glob(self.root, f"*/{MARKERS}")
+        return sorted({*self._initial, *(marker.split("/")[-3] for marker in markers)})
 
     def adopt(self, inputs: InputFolder, *specs: TableSpec) -> None:
         """Start tables, which must not exist yet, as copies of input files."""
@@ -33,23 +39,17 @@ class Warehouse:
 
 
 def sandbox(inputs: InputFolder, *specs: TableSpec) -> Warehouse:
-    """A new warehouse in the shared scratch folder that starts from copies of the given input tables.
+    """A new warehouse in the shared scratch folder that starts with the rows of the given input tables.
 
     Jobs run in a sandbox to show what they would do to those tables, and leave the originals as they are.
-    Parquet input is linked instead of copied, so a sandbox costs nothing however large the tables are.
+    The input is read in place, so a sandbox costs nothing however large the tables are.
     """
-    warehouse = Warehouse(inputs.spark, scratch_folder(inputs.spark, "sandbox"))
-    for spec in specs:
-        path = inputs.find(spec)
-        if path and path.endswith(".parquet"):
-            warehouse.table(spec).link(path)
-        else:
-            warehouse.adopt(inputs, spec)
-    return warehouse
+    initial = {spec.name: inputs.read(spec) for spec in specs}
+    return Warehouse(inputs.spark, scratch_folder(inputs.spark, "sandbox"), initial)
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Warehouse | InputFolder:
     """Open a folder for reading, be it a warehouse or a folder of plain input files."""
     files = FileSystem(spark, str(data_dir))
-    is_warehouse = any(files.exists(f"{data_dir}/{spec.name}/{COMMITS}") for spec in (*RAW_TABLES, *SEED_TABLES))
+    is_warehouse = any(files.exists(f"{data_dir}/{spec.name}") for spec in (*RAW_TABLES, *SEED_TABLES))
     return Warehouse(spark, data_dir) if is_warehouse else InputFolder(spark, data_dir)

@@ -1,5 +1,7 @@
 """Alerts on delivered bars that look wrong, raised before any model has seen them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tapehouse.settings import DEFAULTS, Settings
 from tapehouse.sources.files import InputFolder
 from tapehouse.sources.table import Written
 from tapehouse.sources.warehouse import Warehouse, sandbox
+from tapehouse.streaming.history import history_behind
 from tapehouse.streaming.runner import REPLAY_BATCHES, StreamJob
 
 ALERTS = TableSpec(
@@ -60,8 +63,9 @@ def _raise_alerts(warehouse: Warehouse, landed: DataFrame, settings: Settings) -
     """Alerts are rare, so the history is searched per session and only the few hits go back to the deliveries."""
     deliveries = accepted_bars(landed)
     with cached(delivered_sessions(deliveries)) as sessions:
-        stored = warehouse.table(RAW_STOCKS).matching(sessions.select("ticker").distinct())
-        with cached(alerting_sessions(sessions, clean_bars(stored, settings))) as alerting:
+        usable = partial(clean_bars, settings=settings)
+        bars = history_behind(sessions, warehouse.table(RAW_STOCKS), 1, settings.history, usable)
+        with cached(alerting_sessions(sessions, bars)) as alerting:
             alerts = find_alerts(deliveries, broadcast_if_few(alerting, alerting.count()))
             return warehouse.table(ALERTS).insert_absent(alerts)
 

@@ -11,9 +11,11 @@ from tapehouse.settings import DEFAULTS, Settings
 from tapehouse.sources.files import InputFolder
 from tapehouse.sources.table import Written
 from tapehouse.sources.warehouse import Warehouse, sandbox
+from tapehouse.streaming.history import history_behind
 from tapehouse.streaming.runner import REPLAY_BATCHES, StreamJob
 
 MEASURES = ("daily_return", "volatility_30d")
+DEPTH = max(REACH[name] for name in MEASURES)
 
 LIVE_RETURNS = TableSpec(
     "live_returns",
@@ -40,14 +42,13 @@ def restated_returns(stored: DataFrame, bars: DataFrame) -> DataFrame:
     )
     bars_since_new = F.col("bar_no") - F.max(F.when(F.col("is_new"), F.col("bar_no"))).over(so_far())
     measured = with_measures(timeline, *MEASURES).withColumn("bars_since_new", bars_since_new)
-    reach = max(REACH[name] for name in MEASURES)
-    return measured.where(F.col("bars_since_new") <= reach).select(*LIVE_RETURNS.columns)
+    return measured.where(F.col("bars_since_new") <= DEPTH).select(*LIVE_RETURNS.columns)
 
 
 def _update_returns(warehouse: Warehouse, raw_stocks: DataFrame, settings: Settings) -> Written:
     bars = clean_bars(raw_stocks, settings)
     table = warehouse.table(LIVE_RETURNS)
-    return table.upsert(restated_returns(table.matching(bars.select("ticker").distinct()), bars))
+    return table.upsert(restated_returns(history_behind(bars, table, DEPTH, settings.history), bars))
 
 
 RETURNS_UPKEEP = StreamJob("returns-upkeep", RAW_STOCKS, "bar_id", _update_returns)

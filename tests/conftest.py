@@ -6,11 +6,21 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tapehouse.runtime import build_session
+from tapehouse.settings import BUSINESS_DATE_VARIABLE
 from tapehouse.sources.files import InputFolder
 from tapehouse.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.rows import write_inputs
 
+# The day on which the sample tables end.
+os.environ[BUSINESS_DATE_VARIABLE] = "2026-03-18"
+
+
+def _sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -31,12 +41,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -19,14 +19,14 @@ def outage(table: TableSpec, after: int = 0, committed: bool = False) -> Iterato
     publish = FileSystem.publish
     passed = []
 
-    def publish_or_die(files: FileSystem, path: str, text: str) -> None:
+    def publish_or_die(files: FileSystem, path: str, content: bytes = b"") -> None:
         if f"/{table.name}/" in path:
             if len(passed) == after:
                 if committed:
-                    publish(files, path, text)
+                    publish(files, path, content)
                 raise OSError("made-up outage")
             passed.append(path)
-        publish(files, path, text)
+        publish(files, path, content)
 
     with patch.object(FileSystem, "publish", publish_or_die), pytest.raises(Exception, match="made-up outage"):
         yield

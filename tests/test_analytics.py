@@ -20,7 +20,7 @@ from tapehouse.quality.feeds import ignored_corrections
 from tapehouse.schemas import RAW_TABLES, SEED_TABLES
 from tapehouse.settings import DEFAULTS
 from tapehouse.sources.files import InputFolder
-from tapehouse.sources.warehouse import sandbox
+from tapehouse.sources.warehouse import Warehouse
 from tapehouse.sql_definitions import defined_jobs
 from tests.comparison import assert_matches_definition
 from tests.rows import bar, day, history, tuples
@@ -33,8 +33,9 @@ REPORTS = {
 
 
 @pytest.fixture(scope="module")
-def built_dir(spark, awkward_dir):
-    warehouse = sandbox(InputFolder(spark, awkward_dir), *RAW_TABLES, *SEED_TABLES)
+def built_dir(spark, awkward_dir, tmp_path_factory):
+    warehouse = Warehouse(spark, tmp_path_factory.mktemp("built"))
+    warehouse.adopt(InputFolder(spark, awkward_dir), *RAW_TABLES, *SEED_TABLES)
     rebuild_marts(warehouse)
     return warehouse.root
 

@@ -5,7 +5,7 @@ import pytest
 from tapehouse.cli import main
 from tapehouse.schemas import FACT_DAILY_MARKET, LANDED_BARS, RAW_INDICATORS, STOCK_METADATA
 from tapehouse.streaming.quotes import QUOTE_BOARD
-from tests.rows import answer, bar, column, delivery, listing, series, tuples, utc, write_table
+from tests.rows import answer, bar, column, delivery, history, listing, series, tuples, utc, write_table
 
 NO_MINIMUMS = [f"--min-{name}=0" for name in ("stock-rows", "indicator-rows", "tickers", "indicators")]
 
@@ -64,6 +64,17 @@ def test_adopted_tables_are_validated_and_extended(run, inputs, warehouse, tmp_p
     assert run("tables") == 0 and "ticker,trade_date" in capsys.readouterr().out
 
 
+def test_validation_counts_up_to_the_run_time_and_reports_a_failure(spark, run, inputs, tmp_path):
+    landing = inputs(raw_stocks=[*history("A3.SA", "2026-06-01", [10, 11, 12]), bar("B3.SA", "2026-06-01", 0)]).root
+    assert [run("adopt", landing), run("refresh", at="2026-06-10")] == [0, 0]
+    assert run("validate", "--out", tmp_path / "report", at="2026-06-10") == 1
+    assert tuples(spark.read.parquet(str(tmp_path / "report")), "table_name", "total_rows", "status") == [
+        ("fact_daily_market", 3, "PASS"),
+        ("raw_indicators", 0, "PASS"),
+        ("raw_stocks", 4, "FAIL"),
+    ]
+
+
 def test_a_stream_goes_on_from_a_replayed_archive(run, inputs, warehouse, tmp_path):
     archive = inputs(landed_bars=[delivery("A3", "2026-03-16", 8.0)]).root
     assert run("replay", archive, "--job", "latest-quotes") == 0

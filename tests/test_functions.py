@@ -1,6 +1,6 @@
 import math
 import random
-from datetime import date, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import numpy as np
@@ -17,7 +17,7 @@ from tapehouse.functions.text import (
     parse_plain_decimal,
     placeholder_company_name,
 )
-from tapehouse.settings import DEFAULTS, Settings
+from tapehouse.settings import BUSINESS_DATE_VARIABLE, DEFAULTS, Settings
 from tests.rows import utc
 
 
@@ -121,3 +121,10 @@ def test_a_run_time_sets_the_business_date_in_utc():
     assert (DEFAULTS.at(evening).as_of, DEFAULTS.at(evening).run_time) == (date(2026, 5, 2), evening)
     with pytest.raises(ValueError, match="time zone"):
         DEFAULTS.at(datetime(2026, 5, 1))
+
+
+def test_the_business_date_is_today_unless_something_names_it(monkeypatch):
+    monkeypatch.setenv(BUSINESS_DATE_VARIABLE, "2031-05-06")
+    assert (DEFAULTS.as_of, Settings(as_of=date(2020, 1, 2)).as_of) == (date(2031, 5, 6), date(2020, 1, 2))
+    monkeypatch.delenv(BUSINESS_DATE_VARIABLE)
+    assert datetime.now(UTC).date() <= DEFAULTS.as_of <= datetime.now(UTC).date()

@@ -8,16 +8,16 @@ import pytest
 
 from tapehouse.market import Market
 from tapehouse.models.calendar import date_dimension, with_period_edges
-from tapehouse.models.dimensions import listings_from_rules, stock_dimension
+from tapehouse.models.dimensions import rule_based_listings, stock_dimension
 from tapehouse.models.economy import indicators_by_date, market_indicators_daily
 from tapehouse.models.measures import stock_returns, stock_volatility, volatility_model
 from tapehouse.models.staging import stage_stock_bars
-from tapehouse.operators import ranking
 from tapehouse.plans.builds import fact_daily_market
-from tapehouse.schemas import MARKET_HOLIDAYS, SECTOR_RULES
+from tapehouse.schemas import MARKET_HOLIDAYS
 from tapehouse.settings import CORE_SERIES, DEFAULTS
 from tapehouse.sources.files import InputFolder
 from tests.comparison import assert_matches_definition
+from tests.plans import final_plan
 from tests.rows import bar, column, day, history, observation, tuples
 
 
@@ -69,8 +69,12 @@ def test_volatility_is_null_for_one_return_and_zero_for_equal_ones(spark, inputs
     ]
 
 
-def test_a_market_too_large_for_one_sort_gets_the_same_ranks(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(ranking, "MAX_ROWS_PER_SORT", 0)
+def test_the_ranking_reads_measures_that_were_computed_once(spark, awkward_dir):
+    plan = final_plan(stock_volatility(spark, awkward_dir))
+    assert "FileScan" not in plan and "hashpartitioning(ticker" not in plan
+
+
+def test_the_lazy_view_and_the_stored_facts_get_the_same_ranks(spark, awkward_dir):
     bars = Market(InputFolder(spark, awkward_dir)).bars
     assert_matches_definition(volatility_model(bars), "stock_volatility", awkward_dir)
     assert_matches_definition(fact_daily_market(spark, awkward_dir), "fact_daily_market", awkward_dir)
@@ -123,7 +127,7 @@ def test_metadata_can_come_from_rules_alone(inputs):
         raw_stocks=[bar(ticker, "2026-01-05", 1) for ticker in ("BANK4.SA", "ODD3.SA")],
         sector_rules=[{"rule_rank": 1, "ticker_prefix": "BAN", "sector": "Lending", "subsector": "Banks"}],
     )
-    assert tuples(listings_from_rules(Market(folder).bars, folder.read(SECTOR_RULES), large_caps=["BANK4.SA"])) == [
+    assert tuples(rule_based_listings(folder.spark, folder.root, large_caps=["BANK4.SA"])) == [
         ("BANK4.SA", "BANK S.A.", "Lending", "Banks", "Large Cap", "Novo Mercado"),
         ("ODD3.SA", "ODD3 S.A.", "Other", "Other", "Mid Cap", "Novo Mercado"),
     ]

@@ -38,14 +38,13 @@ def test_rows_are_numbered_across_many_ranges(spark):
     assert tuples(numbered, "no", "name") == list(enumerate(sorted(names), start=1))
 
 
-@pytest.mark.parametrize("largest_group", [None, 1000], ids=["in bands", "in one sort"])
-def test_percent_rank_counts_strictly_smaller_values(spark, largest_group):
+def test_percent_rank_counts_strictly_smaller_values(spark):
     chance = random.Random(2)
     crowd = [chance.choice([None, 0.0, 0.25, 1e-300, 1e300, chance.lognormvariate(-4, 1)]) for _ in range(600)]
     groups = {"crowd": crowd, "alone": [0.5], "nulls": [None, None]}
     rows = [(group, member, value) for group, values in groups.items() for member, value in enumerate(values)]
     frame = spark.createDataFrame(rows, "day string, member int, value double")
-    ranked = percent_rank(frame, "value", ["day"], "share", "member", largest_group).collect()
+    ranked = percent_rank(frame, "value", ["day"], "share", "member").collect()
     assert len(ranked) == len(rows)
     for row in ranked:
         values = groups[row.day]

@@ -7,10 +7,11 @@ import pytest
 from tapehouse.market import Market
 from tapehouse.plans.adhoc import adhoc_warehouse_query
 from tapehouse.plans.builds import STAR_INPUTS, describe_models, full_refresh, rebuild_facts
-from tapehouse.plans.incremental import append_facts, merge_late_facts
+from tapehouse.plans.incremental import append_facts, last_built_at, merge_late_facts
 from tapehouse.plans.runs import checked_range, run_backfill, run_daily
 from tapehouse.plans.series_backfill import backfill_series
 from tapehouse.quality.gates import Minimums
+from tapehouse.quality.verdicts import CheckFailed
 from tapehouse.schemas import (
     DATA_TEST_RESULTS,
     DIM_STOCK,
@@ -28,9 +29,11 @@ from tapehouse.sources.warehouse import sandbox
 from tapehouse.sql_definitions import sql_definition
 from tests.comparison import assert_same_rows, run_sql
 from tests.outages import outage
+from tests.plans import measured_work
 from tests.rows import answer, bar, day, delivery, history, listing, observation, series, tuples, utc
 
 ANYTHING = Minimums(0, 0, 0, 0)
+BY_BUILD = ("stock_id", "build_no", "numbering")
 NEW_YEAR = utc("2026-01-01")
 
 
@@ -52,9 +55,9 @@ def landing(inputs):
     )
 
 
-def built(folder: InputFolder, known_at=None):
+def built(folder: InputFolder):
     warehouse = sandbox(folder, *STAR_INPUTS)
-    rebuild_facts(warehouse, Market(warehouse, known_at=known_at))
+    rebuild_facts(warehouse, Market(warehouse))
     return warehouse
 
 
@@ -124,10 +127,48 @@ def test_facts_built_in_slices_equal_a_full_build(spark, awkward_dir):
         for as_of in ("2019-06-30", "2025-12-30", "2026-03-18", "2026-03-18")
     ]
     assert all(appended[:3]) and appended[3] == 0
-    in_slices, at_once = (each.read(FACT_DAILY_MARKET).drop("stock_id", "build_no") for each in (sliced, built(folder)))
+    in_slices, at_once = (each.read(FACT_DAILY_MARKET).drop(*BY_BUILD) for each in (sliced, built(folder)))
     assert_same_rows(in_slices, at_once)
 
 
+def test_an_append_costs_the_tails_and_what_arrived_however_thin_or_late(inputs, warehouse, tmp_path):
+    steady = [row for ticker in "ABC" for row in history(ticker, "2015-01-05", [10 + n * n % 7 for n in range(2900)])]
+    thin = [bar("THIN", f"{year}-02-03", year - 2000) for year in range(2015, 2027)]
+    warehouse.adopt(inputs(raw_stocks=[*steady, *thin, bar("GONE", "2016-05-02", 3)]), *STAR_INPUTS)
+    rebuild_facts(warehouse, Market(warehouse))
+
+    late = [bar("THIN", "2017-07-03", 40), bar("A", "2025-12-06", 99), bar("THIN", "2026-01-02", 5)]
+    for on, others in [("2026-03-16", late), ("2026-03-17", [bar("GONE", "2015-01-02", 1)])]:
+        arrived = [*(bar(ticker, on, 11) for ticker in ("A", "B", "THIN", "GONE", "NEW")), *others]
+        warehouse.table(RAW_STOCKS).append(inputs(raw_stocks=arrived).read(RAW_STOCKS))
+        with measured_work(warehouse.spark, tmp_path) as work:
+            appended = append_facts(warehouse, Market(warehouse)).rows
+        # A tail is shuffled to be measured, to be shortened and to be written.
+        assert 0 < work.rows_shuffled < 3.5 * (3 * 254 + len(thin) + len(arrived)) < len(steady) / 3
+        assert work.rows_read < len(steady) / 2
+
+        rebuilt = sandbox(warehouse, *STAR_INPUTS)
+        expected = rebuild_facts(rebuilt, Market(rebuilt)).rows.where(f"trade_date = '{on}'")
+        assert_same_rows(appended.drop(*BY_BUILD), expected.drop(*BY_BUILD))
+        assert_same_rows(*(each.read(DIM_STOCK).drop("stock_id", "first_build") for each in (warehouse, rebuilt)))
+
+
+def test_nothing_is_added_after_a_rebuild_that_stopped_between_its_tables(landing, inputs):
+    warehouse = built(landing)
+    warehouse.table(RAW_STOCKS).append(inputs(raw_stocks=[bar("B3.SA", "2026-03-12", 1)]).read(RAW_STOCKS))
+    with outage(DIM_STOCK):
+        rebuild_facts(warehouse, Market(warehouse))
+    with pytest.raises(CheckFailed, match="full refresh"):
+        run_daily(warehouse, landing, DEFAULTS.run_time)
+    with pytest.raises(CheckFailed, match="full refresh"):
+        merge_late_facts(warehouse, Market(warehouse), NEW_YEAR)
+
+    rebuild_facts(warehouse, Market(warehouse))
+    assert run_daily(warehouse, landing, DEFAULTS.run_time).succeeded
+    ids = warehouse.read(FACT_DAILY_MARKET).select("stock_id", "ticker").distinct()
+    assert tuples(ids) == [(1, "A3.SA"), (2, "B3.SA"), (3, "M3.SA")]
+
+
 def test_a_late_merge_writes_only_what_changed_and_survives_a_stop(inputs):
     folder = inputs(
         raw_stocks=[
@@ -139,7 +180,7 @@ def test_a_late_merge_writes_only_what_changed_and_survives_a_stop(inputs):
         ],
         raw_indicators=[observation("432", "2025-12-02", 9, loaded="2026-02-01")],
     )
-    warehouse = built(folder, known_at=NEW_YEAR)
+    warehouse = last_built_at(folder, NEW_YEAR)
     with outage(FACT_DAILY_MARKET):
         merge_late_facts(warehouse, Market(warehouse), NEW_YEAR)
     first, second = (merge_late_facts(warehouse, Market(warehouse), NEW_YEAR) for _ in range(2))

@@ -53,8 +53,8 @@ def test_a_run_sees_rows_up_to_and_including_its_own_instant(spark, inputs):
     assert [verdict[1:] for verdict in verdicts] == [("PASS", 0), ("WARN", 0), ("FAIL", 0), ("FAIL", 1)]
 
 
-def test_an_unbuilt_fact_table_is_not_found(spark, inputs):
-    warehouse = sandbox(inputs(raw_stocks=[bar("A", "2026-01-05", 1)]), *RAW_TABLES)
+def test_an_unbuilt_fact_table_is_not_found(spark, inputs, warehouse):
+    warehouse.adopt(inputs(raw_stocks=[bar("A", "2026-01-05", 1)]), *RAW_TABLES)
     assert tuples(layer_validation_report(spark, warehouse.root), "table_name", "total_rows", "status") == [
         ("fact_daily_market", None, "NOT FOUND"),
         ("raw_indicators", 0, "PASS"),
@@ -62,13 +62,14 @@ def test_an_unbuilt_fact_table_is_not_found(spark, inputs):
     ]
 
 
-def test_strict_checks_raise_and_an_unbuilt_warehouse_never_passes(spark, inputs):
+def test_strict_checks_raise_and_an_unbuilt_warehouse_never_passes(spark, inputs, warehouse):
     folder = inputs(raw_stocks=[bar("A", "2026-01-05", None)])
     for check in (layer_validation_report, data_test_suite):
         with pytest.raises(CheckFailed, match="raw_stocks"):
             check(spark, folder.root, strict=True)
+    warehouse.adopt(folder, *RAW_TABLES)
     with pytest.raises(FileNotFoundError, match="full refresh"):
-        data_test_suite(spark, sandbox(folder, *RAW_TABLES).root)
+        data_test_suite(spark, warehouse.root)
 
 
 def test_only_a_wholly_silent_source_is_a_failure(spark, inputs):

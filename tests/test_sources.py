@@ -12,12 +12,11 @@ from tapehouse.ingest.series import inspect_records
 from tapehouse.operators import keys
 from tapehouse.runtime import in_parallel, shared_folder
 from tapehouse.schemas import LANDED_BARS, MARKET_HOLIDAYS, RAW_STOCKS, STOCK_METADATA, TableSpec
-from tapehouse.sources import table as table_module
 from tapehouse.sources.downloads import read_listing_files, read_series_files, read_vendor_files
 from tapehouse.sources.files import BadInput, InputFolder
-from tapehouse.sources.filesystem import FileSystem
 from tapehouse.sources.table import TableExists
 from tapehouse.sources.warehouse import Warehouse, open_tables, sandbox
+from tests.plans import final_plan
 from tests.rows import bar, day, tuples
 
 NOTES = TableSpec(
@@ -72,27 +71,46 @@ def test_the_first_write_of_a_key_wins(table, notes, monkeypatch, max_broadcast_
 def test_serial_ids_rise_from_load_to_load(table, notes):
     table.append(notes(C))
     table.append(notes(B))
-    table.compact()
+    table.replace(table.read())
     table.append(notes(A))
     assert [name for _, name in tuples(table.read(), "id", "name")] == ["c", "b", "a"]
 
 
-def test_the_last_upsert_of_a_key_wins_before_and_after_compaction(table, notes):
-    table.upsert(notes(A, B))
-    earlier = table.read()
-    table.upsert(notes((*B[:2], "second"), C))
+def files_of(table) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(table.root).rglob("*.parquet")}
+
+
+def test_an_upsert_rewrites_only_the_years_in_which_it_replaces_a_row(table, notes):
+    neighbour = ("n", "2025-06-01", "first")
+    table.upsert(notes(A, B, neighbour))
+    earlier, before = table.read(), files_of(table)
+    assert table.upsert(notes((*B[:2], "second"), C)).count == 2
     table.upsert(notes((*B[:2], "third")))
-    assert stored(table) == [A, (*B[:2], "third"), C] and table.unused_folders() == []
-    table.compact()
-    assert stored(table) == [A, (*B[:2], "third"), C] and len(table.unused_folders()) == 3
-    assert tuples(earlier.drop("id")) == [A, B]
+    assert stored(table) == [A, (*B[:2], "third"), C, neighbour]
+    assert {path.parent.name for path in files_of(table).keys() - before} == {"_year=2025", "_year=2026"}
+    assert tuples(earlier.drop("id")) == [A, B, neighbour]
+
+    plan = final_plan(table.read())
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+    table.replace(table.read())
+    assert stored(table) == [A, (*B[:2], "third"), C, neighbour] and len(table.unused_folders()) == 3
 
 
-def test_a_fragmented_table_compacts_itself(table, notes, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_BATCHES", 2)
-    for row in (A, B, C):
+def test_an_upsert_replaces_rows_that_a_sandbox_started_with(spark, tmp_path, notes):
+    initial = notes(A, B).select(F.lit(7).cast("bigint").alias("id"), "*")
+    table = Warehouse(spark, str(tmp_path), {NOTES.name: initial}).table(NOTES)
+    table.upsert(notes((*B[:2], "second")))
+    assert stored(table) == [A, (*B[:2], "second")] and table.last_serial() > 7
+
+
+def test_each_append_writes_only_its_own_rows(table, notes):
+    for row in (A, B, C, ("d", "2024-01-01", "first")):
+        before, version = files_of(table), table.version()
         table.append(notes(row))
-    assert stored(table) == [A, B, C] and len(table.unused_folders()) == 3
+        assert before.items() < files_of(table).items() and len(files_of(table)) == len(before) + 1
+        assert tuples(table.appended_after(version).drop("id")) == [row] and table.unused_folders() == []
+    table.truncate()
+    assert table.appended_after(version) is None
 
 
 def test_date_ranges_include_both_ends(table, notes):
@@ -113,21 +131,6 @@ def test_a_write_that_dies_halfway_changes_nothing(spark, warehouse, operation):
     assert tuples(table.read()) == [(0,)] and table.version() == 1
 
 
-def test_the_later_of_two_overlapping_writers_fails(warehouse, table, notes, monkeypatch):
-    table.append(notes(A))
-    publish = FileSystem.publish
-
-    def let_a_rival_go_first(files, path, text):
-        monkeypatch.undo()
-        warehouse.table(NOTES).insert_absent(notes(B))
-        publish(files, path, text)
-
-    monkeypatch.setattr(FileSystem, "publish", let_a_rival_go_first)
-    with pytest.raises(FileExistsError):
-        table.insert_absent(notes(B, C))
-    assert table.insert_absent(notes(B, C)).count == 1 and stored(table) == [A, B, C]
-
-
 def test_a_sandbox_leaves_its_input_alone(inputs):
     folder = inputs(raw_stocks=[bar("A.SA", "2026-01-05", 1)])
     before = Path(folder.find(RAW_STOCKS)).read_bytes()

@@ -20,7 +20,8 @@ from tapehouse.streaming.runner import StreamJob, follow_folder
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.outages import outage
-from tests.rows import delivery, history, tuples, write_table
+from tests.plans import measured_work
+from tests.rows import bar, delivery, history, tuples, write_table
 
 
 def drop_files(inbox: Path, job: StreamJob, rows: list[dict], count: int) -> None:
@@ -90,3 +91,15 @@ def test_a_late_bar_restates_only_the_thirty_rows_after_it(inputs, warehouse):
     late = bars.pop(20)
     batches = (inputs(raw_stocks=rows).read(RAW_STOCKS) for rows in (bars, [late], [late]))
     assert [RETURNS_UPKEEP.merge(warehouse, batch, DEFAULTS).count for batch in batches] == [99, 31, 0]
+
+
+def test_a_batch_that_is_on_time_leaves_the_older_years_unread(inputs, warehouse, tmp_path):
+    stored = history("A3.SA", "2015-01-05", [10] * 2920)
+    warehouse.adopt(inputs(raw_stocks=stored), RAW_STOCKS)
+    RETURNS_UPKEEP.merge(warehouse, warehouse.read(RAW_STOCKS), DEFAULTS)
+    today = inputs(raw_stocks=[bar("A3.SA", "2026-03-17", 30)], landed_bars=[delivery("A3", "2026-03-17", 30.0)])
+    for job, result, expected in [(RETURNS_UPKEEP, "daily_return", 2), (PRICE_ALERTS, "stored_close", 10)]:
+        with measured_work(warehouse.spark, tmp_path) as work:
+            written = job.merge(warehouse, today.read(job.feed), DEFAULTS)
+        assert tuples(written.rows, result) == [(expected,)]
+        assert 0 < work.rows_read < len(stored) / 4 and work.rows_shuffled < 200
