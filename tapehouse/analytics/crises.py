@@ -1,11 +1,15 @@
 """How stocks and sectors fared in the named crises and recoveries. Periods may overlap."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapehouse.functions.prices import earliest, latest, percent_change, rounded_percent_change
 from tapehouse.market import Market, open_market
 from tapehouse.models.dimensions import with_listing
+from tapehouse.operators.keys import broadcast_if_few
 from tapehouse.operators.ranking import both_ends
 from tapehouse.schemas import MARKET_PERIODS
 from tapehouse.settings import DEFAULTS, DateRange, Settings
@@ -14,15 +18,20 @@ from tapehouse.settings import DEFAULTS, DateRange, Settings
 def within_periods(facts: DataFrame, periods: DataFrame, history: DateRange) -> DataFrame:
     """Range join: each fact once for every period that covers its date.
 
-    A period is listed under each year of the history that it touches, which turns the range join into an
-    equi-join on the year.
+    A period is listed under each of its days, which turns the range join into an equi-join on the date. The
+    months that they cover, which the calendar bounds, are fetched first, so that the scan skips all others.
     """
-    first_year = F.greatest(F.year("start_date"), F.lit(history.start.year))
-    last_year = F.least(F.year("end_date"), F.lit(history.end.year))
-    by_year = periods.where(first_year <= last_year).withColumn("_year", F.explode(F.sequence(first_year, last_year)))
-    day = F.col("trade_date")
-    covers = (F.year(day) == F.col("_year")) & day.between(F.col("start_date"), F.col("end_date"))
-    return facts.join(by_year, covers).drop("_year")
+    first, last = F.greatest("start_date", F.lit(history.start)), F.least("end_date", F.lit(history.end))
+    inside = periods.where((F.col("start_date") <= F.col("end_date")) & (first <= last))
+    days, day = inside.withColumn("trade_date", F.explode(F.sequence(first, last))), F.col("trade_date")
+    months = sorted(days.groupBy(F.trunc(day, "month")).agg(F.min(day), F.max(day), F.count("*")).collect())
+
+    stretches = []
+    for _, start, end, _ in months:
+        continues = stretches and (start - stretches[-1].end).days == 1
+        stretches.append(DateRange(stretches.pop().start if continues else start, end))
+    is_covered = reduce(or_, (day.between(*stretch) for stretch in stretches), F.lit(False))
+    return facts.where(is_covered).join(broadcast_if_few(days, sum(count for *_, count in months)), "trade_date")
 
 
 def _period_facts(market: Market) -> DataFrame:

@@ -1,5 +1,7 @@
 """How far and for how long stocks fall below their earlier peaks."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,16 @@ def with_drawdown(facts: DataFrame) -> DataFrame:
 
 
 def drawdown_series(
-    spark: SparkSession, data_dir: str, tickers: Tickers = None, since: Since = "10Y", settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    tickers: Tickers = None,
+    since: Since = "10Y",
+    until: date | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each stock's distance below its running peak, day by day. Peaks before the period don't count."""
-    return with_drawdown(open_market(spark, data_dir, settings).facts("close_price", since=since, tickers=tickers))
+    market = open_market(spark, data_dir, settings)
+    return with_drawdown(market.facts("close_price", since=since, until=until, tickers=tickers))
 
 
 def worst_drawdowns(facts: DataFrame) -> DataFrame:
@@ -40,11 +48,15 @@ def worst_drawdowns(facts: DataFrame) -> DataFrame:
 
 
 def max_drawdowns(
-    spark: SparkSession, data_dir: str, since: Since | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    since: Since | None = None,
+    until: date | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The worst and the mean drawdown of every stock, with its `place` among all stocks from the deepest."""
     market = open_market(spark, data_dir, settings)
-    worst = checkpointed(worst_drawdowns(market.facts("close_price", since=since)))
+    worst = checkpointed(worst_drawdowns(market.facts("close_price", since=since, until=until)))
     ranked = number_rows(worst, ["max_drawdown_pct", "ticker"], "place")
     return with_listing(ranked, market.listings, "sector").select("ticker", "sector", *ranked.columns[1:])
 

@@ -37,21 +37,27 @@ def stock_history(
     data_dir: str,
     tickers: Tickers = None,
     since: Since = "1Y",
+    until: date | None = None,
     recent_rows: int = 60,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Prices, volume, returns, volatility and economic context by day, as price and volume charts need them."""
     columns = (*OHLC, "volume", "daily_return", "volatility_30d", "annualized_volatility", "selic_rate", "usd_brl")
-    facts = open_market(spark, data_dir, settings).facts(*columns, since=since, tickers=tickers)
+    facts = open_market(spark, data_dir, settings).facts(*columns, since=since, until=until, tickers=tickers)
     return chart_rows(facts, recent_rows)
 
 
 def historical_volatility(
-    spark: SparkSession, data_dir: str, tickers: Tickers = None, since: Since = "10Y", settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    tickers: Tickers = None,
+    since: Since = "10Y",
+    until: date | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each stock's 30-day and annualised volatility in percent by day, with year and month to group by."""
     facts = open_market(spark, data_dir, settings).facts(
-        "volatility_30d", "annualized_volatility", "close_price", "volume", since=since, tickers=tickers
+        "volatility_30d", "annualized_volatility", "close_price", "volume", since=since, until=until, tickers=tickers
     )
     return facts.select(
         *BAR_KEY,
@@ -145,11 +151,16 @@ def accumulate_returns(facts: DataFrame) -> DataFrame:
 
 
 def cumulative_returns(
-    spark: SparkSession, data_dir: str, tickers: Tickers = None, since: Since = "10Y", settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    tickers: Tickers = None,
+    since: Since = "10Y",
+    until: date | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """What holding each stock since the start of the period has returned, day by day."""
     market = open_market(spark, data_dir, settings)
-    return accumulate_returns(market.facts("close_price", "daily_return", since=since, tickers=tickers))
+    return accumulate_returns(market.facts("close_price", "daily_return", since=since, until=until, tickers=tickers))
 
 
 def rebase(facts: DataFrame) -> DataFrame:
@@ -164,10 +175,16 @@ def rebase(facts: DataFrame) -> DataFrame:
 
 
 def base100_comparison(
-    spark: SparkSession, data_dir: str, tickers: Tickers = None, since: Since = "5Y", settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    tickers: Tickers = None,
+    since: Since = "5Y",
+    until: date | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Every stock rebased to 100 at the start of the period, so that cheap and dear ones share a chart."""
-    return rebase(open_market(spark, data_dir, settings).facts("close_price", since=since, tickers=tickers))
+    market = open_market(spark, data_dir, settings)
+    return rebase(market.facts("close_price", since=since, until=until, tickers=tickers))
 
 
 def facts_with_macro_as_of(

@@ -71,10 +71,16 @@ def rank_return_sums(facts: DataFrame, count: int) -> DataFrame:
 
 
 def top_performers_30d(
-    spark: SparkSession, data_dir: str, count: int = 10, since: Since = "30D", settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 10,
+    since: Since = "30D",
+    until: date | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The stocks with the highest sum of daily returns over the last 30 days."""
-    return rank_return_sums(open_market(spark, data_dir, settings).facts("daily_return", since=since), count)
+    market = open_market(spark, data_dir, settings)
+    return rank_return_sums(market.facts("daily_return", since=since, until=until), count)
 
 
 def market_by_day(facts: DataFrame) -> DataFrame:
@@ -88,12 +94,12 @@ def market_by_day(facts: DataFrame) -> DataFrame:
 
 
 def market_trends(
-    spark: SparkSession, data_dir: str, since: Since = "10Y", settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, since: Since = "10Y", until: date | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The whole market day by day, beside the policy rate, the dollar and inflation."""
     market = open_market(spark, data_dir, settings)
-    days = market_by_day(market.facts("close_price", "volume", "daily_return", "volatility_30d", since=since))
-    return with_context(days, market.context(*HEADLINE_INDICATORS))
+    facts = market.facts("close_price", "volume", "daily_return", "volatility_30d", since=since, until=until)
+    return with_context(market_by_day(facts), market.context(*HEADLINE_INDICATORS))
 
 
 def summarize_indicators(days: DataFrame, period_starts: Mapping[str, date]) -> DataFrame:

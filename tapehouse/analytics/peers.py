@@ -1,5 +1,7 @@
 """Which stocks, and which sectors, move together."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +34,12 @@ def correlated_peers(
     count: int = 3,
     min_days: int = 60,
     since: Since = "1Y",
+    until: date | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """For every stock, the stocks of its subsector whose daily returns were most like its own."""
     market = open_market(spark, data_dir, settings)
-    return find_peers(market.facts("daily_return", since=since), market.listings, count, min_days)
+    return find_peers(market.facts("daily_return", since=since, until=until), market.listings, count, min_days)
 
 
 def group_comovers(facts: DataFrame, listings: DataFrame, threshold: float, min_days: int) -> DataFrame:
@@ -59,11 +62,12 @@ def comovement_groups(
     threshold: float = 0.8,
     min_days: int = 60,
     since: Since = "1Y",
+    until: date | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Groups of stocks that move almost as one, and so don't diversify each other."""
     market = open_market(spark, data_dir, settings)
-    return group_comovers(market.facts("daily_return", since=since), market.listings, threshold, min_days)
+    return group_comovers(market.facts("daily_return", since=since, until=until), market.listings, threshold, min_days)
 
 
 def correlate_sector_returns(facts: DataFrame) -> DataFrame:
@@ -74,8 +78,13 @@ def correlate_sector_returns(facts: DataFrame) -> DataFrame:
 
 
 def sector_correlation_matrix(
-    spark: SparkSession, data_dir: str, since: Since | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    since: Since | None = None,
+    until: date | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How closely every sector's daily return has followed every other's."""
     market = open_market(spark, data_dir, settings)
-    return correlate_sector_returns(with_listing(market.facts("daily_return", since=since), market.listings, "sector"))
+    facts = market.facts("daily_return", since=since, until=until)
+    return correlate_sector_returns(with_listing(facts, market.listings, "sector"))

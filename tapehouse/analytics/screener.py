@@ -44,12 +44,13 @@ SAVED_SCREENS = {
 }
 
 
-def apply_screens(facts: DataFrame, listings: DataFrame, screens: Mapping[str, Screen]) -> DataFrame:
-    """One row per screen and fact that passes it. Any number of screens takes a single pass."""
+def apply_screens(facts: DataFrame, listings: DataFrame, screens: Mapping[str, Screen], *shown: str) -> DataFrame:
+    """One row per screen and fact that passes it, in a single pass. `shown` adds attributes of the listing."""
     passed = F.array_compact(F.array(*(F.when(screen.condition(), name) for name, screen in screens.items())))
-    return with_listing(facts, listings, "sector", "market_cap_category").select(
+    return with_listing(facts, listings, *shown, "sector", "market_cap_category").select(
         F.explode(passed).alias("screen"),
         "ticker",
+        *shown,
         "sector",
         "market_cap_category",
         "close_price",
@@ -65,11 +66,13 @@ def stock_screener(
     data_dir: str,
     screens: Mapping[str, Screen] = SAVED_SCREENS,
     settings: Settings = DEFAULTS,
+    *,
+    with_names: bool = False,
 ) -> DataFrame:
-    """The stocks of the latest trading day that pass each screen."""
+    """The stocks of the latest trading day that pass each screen, optionally with their company names."""
     market = open_market(spark, data_dir, settings)
     facts = market.latest_facts("close_price", "daily_return", "monthly_return", "volatility_30d", "volume")
-    return apply_screens(facts, market.listings, screens)
+    return apply_screens(facts, market.listings, screens, *(["company_name"] if with_names else []))
 
 
 def stock_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,6 +5,7 @@ each task, and windows only ever see the aggregated rows.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,11 +41,11 @@ def summarize_sectors(facts: DataFrame) -> DataFrame:
 
 
 def sector_performance(
-    spark: SparkSession, data_dir: str, since: Since = "30D", settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, since: Since = "30D", until: date | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Recent return and risk per sector, with the cross-sector means that cut the risk chart in quadrants."""
     market = open_market(spark, data_dir, settings)
-    facts = market.facts("monthly_return", "volatility_30d", since=since)
+    facts = market.facts("monthly_return", "volatility_30d", since=since, until=until)
     return summarize_sectors(with_listing(facts, market.listings, "sector"))
 
 
@@ -94,11 +95,12 @@ def sector_history(
     data_dir: str,
     frequencies: Sequence[str] = tuple(FREQUENCY_UNITS),
     since: Since = "10Y",
+    until: date | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Return, volatility, volume and breadth of every sector by day, week, month and year."""
     market = open_market(spark, data_dir, settings)
-    facts = market.facts("daily_return", "volatility_30d", "volume", since=since)
+    facts = market.facts("daily_return", "volatility_30d", "volume", since=since, until=until)
     return sectors_over_time(with_listing(facts, market.listings, "sector"), frequencies)
 
 

@@ -1,16 +1,16 @@
 """How stocks and sectors move with the policy rate, the dollar and inflation."""
 
-from collections import ChainMap
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapehouse.functions.statistics import correlation, correlation_from_sums, varies
+from tapehouse.functions.statistics import correlation, correlation_from_sums, correlation_terms, varies
 from tapehouse.market import Tickers, open_market
 from tapehouse.models.dimensions import with_listing
 from tapehouse.models.economy import with_context
 from tapehouse.operators.timeseries import with_trailing_sums
-from tapehouse.schemas import BAR_KEY
+from tapehouse.schemas import BAR_KEY, RAW_INDICATORS
 from tapehouse.settings import DEFAULTS, Settings, Since
 
 # The name of each correlation and the indicator that it is taken with.
@@ -36,11 +36,11 @@ def correlate_sectors(facts: DataFrame) -> DataFrame:
 
 
 def sector_macro_correlation(
-    spark: SparkSession, data_dir: str, since: Since = "252D", settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, since: Since = "252D", until: date | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How each sector's daily returns have lately moved with the policy rate and the dollar."""
     market = open_market(spark, data_dir, settings)
-    facts = market.facts("daily_return", *ALL_INDICATORS.values(), since=since)
+    facts = market.facts("daily_return", *ALL_INDICATORS.values(), since=since, until=until)
     return correlate_sectors(with_listing(facts, market.listings, "sector"))
 
 
@@ -72,35 +72,28 @@ def correlate_price_levels(facts: DataFrame) -> DataFrame:
 
 
 def price_macro_correlation(
-    spark: SparkSession, data_dir: str, tickers: Tickers = None, since: Since = "3Y", settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    tickers: Tickers = None,
+    since: Since = "3Y",
+    until: date | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The correlation of each stock's price level, not its return, with the policy rate and the dollar."""
     market = open_market(spark, data_dir, settings)
-    return correlate_price_levels(market.facts("close_price", *RATE_AND_DOLLAR.values(), since=since, tickers=tickers))
-
-
-def _pair_terms(name: str, indicator: str) -> dict[str, Column]:
-    """What a correlation of the return with an indicator sums up; all 0 unless a fact has both.
-
-    The indicator is taken in whole millionths. Sums of whole numbers are exact, which matters for a level
-    that is large and barely moves.
-    """
-    daily_return, level = F.col("daily_return"), F.rint(F.col(indicator).cast("double") * 1e6)
-    paired = daily_return.isNotNull() & F.isnotnull(indicator)
-    x, y = (F.when(paired, side).otherwise(0.0) for side in (daily_return, level))
-    terms = {"count": paired.cast("double"), "x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
-    return {f"{name}_{term}": value for term, value in terms.items()}
+    facts = market.facts("close_price", *RATE_AND_DOLLAR.values(), since=since, until=until, tickers=tickers)
+    return correlate_price_levels(facts)
 
 
 def roll_correlations(facts: DataFrame, window: int, min_pairs: int) -> DataFrame:
     """For every fact, the correlation of daily returns with each indicator over the last `window` facts."""
-    terms = {name: _pair_terms(name, indicator) for name, indicator in ALL_INDICATORS.items()}
-    all_terms = dict(ChainMap(*terms.values()))
+    terms = {name: correlation_terms(F.col("daily_return"), F.col(level)) for name, level in ALL_INDICATORS.items()}
+    all_terms = {f"{name}_{term}": value for name, own in terms.items() for term, value in own.items()}
     summed = with_trailing_sums(facts.withColumns(all_terms), all_terms, [window])
 
     def rolling(name: str) -> Column:
-        pairs, *sums = (F.col(f"{term}_{window}") for term in terms[name])
-        return F.when(pairs >= min_pairs, correlation_from_sums(pairs, *sums)).alias(name)
+        sums = {term: F.col(f"{name}_{term}_{window}") for term in terms[name]}
+        return F.when(sums["count"] >= min_pairs, correlation_from_sums(sums)).alias(name)
 
     return summed.select(*BAR_KEY, "daily_return", *map(rolling, terms))
 
@@ -110,13 +103,14 @@ def rolling_macro_correlations(
     data_dir: str,
     tickers: Tickers = None,
     since: Since = "5Y",
+    until: date | None = None,
     window: int = 60,
     min_pairs: int = 30,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How each stock's ties to the policy rate, the dollar and inflation have shifted over time."""
     market = open_market(spark, data_dir, settings)
-    facts = market.facts("daily_return", *ALL_INDICATORS.values(), since=since, tickers=tickers)
+    facts = market.facts("daily_return", *ALL_INDICATORS.values(), since=since, until=until, tickers=tickers)
     return roll_correlations(facts, window, min_pairs)
 
 
@@ -133,11 +127,20 @@ def rolling_correlation_summary(
     data_dir: str,
     tickers: Tickers = None,
     since: Since = "5Y",
+    until: date | None = None,
     window: int = 60,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How strong and how steady each stock's ties to the policy rate and the dollar have been."""
-    return summarize_rolling(rolling_macro_correlations(spark, data_dir, tickers, since, window, settings=settings))
+    rolling = rolling_macro_correlations(spark, data_dir, tickers, since, until, window, settings=settings)
+    return summarize_rolling(rolling)
+
+
+def dollar_quotes(raw_indicators: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The dollar by `trade_date`, before the history too, since its first move is taken from an earlier quote."""
+    is_quote = (F.col("indicator_code") == settings.series_code("usd_brl")) & (F.col("ref_date") <= settings.as_of)
+    by_date = raw_indicators.where(is_quote).groupBy(F.col("ref_date").alias("trade_date"))
+    return by_date.agg(F.max("indicator_value").alias("usd_brl"))
 
 
 def daily_factors(facts: DataFrame, dollar: DataFrame) -> DataFrame:
@@ -192,4 +195,5 @@ def macro_sensitivity_fit(
     """Each stock's alpha and its betas to the market and to the dollar's daily move."""
     market = open_market(spark, data_dir, settings)
     facts = market.facts("daily_return")
-    return fit_factors(facts, daily_factors(facts, market.context("usd_brl")), min_observations)
+    dollar = dollar_quotes(market.tables.read(RAW_INDICATORS), settings)
+    return fit_factors(facts, daily_factors(facts, dollar), min_observations)

@@ -2,7 +2,7 @@
 WITH {{facts}},
 moves AS (
     SELECT ref_date AS trade_date, indicator_value / lag(indicator_value) OVER (ORDER BY ref_date) - 1 AS usd
-    FROM observations WHERE indicator_code = '1' AND indicator_value > 0
+    FROM raw_indicators WHERE indicator_code = '1' AND indicator_value > 0
 ),
 samples AS (
     SELECT ticker, daily_return AS y, avg(daily_return) OVER (PARTITION BY trade_date) AS market, usd

@@ -1,11 +1,15 @@
 """Deviations and correlations that are null, never an error or NaN, where they are undefined."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Rounding leaves equal values a variance below this share of their mean square.
 ROUNDING_SHARE = 1e-14
 
+_COARSE_STEP = 2**-18
+
 
 def varies(value: Column) -> Column:
     """Aggregate: whether the group holds two different values.
@@ -26,9 +30,31 @@ def deviation_from_sums(count: Column, total: Column, squares: Column) -> Column
     return F.when(count > 1, F.sqrt(_scatter(count, total, squares) / (count * (count - 1))))
 
 
-def correlation_from_sums(count: Column, x: Column, y: Column, xx: Column, yy: Column, xy: Column) -> Column:
-    """Pearson's correlation of pairs with these sums of values and products; null if either side is constant."""
-    return F.try_divide(count * xy - x * y, F.sqrt(_scatter(count, x, xx) * _scatter(count, y, yy)))
+def correlation_terms(move: Column, level: Column) -> dict[str, Column]:
+    """What `correlation_from_sums` needs summed, for a double and a decimal of six places; all 0 without both.
+
+    A level can be large and barely move, so that rounded sums would cancel to noise. It is taken in whole
+    millionths and summed as decimals, exactly. The move is split into a coarse part, whose products with the
+    level are exact too, and a rest so small that its rounding doesn't matter.
+    """
+    paired = move.isNotNull() & level.isNotNull()
+    x = F.when(paired, move).otherwise(0.0)
+    y = F.when(paired, (level * 1_000_000).cast("bigint")).otherwise(0)
+    coarse, exact = F.rint(x / _COARSE_STEP) * _COARSE_STEP, y.cast("decimal(18,0)")
+    of_move = {"count": paired.cast("double"), "coarse": coarse, "rest": x - coarse, "xx": x * x}
+    return of_move | {"y": exact, "yy": exact * exact, "coarse_y": coarse * y, "rest_y": (x - coarse) * y}
+
+
+def correlation_from_sums(sums: Mapping[str, Column]) -> Column:
+    """Pearson's correlation from the sums of `correlation_terms`; null if either side is constant."""
+    count, x = sums["count"], sums["coarse"] + sums["rest"]
+    pairs = count.cast("decimal(9,0)")
+    centre = F.try_divide(sums["y"], pairs).cast("decimal(18,0)")
+    y = sums["y"] - pairs * centre
+    yy = (sums["yy"] - centre * (sums["y"] + y)).cast("double")
+    y, centre = y.cast("double"), centre.cast("double")
+    xy = (sums["coarse_y"] - centre * sums["coarse"]) + (sums["rest_y"] - centre * sums["rest"])
+    return F.try_divide(count * xy - x * y, F.sqrt(_scatter(count, x, sums["xx"]) * (count * yy - y * y)))
 
 
 def _scatter(count: Column, total: Column, squares: Column) -> Column:

@@ -17,24 +17,20 @@ Problems", 1996).
 """
 
 import logging
-import sys
 from collections.abc import Callable, Iterator
+from datetime import date
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.market import open_market
-from tapehouse.operators.vectors import as_matrix, gather_series
-from tapehouse.runtime import checkpointed
+from tapehouse.operators.vectors import gather_series, matrix_of
+from tapehouse.runtime import checkpointed, ship_library
 from tapehouse.settings import DEFAULTS, Settings, Since
 
-# Tasks receive this module's functions with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 log = logging.getLogger(__name__)
 
 RIDGE = 1e-4
@@ -68,8 +64,10 @@ def min_variance_weights(
 
     A missing return counts as 0. The ridge spreads the weight over stocks that are equally good.
     """
-    stocks = checkpointed(gather_series(facts, ["ticker"], "daily_return", min_observations))
-    distinct_days = stocks.select(F.explode("points.day").alias("day")).distinct()
+    ship_library(facts.sparkSession)
+    series = gather_series(facts, ["ticker"], "daily_return", min_observations)
+    stocks = checkpointed(series.select("ticker", "points.day", "points.value"))
+    distinct_days = stocks.select(F.explode("day").alias("day")).distinct()
     days = np.array(sorted(row.day for row in distinct_days.collect()))
     slacks = _slacks(stocks, days, _solve_dual(stocks, days, ridge, tolerance) if days.size else days)
     total = slacks.agg(F.sum("slack")).scalar()
@@ -124,10 +122,10 @@ def _sum_over_stocks(stocks: DataFrame, days: np.ndarray, terms: Callable[[_Bloc
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nothing = terms(_Block(np.zeros((0, len(days)))))
-        total = sum((terms(_Block(as_matrix(batch["points"], days))) for batch in batches), nothing)
+        total = sum((terms(_Block(matrix_of(batch["day"], batch["value"], days))) for batch in batches), nothing)
         yield pa.record_batch({"cell": np.arange(len(total)), "part": total})
 
-    parts = stocks.select("points").mapInArrow(sum_partition, "cell bigint, part double")
+    parts = stocks.select("day", "value").mapInArrow(sum_partition, "cell bigint, part double")
     cells = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
     return cells.sort_by("cell")["total"].to_numpy()
 
@@ -135,8 +133,8 @@ def _sum_over_stocks(stocks: DataFrame, days: np.ndarray, terms: Callable[[_Bloc
 def _slacks(stocks: DataFrame, days: np.ndarray, dual: np.ndarray) -> DataFrame:
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            observations = batch["points"].value_lengths().cast(pa.int64())
-            block = _Block(as_matrix(batch["points"], days))
+            observations = batch["value"].value_lengths().cast(pa.int64())
+            block = _Block(matrix_of(batch["day"], batch["value"], days))
             slack = block.scales * np.maximum(block.margins(dual), 0)
             yield pa.record_batch({"ticker": batch["ticker"], "observations": observations, "slack": slack})
 
@@ -144,8 +142,13 @@ def _slacks(stocks: DataFrame, days: np.ndarray, dual: np.ndarray) -> DataFrame:
 
 
 def min_variance_portfolio(
-    spark: SparkSession, data_dir: str, since: Since = "1Y", min_observations: int = 200, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    since: Since = "1Y",
+    until: date | None = None,
+    min_observations: int = 200,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The mix of all regularly traded stocks, without short positions, that varied least over the period."""
-    facts = open_market(spark, data_dir, settings).facts("daily_return", since=since)
+    facts = open_market(spark, data_dir, settings).facts("daily_return", since=since, until=until)
     return min_variance_weights(facts, min_observations)

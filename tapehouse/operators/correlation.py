@@ -8,22 +8,19 @@ All functions take `series` with the columns `group`, `name` and `points` (see `
 A correlation is Pearson's over the days on which both series have a value.
 """
 
-import sys
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tapehouse.operators.keys import are_few, salted_lookup
 from tapehouse.operators.ranking import top
-from tapehouse.operators.vectors import as_matrix
-
-# Tasks receive this module's functions with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tapehouse.operators.vectors import matrix_of
+from tapehouse.runtime import checkpointed, ship_library
 
 # Series per block. A tile works on a handful of square matrices of this side, 32 MB each.
 BLOCK_SIZE = 2048
@@ -105,19 +102,25 @@ def correlation_matrix(series: DataFrame, block_size: int = BLOCK_SIZE) -> DataF
 
 
 def _with_group_size(series: DataFrame) -> DataFrame:
-    """The sizes are counted and joined back, since a window would take a huge group through one task."""
-    return series.join(series.groupBy("group").agg(F.count("*").alias("group_size")), "group")
+    """The sizes are sent to the series, or joined with a salt, so that no series is shuffled by its group alone."""
+    series = checkpointed(series)
+    sizes = checkpointed(series.groupBy("group").agg(F.count("*").alias("group_size")))
+    if are_few(sizes.count()):
+        return series.join(F.broadcast(sizes), "group")
+    return salted_lookup(series, sizes, "group", "name")
 
 
 def _map_tiles(
     series: DataFrame, reduce: Callable[[Tile], pa.Table], schema: pa.Schema, min_days: int, block_size: int
 ) -> DataFrame:
-    """Send each series to the tiles of its block and let `reduce` pick pairs from every tile."""
+    """Send each series, as two plain arrays, to the tiles of its block, and let `reduce` pick pairs from each."""
+    ship_library(series.sparkSession)
     blocks = F.ceil(F.col("group_size") / block_size)
     placed = series.select(
         "group",
         "name",
-        "points",
+        "points.day",
+        "points.value",
         F.pmod(F.xxhash64("name"), blocks).alias("block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner"),
     )
@@ -133,7 +136,7 @@ def _map_tiles(
 def _correlate_tile(members: pa.Table, min_days: int) -> Tile:
     block, low, high = (members[name].to_numpy() for name in ("block", "low", "high"))
     names = members["name"].to_numpy()
-    values = as_matrix(members["points"].combine_chunks())
+    values = matrix_of(members["day"].combine_chunks(), members["value"].combine_chunks())
     shared_days, correlation = pairwise_correlation(values[block == low], values[block == high], min_days)
     on_diagonal = bool(low[0] == high[0])
     if on_diagonal:

@@ -1,17 +1,12 @@
 """Whole series as vectors, for the few jobs whose inner loop is a matrix product."""
 
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Tasks receive this module's functions with the job, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def gather_series(rows: DataFrame, key: Sequence[str], value: str, min_days: int = 1) -> DataFrame:
     """One row per key with its mean value of each date as `points`, so the calendar bounds a row's size."""
@@ -21,15 +16,15 @@ def gather_series(rows: DataFrame, key: Sequence[str], value: str, min_days: int
     return series.where(F.size("points") >= min_days)
 
 
-def as_matrix(points: pa.ListArray, days: np.ndarray | None = None) -> np.ndarray:
+def matrix_of(point_days: pa.ListArray, values: pa.ListArray, days: np.ndarray | None = None) -> np.ndarray:
     """One row per series and one column per day, NaN where a series has no value.
 
-    `days` are sorted days since the epoch; by default, those on which any of the series has a value.
+    The series come as the lists `points.day` and `points.value`. `days` are sorted days since the epoch; by
+    default, those on which any of the series has a value.
     """
-    flat = points.flatten()
-    point_days = flat.field("day").to_numpy()
-    days = np.unique(point_days) if days is None else days
-    matrix = np.full((len(points), len(days)), np.nan)
-    owners = np.repeat(np.arange(len(points)), points.value_lengths().to_numpy())
-    matrix[owners, np.searchsorted(days, point_days)] = flat.field("value").to_numpy()
+    flat_days = point_days.flatten().to_numpy()
+    days = np.unique(flat_days) if days is None else days
+    matrix = np.full((len(values), len(days)), np.nan)
+    owners = np.repeat(np.arange(len(values)), values.value_lengths().to_numpy())
+    matrix[owners, np.searchsorted(days, flat_days)] = values.flatten().to_numpy()
     return matrix

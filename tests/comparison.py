@@ -53,9 +53,11 @@ def compared_in_background(
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """The same columns and rows, in any row order. Only floating-point numbers may differ, and only by noise."""
+    """The same columns, kinds of type and rows, in any row order. Only floats may differ, and only by noise."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
+    mistyped = [got.name for got, wanted in zip(actual.schema, expected.schema) if _kind(got) != _kind(wanted)]
+    assert not mistyped, f"The types of {mistyped} differ:\n{actual.schema}\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in exact]
@@ -64,6 +66,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert not wrong, f"{wrong} differ:\n{got}\n{wanted}"
 
 
+def _kind(field: pa.Field) -> str:
+    """A type without the widths and time zones that each engine picks for itself. Decimals keep their scale."""
+    if pa.types.is_decimal(field.type):
+        return f"{field.type.scale} decimals"
+    return "0 decimals" if pa.types.is_integer(field.type) else str(field.type).partition("[")[0]
+
+
 def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-10)
