@@ -38,7 +38,7 @@ def measured_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
         listener.stop()
-    for event in map(json.loads, (folder / name).read_text().splitlines()):
+    for event in map(json.loads, (folder / name).read_bytes().splitlines()):
         if metrics := event.get("Task Metrics"):
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
