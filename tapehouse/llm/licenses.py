@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tapehouse.llm.license_templates import LICENSE_NAMES, NOTICES, Template
 from tapehouse.llm.tables import document_key, read_table, text_or_empty
 from tapehouse.operators.keys import broadcast_if_few
-from tapehouse.runtime import on_all_cores
 
 GRAM_WORDS = 3
 
@@ -96,8 +95,7 @@ def _words(text: Column) -> Column:
 
 def _with_words(docs: DataFrame) -> DataFrame:
     """The words come from a generator, which keeps the optimizer from splitting a text anew for each use."""
-    texts = on_all_cores(docs.select("doc_id", "text"))
-    return texts.select(document_key().alias("document"), F.explode(F.array(_words(text_or_empty()))).alias("words"))
+    return docs.select(document_key().alias("document"), F.explode(F.array(_words(text_or_empty()))).alias("words"))
 
 
 def _places_of(names: Sequence[Template], words: Column) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapehouse.llm.tables import document_key
-from tapehouse.runtime import on_all_cores
 
 SECRET = "secret"
 
@@ -111,8 +110,7 @@ def _matches(docs: DataFrame) -> DataFrame:
         found = F.struct(F.lit(detector.kind).cast("string").alias("rule"), values.alias("value"), gaps.alias("gap"))
         return F.when(detector.may_occur(text), found)
 
-    texts = on_all_cores(docs.select("doc_id", "text")).where(text.rlike("[0-9@]"))
-    keyed = texts.select(document_key().alias("document"), "text")
+    keyed = docs.where(text.rlike("[0-9@]")).select(document_key().alias("document"), "text")
     found = keyed.select("document", F.inline(F.array(*map(split_by, (*RULES, _CANDIDATE)))))
     zipped = F.arrays_zip("value", "gap", F.slice("gap", 2, F.size("value")).alias("next_gap"))
     matches = found.select("document", "rule", F.posexplode(zipped).alias("number", "match"))
