@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import as_lists, flat_lists, owners_of, ranges, runs
-from tapehouse.llm.similarity import BLOCK_ROWS, Copies, groups_of, least_connected, link_within_groups
+from tapehouse.llm.similarity import BLOCK_ROWS, Copies, groups_of, least_connected, link_within_groups, probes_of
 from tapehouse.llm.tables import materialised, read_table
 from tapehouse.operators.ranking import top
 from tapehouse.runtime import ship_library
@@ -61,9 +61,17 @@ class Descent:
     def links(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         return _cosines(left, right) >= self.threshold
 
+    def centre(self, payloads: Column) -> Column:
+        """The direction of the vectors' sum."""
+
+        def unit(total: Column) -> Column:
+            return F.zip_with(total, F.array_repeat(F.sqrt(_dot(total, total)), F.size(total)), F.try_divide)
+
+        zeros = F.array_repeat(F.lit(0.0), F.size(payloads[0]))
+        return F.aggregate(payloads, zeros, lambda total, other: F.zip_with(total, other, lambda a, b: a + b), unit)
+
     def within_half(self, payload: Column, other: Column) -> Column:
-        cosine = F.aggregate(F.zip_with(payload, other, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-        return (F.size(payload) == F.size(other)) & (cosine >= math.cos(math.acos(self.threshold) / 2) + 1e-9)
+        return _dot(payload, other) >= math.cos(math.acos(self.threshold) / 2) + 1e-9
 
 
 def similar_vectors(vectors: DataFrame, descent: Descent = Descent(), block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -124,6 +132,11 @@ def neighbours_of_neighbours(nodes: DataFrame, lists: DataFrame, descent: Descen
     return seated.repartition("host").sortWithinPartitions("host").mapInArrow(_meet, _EDGE)
 
 
+def _dot(left: Column, right: Column) -> Column:
+    """The dot product of two arrays; null if their lengths differ."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
 def _descend(nodes: DataFrame, descent: Descent) -> DataFrame:
     """The `node` and `group` of every vector that has a link."""
     lists = nodes.limit(0).selectExpr("node", "node AS neighbour", "0D AS cosine", "true AS is_new")
@@ -161,9 +174,13 @@ def _tree_neighbours(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame
 
 def _audited_recall(nodes: DataFrame, groups: DataFrame, descent: Descent) -> float:
     """The mean share of a probe's true links that lie in its group. Without any true link it is 1."""
-    grouped = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    shared = nodes.sparkSession.sparkContext.broadcast(grouped.orderBy("digest").limit(descent.n_probes).toArrow())
-    counts = grouped.mapInArrow(partial(_count_probe_links, descent, shared), "probe long, n_true long, n_found long")
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+    shared = nodes.sparkSession.sparkContext.broadcast(grouped(probes_of(nodes, descent.n_probes)).toArrow())
+    count_links = partial(_count_probe_links, descent, shared)
+    counts = grouped(nodes).mapInArrow(count_links, "probe long, n_true long, n_found long")
     shares = counts.groupBy("probe").agg((F.sum("n_found") / F.sum("n_true")).alias("share"))
     return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
 

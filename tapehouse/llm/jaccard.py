@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import MEGABYTE, as_lists, byte_slices, flat_lists, offsets_of, pieces, ranges, runs
 from tapehouse.llm.shingles import minhash_digits, shingle_sets, similarities
-from tapehouse.llm.similarity import BLOCK_ROWS, Copies, groups_of, link_within_groups
+from tapehouse.llm.similarity import BLOCK_ROWS, Copies, groups_of, link_within_groups, probes_of
 from tapehouse.llm.tables import materialised, read_table
 from tapehouse.llm.words import Hashes
 from tapehouse.operators.keys import broadcast_if_few
@@ -71,6 +71,15 @@ class Forest:
     def links(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         return similarities(Hashes(*flat_lists(left)), Hashes(*flat_lists(right))) >= self.threshold
 
+    def centre(self, payloads: Column) -> Column:
+        """The shingles that more than half of the sets have."""
+
+        def of_the_majority(shingles: Column) -> Column:
+            half = F.shiftright(F.size(payloads), 1)
+            return F.array_distinct(F.filter(shingles, lambda shingle, at: F.get(shingles, at + half) == shingle))
+
+        return F.transform(F.array(F.sort_array(F.flatten(payloads))), of_the_majority)[0]
+
     def within_half(self, payload: Column, other: Column) -> Column:
         least = (1 + self.threshold) / 2 + 1e-9
         return F.size(F.array_intersect(payload, other)) * (1 + least) >= (F.size(payload) + F.size(other)) * least
@@ -95,7 +104,7 @@ def similar_documents(docs: DataFrame, forest: Forest = Forest(), block_rows: in
     members = _texts_of(texts, wanted).mapInArrow(
         partial(_with_shingles, forest), "node long, group long, weight long, payload array<long>"
     )
-    linked = link_within_groups(members, forest, block_rows)
+    linked = link_within_groups(_with_enough_in_common(materialised(members, "shingles"), forest), forest, block_rows)
     return copies.unfold(ids.select("id"), linked).withColumnRenamed("id", "doc_id")
 
 
@@ -122,9 +131,21 @@ def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.withColumnRenamed("id", "node").join(few, ["node", "digest"]).dropDuplicates(["node", "digest"])
 
 
+def _with_enough_in_common(members: DataFrame, forest: Forest) -> DataFrame:
+    """Leave out the members that share too few shingles with their whole group to be linked with anyone in it.
+
+    These are the documents that only a common passage made candidates, of which there can be very many.
+    """
+    shingles = members.select("node", "group", F.explode("payload").alias("shingle")).groupBy("group", "shingle")
+    unshared = shingles.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+    counted = members.join(unshared.groupBy("node").agg(F.count("*").alias("unshared")), "node", "left")
+    shared = (F.size("payload") - F.zeroifnull("unshared")) / F.size("payload")
+    return counted.where(shared >= forest.threshold).drop("unshared")
+
+
 def _audit(texts: DataFrame, distinct: DataFrame, forest: Forest) -> dict[int, int]:
     """How many of the probes' true links to different sets match how many digits in their best tree."""
-    chosen = distinct.where(F.col("bytes") <= _MAX_PROBE_BYTES).orderBy("digest").limit(forest.n_probes)
+    chosen = probes_of(distinct.where(F.col("bytes") <= _MAX_PROBE_BYTES), forest.n_probes)
     probes = _texts_of(texts, chosen.select("node", "digest")).toArrow()["text"].combine_chunks()
     shared = texts.sparkSession.sparkContext.broadcast(shingle_sets(probes, forest.shingle_words))
     matches = texts.select("text").mapInArrow(partial(_match_probes, forest, shared), "matched long, n long")

@@ -2,7 +2,7 @@
 
 A group is cut into blocks of bounded size, and two blocks meet in a tile, which returns only each member's
 number of links and a spanning forest of them. In a large group, the members within half the allowed distance
-of its first one form its core. By the triangle inequality they are all linked with each other, so no tile
+of its centre form its core. By the triangle inequality they are all linked with each other, so no tile
 compares two of them, and a huge group of near copies costs about as much as reading it.
 """
 
@@ -18,11 +18,14 @@ from tapehouse.llm.arrays import roots_of
 from tapehouse.llm.tables import materialised
 from tapehouse.operators.components import connected_components
 from tapehouse.operators.keys import salted_lookup
+from tapehouse.operators.ranking import top
 
 BLOCK_ROWS = 1024
 
 # A member whose payload is longer than this takes the room of several in a block.
 _VALUES_PER_ROW = 1024
+# A centre is placed among this many members. Any centre gives the same links; a good one saves more work.
+_CENTRE_MEMBERS = 15
 
 
 class Metric(Protocol):
@@ -31,6 +34,9 @@ class Metric(Protocol):
     def links(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         """Whether each left payload reaches the threshold with each right one."""
 
+    def centre(self, payloads: Column) -> Column:
+        """A payload in the middle of an array of payloads."""
+
     def within_half(self, payload: Column, other: Column) -> Column:
         """Whether two payloads are safely within half the distance that the threshold allows."""
 
@@ -66,6 +72,12 @@ class Copies:
         )
 
 
+def probes_of(distinct: DataFrame, count: int) -> DataFrame:
+    """At most `count` rows for an audit, chosen by `digest`. They are thinned first, so that tasks send few."""
+    stride = 1 + distinct.count() // (2 * count)
+    return distinct.where(F.pmod(F.xxhash64("digest"), F.lit(stride)) == 0).orderBy("digest").limit(count)
+
+
 def groups_of(edges: DataFrame) -> DataFrame:
     """Every `node` that has an edge, and the least node of its component as its `group`."""
     members = connected_components(edges).withColumnRenamed("root", "group")
@@ -76,10 +88,10 @@ def link_within_groups(members: DataFrame, metric: Metric, block_rows: int = BLO
     """All links inside the groups of `members` (`node`, `group`, `weight`, `payload`), exactly.
 
     Returns the linked nodes with `n_links`, the summed weight of their partners, and `class_id`, the least
-    node that they reach. A group is named after one of its nodes.
+    node that they reach.
     """
     members = materialised(members, "members")
-    places = materialised(_places(members, metric, block_rows), "blocks")
+    places = materialised(_places(materialised(_cores(members, metric, block_rows), "cores")), "blocks")
     block, n_rim = F.col("block"), F.col("rim_blocks")
     n_partners = F.when(block < n_rim, n_rim + F.col("core_blocks")).otherwise(n_rim)
     partners = F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))
@@ -88,7 +100,7 @@ def link_within_groups(members: DataFrame, metric: Metric, block_rows: int = BLO
     )
     tiles = tiled.groupBy("group", F.least("block", "partner"), F.greatest("block", "partner"))
     compared = tiles.applyInArrow(lambda tile: _compare(tile, metric), "node long, n_links long, root long")
-    in_core = places.where(block >= n_rim).select("node", "n_links", F.col("group").alias("root"))
+    in_core = places.where(block >= n_rim).select("node", "n_links", "root")
 
     links = materialised(compared.unionByName(in_core), "links")
     classes = connected_components(links.select("node", "root"))
@@ -107,30 +119,34 @@ def least_connected(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarr
     return roots
 
 
-def _places(members: DataFrame, metric: Metric, block_rows: int) -> DataFrame:
-    """Each node's `block`, its group's numbers of blocks, and its `n_links` if it is in the core.
-
-    The blocks of the rim come first, then those of the core.
-    """
+def _cores(members: DataFrame, metric: Metric, block_rows: int) -> DataFrame:
+    """Whether each node `is_core`, and the share of a block's `room` that it takes."""
     room = F.greatest(F.size("payload") / _VALUES_PER_ROW, F.lit(1)) / block_rows
     large = members.groupBy("group").agg(F.sum(room).alias("room")).where(F.col("room") > 1)
-    pivots = members.where(F.col("node") == F.col("group")).join(large, "group", "left_semi")
-    pivoted = salted_lookup(members, pivots.select("group", F.col("payload").alias("pivot")), "group", "node")
-    is_core = F.col("pivot").isNotNull() & metric.within_half(F.col("payload"), F.col("pivot"))
-    sided = materialised(
-        pivoted.select("node", "group", "weight", room.alias("room"), is_core.alias("is_core")), "cores"
+    samples = top(members, _CENTRE_MEMBERS, [F.xxhash64("node")], per=["group"]).join(large, "group", "left_semi")
+    centres = samples.groupBy("group").agg(metric.centre(F.sort_array(F.collect_list("payload"))).alias("centre"))
+    is_core = metric.within_half(F.col("payload"), F.col("centre")) & F.col("centre").isNotNull()
+    return salted_lookup(members, centres, "group", "node").select(
+        "node", "group", "weight", room.alias("room"), is_core.eqNullSafe(True).alias("is_core")
     )
 
+
+def _places(sided: DataFrame) -> DataFrame:
+    """Each node's `block`, its group's numbers of blocks, and its `n_links` and `root` inside the core.
+
+    The blocks of the rim come first, then those of the core.
+    """
     is_core = F.col("is_core")
     sizes = sided.groupBy("group").agg(
         F.ceil(F.sum(F.when(is_core, 0).otherwise(F.col("room")))).alias("rim_blocks"),
         F.ceil(F.sum(F.when(is_core, F.col("room")).otherwise(0))).alias("core_blocks"),
         F.sum(F.when(is_core, F.col("weight"))).alias("core_weight"),
+        F.min(F.when(is_core, F.col("node"))).alias("root"),
     )
     in_core = F.col("rim_blocks") + F.pmod(F.xxhash64("node"), "core_blocks")
     return salted_lookup(sided, sizes, "group", "node").select(
         "node",
-        "group",
+        "root",
         "rim_blocks",
         "core_blocks",
         F.when(is_core, in_core).otherwise(F.pmod(F.xxhash64("node"), "rim_blocks")).alias("block"),
