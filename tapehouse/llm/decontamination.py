@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from tapehouse.llm.arrays import MEGABYTE, ROW_BYTES, offsets_of, pieces
 from tapehouse.llm.bm25 import Bm25Index
 from tapehouse.llm.tables import document_key, materialised, read_table
-from tapehouse.llm.words import gram_hashes, word_hashes
+from tapehouse.llm.words import Hashes, gram_hashes, word_hashes
 from tapehouse.operators.keys import broadcast_if_few
 from tapehouse.runtime import on_all_cores, ship_library
 
@@ -131,49 +131,52 @@ def _search_partition(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> I
             yield pa.record_batch(keys | dict(zip(_Evidence._fields, map(pa.array, zip(*found.values())))))
 
 
+def _terms_of(texts: pa.Array) -> Hashes:
+    return gram_hashes(word_hashes(texts, keep_punctuation=False), TERM_WORDS)
+
+
 class _Benchmark:
-    """One shard of items with their words and their index."""
+    """One shard of items with their terms and their index."""
 
     def __init__(self, items: pa.Table, rules: LeakRules):
         questions, answers = items["question"].combine_chunks(), items["answer"].combine_chunks()
-        words = word_hashes(pc.binary_join_element_wise(questions, answers, " "), keep_punctuation=False)
+        terms = _terms_of(pc.binary_join_element_wise(questions, answers, " "))
         self.ids = items["item_id"].combine_chunks()
         self._rules = rules
-        self._words, self._offsets = words.values, offsets_of(words.counts)
+        self._terms, self._offsets = terms.values, offsets_of(terms.counts)
         self._question_words = word_hashes(questions, keep_punctuation=False).counts
-        self._index = Bm25Index(gram_hashes(words, TERM_WORDS), rules.min_score_share, rules.min_run - TERM_WORDS + 1)
+        self._index = Bm25Index(terms, rules.min_score_share, rules.min_run - TERM_WORDS + 1)
 
     def leaks_in(self, texts: pa.Array) -> dict[tuple[int, int], _Evidence]:
-        """The best evidence for each (row, item) that the rules accept."""
-        words = word_hashes(texts, keep_punctuation=False)
-        offsets, grams = offsets_of(words.counts), gram_hashes(words, TERM_WORDS)
+        """The best evidence for each (row, item) that the rules accept. An occurrence is aligned only once."""
+        grams, stride = _terms_of(texts), self._rules.passage_words // 2
         places, terms = self._index.look_up(grams.values)
-
-        stride, gram_offsets = self._rules.passage_words // 2, offsets_of(grams.counts)
-        first_passages = offsets_of(grams.counts // stride + 1)
-        rows = np.searchsorted(gram_offsets, places, "right") - 1
-        own = (places - gram_offsets[rows]) // stride
+        offsets, first_passages = offsets_of(grams.counts), offsets_of(grams.counts // stride + 1)
+        rows = np.searchsorted(offsets, places, "right") - 1
+        own = (places - offsets[rows]) // stride
         passages = np.tile(first_passages[rows], 2) + np.concatenate([own, np.maximum(own - 1, 0)])
 
-        found = {}
+        found: dict[tuple[int, int], _Evidence] = {}
         for passage, item, score in self._index.search(passages, np.tile(terms, 2)):
             row = int(np.searchsorted(first_passages, passage, "right")) - 1
-            start = int(passage - first_passages[row]) * stride
-            if evidence := self._verified(words.values[offsets[row] : offsets[row + 1]], start, item, score):
-                found[row, item] = max(evidence, found.get((row, item), evidence))
+            start, best = int(passage - first_passages[row]) * stride, found.get((row, item))
+            if best and start + stride <= best.start + self._offsets[item + 1] - self._offsets[item]:
+                continue
+            if evidence := self._verified(grams.values[offsets[row] : offsets[row + 1]], start, item, score):
+                found[row, item] = max(evidence, best or evidence)
         return found
 
     def _verified(self, text: np.ndarray, passage_start: int, item: int, score: float) -> _Evidence | None:
-        rules, words = self._rules, self._words[self._offsets[item] : self._offsets[item + 1]]
-        first = max(passage_start - len(words), 0)
-        around = text[first : passage_start + rules.passage_words + len(words)]
-        alignment = SequenceMatcher(None, words.tolist(), around.tolist(), autojunk=False).get_matching_blocks()
-        shared_runs = [run for run in alignment if run.size >= TERM_WORDS]
-        is_shared = np.zeros(len(words), bool)
+        """Align the item's terms with the terms of `text` around the passage, and apply the rules."""
+        rules, terms = self._rules, self._terms[self._offsets[item] : self._offsets[item + 1]]
+        first = max(passage_start - len(terms), 0)
+        around = text[first : passage_start + rules.passage_words + len(terms)]
+        shared_runs = SequenceMatcher(None, terms.tolist(), around.tolist(), autojunk=False).get_matching_blocks()[:-1]
+        is_shared = np.zeros(len(terms) + TERM_WORDS - 1, bool)
         for run in shared_runs:
-            is_shared[run.a : run.a + run.size] = True
+            is_shared[run.a : run.a + run.size + TERM_WORDS - 1] = True
 
-        longest = max((run.size for run in shared_runs), default=0)
+        longest = max(run.size for run in shared_runs) + TERM_WORDS - 1
         parts = np.split(is_shared, [self._question_words[item]])
         holds_part = any(part.sum() >= max(rules.min_run, rules.min_overlap * len(part)) for part in parts)
         if not (longest >= rules.min_run or holds_part or is_shared.mean() >= rules.min_overlap):

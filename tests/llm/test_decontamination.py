@@ -73,6 +73,12 @@ def test_a_run_is_found_at_every_place_and_in_every_shard(spark):
     assert counted(found, "document.doc_id", "item_id", "longest_run") == Counter((n, n % 5, 13) for n in range(200))
 
 
+def test_a_very_long_item(spark):
+    book = prose(1, 100_000, "abc")
+    found = find_leaks(frame(spark, "documents", [(1, f"x y {book}")]), frame(spark, "items", [(1, book, None)]))
+    assert counted(found, "n_shared", "start") == {(100_000, 2): 1}
+
+
 def test_filter_keeps_odd_and_clean_rows_unchanged(spark):
     docs = frame(spark, "documents", with_odd_rows([QUESTION, f"{prose(1, 300_000)} {QUESTION}", prose(2, 50)]))
     items = [(None, QUESTION, None), (None, QUESTION, None), (2, None, None), (3, "a", "")]
