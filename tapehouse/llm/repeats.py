@@ -8,9 +8,9 @@ and equal windows meet in one shard because they have the same anchor.
    statistics, and marks the windows whose long matches lead to a smaller `doc_id`.
 3. The marks return to their documents and are cut out.
 
-Hashes only route; whether bytes are equal is decided on the bytes. Copies that meet in one task are folded
-before either shuffle, and the fragments of a crowded anchor are dealt out window by window, so neither a
-much-copied document nor a common line overloads a shard.
+Anchors only route; whether two windows are equal is decided on their bytes. Copies of a whole text, told by
+their SHA-256, are indexed only once. Copies of a fragment that meet in one task are folded before the shuffle,
+and the fragments of a crowded anchor are dealt out window by window, so no common line overloads a shard.
 """
 
 from collections.abc import Iterator
@@ -27,8 +27,8 @@ from tapehouse.llm.arrays import MEGABYTE
 from tapehouse.llm.fragments import MIN_WINDOW, Fragments, fragment_bytes, fragments_of
 from tapehouse.llm.run_index import RunLengthIndex
 from tapehouse.llm.tables import materialised, read_table, text_or_empty
-from tapehouse.operators.keys import broadcast_if_few
-from tapehouse.runtime import on_all_cores, ship_library
+from tapehouse.operators.keys import broadcast_if_few, salted_lookup
+from tapehouse.runtime import ship_library
 
 WINDOW = 50
 
@@ -55,22 +55,19 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, crowded_from: int = 40
     if window < MIN_WINDOW:
         raise ValueError(f"The window must have at least {MIN_WINDOW} bytes")
     ship_library(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    numbered = texts.where(F.col("doc_id").isNotNull())
-    n_bytes = numbered.agg(F.sum(F.length("text"))).first()[0] or 0
+    text = text_or_empty().cast("binary")
+    texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    comparable = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= window))
+    copies, n_bytes = _exact_copies(comparable)
     steps = _Steps(window, crowded_from, n_buckets=1 + n_bytes // _TEXT_PER_BUCKET)
 
-    sightings = on_all_cores(numbered).mapInArrow(steps.sight_anchors, "bucket long, sightings binary")
-    census = sightings.groupBy("bucket").applyInArrow(lambda rows: steps.count_anchors(rows), from_arrow_schema(_CENSUS))
-
-    by_id = numbered.repartition("doc_id")
-    shards = _fragments(by_id, materialised(census, "anchors"), steps).repartition("anchor")
+    originals = comparable.join(broadcast_if_few(copies, copies.count()), ["doc_id", "text_hash"], "left_anti")
+    shards = _fragments(comparable, _census(originals, steps), steps).repartition("anchor")
     marks = shards.sortWithinPartitions("anchor", "doc_id").mapInArrow(steps.mark_matches, from_arrow_schema(_MARK))
-    by_document = marks.groupBy("doc_id").agg(F.collect_list(F.struct("text_hash", "start", "end")).alias("marks"))
 
-    marked = by_id.join(by_document, "doc_id", "left")
-    everything = marked.unionByName(texts.where(F.col("doc_id").isNull()), allowMissingColumns=True)
-    return everything.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_cut_out, _RESULT)
+    all_marks = materialised(marks, "marks").unionByName(copies).repartition("doc_id", "text_hash")
+    by_text = all_marks.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("marks"))
+    return texts.join(by_text, ["doc_id", "text_hash"], "left").mapInArrow(_cut_out, _RESULT)
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +81,33 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _exact_copies(texts: DataFrame) -> tuple[DataFrame, int]:
+    """A mark over each whole text that a smaller id has too, and the number of bytes in all texts."""
+    extent = [F.lit(0).cast("long").alias("start"), F.length("text").cast("long").alias("end")]
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    wholes = materialised(texts.select("doc_id", "text_hash", *extent, digest), "digests")
+    firsts = wholes.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = salted_lookup(wholes, firsts, "digest", "doc_id").where(F.col("doc_id") > F.col("first"))
+    return materialised(copies.select(*_MARK.names), "copies"), wholes.agg(F.sum("end")).first()[0] or 0
+
+
+def _in_order(texts: DataFrame) -> DataFrame:
+    """What a task folds depends on its rows' order, and a task that is run again must send the same as before."""
+    return texts.sortWithinPartitions("doc_id", "text_hash")
+
+
+def _census(texts: DataFrame, steps: "_Steps") -> DataFrame:
+    """Rows of two kinds: the `doc_id` and `number` of a fragment whose anchor recurs, or a `crowded_anchor`."""
+    buckets = _in_order(texts).mapInArrow(steps.sight_anchors, "bucket long, sightings binary").groupBy("bucket")
+    counted = buckets.applyInArrow(lambda bucket: steps.count_anchors(bucket), from_arrow_schema(_CENSUS))
+    return materialised(counted, "anchors")
+
+
 def _fragments(texts: DataFrame, census: DataFrame, steps: "_Steps") -> DataFrame:
     """The fragments whose anchor recurs. Under a crowded anchor, each window is a fragment with its own."""
     wanted = census.where(F.col("doc_id").isNotNull()).repartition("doc_id").groupBy("doc_id")
-    listed = texts.join(wanted.agg(F.collect_list("number").alias("numbers")), "doc_id", "left").select(
-        "doc_id", "text", F.xxhash64("text").alias("text_hash"), F.coalesce("numbers", F.array()).alias("numbers")
-    )
-    whole = listed.mapInArrow(steps.cut_fragments, from_arrow_schema(_FRAGMENT))
+    listed = texts.repartition("doc_id").join(wanted.agg(F.collect_list("number").alias("numbers")), "doc_id")
+    whole = _in_order(listed).mapInArrow(steps.cut_fragments, from_arrow_schema(_FRAGMENT))
 
     crowded = census.select(F.col("crowded_anchor").alias("anchor"), F.lit(True).alias("is_crowded")).dropna()
     shifts = F.when(F.col("is_crowded"), F.sequence(F.lit(0), F.length("bytes") - steps.window))
@@ -242,14 +259,13 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _removed_ranges(texts: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and end of each maximal range that the rows' own marks cover."""
-    hashes, starts, ends = (column.to_numpy() for column in texts["marks"].flatten().flatten())
+    """The row, start and end of each maximal range that the marks cover."""
+    starts, ends = (column.to_numpy() for column in texts["marks"].flatten().flatten())
     rows = arrays.owners_of(texts["marks"].value_lengths().fill_null(0).to_numpy())
     # With a spare place between the texts, the ranges of two texts can't touch.
     bases = offsets[rows] + rows
-    own = np.flatnonzero(hashes == texts["text_hash"].to_numpy()[rows])
-    own = own[np.argsort((bases + starts)[own])]
-    reach = np.maximum.accumulate((bases + ends)[own])
-    is_first = (bases + starts)[own] > np.append(-1, reach)[:-1]
-    firsts = own[is_first]
+    order = np.argsort(bases + starts)
+    reach = np.maximum.accumulate((bases + ends)[order])
+    is_first = (bases + starts)[order] > np.append(-1, reach)[:-1]
+    firsts = order[is_first]
     return rows[firsts], starts[firsts], reach[np.roll(is_first, -1)] - bases[firsts]
