@@ -3,7 +3,7 @@
 One index of a whole corpus fits no task, so the corpus is sharded by content: texts are cut into `fragments`,
 and equal windows meet in one shard because they have the same anchor.
 
-1. A census of the anchors alone finds the fragments whose anchor recurs. No other fragment can hold a repeat.
+1. A census of the anchors alone finds the fragments whose anchor is in two texts. No others can hold a repeat.
 2. Those fragments are shuffled by anchor. Each shard builds a `RunLengthIndex`, streams its matching
    statistics, and marks the windows whose long matches lead to a smaller `doc_id`.
 3. The marks return to their documents and are cut out.
@@ -36,9 +36,12 @@ _TEXT_PER_BUCKET = 8 * MEGABYTE
 _PIECE_BYTES = MEGABYTE // 4
 _SHARD_BYTES = 8 * MEGABYTE
 
+_TEXT = ["doc_id", "text_hash"]
 _SIGHTING = np.dtype([("tag", "<u4"), ("number", "<i4"), ("copies", "<i4"), ("doc_id", "<i8")])
 _CENSUS = pa.schema({"doc_id": pa.int64(), "number": pa.int32(), "crowded_anchor": pa.int64()})
-_MARK = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "start": pa.int64(), "end": pa.int64()})
+# A mark covers the windows that begin from `start` up to `end`. With an `echo` of 0 they are repeats. Otherwise
+# they equal the windows that many bytes earlier in the same text, and share their fate.
+_MARK = pa.schema(dict.fromkeys(["doc_id", "text_hash", "start", "end", "echo"], pa.int64()))
 _FRAGMENT = pa.schema([*_MARK, pa.field("anchor", pa.int64()), pa.field("bytes", pa.binary())])
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -58,16 +61,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, crowded_from: int = 40
     text = text_or_empty().cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     comparable = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= window))
-    copies, n_bytes = _exact_copies(comparable)
-    steps = _Steps(window, crowded_from, n_buckets=1 + n_bytes // _TEXT_PER_BUCKET)
+    copies, n_windows = _exact_copies(comparable, window)
+    steps = _Steps(window, crowded_from, n_buckets=1 + n_windows // _TEXT_PER_BUCKET)
 
-    originals = comparable.join(broadcast_if_few(copies, copies.count()), ["doc_id", "text_hash"], "left_anti")
+    originals = comparable.join(broadcast_if_few(copies, copies.count()), _TEXT, "left_anti")
     shards = _fragments(comparable, _census(originals, steps), steps).repartition("anchor")
     marks = shards.sortWithinPartitions("anchor", "doc_id").mapInArrow(steps.mark_matches, from_arrow_schema(_MARK))
 
-    all_marks = materialised(marks, "marks").unionByName(copies).repartition("doc_id", "text_hash")
-    by_text = all_marks.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("marks"))
-    return texts.join(by_text, ["doc_id", "text_hash"], "left").mapInArrow(_cut_out, _RESULT)
+    all_marks = materialised(marks, "marks").unionByName(copies).repartition(*_TEXT)
+    by_text = all_marks.groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "end", "echo")).alias("marks"))
+    return texts.join(by_text, _TEXT, "left").mapInArrow(steps.cut_out, _RESULT)
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +84,12 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _exact_copies(texts: DataFrame) -> tuple[DataFrame, int]:
-    """A mark over each whole text that a smaller id has too, and the number of bytes in all texts."""
-    extent = [F.lit(0).cast("long").alias("start"), F.length("text").cast("long").alias("end")]
+def _exact_copies(texts: DataFrame, window: int) -> tuple[DataFrame, int]:
+    """A mark over each whole text that a smaller id has too, and the number of windows in all texts."""
+    zero = F.lit(0).cast("long")
+    extent = [zero.alias("start"), (zero + F.length("text") - window + 1).alias("end"), zero.alias("echo")]
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    wholes = materialised(texts.select("doc_id", "text_hash", *extent, digest), "digests")
+    wholes = materialised(texts.select(*_TEXT, *extent, digest), "digests")
     firsts = wholes.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = salted_lookup(wholes, firsts, "digest", "doc_id").where(F.col("doc_id") > F.col("first"))
     return materialised(copies.select(*_MARK.names), "copies"), wholes.agg(F.sum("end")).first()[0] or 0
@@ -93,7 +97,7 @@ def _exact_copies(texts: DataFrame) -> tuple[DataFrame, int]:
 
 def _in_order(texts: DataFrame) -> DataFrame:
     """What a task folds depends on its rows' order, and a task that is run again must send the same as before."""
-    return texts.sortWithinPartitions("doc_id", "text_hash")
+    return texts.sortWithinPartitions(*_TEXT)
 
 
 def _census(texts: DataFrame, steps: "_Steps") -> DataFrame:
@@ -115,10 +119,10 @@ def _fragments(texts: DataFrame, census: DataFrame, steps: "_Steps") -> DataFram
     shift = F.col("shift")
     one_window = F.substring("bytes", shift + 1, steps.window)
     return flagged.withColumn("shift", F.explode_outer(shifts)).select(
-        "doc_id",
-        "text_hash",
+        *_TEXT,
         F.coalesce(F.col("start") + shift, "start").alias("start"),
-        F.coalesce(F.col("start") + shift + steps.window, "end").alias("end"),
+        F.coalesce(F.col("start") + shift + 1, "end").alias("end"),
+        "echo",
         F.when(shift.isNull(), F.col("anchor")).otherwise(F.xxhash64(one_window)).alias("anchor"),
         F.coalesce(one_window, "bytes").alias("bytes"),
     )
@@ -133,42 +137,47 @@ class _Steps:
     n_buckets: int
 
     def sight_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each anchor's bucket one sighting per group of texts, which stands for its local copies.
+        """Send each anchor's bucket one sighting per group of texts, with the number of its `copies` there.
 
-        Local copies are already known to recur. They go to a negative bucket of their own to be listed.
+        Anchors that two texts of the group have are known to recur. They also go to a negative bucket of the
+        group's own, which lists them all.
         """
         for texts in arrays.pieces(batches, "text", _TEXT_PER_BUCKET):
             parts = [self._sightings(piece) for piece in arrays.pieces([texts], "text", _PIECE_BYTES)]
             anchors, sightings = (np.concatenate(column) for column in zip(*parts))
             order = np.argsort(anchors)
-            firsts, copies = arrays.runs(anchors[order])
-            local, sent = sightings[np.sort(order[np.repeat(copies > 1, copies)])], order[firsts]
-            sightings["copies"][sent] = copies
+            firsts, n_texts = arrays.runs(anchors[order])
+            local, sent = sightings[np.sort(order[np.repeat(n_texts > 1, n_texts)])], order[firsts]
+            sightings["copies"][sent] = np.add.reduceat(sightings["copies"][order], firsts)
+
             sent = sent[np.argsort((anchors[sent] >> 32) * len(anchors) + sent)]
             starts, sizes = arrays.runs(anchors[sent] >> 32)
-            buckets = np.append(anchors[sent[starts]] >> 32, -1 - abs(hash((texts["doc_id"][0].as_py(), len(local)))))
+            buckets = np.append(anchors[sent[starts]] >> 32, -1 - texts["doc_id"][0].as_py() % 2**62)
             offsets = arrays.offsets_of(np.append(sizes, len(local))) * _SIGHTING.itemsize
             packed = arrays.byte_slices(np.concatenate([sightings[sent], local]).view(np.uint8), offsets)
             yield pa.record_batch({"bucket": buckets, "sightings": packed.cast(pa.binary())})
 
     def count_anchors(self, bucket: pa.Table) -> pa.Table:
-        """The fragments of one bucket whose anchor recurs, and its crowded anchors."""
+        """The sightings of one bucket whose anchor recurs, and its crowded anchors."""
         sightings = arrays.flat_bytes(bucket["sightings"].combine_chunks())[0].view(_SIGHTING)
-        tags, which = np.unique(sightings["tag"], return_inverse=True)
-        copies = np.bincount(which, sightings["copies"])
-        recurring, number = sightings[copies[which] > 1], bucket["bucket"][0].as_py()
-        crowded = (max(number, 0) << 32) | tags[(copies >= self.crowded_from) & (number >= 0)].astype(np.int64)
-        found = [{"doc_id": recurring["doc_id"].copy(), "number": recurring["number"]}, {"crowded_anchor": crowded}]
+        tags, which, n_sightings = np.unique(sightings["tag"], return_inverse=True, return_counts=True)
+        recurring, number = sightings[n_sightings[which] > 1], bucket["bucket"][0].as_py()
+        is_crowded = (np.bincount(which, sightings["copies"]) >= self.crowded_from) & (number >= 0)
+        crowded = (max(number, 0) << 32) | tags[is_crowded].astype(np.int64)
+        found = [{name: recurring[name].copy() for name in ("doc_id", "number")}, {"crowded_anchor": crowded}]
         return pa.concat_tables(map(pa.table, found), promote_options="default")
 
     def cut_fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut out the listed fragments. One that a smaller id here also has travels as a mark, without bytes."""
+        """Cut out the listed fragments. A later copy of one travels without bytes, as a mark or as an echo."""
         for texts in arrays.pieces(batches, "text", _TEXT_PER_BUCKET):
             found = pa.concat_batches([self._listed(piece) for piece in arrays.pieces([texts], "text", _PIECE_BYTES)])
-            distinct, first_ids = _distinct_fragments(found)
-            is_copy = found["doc_id"].to_numpy() > first_ids[distinct.indices.to_numpy()]
-            marks = _merged(found.filter(is_copy))
-            anywhere = arrays.mixed(marks["doc_id"].to_numpy().view(np.uint64)).view(np.int64)
+            ids, hashes, starts, ends, _ = (found[name].to_numpy() for name in _MARK.names)
+            distinct, firsts = _distinct_fragments(found)
+            first = firsts[distinct.indices.to_numpy()]
+            echoes = np.where((ids == ids[first]) & (hashes == hashes[first]), starts - starts[first], 0)
+            is_copy = (ids > ids[first]) | (echoes > 0)
+            marks = _merged(pa.record_batch([ids, hashes, starts, ends, echoes], _MARK).filter(is_copy))
+            anywhere = marks["text_hash"].to_numpy() ^ marks["doc_id"].to_numpy()
             yield found.filter(~is_copy)
             yield pa.record_batch([*marks.columns, anywhere, pa.nulls(len(marks), pa.binary())], _FRAGMENT)
 
@@ -184,88 +193,88 @@ class _Steps:
             if len(shard):
                 yield self._marks_in(shard)
                 last = shard.filter(shard["anchor"].to_numpy() == shard["anchor"][-1].as_py())
-                carried = [last.take(np.unique(last["bytes"].dictionary_encode().indices, return_index=True)[1])]
+                carried = [last.take(_distinct_fragments(last)[1])]
+
+    def cut_out(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in arrays.pieces(batches, "text", MEGABYTE):
+            data, offsets = arrays.flat_bytes(texts["text"])
+            repeats = _marked_windows(texts["marks"], offsets)
+            rows = arrays.owners_of(np.diff(np.searchsorted(repeats, offsets)))
+            is_first = arrays.changes(rows) | (np.diff(repeats, prepend=0) > self.window)
+            rows, starts, ends = rows[is_first], repeats[is_first], repeats[np.roll(is_first, -1)] + self.window
+
+            kept = np.delete(data, arrays.ranges(starts, ends - starts))
+            kept_offsets = offsets - arrays.offsets_of(np.bincount(rows, ends - starts, len(texts)))
+            removed = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], ["start", "end"])
+            yield pa.record_batch(
+                {
+                    "doc_id": texts["doc_id"],
+                    "n_bytes": np.diff(offsets),
+                    "removed": arrays.as_lists(removed, np.bincount(rows, minlength=len(texts))),
+                    "kept": arrays.byte_slices(kept, kept_offsets).cast(pa.binary()),
+                }
+            )
 
     def _cut(self, data: np.ndarray, offsets: np.ndarray) -> Fragments:
         found = fragments_of(data, offsets, self.window)
         return found._replace(anchors=(found.anchors % (self.n_buckets << 32)).astype(np.int64))
 
     def _sightings(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct anchors of each text, each with the number of one of its fragments."""
         found = self._cut(*arrays.flat_bytes(texts["text"]))
-        sightings = np.ones(len(found.rows), _SIGHTING)
-        sightings["tag"], sightings["number"] = found.anchors, found.numbers
+        order = np.lexsort((found.anchors, found.rows))
+        firsts, copies = arrays.runs(found.anchors[order], found.rows[order])
+        found, sightings = found.take(order[firsts]), np.empty(len(firsts), _SIGHTING)
+        sightings["tag"], sightings["number"], sightings["copies"] = found.anchors, found.numbers, copies
         sightings["doc_id"] = texts["doc_id"].to_numpy()[found.rows]
         return found.anchors, sightings
 
     def _listed(self, texts: pa.RecordBatch) -> pa.RecordBatch:
+        """The fragments with the listed `numbers`, and all others with their anchors."""
         data, offsets = arrays.flat_bytes(texts["text"])
         numbers, counts = arrays.flat_lists(texts["numbers"])
         found = self._cut(data, offsets)
-        found = found.take(np.isin((found.rows << 32) | found.numbers, (arrays.owners_of(counts) << 32) | numbers))
-        owners = texts.select(["doc_id", "text_hash"]).take(found.rows).columns
+        is_listed = np.isin((found.rows << 32) | found.numbers, (arrays.owners_of(counts) << 32) | numbers)
+        found = found.take(np.isin(found.anchors, found.anchors[is_listed]))
+        extent = [found.starts, found.starts + found.lengths - self.window + 1, np.zeros_like(found.starts)]
         content = fragment_bytes(data, offsets, found).cast(pa.binary())
-        return pa.record_batch([*owners, found.starts, found.starts + found.lengths, found.anchors, content], _FRAGMENT)
+        owners = texts.select(_TEXT).take(found.rows).columns
+        return pa.record_batch([*owners, *extent, found.anchors, content], _FRAGMENT)
 
     def _marks_in(self, shard: pa.RecordBatch) -> pa.RecordBatch:
         """Long matches chain all occurrences of a window together. Mark those after the chain's smallest id."""
-        distinct, first_ids = _distinct_fragments(shard)
-        data, offsets = arrays.flat_bytes(distinct.dictionary)
-        index = RunLengthIndex(data, offsets)
+        distinct = shard["bytes"].dictionary_encode()
+        index = RunLengthIndex(*arrays.flat_bytes(distinct.dictionary))
         pointers, lengths = index.matching_statistics(self.window)
-        chains = arrays.roots_of(np.where(lengths >= self.window, pointers, np.arange(len(pointers))))
-
-        n_windows = np.diff(offsets) - self.window + 1
-        indexed = arrays.ranges(index.starts, n_windows)
-        least_ids = arrays.least_by(chains[indexed], np.repeat(first_ids, n_windows), len(chains))
+        chain_at = arrays.roots_of(np.where(lengths >= self.window, pointers, np.arange(len(pointers))))
 
-        which = distinct.indices.to_numpy()
-        rows, shifts = arrays.owners_of(n_windows[which]), arrays.ranges(0, n_windows[which])
-        is_repeat = least_ids[chains[index.starts[which][rows] + shifts]] < shard["doc_id"].to_numpy()[rows]
-        owners = shard.select(["doc_id", "text_hash", "start"]).take(rows[is_repeat])
-        starts = owners["start"].to_numpy() + shifts[is_repeat]
-        return _merged(pa.record_batch([owners["doc_id"], owners["text_hash"], starts, starts + self.window], _MARK))
+        ids, hashes, starts, ends, echoes = (shard[name].to_numpy() for name in _MARK.names)
+        rows, shifts = arrays.owners_of(ends - starts), arrays.ranges(0, ends - starts)
+        chains = chain_at[index.starts[distinct.indices.to_numpy()][rows] + shifts]
+        is_repeat = arrays.least_by(chains, ids[rows], len(chain_at))[chains] < ids[rows]
+        rows, repeats = rows[is_repeat], (starts[rows] + shifts)[is_repeat]
+        return _merged(pa.record_batch([ids[rows], hashes[rows], repeats, repeats + 1, echoes[rows]], _MARK))
 
 
 def _distinct_fragments(fragments: pa.RecordBatch) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The fragments' bytes as a dictionary, and the smallest id that has each of its entries."""
+    """The fragments' bytes as a dictionary, and the first row that has each of its entries."""
     distinct = fragments["bytes"].dictionary_encode()
-    ids = fragments["doc_id"].to_numpy()
-    return distinct, arrays.least_by(distinct.indices.to_numpy(), ids, len(distinct.dictionary))
+    return distinct, arrays.least_by(distinct.indices.to_numpy(), np.arange(len(distinct)), len(distinct.dictionary))
 
 
 def _merged(marks: pa.RecordBatch) -> pa.RecordBatch:
-    """Join each mark to the one before it, if it continues that one in the same text."""
-    ids, hashes, starts, ends = (marks[name].to_numpy() for name in _MARK.names)
-    is_first = arrays.changes(ids, hashes)
-    is_first[1:] |= (starts[1:] < starts[:-1]) | (starts[1:] > ends[:-1]) | (ends[1:] < ends[:-1])
-    return pa.record_batch([ids[is_first], hashes[is_first], starts[is_first], ends[np.roll(is_first, -1)]], _MARK)
-
-
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in arrays.pieces(batches, "text", MEGABYTE):
-        data, offsets = arrays.flat_bytes(texts["text"])
-        rows, starts, ends = _removed_ranges(texts, offsets)
-        kept = np.delete(data, arrays.ranges(offsets[rows] + starts, ends - starts))
-        kept_offsets = offsets - arrays.offsets_of(np.bincount(rows, ends - starts, len(texts)))
-        removed = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
-        yield pa.record_batch(
-            {
-                "doc_id": texts["doc_id"],
-                "n_bytes": np.diff(offsets),
-                "removed": arrays.as_lists(removed, np.bincount(rows, minlength=len(texts))),
-                "kept": arrays.byte_slices(kept, kept_offsets).cast(pa.binary()),
-            }
-        )
-
-
-def _removed_ranges(texts: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, start and end of each maximal range that the marks cover."""
-    starts, ends = (column.to_numpy() for column in texts["marks"].flatten().flatten())
-    rows = arrays.owners_of(texts["marks"].value_lengths().fill_null(0).to_numpy())
-    # With a spare place between the texts, the ranges of two texts can't touch.
-    bases = offsets[rows] + rows
-    order = np.argsort(bases + starts)
-    reach = np.maximum.accumulate((bases + ends)[order])
-    is_first = (bases + starts)[order] > np.append(-1, reach)[:-1]
-    firsts = order[is_first]
-    return rows[firsts], starts[firsts], reach[np.roll(is_first, -1)] - bases[firsts]
+    """Join each mark to the one before it, if it continues that one."""
+    ids, hashes, starts, ends, echoes = (marks[name].to_numpy() for name in _MARK.names)
+    is_first = arrays.changes(ids, hashes, echoes) | (starts != np.roll(ends, 1))
+    return marks.filter(is_first).set_column(_MARK.get_field_index("end"), "end", pa.array(ends[np.roll(is_first, -1)]))
+
+
+def _marked_windows(marks: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
+    """Where the repeats begin in consecutive texts, given each text's marks."""
+    starts, ends, echoes = (column.to_numpy() for column in marks.flatten().flatten())
+    rows = arrays.owners_of(marks.value_lengths().fill_null(0).to_numpy())
+    places, echoes = arrays.ranges(offsets[rows] + starts, ends - starts), np.repeat(echoes, ends - starts)
+    is_repeat = np.zeros(offsets[-1], bool)
+    is_repeat[places[echoes == 0]] = True
+    is_repeat[places[is_repeat[places - echoes]]] = True
+    return np.flatnonzero(is_repeat)

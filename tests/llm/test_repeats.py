@@ -13,6 +13,7 @@ from tapehouse.llm.arrays import flat_bytes
 from tapehouse.llm.repeats import remove_repeats, repeated_passage_removal
 from tapehouse.llm.run_index import RunLengthIndex
 from tests.llm.corpus import counted, edited, folder_of, frame, prose, sample_rows, with_odd_rows
+from tests.plans import measured_work
 
 
 def brute_force(rows, window):
@@ -69,6 +70,13 @@ def test_odd_rows_and_boundaries(spark):
     assert removed(spark, rows) == Counter(brute_force(rows, 50))
 
 
+def test_a_text_that_repeats_itself_sends_each_fragment_once(spark, tmp_path):
+    rows = [(1, "la " * 50_000), (2, f"{prose(1, 20)} {'la ' * 30}" * 100)]
+    with measured_work(spark, tmp_path) as work:
+        assert removed(spark, rows, crowded_from=100) == Counter(brute_force(rows, 50))
+    assert work.rows_shuffled < 10_000
+
+
 @pytest.mark.parametrize(("window", "crowded_from"), [(16, 4096), (16, 3), (35, 2)])
 def test_random_texts_across_tiny_shards(spark, tiny_batches, window, crowded_from):
     chance = random.Random(window)
