@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 MEGABYTE = 1 << 20
 
@@ -47,6 +48,12 @@ def strings(values: pa.Array) -> list[str]:
     return [value.decode(errors="replace") for value in encoded]
 
 
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string or binary."""
+    encoded = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 

@@ -17,10 +17,9 @@ MIN_WINDOW = 16
 
 
 class Fragments(NamedTuple):
-    """For each fragment: its text's row, its number and start in that text, its length and its anchor."""
+    """For each fragment: its text's row, its start in that text, its length and its anchor."""
 
     rows: np.ndarray
-    numbers: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     anchors: np.ndarray
@@ -41,14 +40,14 @@ def fragments_of(data: np.ndarray, offsets: np.ndarray, window: int) -> Fragment
 
     rows, starts = np.repeat(rows, shares), np.repeat(cuts[:-1], shares) + window * ranges(0, shares)
     n_windows = np.minimum(np.repeat(cuts[1:], shares) - starts, window)
-    numbers = ranges(0, np.bincount(rows))
-    return Fragments(rows, numbers, starts - offsets[rows], n_windows + window - 1, mixed(anchors[starts]))
+    return Fragments(rows, starts - offsets[rows], n_windows + window - 1, mixed(anchors[starts]))
 
 
-def fragment_bytes(data: np.ndarray, offsets: np.ndarray, fragments: Fragments) -> pa.Array:
-    width = fragments.lengths.max(initial=1)
-    table = sliding_window_view(np.pad(data, (0, width)), width)[offsets[fragments.rows] + fragments.starts]
-    return byte_slices(table[np.arange(width) < fragments.lengths[:, None]], offsets_of(fragments.lengths))
+def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Short stretches of `data`, which may overlap, as binary values."""
+    width = lengths.max(initial=1)
+    table = sliding_window_view(np.pad(data, (0, width)), width)[starts]
+    return byte_slices(table[np.arange(width) < lengths[:, None]], offsets_of(lengths)).cast(pa.binary())
 
 
 def _window_anchors(data: np.ndarray, window: int) -> np.ndarray:

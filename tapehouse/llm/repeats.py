@@ -13,36 +13,18 @@ their SHA-256, are indexed only once. Copies of a fragment that meet in one task
 and the fragments of a crowded anchor are dealt out window by window, so no common line overloads a shard.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tapehouse.llm import arrays
-from tapehouse.llm.arrays import MEGABYTE
-from tapehouse.llm.fragments import MIN_WINDOW, Fragments, fragment_bytes, fragments_of
-from tapehouse.llm.run_index import RunLengthIndex
+from tapehouse.llm.fragments import MIN_WINDOW
+from tapehouse.llm.repeat_steps import FRAGMENT, MARK, TEXT_KEY, TEXT_PER_BUCKET, RepeatSteps
 from tapehouse.llm.tables import materialised, read_table, text_or_empty
 from tapehouse.operators.keys import broadcast_if_few, salted_lookup
 from tapehouse.runtime import ship_library
 
 WINDOW = 50
 
-_TEXT_PER_BUCKET = 8 * MEGABYTE
-_PIECE_BYTES = MEGABYTE // 4
-_SHARD_BYTES = 8 * MEGABYTE
-
-_TEXT = ["doc_id", "text_hash"]
-_SIGHTING = np.dtype([("tag", "<u4"), ("number", "<i4"), ("copies", "<i4"), ("doc_id", "<i8")])
-_CENSUS = pa.schema({"doc_id": pa.int64(), "number": pa.int32(), "crowded_anchor": pa.int64()})
-# A mark covers the windows that begin from `start` up to `end`. With an `echo` of 0 they are repeats. Otherwise
-# they equal the windows that many bytes earlier in the same text, and share their fate.
-_MARK = pa.schema(dict.fromkeys(["doc_id", "text_hash", "start", "end", "echo"], pa.int64()))
-_FRAGMENT = pa.schema([*_MARK, pa.field("anchor", pa.int64()), pa.field("bytes", pa.binary())])
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
@@ -62,15 +44,15 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, crowded_from: int = 40
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     comparable = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= window))
     copies, n_windows = _exact_copies(comparable, window)
-    steps = _Steps(window, crowded_from, n_buckets=1 + n_windows // _TEXT_PER_BUCKET)
+    steps = RepeatSteps(window, crowded_from, n_buckets=1 + n_windows // TEXT_PER_BUCKET)
 
-    originals = comparable.join(broadcast_if_few(copies, copies.count()), _TEXT, "left_anti")
+    originals = comparable.join(broadcast_if_few(copies, copies.count()), TEXT_KEY, "left_anti")
     shards = _fragments(comparable, _census(originals, steps), steps).repartition("anchor")
-    marks = shards.sortWithinPartitions("anchor", "doc_id").mapInArrow(steps.mark_matches, from_arrow_schema(_MARK))
+    marks = shards.sortWithinPartitions("anchor", "doc_id").mapInArrow(steps.mark_matches, from_arrow_schema(MARK))
 
-    all_marks = materialised(marks, "marks").unionByName(copies).repartition(*_TEXT)
-    by_text = all_marks.groupBy(*_TEXT).agg(F.collect_list(F.struct("start", "end", "echo")).alias("marks"))
-    return texts.join(by_text, _TEXT, "left").mapInArrow(steps.cut_out, _RESULT)
+    all_marks = materialised(marks, "marks").unionByName(copies).repartition(*TEXT_KEY)
+    by_text = all_marks.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("start", "end", "echo")).alias("marks"))
+    return texts.join(by_text, TEXT_KEY, "left").mapInArrow(steps.cut_out, _RESULT)
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,192 +71,27 @@ def _exact_copies(texts: DataFrame, window: int) -> tuple[DataFrame, int]:
     zero = F.lit(0).cast("long")
     extent = [zero.alias("start"), (zero + F.length("text") - window + 1).alias("end"), zero.alias("echo")]
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    wholes = materialised(texts.select(*_TEXT, *extent, digest), "digests")
+    wholes = materialised(texts.select(*TEXT_KEY, *extent, digest), "digests")
     firsts = wholes.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = salted_lookup(wholes, firsts, "digest", "doc_id").where(F.col("doc_id") > F.col("first"))
-    return materialised(copies.select(*_MARK.names), "copies"), wholes.agg(F.sum("end")).first()[0] or 0
+    return materialised(copies.select(*MARK.names), "copies"), wholes.agg(F.sum("end")).first()[0] or 0
 
 
 def _in_order(texts: DataFrame) -> DataFrame:
     """What a task folds depends on its rows' order, and a task that is run again must send the same as before."""
-    return texts.sortWithinPartitions(*_TEXT)
+    return texts.sortWithinPartitions(*TEXT_KEY)
 
 
-def _census(texts: DataFrame, steps: "_Steps") -> DataFrame:
-    """Rows of two kinds: the `doc_id` and `number` of a fragment whose anchor recurs, or a `crowded_anchor`."""
+def _census(texts: DataFrame, steps: RepeatSteps) -> DataFrame:
+    """The `tag` of each recurring anchor with each `doc_id` that has it, and of each crowded one with a null."""
     buckets = _in_order(texts).mapInArrow(steps.sight_anchors, "bucket long, sightings binary").groupBy("bucket")
-    counted = buckets.applyInArrow(lambda bucket: steps.count_anchors(bucket), from_arrow_schema(_CENSUS))
-    return materialised(counted, "anchors")
-
-
-def _fragments(texts: DataFrame, census: DataFrame, steps: "_Steps") -> DataFrame:
-    """The fragments whose anchor recurs. Under a crowded anchor, each window is a fragment with its own."""
-    wanted = census.where(F.col("doc_id").isNotNull()).repartition("doc_id").groupBy("doc_id")
-    listed = texts.repartition("doc_id").join(wanted.agg(F.collect_list("number").alias("numbers")), "doc_id")
-    whole = _in_order(listed).mapInArrow(steps.cut_fragments, from_arrow_schema(_FRAGMENT))
-
-    crowded = census.select(F.col("crowded_anchor").alias("anchor"), F.lit(True).alias("is_crowded")).dropna()
-    shifts = F.when(F.col("is_crowded"), F.sequence(F.lit(0), F.length("bytes") - steps.window))
-    flagged = whole.join(broadcast_if_few(crowded, crowded.count()), "anchor", "left")
-    shift = F.col("shift")
-    one_window = F.substring("bytes", shift + 1, steps.window)
-    return flagged.withColumn("shift", F.explode_outer(shifts)).select(
-        *_TEXT,
-        F.coalesce(F.col("start") + shift, "start").alias("start"),
-        F.coalesce(F.col("start") + shift + 1, "end").alias("end"),
-        "echo",
-        F.when(shift.isNull(), F.col("anchor")).otherwise(F.xxhash64(one_window)).alias("anchor"),
-        F.coalesce(one_window, "bytes").alias("bytes"),
-    )
-
-
-@dataclass(frozen=True)
-class _Steps:
-    """What the tasks do. An anchor is shortened to its census bucket and a tag of 32 bits."""
-
-    window: int
-    crowded_from: int
-    n_buckets: int
-
-    def sight_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each anchor's bucket one sighting per group of texts, with the number of its `copies` there.
-
-        Anchors that two texts of the group have are known to recur. They also go to a negative bucket of the
-        group's own, which lists them all.
-        """
-        for texts in arrays.pieces(batches, "text", _TEXT_PER_BUCKET):
-            parts = [self._sightings(piece) for piece in arrays.pieces([texts], "text", _PIECE_BYTES)]
-            anchors, sightings = (np.concatenate(column) for column in zip(*parts))
-            order = np.argsort(anchors)
-            firsts, n_texts = arrays.runs(anchors[order])
-            local, sent = sightings[np.sort(order[np.repeat(n_texts > 1, n_texts)])], order[firsts]
-            sightings["copies"][sent] = np.add.reduceat(sightings["copies"][order], firsts)
-
-            sent = sent[np.argsort((anchors[sent] >> 32) * len(anchors) + sent)]
-            starts, sizes = arrays.runs(anchors[sent] >> 32)
-            buckets = np.append(anchors[sent[starts]] >> 32, -1 - texts["doc_id"][0].as_py() % 2**62)
-            offsets = arrays.offsets_of(np.append(sizes, len(local))) * _SIGHTING.itemsize
-            packed = arrays.byte_slices(np.concatenate([sightings[sent], local]).view(np.uint8), offsets)
-            yield pa.record_batch({"bucket": buckets, "sightings": packed.cast(pa.binary())})
-
-    def count_anchors(self, bucket: pa.Table) -> pa.Table:
-        """The sightings of one bucket whose anchor recurs, and its crowded anchors."""
-        sightings = arrays.flat_bytes(bucket["sightings"].combine_chunks())[0].view(_SIGHTING)
-        tags, which, n_sightings = np.unique(sightings["tag"], return_inverse=True, return_counts=True)
-        recurring, number = sightings[n_sightings[which] > 1], bucket["bucket"][0].as_py()
-        is_crowded = (np.bincount(which, sightings["copies"]) >= self.crowded_from) & (number >= 0)
-        crowded = (max(number, 0) << 32) | tags[is_crowded].astype(np.int64)
-        found = [{name: recurring[name].copy() for name in ("doc_id", "number")}, {"crowded_anchor": crowded}]
-        return pa.concat_tables(map(pa.table, found), promote_options="default")
-
-    def cut_fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut out the listed fragments. A later copy of one travels without bytes, as a mark or as an echo."""
-        for texts in arrays.pieces(batches, "text", _TEXT_PER_BUCKET):
-            found = pa.concat_batches([self._listed(piece) for piece in arrays.pieces([texts], "text", _PIECE_BYTES)])
-            ids, hashes, starts, ends, _ = (found[name].to_numpy() for name in _MARK.names)
-            distinct, firsts = _distinct_fragments(found)
-            first = firsts[distinct.indices.to_numpy()]
-            echoes = np.where((ids == ids[first]) & (hashes == hashes[first]), starts - starts[first], 0)
-            is_copy = (ids > ids[first]) | (echoes > 0)
-            marks = _merged(pa.record_batch([ids, hashes, starts, ends, echoes], _MARK).filter(is_copy))
-            anywhere = marks["text_hash"].to_numpy() ^ marks["doc_id"].to_numpy()
-            yield found.filter(~is_copy)
-            yield pa.record_batch([*marks.columns, anywhere, pa.nulls(len(marks), pa.binary())], _FRAGMENT)
-
-    def mark_matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Index fragments, sorted by anchor and id, a shard at a time.
-
-        An anchor may continue in the next shard, so the first copy of each of its fragments is carried over.
-        """
-        carried = []
-        for piece in arrays.pieces(batches, "bytes", _SHARD_BYTES):
-            yield piece.filter(piece["bytes"].is_null()).select(_MARK.names)
-            shard = pa.concat_batches([*carried, piece.filter(piece["bytes"].is_valid())])
-            if len(shard):
-                yield self._marks_in(shard)
-                last = shard.filter(shard["anchor"].to_numpy() == shard["anchor"][-1].as_py())
-                carried = [last.take(_distinct_fragments(last)[1])]
-
-    def cut_out(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in arrays.pieces(batches, "text", MEGABYTE):
-            data, offsets = arrays.flat_bytes(texts["text"])
-            repeats = _marked_windows(texts["marks"], offsets)
-            rows = arrays.owners_of(np.diff(np.searchsorted(repeats, offsets)))
-            is_first = arrays.changes(rows) | (np.diff(repeats, prepend=0) > self.window)
-            rows, starts, ends = rows[is_first], repeats[is_first], repeats[np.roll(is_first, -1)] + self.window
-
-            kept = np.delete(data, arrays.ranges(starts, ends - starts))
-            kept_offsets = offsets - arrays.offsets_of(np.bincount(rows, ends - starts, len(texts)))
-            removed = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], ["start", "end"])
-            yield pa.record_batch(
-                {
-                    "doc_id": texts["doc_id"],
-                    "n_bytes": np.diff(offsets),
-                    "removed": arrays.as_lists(removed, np.bincount(rows, minlength=len(texts))),
-                    "kept": arrays.byte_slices(kept, kept_offsets).cast(pa.binary()),
-                }
-            )
-
-    def _cut(self, data: np.ndarray, offsets: np.ndarray) -> Fragments:
-        found = fragments_of(data, offsets, self.window)
-        return found._replace(anchors=(found.anchors % (self.n_buckets << 32)).astype(np.int64))
-
-    def _sightings(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct anchors of each text, each with the number of one of its fragments."""
-        found = self._cut(*arrays.flat_bytes(texts["text"]))
-        order = np.lexsort((found.anchors, found.rows))
-        firsts, copies = arrays.runs(found.anchors[order], found.rows[order])
-        found, sightings = found.take(order[firsts]), np.empty(len(firsts), _SIGHTING)
-        sightings["tag"], sightings["number"], sightings["copies"] = found.anchors, found.numbers, copies
-        sightings["doc_id"] = texts["doc_id"].to_numpy()[found.rows]
-        return found.anchors, sightings
-
-    def _listed(self, texts: pa.RecordBatch) -> pa.RecordBatch:
-        """The fragments with the listed `numbers`, and all others with their anchors."""
-        data, offsets = arrays.flat_bytes(texts["text"])
-        numbers, counts = arrays.flat_lists(texts["numbers"])
-        found = self._cut(data, offsets)
-        is_listed = np.isin((found.rows << 32) | found.numbers, (arrays.owners_of(counts) << 32) | numbers)
-        found = found.take(np.isin(found.anchors, found.anchors[is_listed]))
-        extent = [found.starts, found.starts + found.lengths - self.window + 1, np.zeros_like(found.starts)]
-        content = fragment_bytes(data, offsets, found).cast(pa.binary())
-        owners = texts.select(_TEXT).take(found.rows).columns
-        return pa.record_batch([*owners, *extent, found.anchors, content], _FRAGMENT)
-
-    def _marks_in(self, shard: pa.RecordBatch) -> pa.RecordBatch:
-        """Long matches chain all occurrences of a window together. Mark those after the chain's smallest id."""
-        distinct = shard["bytes"].dictionary_encode()
-        index = RunLengthIndex(*arrays.flat_bytes(distinct.dictionary))
-        pointers, lengths = index.matching_statistics(self.window)
-        chain_at = arrays.roots_of(np.where(lengths >= self.window, pointers, np.arange(len(pointers))))
-
-        ids, hashes, starts, ends, echoes = (shard[name].to_numpy() for name in _MARK.names)
-        rows, shifts = arrays.owners_of(ends - starts), arrays.ranges(0, ends - starts)
-        chains = chain_at[index.starts[distinct.indices.to_numpy()][rows] + shifts]
-        is_repeat = arrays.least_by(chains, ids[rows], len(chain_at))[chains] < ids[rows]
-        rows, repeats = rows[is_repeat], (starts[rows] + shifts)[is_repeat]
-        return _merged(pa.record_batch([ids[rows], hashes[rows], repeats, repeats + 1, echoes[rows]], _MARK))
-
-
-def _distinct_fragments(fragments: pa.RecordBatch) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The fragments' bytes as a dictionary, and the first row that has each of its entries."""
-    distinct = fragments["bytes"].dictionary_encode()
-    return distinct, arrays.least_by(distinct.indices.to_numpy(), np.arange(len(distinct)), len(distinct.dictionary))
-
-
-def _merged(marks: pa.RecordBatch) -> pa.RecordBatch:
-    """Join each mark to the one before it, if it continues that one."""
-    ids, hashes, starts, ends, echoes = (marks[name].to_numpy() for name in _MARK.names)
-    is_first = arrays.changes(ids, hashes, echoes) | (starts != np.roll(ends, 1))
-    return marks.filter(is_first).set_column(_MARK.get_field_index("end"), "end", pa.array(ends[np.roll(is_first, -1)]))
+    return materialised(buckets.applyInArrow(lambda rows: steps.count_anchors(rows), "doc_id long, tag int"), "anchors")
 
 
-def _marked_windows(marks: pa.ListArray, offsets: np.ndarray) -> np.ndarray:
-    """Where the repeats begin in consecutive texts, given each text's marks."""
-    starts, ends, echoes = (column.to_numpy() for column in marks.flatten().flatten())
-    rows = arrays.owners_of(marks.value_lengths().fill_null(0).to_numpy())
-    places, echoes = arrays.ranges(offsets[rows] + starts, ends - starts), np.repeat(echoes, ends - starts)
-    is_repeat = np.zeros(offsets[-1], bool)
-    is_repeat[places[echoes == 0]] = True
-    is_repeat[places[is_repeat[places - echoes]]] = True
-    return np.flatnonzero(is_repeat)
+def _fragments(texts: DataFrame, census: DataFrame, steps: RepeatSteps) -> DataFrame:
+    """Tell each text which of its anchors recur and which are crowded, and cut out their fragments."""
+    crowded = census.where(F.isnull("doc_id")).select("tag", F.col("tag").alias("crowded_tag")).distinct()
+    recurring = census.dropna().join(broadcast_if_few(crowded, crowded.count()), "tag", "left").repartition("doc_id")
+    listed = recurring.groupBy("doc_id").agg(*(F.collect_list(name).alias(f"{name}s") for name in crowded.columns))
+    tagged = texts.repartition("doc_id").join(listed, "doc_id")
+    return _in_order(tagged).mapInArrow(steps.cut_fragments, from_arrow_schema(FRAGMENT))

@@ -5,9 +5,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from tapehouse.llm.arrays import mixed, offsets_of, ranges, strings
+from tapehouse.llm.arrays import hashes_of, mixed, offsets_of, ranges, strings
 
 
 class Hashes(NamedTuple):
@@ -24,11 +23,9 @@ def word_hashes(texts: pa.Array, keep_punctuation: bool = True) -> Hashes:
     forms = pc.utf8_lower(words.dictionary)
     if not keep_punctuation:
         forms = pc.replace_substring_regex(forms, r"[^\pL\pM\pN]+", "")
-    encoded = forms.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
     indices = words.indices.to_numpy()
     is_word = (pc.binary_length(forms).to_numpy() > 0)[indices]
-    return Hashes(hashes[indices[is_word]], np.diff(offsets_of(is_word)[split.offsets.to_numpy()]))
+    return Hashes(hashes_of(forms)[indices[is_word]], np.diff(offsets_of(is_word)[split.offsets.to_numpy()]))
 
 
 def gram_hashes(words: Hashes, size: int) -> Hashes:
