@@ -26,7 +26,8 @@ class RunLengthIndex:
     """Byte strings, each followed by a separator, as the runs of their Burrows-Wheeler transform.
 
     The suffix array exists only while the index is built. What stays is three numbers per run: its first
-    row, the row that the LF mapping takes that row to, and one suffix-array sample from a run's end.
+    row, the row that the LF mapping takes that row to, and one suffix-array sample from a run's end. A bit
+    vector of the runs' first rows finds the run of any row in constant time.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
@@ -43,6 +44,8 @@ class RunLengthIndex:
         self._run_targets, self._sample_above = np.empty((2, len(by_symbol)), np.int64)
         self._run_targets[by_symbol] = offsets_of(run_lengths[by_symbol])[:-1]
         self._sample_above[by_symbol] = np.roll(end_samples[by_symbol], 1)
+        self._start_bits = np.packbits(np.pad(changes(transform), (0, -len(transform) % 64))).view(">u8").astype("u8")
+        self._runs_before = offsets_of(np.bitwise_count(self._start_bits))
         self._separator_rows = rows[self.starts + self._lengths]
 
     @property
@@ -63,7 +66,7 @@ class RunLengthIndex:
         length = np.zeros_like(position)
         while (is_open := left > 0).any():
             row, left, position, pointer, length = (part[is_open] for part in (row, left, position, pointer, length))
-            run = np.searchsorted(self._run_starts, row, "right") - 1
+            run = self._run_of(row)
             depth = row - self._run_starts[run]
             row, left, position = self._run_targets[run] + depth, left - 1, position - 1
             pointer, length = pointer - 1, np.minimum(length + 1, limit)
@@ -76,6 +79,10 @@ class RunLengthIndex:
             found.pointers[position], found.lengths[position] = pointer, length
         return found
 
+    def _run_of(self, rows: np.ndarray) -> np.ndarray:
+        words, later_bits = rows >> 6, (63 - (rows & 63)).astype(np.uint64)
+        return self._runs_before[words] + np.bitwise_count(self._start_bits[words] >> later_bits) - 1
+
 
 def _suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in order and the row of each, by prefix doubling that revisits only those still tied."""
