@@ -15,10 +15,11 @@ ROW_BYTES = 512
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with about `size` bytes in `column`. A row is never cut, however long it is."""
+    """Even slices of the batches with at most about `size` bytes in `column`. A row is never cut, however long."""
     for batch in batches:
-        weights = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
-        cuts = np.flatnonzero(changes(offsets_of(weights)[:-1] // size))
+        offsets = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES)
+        n_pieces = -(-offsets[-1] // size)
+        cuts = np.flatnonzero(changes(offsets[:-1] * n_pieces // offsets[-1]))
         for start, stop in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)
 

@@ -20,9 +20,9 @@ from tokenizers import Tokenizer
 
 from tapehouse.llm.arrays import MEGABYTE, as_lists, code_points, offsets_of, pieces, strings
 from tapehouse.llm.pair_index import Merges, PairIndex
-from tapehouse.llm.tables import read_table
+from tapehouse.llm.tables import prepare_tasks, read_table
 from tapehouse.llm.tokenizer_files import TokenizerFile
-from tapehouse.runtime import on_all_cores, ship_library
+from tapehouse.runtime import on_all_cores
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -154,7 +154,7 @@ def _codec(file: TokenizerFile) -> _Codec:
 def _sent_to_tasks(spark: SparkSession, tokenizer: TokenizerFile) -> Broadcast:
     """Raises ValueError, before any job starts, for a tokenizer that this module can't reproduce."""
     _codec(tokenizer)
-    ship_library(spark)
+    prepare_tasks(spark)
     return spark.sparkContext.broadcast(tokenizer)
 
 

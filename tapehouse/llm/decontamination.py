@@ -24,10 +24,10 @@ from pyspark.sql.types import StructType
 
 from tapehouse.llm.arrays import MEGABYTE, ROW_BYTES, offsets_of, pieces
 from tapehouse.llm.bm25 import Bm25Index
-from tapehouse.llm.tables import document_key, materialised, read_table
+from tapehouse.llm.tables import document_key, materialised, prepare_tasks, read_table
 from tapehouse.llm.words import Hashes, gram_hashes, word_hashes
 from tapehouse.operators.keys import broadcast_if_few
-from tapehouse.runtime import on_all_cores, ship_library
+from tapehouse.runtime import on_all_cores
 
 TERM_WORDS = 3
 SHARD_BYTES = 16 * MEGABYTE
@@ -75,7 +75,7 @@ def find_leaks(
     three words matches nothing. A benchmark above `shard_bytes` takes one pass over `docs` per shard.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     items = items.select("item_id", "question", "answer").fillna("", ["question", "answer"]).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + ROW_BYTES)).first()[0] or 1
     n_shards = math.ceil(size / shard_bytes)
@@ -124,7 +124,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _search_partition(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     benchmark = shared.value
-    for piece in pieces(batches, "text", 8 * MEGABYTE):
+    for piece in pieces(batches, "text", 3 * MEGABYTE):
         if found := benchmark.leaks_in(piece["text"]):
             rows, items = zip(*found)
             keys = {"document": piece["document"].take(rows), "item_id": benchmark.ids.take(items)}

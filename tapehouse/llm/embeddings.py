@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import as_lists, flat_lists, owners_of, ranges, runs
 from tapehouse.llm.similarity import BLOCK_ROWS, Copies, groups_of, least_connected, link_within_groups, probes_of
-from tapehouse.llm.tables import materialised, read_table
+from tapehouse.llm.tables import materialised, prepare_tasks, read_table
 from tapehouse.operators.ranking import top
-from tapehouse.runtime import ship_library
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +81,7 @@ def similar_vectors(vectors: DataFrame, descent: Descent = Descent(), block_rows
     does a row with a null id. Embeddings of different lengths never link. Rows with one id are one vector,
     with the embedding whose digest is least. Raises `RecallNotReached` rather than return too few links.
     """
-    ship_library(vectors.sparkSession)
+    prepare_tasks(vectors.sparkSession)
     ids = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>"))
     embedding = F.col("embedding")
     is_usable = F.forall(embedding, lambda x: F.abs(x) < math.inf) & F.exists(embedding, lambda x: x != 0)

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from tapehouse.llm.arrays import MEGABYTE, as_lists, byte_slices, flat_lists, offsets_of, pieces, ranges, runs
 from tapehouse.llm.shingles import minhash_digits, shingle_sets, similarities
 from tapehouse.llm.similarity import BLOCK_ROWS, Copies, groups_of, link_within_groups, probes_of
-from tapehouse.llm.tables import materialised, read_table
+from tapehouse.llm.tables import materialised, prepare_tasks, read_table
 from tapehouse.llm.words import Hashes
 from tapehouse.operators.keys import broadcast_if_few
-from tapehouse.runtime import on_all_cores, ship_library
+from tapehouse.runtime import on_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +93,7 @@ def similar_documents(docs: DataFrame, forest: Forest = Forest(), block_rows: in
     with fewer words than a shingle is one shingle. A text that is null or has no words links with nothing, and
     so does a row with a null id. Rows with one id are one document, with the text whose digest is least.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     ids = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     texts = on_all_cores(ids).withColumn("digest", F.unhex(F.sha2("text", 256)))
     copies = Copies.fold(texts.mapInArrow(partial(_sign, forest), "id long, digest binary, bytes int, labels binary"))

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import MEGABYTE, as_lists, changes, code_points, pieces, strings, text_pieces
-from tapehouse.llm.tables import read_table
-from tapehouse.runtime import on_all_cores, ship_library
+from tapehouse.llm.tables import prepare_tasks, read_table
+from tapehouse.runtime import on_all_cores
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
@@ -50,7 +50,7 @@ class _TrigramCounts(NamedTuple):
 
 def learn_profiles(docs: DataFrame) -> LanguageProfiles:
     """Learn from all rows that have a `text` and a `lang`. A repeated row counts each time."""
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     labelled = on_all_cores(docs.select("lang", "text").dropna())
     counts = labelled.mapInArrow(_count_by_language, "lang string, trigram long, n long")
     totals = counts.groupBy("lang", "trigram").agg(F.sum("n").alias("n"))
@@ -71,7 +71,7 @@ def language_of(text: Column | str, profiles: LanguageProfiles) -> Column:
     that sorts first. A text that is null or has no letter is 'und' with score 0, and so is every text if no
     language was learned.
     """
-    ship_library(SparkSession.active())
+    prepare_tasks(SparkSession.active())
 
     @F.arrow_udf(_GUESS)
     def guess_language(texts: pa.Array) -> pa.Array:

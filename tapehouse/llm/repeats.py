@@ -19,9 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tapehouse.llm.fragments import MIN_WINDOW
 from tapehouse.llm.repeat_steps import FRAGMENT, MARK, TEXT_KEY, TEXT_PER_BUCKET, RepeatSteps
-from tapehouse.llm.tables import materialised, read_table, text_or_empty
+from tapehouse.llm.tables import materialised, prepare_tasks, read_table, text_or_empty
 from tapehouse.operators.keys import broadcast_if_few, salted_lookup
-from tapehouse.runtime import ship_library
 
 WINDOW = 50
 
@@ -39,7 +38,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, crowded_from: int = 40
     """
     if window < MIN_WINDOW:
         raise ValueError(f"The window must have at least {MIN_WINDOW} bytes")
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     text = text_or_empty().cast("binary")
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     comparable = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= window))

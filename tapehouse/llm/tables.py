@@ -6,9 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapehouse.runtime import scratch_folder
+from tapehouse.runtime import scratch_folder, ship_library
 
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +29,17 @@ def materialised(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Send the package to the executors, and hand rows to Python in small batches unless the session says otherwise.
+
+    A batch is held several times outside the executor's heap, which at Spark's default size costs texts
+    hundreds of megabytes per task.
+    """
+    ship_library(spark)
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(10 * 2**20))
+
+
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import MEGABYTE, offsets_of, pieces, strings, text_pieces
-from tapehouse.llm.tables import materialised, read_table, text_or_empty
+from tapehouse.llm.tables import materialised, prepare_tasks, read_table, text_or_empty
 from tapehouse.llm.tokenizer_files import TokenizerFile
 from tapehouse.operators.keys import broadcast_if_few, salted_lookup
-from tapehouse.runtime import scratch_folder, ship_library
+from tapehouse.runtime import scratch_folder
 from tapehouse.sources.filesystem import FileSystem
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -70,7 +70,7 @@ class TokenCountCache:
     def _add(self, docs: DataFrame, misses: DataFrame) -> None:
         if (count := misses.count()) == 0:
             return
-        ship_library(self.spark)
+        prepare_tasks(self.spark)
         shared = self.spark.sparkContext.broadcast(self.tokenizer)
 
         def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
