@@ -38,8 +38,9 @@ _BYTE_OF_POINT = {byte: byte for byte in _VISIBLE_BYTES} | dict(enumerate(_HIDDE
 def encode(docs: DataFrame, tokenizer: TokenizerFile, with_decoded: bool = False) -> DataFrame:
     """`doc_id` and the `token_ids` of each row's whole `text`, without special tokens at its ends.
 
-    A null or empty text has no tokens, and a special token's string inside a text becomes that token. Every
-    row gets a row, whatever its id. `with_decoded` adds what `decode` would return, in the same pass.
+    A null or empty text has no tokens, and a special token's string inside a text becomes that token. Every row
+    gets a row, whatever its id. `with_decoded` adds what `decode` would return, in the same pass. Other columns are
+    ignored, and an empty table gives no rows.
     """
     shared = _sent_to_tasks(docs.sparkSession, tokenizer)
 

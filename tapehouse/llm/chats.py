@@ -36,14 +36,15 @@ def format_chats(
 ) -> DataFrame:
     """Render the maximal conversations of rows (`conv_id`, `turn`, `role`, `text`).
 
-    A conversation goes if its roles and texts, in order, begin a longer one. Of equal conversations the
-    smallest id stays, and `n_copies` counts them. Returns `conv_id`, `part`, `n_turns`, `n_copies`, `text` and
-    `trained_spans`, the code-point ranges of the trained role's texts, ends excluded.
-
-    Turn numbers from `turns_per_part` on continue in further rows, so no conversation has to fit in one
-    task; the texts of its parts, in order, make the whole. A repeated row counts once. Different rows with
-    one turn number are ordered by their digest, and a null turn ends part 0. A null role is 'unknown' and a
-    null text is empty. A row without `conv_id` belongs to no conversation and is left out.
+    A conversation goes if its roles and texts, in order, begin a longer one. Of equal conversations the smallest id
+    stays, and `n_copies` counts them. Returns `conv_id`, `part`, `n_turns`, `n_copies`, `text` and `trained_spans`,
+    the code-point ranges of the trained role's texts, ends excluded.
+
+    Turn numbers from `turns_per_part` on continue in further rows, so no conversation has to fit in one task; the
+    texts of its parts, in order, make the whole. A repeated row counts once. Different rows with one turn number
+    are ordered by their digest, and a null turn ends part 0. A null role is 'unknown' and a null text is empty. A
+    row without `conv_id` belongs to no conversation and is left out. Other columns are ignored, and an empty table
+    gives no rows.
     """
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), text_or_empty()
     rows = turns.where(F.col("conv_id").isNotNull()).select(

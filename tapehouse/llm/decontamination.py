@@ -69,10 +69,11 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each row of `docs` and each of the `items` (`item_id`, `question`, `answer`) that it holds.
 
-    Returns the `document` key, `item_id` and, for the best occurrence: the words shared, their longest run,
-    the shares of the question and the answer, the word at which it starts, and the BM25 score. Null texts,
-    questions and answers are empty, ids may be null, and repeated items count once. An item of fewer than
-    three words matches nothing. A benchmark above `shard_bytes` takes one pass over `docs` per shard.
+    Returns the `document` key, `item_id` and, for the best occurrence: the words shared, their longest run, the
+    shares of the question and the answer, the word at which it starts, and the BM25 score. Null texts, questions
+    and answers are empty, ids may be null, and repeated items count once. An item of fewer than three words matches
+    nothing. A benchmark above `shard_bytes` takes one pass over `docs` per shard. Other columns are ignored, and an
+    empty table gives no rows.
     """
     spark = docs.sparkSession
     prepare_tasks(spark)

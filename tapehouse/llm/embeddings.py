@@ -1,12 +1,12 @@
 """Near-duplicate embeddings by NN-descent.
 
 See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity Measures"
-(2011). Every vector has a short list of its best neighbours so far. Each round seeds the lists from fresh
+(2011). Every vector has a short list of its best neighbours so far. Each iteration seeds the lists from fresh
 random-projection trees and then lets the neighbours of every vector meet, since a neighbour's neighbour is
 likely a neighbour. Edges at the threshold are kept as links.
 
 A list that holds nothing but links is saturated and may hide more, so it is doubled. In the end every list is
-enlarged to all that its links reach, by an exact comparison in tiles. The rounds stop when they link hardly
+enlarged to all that its links reach, by an exact comparison in tiles. The iterations stop when they link hardly
 any new vectors and an audit against brute force confirms the recall.
 """
 
@@ -35,14 +35,14 @@ _ROWS_PER_PRODUCT = 128
 
 
 class RecallNotReached(RuntimeError):
-    """The audit still missed too many links after the last round."""
+    """The audit still missed too many links after the last iteration."""
 
 
 @dataclass(frozen=True)
 class Descent:
     """The cosine that links two vectors, and how hard the search tries.
 
-    Lists start with `n_neighbours` entries and double up to `max_neighbours`. A round that leaves the number
+    Lists start with `n_neighbours` entries and double up to `max_neighbours`. An iteration that leaves the number
     of linked vectors within `settled_share` of what it was is audited: `n_probes` vectors, chosen by digest,
     are compared with all others, and must on average have found `target_recall` of their links.
     """
@@ -50,12 +50,12 @@ class Descent:
     threshold: float = 0.95
     n_neighbours: int = 6
     max_neighbours: int = 24
-    trees_per_round: int = 8
+    trees_per_iteration: int = 8
     leaf_size: int = 1024
     settled_share: float = 0.01
     target_recall: float = 0.99
     n_probes: int = 1024
-    max_rounds: int = 20
+    max_iterations: int = 20
 
     def links(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         return _cosines(left, right) >= self.threshold
@@ -76,10 +76,11 @@ class Descent:
 def similar_vectors(vectors: DataFrame, descent: Descent = Descent(), block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each row: `vec_id`, `n_links` to other vectors, and `component_id`, the least id that links reach.
 
-    Two rows are linked if the cosine of their `embedding`, in double precision, is at least the threshold.
-    An embedding that is null, empty or zero, or holds a null or non-finite value, links with nothing, and so
-    does a row with a null id. Embeddings of different lengths never link. Rows with one id are one vector,
-    with the embedding whose digest is least. Raises `RecallNotReached` rather than return too few links.
+    Two rows are linked if the cosine of their `embedding`, in double precision, is at least the threshold. An
+    embedding that is null, empty or zero, or holds a null or non-finite value, links with nothing, and so does a
+    row with a null id. Embeddings of different lengths never link. Rows with one id are one vector, with the
+    embedding whose digest is least. Raises `RecallNotReached` rather than return too few links. Other columns are
+    ignored, and an empty table gives no rows.
     """
     prepare_tasks(vectors.sparkSession)
     ids = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>"))
@@ -140,8 +141,8 @@ def _descend(nodes: DataFrame, descent: Descent) -> DataFrame:
     """The `node` and `group` of every vector that has a link."""
     lists = nodes.limit(0).selectExpr("node", "node AS neighbour", "0D AS cosine", "true AS is_new")
     links, n_linked = lists.select("node", "neighbour"), 0
-    for round_number in range(1, descent.max_rounds + 1):
-        seeds = materialised(_tree_neighbours(nodes, descent, round_number), "seeds")
+    for iteration in range(1, descent.max_iterations + 1):
+        seeds = materialised(_tree_neighbours(nodes, descent, iteration), "seeds")
         seeded = materialised(refined_lists(lists, seeds.where(~F.col("is_spanning")), descent), "neighbours")
         offers = neighbours_of_neighbours(nodes, seeded, descent)
         lists = materialised(refined_lists(seeded.withColumn("is_new", F.lit(False)), offers, descent), "neighbours")
@@ -149,13 +150,13 @@ def _descend(nodes: DataFrame, descent: Descent) -> DataFrame:
         for found in (seeds.where("is_spanning"), lists.where(F.col("cosine") >= descent.threshold)):
             links = links.unionByName(found.select("node", "neighbour"))
         before, n_linked = n_linked, links.select(F.explode(F.array("node", "neighbour"))).distinct().count()
-        if n_linked <= before * (1 + descent.settled_share) or round_number == descent.max_rounds:
+        if n_linked <= before * (1 + descent.settled_share) or iteration == descent.max_iterations:
             groups = groups_of(links)
             recall = _audited_recall(nodes, groups, descent)
-            log.info("Round %d: %d linked vectors, audited recall %.4f", round_number, n_linked, recall)
+            log.info("Iteration %d: %d linked vectors, audited recall %.4f", iteration, n_linked, recall)
             if recall >= descent.target_recall:
                 return groups
-    raise RecallNotReached(f"The recall is below {descent.target_recall} after {descent.max_rounds} rounds")
+    raise RecallNotReached(f"The recall is below {descent.target_recall} after {descent.max_iterations} iterations")
 
 
 def _tree_neighbours(nodes: DataFrame, descent: Descent, seed: int) -> DataFrame:
@@ -195,7 +196,7 @@ def _to_unit_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _with_paths(descent: Descent, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    n_trees = descent.trees_per_round
+    n_trees = descent.trees_per_iteration
     for batch in batches:
         paths = np.zeros((len(batch), n_trees), np.int64)
         for length, (rows, matrix) in _by_length(batch["payload"]).items():

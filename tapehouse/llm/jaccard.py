@@ -88,10 +88,11 @@ class Forest:
 def similar_documents(docs: DataFrame, forest: Forest = Forest(), block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each row: `doc_id`, `n_links` to other documents, and `class_id`, the least id that links reach.
 
-    Two documents are linked if the shingle sets of their whole `text` reach the threshold; a tie with it
-    counts. Words are lower-cased and split at white space, and shingles are compared by 64-bit hashes. A text
-    with fewer words than a shingle is one shingle. A text that is null or has no words links with nothing, and
-    so does a row with a null id. Rows with one id are one document, with the text whose digest is least.
+    Two documents are linked if the shingle sets of their whole `text` reach the threshold; a tie with it counts.
+    Words are lower-cased and split at white space, and shingles are compared by 64-bit hashes. A text with fewer
+    words than a shingle is one shingle. A text that is null or has no words links with nothing, and so does a row
+    with a null id. Rows with one id are one document, with the text whose digest is least. Other columns are
+    ignored, and an empty table gives no rows.
     """
     prepare_tasks(docs.sparkSession)
     ids = docs.select(F.col("doc_id").cast("long").alias("id"), "text")

@@ -94,7 +94,10 @@ def keep_known_languages(
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, learned from three quarters of them. A null id is never held out."""
+    """The language of every document, learned from three quarters of them. A null id is never held out.
+
+    A repeated row gets a row each time. Other columns are ignored, and an empty table gives no rows.
+    """
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     guess = language_of("text", learn_profiles(docs.where(~held_out)))

@@ -34,9 +34,9 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row: `doc_id`, `n_words`, and the `names` and `notices` in its whole `text`, in order.
 
-    A name is (start, label) and must match word for word. A notice is (start, end, label, score), as
-    `find_notices` gives it. Places count words from 0. A null text has no words. Every row gets a row,
-    whatever its id.
+    A name is (start, label) and must match word for word. A notice is (start, end, label, score), as `find_notices`
+    gives it. Places count words from 0. A null text has no words. Every row gets a row, whatever its id. Other
+    columns are ignored, and an empty table gives no rows.
     """
     found = find_notices(docs, notices, min_score, max_drift)
     by_document = found.groupBy("document").agg(

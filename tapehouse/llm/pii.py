@@ -4,7 +4,7 @@ See Agichtein and Gravano, "Snowball" (2000). Rules find the seeds: e-mail and I
 numbers, and assigned secrets. The words around all mentions form a graph of patterns and instances. A
 pattern's confidence comes from the instances that it surrounds, and a confident pattern passes its kind on to
 those not yet known, such as a phone number without its country code. These support further patterns in the
-next round. An instance found once is reported wherever it stands.
+next iteration. An instance found once is reported wherever it stands.
 
 The graph is built from the whole corpus, but holds only mentions, so it is far smaller than the texts.
 """
@@ -33,15 +33,16 @@ class Bootstrap:
     min_confidence: float = 0.8
     unknown_weight: float = 0.25
     prior: float = 2.0
-    max_rounds: int = 5
+    max_iterations: int = 5
 
 
 def find_pii(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """`doc_id` and the `spans` of personal data in each row's whole `text`, by start.
 
     A span is (start, end, kind, by_rule, confidence), in code points with the end excluded. Spans of different
-    kinds may overlap. `seeds` (`value`, `kind`) adds identifiers that you know, of any kind. A null or empty
-    text has no spans. Every row gets a row, whatever its id, and repeats lend a pattern no more support.
+    kinds may overlap. `seeds` (`value`, `kind`) adds identifiers that you know, of any kind. A null or empty text
+    has no spans. Every row gets a row, whatever its id, and repeats lend a pattern no more support. Other columns
+    are ignored, and an empty table gives no rows.
     """
     shown = ("start", "end", "kind", "by_rule", "confidence")
     spans = F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in shown)))
@@ -71,7 +72,7 @@ def learn_identifiers(
     seeded = labelled.dropna().groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence"))
     known = materialised(seeded, "identifiers")
     edges = materialised(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct(), "patterns")
-    for _ in range(bootstrap.max_rounds):
+    for _ in range(bootstrap.max_iterations):
         graph = salted_lookup(edges, known, "value", "pattern")
         unknown = graph.where(F.col("kind").isNull()).select("pattern", "value")
         vouched = salted_lookup(unknown, trusted_patterns(graph, bootstrap), "pattern", "value").dropna()

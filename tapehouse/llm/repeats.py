@@ -31,10 +31,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, crowded_from: int = 40
     """Remove each byte of `text` inside `window` bytes that also stand in a document with a smaller `doc_id`.
 
     Returns for each row `doc_id`, `n_bytes`, the maximal `removed` byte ranges (ends excluded) and the bytes
-    `kept`, which may end inside a character. Windows never cross documents and are judged on the input. A null
-    text is empty. Rows with one id remove nothing from each other, and a row with a null id neither loses
-    bytes nor removes any. `crowded_from` is the number of fragments from which an anchor's are split up; it
-    doesn't change the result.
+    `kept`, which may end inside a character. Windows never cross documents and are judged on the input. A null text
+    is empty. Rows with one id remove nothing from each other, and a row with a null id neither loses bytes nor
+    removes any. `crowded_from` is the number of fragments from which an anchor's are split up; it doesn't change
+    the result. Other columns are ignored, and an empty table gives no rows.
     """
     if window < MIN_WINDOW:
         raise ValueError(f"The window must have at least {MIN_WINDOW} bytes")

@@ -48,8 +48,8 @@ class TokenCountCache:
     def count_tokens(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `n_bytes` and `n_tokens` of each row's whole `text`, without special tokens at its ends.
 
-        Texts that the cache lacks are tokenized, each distinct one once, and added to it. A null text counts
-        as empty. Every row gets a row, whatever its id.
+        Texts that the cache lacks are tokenized, each distinct one once, and added to it. A null text counts as
+        empty. Every row gets a row, whatever its id. Other columns are ignored, and an empty table gives no rows.
         """
         n_bytes = F.octet_length(text_or_empty()).cast("long")
         digests = materialised(docs.select("doc_id", n_bytes.alias("n_bytes"), self._digest()), "digests")

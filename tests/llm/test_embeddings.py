@@ -48,7 +48,7 @@ def test_saturated_lists_are_doubled(spark):
 def test_a_failed_audit_raises(spark):
     vectors = frame(spark, "embeddings", enumerate(clustered([(2, 0.2)] * 300).tolist()))
     with pytest.raises(RecallNotReached):
-        similar_vectors(vectors, Descent(trees_per_round=1, leaf_size=2, max_rounds=1))
+        similar_vectors(vectors, Descent(trees_per_iteration=1, leaf_size=2, max_iterations=1))
 
 
 def test_odd_vectors(spark, tmp_path):

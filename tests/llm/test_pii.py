@@ -60,14 +60,14 @@ def test_very_long_runs_and_very_many_spans(spark):
     assert [text for _, text in sorted(found)] == [*texts[:3], "é [EMAIL] " * 20_000]
 
 
-def test_patterns_discover_identifiers_round_by_round(spark):
+def test_patterns_discover_identifiers_iteration_by_iteration(spark):
     seeds = [f"Ring me on +1 202 555 {n:04d} today" for n in range(400)]
     local = [f"555-{n:04d}" for n in range(20)]
     texts = seeds + [f"{words} {number}" for number in local for words in ("ring me on", "Her desk line:")]
     texts += ["His desk line: 777-0001", "777-0001", "Part number 888-0002 is in stock"]
-    first_round = {("phone", number) for number in local}
-    assert learned(spark, texts, bootstrap=Bootstrap(max_rounds=1)) == first_round
-    assert learned(spark, texts) == first_round | {("phone", "777-0001")}
+    at_first = {("phone", number) for number in local}
+    assert learned(spark, texts, bootstrap=Bootstrap(max_iterations=1)) == at_first
+    assert learned(spark, texts) == at_first | {("phone", "777-0001")}
 
 
 def test_copies_and_mixed_contexts_lend_no_confidence(spark):

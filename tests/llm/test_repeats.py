@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tapehouse.llm.arrays import flat_bytes
 from tapehouse.llm.repeats import remove_repeats, repeated_passage_removal
 from tapehouse.llm.run_index import RunLengthIndex
-from tests.llm.corpus import counted, edited, folder_of, frame, prose, sample_rows, with_odd_rows
+from tests.llm.corpus import counted, edited, frame, prose, sample_rows, with_odd_rows
 from tests.plans import measured_work
 
 
