@@ -1,8 +1,8 @@
 """From raw documents to tokens for training: known languages only, deduplicated, decontaminated and redacted.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus tables, and works on all
-that the stage before it kept. All but the last return the columns of `docs`. The operators' docstrings say
-what becomes of null, empty and repeated rows.
+that the stage before it kept. All but the last return the columns of `docs`. Further columns pass unchanged
+under any name, texts are taken whole however long they are, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +18,45 @@ from tapehouse.llm.tokenizer_files import TokenizerFile
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or resemble none of the languages that `lang` names."""
+    """Drop the documents that have no letters or resemble none of the languages that `lang` names.
+
+    Null and empty texts go. A row with a null `lang` teaches nothing but is judged like any other, and so are
+    repeated rows and null ids. If no row has a `lang`, no language is known and all rows go.
+    """
     return keep_known_languages(docs, learn_profiles(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    A similarity just at the threshold counts. A repeated row stays once. Rows with a null id or without words
+    belong to no group and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark`."""
+    """Drop the documents that hold an item of the table `benchmark`.
+
+    Each row is judged by its own text, whatever its id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, benchmark_items(spark, sf_dir))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by tags, and bring `n_chars` up to date."""
+    """Replace personal data and secrets by tags, and bring `n_chars` up to date.
+
+    Every row stays, repeated ones too. A null text stays null.
+    """
     redacted = redact_pii(docs)
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of them and of the text that they decode to."""
+    """Each document's token ids, with digests of them and of the text that they decode to.
+
+    Every row gets a row. A null or empty text has no tokens.
+    """
     return encode_with_digests(docs, TokenizerFile.named(WORD_TOKENIZER))
 
 
