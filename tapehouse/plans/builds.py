@@ -72,9 +72,9 @@ def write_date_dimension(warehouse: Warehouse, market: Market) -> Written:
     return warehouse.table(DIM_DATE).replace(date_dimension(market.holidays, market.settings.calendar))
 
 
-def write_indicator_dimension(warehouse: Warehouse, market: Market) -> Written:
+def write_indicator_dimension(warehouse: Warehouse, market: Market, afresh: bool = False) -> Written:
     """Rebuild the indicator dimension from each series' newest observation, which is kept from run to run."""
-    newest = Abridged(warehouse, OBSERVATION_TAIL, market.settings.as_of, market.settings).store_tail().rows
+    newest = Abridged(warehouse, OBSERVATION_TAIL, market.settings.as_of, market.settings, afresh).store_tail().rows
     return warehouse.table(DIM_INDICATOR).replace(indicator_dimension(newest, warehouse.read(SERIES_CATALOG)))
 
 
@@ -95,7 +95,7 @@ def rebuild_facts(warehouse: Warehouse, market: Market) -> Written:
         warehouse.spark,
         lambda: stock_dimension(market.bars, market.listings),
         lambda: fact_sessions(market.bars, market.holidays),
-        lambda: Abridged(warehouse, BAR_TAIL, market.latest_date, market.settings).store_tail(),
+        lambda: Abridged(warehouse, BAR_TAIL, market.latest_date, market.settings, afresh=True).store_tail(),
     )
     numbering = numbering_of(stocks)
     facts = daily_facts(sessions, stocks, numbering.count, market.context())
@@ -112,7 +112,7 @@ def rebuild_marts(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Writte
         warehouse.spark,
         lambda: rebuild_facts(warehouse, market),
         lambda: write_date_dimension(warehouse, market),
-        lambda: write_indicator_dimension(warehouse, market),
+        lambda: write_indicator_dimension(warehouse, market, afresh=True),
     )
     return facts
 

@@ -9,6 +9,7 @@ A table must have one writer at a time.
 
 import logging
 import uuid
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -67,6 +68,13 @@ class StoredTable:
         self.spec = spec
         self._initial = initial
         self._files = FileSystem(spark, root)
+        self._pinned: list[_Batch] | None = None
+
+    def snapshot(self) -> "StoredTable":
+        """The table as it is now, for several reads that must agree while another job writes to it."""
+        table = copy(self)
+        table._pinned = self._batches()
+        return table
 
     def version(self) -> int:
         """How many writes the table has taken."""
@@ -170,6 +178,8 @@ class StoredTable:
 
     def _batches(self) -> list[_Batch]:
         """The published batches in order, from the last one that replaced everything."""
+        if self._pinned is not None:
+            return self._pinned
         folders = (marker.split("/")[-2] for marker in self._files.glob(self.root, MARKERS))
         batches = [_Batch(*folder.removeprefix("_batch=").split("-")) for folder in folders]
         return batches[max((at for at, batch in enumerate(batches) if batch.replaces == _EVERYTHING), default=0) :]

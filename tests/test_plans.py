@@ -6,7 +6,7 @@ import pytest
 
 from tapehouse.market import Market
 from tapehouse.plans.adhoc import adhoc_warehouse_query
-from tapehouse.plans.builds import STAR_INPUTS, describe_models, full_refresh, rebuild_facts
+from tapehouse.plans.builds import STAR_INPUTS, describe_models, full_refresh, rebuild_facts, write_indicator_dimension
 from tapehouse.plans.incremental import append_facts, last_built_at, merge_late_facts
 from tapehouse.plans.runs import checked_range, run_backfill, run_daily
 from tapehouse.plans.series_backfill import backfill_series
@@ -153,6 +153,17 @@ def test_an_append_costs_the_tails_and_what_arrived_however_thin_or_late(inputs,
         assert_same_rows(*(each.read(DIM_STOCK).drop("stock_id", "first_build") for each in (warehouse, rebuilt)))
 
 
+def test_the_indicator_dimension_follows_new_and_late_observations(inputs, warehouse):
+    stored = [observation("7", "2026-03-02", 1, unit="old"), observation("8", "2026-03-02", 1, unit="kept")]
+    warehouse.adopt(inputs(raw_indicators=[*stored, observation("9", "2026-03-17", 1, unit="ahead")]), *STAR_INPUTS)
+    write_indicator_dimension(warehouse, Market(warehouse, replace(DEFAULTS, as_of=day("2026-03-10"))))
+    arrived = [("6", "2016-01-04", "late"), ("7", "2026-03-03", "new"), ("8", "2026-03-01", "older")]
+    rows = [observation(code, on, 1, unit=unit) for code, on, unit in arrived]
+    warehouse.table(RAW_INDICATORS).append(inputs(raw_indicators=rows).read(RAW_INDICATORS))
+    series_units = tuples(write_indicator_dimension(warehouse, Market(warehouse)).rows, "indicator_code", "unit")
+    assert series_units == [("6", "late"), ("7", "new"), ("8", "kept"), ("9", "ahead")]
+
+
 def test_nothing_is_added_after_a_rebuild_that_stopped_between_its_tables(landing, inputs):
     warehouse = built(landing)
     warehouse.table(RAW_STOCKS).append(inputs(raw_stocks=[bar("B3.SA", "2026-03-12", 1)]).read(RAW_STOCKS))

@@ -113,6 +113,13 @@ def test_each_append_writes_only_its_own_rows(table, notes):
     assert table.appended_after(version) is None
 
 
+def test_a_snapshot_ignores_later_writes(table, notes):
+    table.append(notes(A))
+    snapshot = table.snapshot()
+    table.append(notes(B))
+    assert (snapshot.version(), stored(snapshot), stored(table)) == (1, [A], [A, B])
+
+
 def test_date_ranges_include_both_ends(table, notes):
     assert table.latest_date() is None
     table.append(notes(A, B, C))
