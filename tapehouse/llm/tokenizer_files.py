@@ -76,6 +76,8 @@ class TokenizerFile:
         if self.splits_at_spaces:
             is_visible = (data > ord(" ")) & (data <= ord("~"))
             is_cut[1:-2] = (data[1:-1] == ord(" ")) & (is_visible[:-2] | is_visible[2:])
+        # What follows a text's last byte belongs to the next text, and is no reason to cut.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return byte_slices(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)

@@ -7,17 +7,20 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tapehouse.llm import bpe
+from tapehouse.llm.arrays import strings
 from tapehouse.llm.pair_index import Merges, PairIndex
 from tapehouse.llm.tokenizer_files import TokenizerFile
 from tests.llm.corpus import counted, folder_of, frame, prose, sample_rows, with_odd_rows
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 TRICKY = [*" \n\t  \x1c'.aAΣİ́ß1", "'s", "'LL", "  ", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
+TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=4), max_size=20).map("".join)
+BATCHES = st.lists(TEXTS, min_size=1, max_size=5)
 
 
 def library(name):
@@ -38,16 +41,34 @@ def test_merges_out_of_order_are_refused():
 @pytest.mark.parametrize("name", FILES)
 def test_any_text_encodes_as_in_the_library(name):
     codec, expected = bpe._codec(TokenizerFile.named(name)), library(name)
-    texts = st.lists(st.sampled_from(TRICKY) | st.text(max_size=4), max_size=20).map("".join)
 
     @settings(max_examples=150, deadline=None, database=None, derandomize=True)
-    @given(st.lists(texts, min_size=1, max_size=5))
+    @given(BATCHES)
     def agrees(batch):
         assert codec.encode(pa.array(batch)).to_pylist() == [expected.encode(text).ids for text in batch]
 
     agrees()
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_chunks_split_into_the_same_words_as_their_text(name):
+    file, tokenizer = TokenizerFile.named(name), library(name)
+
+    def words(text):
+        normalised = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+    @settings(max_examples=500, deadline=None, database=None, derandomize=True)
+    @given(BATCHES)
+    @example(["x  ", "y", "", "a.", "a", ".\n\n b"])
+    def agrees(batch):
+        chunks, offsets = file.chunks(pa.array(batch))
+        for text, start, stop in zip(batch, offsets, offsets[1:]):
+            assert sum(map(words, strings(chunks[start:stop])), []) == words(text)
+
+    agrees()
+
+
 def test_digests_equal_the_librarys(spark, sample_dir, tmp_path):
     texts = [text for _, text, _ in sample_rows(sample_dir, "documents")]
     rows, expected = with_odd_rows([*texts, prose(1, 100_000), "a" * 100_001, "x<|endoftext|>y"]), Counter()
