@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -54,7 +55,7 @@ class TokenizerFile:
 
     @property
     def has_plain_added_tokens(self) -> bool:
-        """Whether added tokens match just their own characters in the raw text, and none holds white space."""
+        """Whether added tokens match just their own characters in the raw text, and no cut could fall inside one."""
         return _outline(self)[1]
 
     @property
@@ -68,14 +69,13 @@ class TokenizerFile:
     def chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Chunks whose tokens, joined, are those of the texts, and the offsets of each text's chunks.
 
-        Chunks recur, so tokenizing only the distinct ones saves most of the work. They begin at each space
-        beside a visible ASCII character. For a tokenizer not known to split there, a text is one chunk.
+        Chunks recur, so tokenizing only the distinct ones saves most of the work. For a tokenizer that is not
+        known to split at spaces and punctuation, a text is one chunk.
         """
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self.splits_at_spaces:
-            is_visible = (data > ord(" ")) & (data <= ord("~"))
-            is_cut[1:-2] = (data[1:-1] == ord(" ")) & (is_visible[:-2] | is_visible[2:])
+            is_cut[1:-2] = _begins_word(data[:-2], data[1:-1], data[2:])
         # What follows a text's last byte belongs to the next text, and is no reason to cut.
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
@@ -83,6 +83,17 @@ class TokenizerFile:
         return byte_slices(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
+def _begins_word(before: np.ndarray, byte: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Places where both known splits surely begin a word, judged by ASCII alone."""
+    follows_visible, precedes_visible = ((side > ord(" ")) & (side <= ord("~")) for side in (before, after))
+    follows_letter = (before >= ord("a")) & (before <= ord("z"))
+    return (
+        ((byte == ord(" ")) & (follows_visible | precedes_visible))
+        | ((byte == ord("\n")) & follows_visible)
+        | (((byte == ord(".")) | (byte == ord(","))) & follows_letter)
+    )
+
+
 @lru_cache(maxsize=4)
 def _outline(file: TokenizerFile) -> tuple[list[dict], bool]:
     spec = json.loads(file.content) if file.is_json else {}
@@ -90,7 +101,7 @@ def _outline(file: TokenizerFile) -> tuple[list[dict], bool]:
     steps = [step for stage, members in stages if stage for step in stage.get(members, [stage])]
     options = ("single_word", "lstrip", "rstrip", "normalized")
     are_plain = all(
-        token["content"].split() == [token["content"]] and not any(token[option] for option in options)
+        not re.search(r"[\s.,]", token["content"]) and not any(token[option] for option in options)
         for token in spec.get("added_tokens", [])
     )
     return steps, are_plain
