@@ -47,9 +47,11 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile, with_decoded: bool = False
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for piece in pieces(batches, "text", _PIECE_BYTES):
-            ids = codec.encode(piece["text"])
-            decoded = {"decoded": codec.decode(ids)} if with_decoded else {}
-            yield pa.record_batch({"doc_id": piece["doc_id"], "token_ids": ids, **decoded})
+            encoded = piece.append_column("token_ids", codec.encode(piece["text"]))
+            for rows in pieces([encoded], "text", MEGABYTE):
+                decoded = {"decoded": codec.decode(rows["token_ids"])} if with_decoded else {}
+                yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": rows["token_ids"], **decoded})
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, token_ids array<int>" + (", decoded string" if with_decoded else "")
     return on_all_cores(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(encode_partition, schema)
