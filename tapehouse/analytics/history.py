@@ -15,6 +15,8 @@ from tapehouse.operators.timeseries import along_history, opens_year, so_far, wi
 from tapehouse.schemas import BAR_KEY, OHLC
 from tapehouse.settings import DEFAULTS, STANDARD_PERIODS, Settings, Since
 
+RECENT_ROWS = 60
+
 
 def chart_rows(facts: DataFrame, recent_rows: int) -> DataFrame:
     """Facts in percent, flagged as up days and as one of the ticker's last `recent_rows` rows."""
@@ -38,7 +40,7 @@ def stock_history(
     tickers: Tickers = None,
     since: Since = "1Y",
     until: date | None = None,
-    recent_rows: int = 60,
+    recent_rows: int = RECENT_ROWS,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Prices, volume, returns, volatility and economic context by day, as price and volume charts need them."""

@@ -83,13 +83,14 @@ def top_performers_30d(
     return rank_return_sums(market.facts("daily_return", since=since, until=until), count)
 
 
-def market_by_day(facts: DataFrame) -> DataFrame:
-    """Unweighted means and total volume across the stocks of each trade date."""
+def market_by_day(facts: DataFrame, *indicators: str) -> DataFrame:
+    """Unweighted means and total volume across the stocks of each trade date, and the `indicators` they carry."""
     return facts.groupBy("trade_date").agg(
         F.count("*").alias("stocks_traded"),
         F.avg(F.col("close_price").cast("double")).alias("avg_price"),
         F.sum("volume").alias("total_volume"),
         *_breadth(),
+        *(F.max(name).alias(name) for name in indicators),
     )
 
 

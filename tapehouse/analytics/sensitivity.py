@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.statistics import correlation, correlation_from_sums, correlation_terms, varies
 from tapehouse.market import Tickers, open_market
 from tapehouse.models.dimensions import with_listing
-from tapehouse.models.economy import with_context
+from tapehouse.models.economy import dollar_quotes, with_context
 from tapehouse.operators.timeseries import with_trailing_sums
 from tapehouse.schemas import BAR_KEY, RAW_INDICATORS
 from tapehouse.settings import DEFAULTS, Settings, Since
@@ -17,6 +17,9 @@ from tapehouse.settings import DEFAULTS, Settings, Since
 RATE_AND_DOLLAR = {"corr_selic": "selic_rate", "corr_usd": "usd_brl"}
 ALL_INDICATORS = {**RATE_AND_DOLLAR, "corr_inflation": "inflation_rate"}
 
+ROLLING_WINDOW = 60
+MIN_PAIRS = 30
+
 # Two regressors whose squared correlation is this close to 1 can't be told apart.
 COLLINEARITY_TOLERANCE = 1e-12
 
@@ -104,8 +107,8 @@ def rolling_macro_correlations(
     tickers: Tickers = None,
     since: Since = "5Y",
     until: date | None = None,
-    window: int = 60,
-    min_pairs: int = 30,
+    window: int = ROLLING_WINDOW,
+    min_pairs: int = MIN_PAIRS,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How each stock's ties to the policy rate, the dollar and inflation have shifted over time."""
@@ -128,7 +131,7 @@ def rolling_correlation_summary(
     tickers: Tickers = None,
     since: Since = "5Y",
     until: date | None = None,
-    window: int = 60,
+    window: int = ROLLING_WINDOW,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How strong and how steady each stock's ties to the policy rate and the dollar have been."""
@@ -136,13 +139,6 @@ def rolling_correlation_summary(
     return summarize_rolling(rolling)
 
 
-def dollar_quotes(raw_indicators: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The dollar by `trade_date`, before the history too, since its first move is taken from an earlier quote."""
-    is_quote = (F.col("indicator_code") == settings.series_code("usd_brl")) & (F.col("ref_date") <= settings.as_of)
-    by_date = raw_indicators.where(is_quote).groupBy(F.col("ref_date").alias("trade_date"))
-    return by_date.agg(F.max("indicator_value").alias("usd_brl"))
-
-
 def daily_factors(facts: DataFrame, dollar: DataFrame) -> DataFrame:
     """One row per date: the mean return of all stocks, and the dollar's change from its previous quote."""
     quote = F.col("usd_brl")

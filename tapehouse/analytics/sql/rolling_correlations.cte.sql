@@ -1,8 +1,8 @@
--- Each fact's correlations with the three indicators over its last 60 facts.
+-- Each `chosen` fact's correlations with the three indicators over its last 60 facts.
 paired AS (
     SELECT ticker, trade_date, daily_return, unnest(['corr_selic', 'corr_usd', 'corr_inflation']) AS name,
            unnest([selic_rate, usd_brl, inflation_rate]) AS level
-    FROM facts WHERE trade_date >= '2021-03-18'
+    FROM chosen
 ),
 correlated AS (
     SELECT ticker, trade_date, daily_return, name,

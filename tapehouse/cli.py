@@ -19,11 +19,13 @@ from tapehouse.ingest.bars import load_bars
 from tapehouse.ingest.fx import load_dollar_fallback
 from tapehouse.ingest.listings import add_listings, update_listings
 from tapehouse.ingest.series import load_series
-from tapehouse.market import Market
+from tapehouse.market import Market, open_market
 from tapehouse.plans.adhoc import adhoc_warehouse_query
 from tapehouse.plans.builds import full_refresh, run_data_tests
+from tapehouse.plans.corrections import run_corrections
 from tapehouse.plans.incremental import merge_late_facts
 from tapehouse.plans.maintenance import describe_tables
+from tapehouse.plans.period_reports import publish_reports
 from tapehouse.plans.runs import FEEDS, run_backfill, run_daily
 from tapehouse.plans.series_backfill import WINDOW_YEARS, backfill_dry_run, backfill_series
 from tapehouse.quality.feeds import missing_entities
@@ -51,6 +53,7 @@ STREAM_JOBS = {
 STORED_TABLES = (
     *schemas.SEED_TABLES,
     *schemas.RAW_TABLES,
+    schemas.BAR_CORRECTIONS,
     *schemas.QUARANTINE_TABLES,
     *schemas.MART_TABLES,
     schemas.STOCK_TAILS,
@@ -136,6 +139,16 @@ class Commands:
         """Restate the facts that late rows affect."""
         merge_late_facts(self.warehouse, Market(self.warehouse, self.settings), self.args.arrived_from)
 
+    def correct(self) -> bool:
+        """Replace stored bars by the vendor's newest versions, restate the facts and test."""
+        landed = self.landing.read(schemas.LANDED_BARS, verify=True)
+        return not run_corrections(self.warehouse, landed, self.settings).failed_tests
+
+    def publish(self) -> None:
+        """Store the dashboard's reports for a closed range of dates as tables."""
+        market = open_market(self.spark, self.args.warehouse, self.settings)
+        publish_reports(self.warehouse, market, DateRange(self.args.start, self.args.end))
+
     def test(self) -> bool:
         """Run the data tests and store their results."""
         return not run_data_tests(self.warehouse, self.settings)
@@ -247,7 +260,7 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--order-by", nargs="+", metavar="COLUMN[:desc]", help="nulls always sort last")
         return sub
 
-    for method in (Commands.adopt, Commands.fill_dollar):
+    for method in (Commands.adopt, Commands.fill_dollar, Commands.correct):
         command(method, "warehouse", "landing")
 
     seed = command(Commands.seed, "warehouse", "landing")
@@ -268,6 +281,10 @@ def build_parser() -> argparse.ArgumentParser:
     series.add_argument("--window-years", type=int, default=WINDOW_YEARS)
     series.add_argument("--dry-run", action="store_true", help="only estimate the work")
 
+    publish = command(Commands.publish, "warehouse")
+    for end in ("--start", "--end"):
+        publish.add_argument(end, type=date.fromisoformat, required=True)
+
     load = command(Commands.load, "warehouse", "path")
     load.add_argument("--kind", required=True, choices=("bars", "series", "new-listings", "changed-listings"))
 

@@ -30,7 +30,7 @@ def price_of(ticks: Column) -> Column:
     return (ticks.cast("decimal(12,0)") * F.lit(Decimal(1) / TICKS_PER_UNIT)).cast(PRICE)
 
 
-def _ticks(price: Column) -> Column:
+def ticks_of(price: Column) -> Column:
     """A price as a whole number of ten-thousandths, which a double holds exactly."""
     return F.rint(price.cast("double") * TICKS_PER_UNIT)
 
@@ -40,7 +40,7 @@ def simple_return(price: Column, base: Column) -> Column:
 
     Only the division rounds, so equal ratios give equal returns and ties stay ties.
     """
-    return F.when(base > 0, _ticks(price - base) / _ticks(base))
+    return F.when(base > 0, ticks_of(price - base) / ticks_of(base))
 
 
 def percent_change(price: Column, base: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tapehouse.models.economy import economic_context, with_context
 from tapehouse.models.facts import measured_sessions
 from tapehouse.models.measures import REACH, bars_needed_before
-from tapehouse.models.staging import clean_bars, clean_observations
+from tapehouse.models.staging import clean_bars, clean_observations, first_stored
 from tapehouse.operators.timeseries import with_lead_in
 from tapehouse.schemas import (
     BAR_KEY,
@@ -20,6 +20,7 @@ from tapehouse.schemas import (
     RAW_INDICATORS,
     RAW_STOCKS,
     STOCK_METADATA,
+    TableSpec,
 )
 from tapehouse.settings import DEFAULTS, Settings, Since
 from tapehouse.sources.files import InputFolder
@@ -35,13 +36,16 @@ class Market:
         self.tables = tables
         self.settings = settings
 
+    def raw(self, table: TableSpec) -> DataFrame:
+        return self.tables.read(table)
+
     @cached_property
     def bars(self) -> DataFrame:
-        return clean_bars(self.tables.read(RAW_STOCKS), self.settings)
+        return clean_bars(self.raw(RAW_STOCKS), self.settings)
 
     @cached_property
     def observations(self) -> DataFrame:
-        return clean_observations(self.tables.read(RAW_INDICATORS), self.settings)
+        return clean_observations(self.raw(RAW_INDICATORS), self.settings)
 
     @cached_property
     def holidays(self) -> DataFrame:
@@ -98,6 +102,13 @@ class Market:
         return with_context(facts, self.context(*economy, since=start)) if economy else facts
 
 
+class DistinctMarket(Market):
+    """The market of raw tables that may hold a key more than once. The row that was stored first counts."""
+
+    def raw(self, table: TableSpec) -> DataFrame:
+        return first_stored(super().raw(table), table)
+
+
 class BuiltMarket(Market):
     """The market of a warehouse whose fact table is built. Facts are read, not derived."""
 

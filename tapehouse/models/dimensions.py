@@ -115,7 +115,7 @@ def classify_by_prefix(tickers: DataFrame, rules: DataFrame) -> DataFrame:
     return winners.withColumns({name: _or_default(name) for name in labels})
 
 
-def listings_from_rules(tickers: DataFrame, rules: DataFrame, large_caps: DataFrame) -> DataFrame:
+def describe_by_rules(tickers: DataFrame, rules: DataFrame, large_caps: DataFrame) -> DataFrame:
     """Stock metadata for a team that keeps none: sectors from prefix rules, sizes from a list of large caps."""
     sizes = large_caps.select("ticker", F.lit(LARGE_CAP).alias("market_cap_category")).distinct()
     sized = classify_by_prefix(tickers, rules).join(sizes, "ticker", "left")
@@ -129,7 +129,7 @@ def listings_from_rules(tickers: DataFrame, rules: DataFrame, large_caps: DataFr
     )
 
 
-def rule_based_listings(
+def listings_from_rules(
     spark: SparkSession, data_dir: str, large_caps: Sequence[str] | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A full description of every traded ticker from rules alone, to seed or to cross-check the metadata.
@@ -141,7 +141,7 @@ def rule_based_listings(
         listed = tables.read(STOCK_METADATA).where(F.col("market_cap_category") == LARGE_CAP)
     else:
         listed = spark.createDataFrame([(ticker,) for ticker in large_caps], "ticker string")
-    return listings_from_rules(clean_bars(tables.read(RAW_STOCKS), settings), tables.read(SECTOR_RULES), listed)
+    return describe_by_rules(clean_bars(tables.read(RAW_STOCKS), settings), tables.read(SECTOR_RULES), listed)
 
 
 def classify_ticker_prefixes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,7 +12,14 @@ from tapehouse.models.measures import with_measures, with_volatility_percentile
 from tapehouse.models.staging import with_intraday_moves
 from tapehouse.operators.keys import broadcast_if_few
 from tapehouse.runtime import checkpointed
-from tapehouse.schemas import BAR_KEY, ECONOMY_COLUMNS, FACT_COLUMNS, RETURN_COLUMNS, VOLATILITY_COLUMNS
+from tapehouse.schemas import (
+    BAR_VALUES,
+    ECONOMY_COLUMNS,
+    FACT_COLUMNS,
+    FACT_DAILY_MARKET,
+    RETURN_COLUMNS,
+    VOLATILITY_COLUMNS,
+)
 
 FACT_MEASURES = (*RETURN_COLUMNS, *VOLATILITY_COLUMNS)
 
@@ -48,11 +55,11 @@ def restated_facts(
     holidays: DataFrame,
     context: DataFrame,
 ) -> DataFrame:
-    """The facts that are missing from `stored`, or wrong in it, now that `late_bars` are among `bars`.
+    """The facts that are missing from `stored`, wrong in it or gone, now that the keys `late_bars` have changed.
 
-    `stored` must hold all stored facts from the earliest late date on. Only tickers with a late bar are
+    `stored` must hold all stored facts from the earliest such date on. Only tickers with a changed bar are
     measured again; the others lend their stored volatility to the day's ranking. The result keeps the
-    `build_no` of the stored row, which is null for a new fact.
+    `build_no` of the stored row, which is null for a new fact. A fact that is gone has only its key.
     """
     late = broadcast_if_few(late_bars.groupBy("ticker").agg(F.min("trade_date").alias("first_late")), stock_count)
     affected = F.col("trade_date") >= F.col("first_late")
@@ -61,7 +68,7 @@ def restated_facts(
     unaffected = stored.join(late, "ticker", "left").where(~F.coalesce(affected, F.lit(False)))
     current = daily_facts(remeasured.unionByName(unaffected.select(*remeasured.columns)), stocks, stock_count, context)
 
-    # A stored bar never changes, so only what is derived from other rows can differ.
-    values = F.struct(*FACT_MEASURES, "volatility_percentile", *ECONOMY_COLUMNS)
-    before = stored.select(*BAR_KEY, "build_no", values.alias("_before"))
-    return current.join(before, list(BAR_KEY), "left").where(~values.eqNullSafe(F.col("_before"))).drop("_before")
+    key = list(FACT_DAILY_MARKET.key)
+    values = F.struct(*BAR_VALUES, *FACT_MEASURES, "volatility_percentile", *ECONOMY_COLUMNS)
+    before = stored.select(*key, "build_no", values.alias("_before"))
+    return current.join(before, key, "full").where(~values.eqNullSafe(F.col("_before"))).drop("_before")

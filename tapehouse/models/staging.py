@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.prices import is_suspicious, percent_change, positive_or_null
+from tapehouse.operators.keys import first_per_key
 from tapehouse.schemas import RAW_INDICATORS, RAW_STOCKS, TableSpec
 from tapehouse.settings import DEFAULTS, Settings
 from tapehouse.sources.warehouse import open_tables
@@ -24,6 +25,11 @@ def known_before(table: TableSpec, instant: datetime) -> Column:
     return loaded_before(instant) & (F.col(table.date_column) < instant.astimezone(UTC).date())
 
 
+def first_stored(rows: DataFrame, table: TableSpec) -> DataFrame:
+    """Of the raw rows with one key, the one with the lowest id. The loads store no others; adopted files may."""
+    return first_per_key(rows, table.key, [table.serial_column])
+
+
 def is_usable_bar(settings: Settings = DEFAULTS) -> Column:
     """Whether a raw row is a bar: inside the history, with a plausible close and no high below its low."""
     high, low, close = F.col("high_price"), F.col("low_price"), F.col("close_price")

@@ -44,6 +44,7 @@ BAR_COLUMNS = {
     "volume": "bigint",
     "adj_close": PRICE,
 }
+BAR_VALUES = {name: kind for name, kind in BAR_COLUMNS.items() if name not in BAR_KEY}
 _PROVENANCE = {"loaded_at": "timestamp", "source_name": "string"}
 
 # What the sources deliver.
@@ -105,7 +106,7 @@ MARKET_HOLIDAYS = TableSpec(
     "market_holidays", {"month_day": "string", "holiday_name": "string"}, key=("month_day",)
 )
 
-# The raw layer: append-only, the first write of a key wins.
+# The raw layer. The first write of a key wins, until the vendor's corrections are taken in.
 
 RAW_STOCKS = TableSpec(
     "raw_stocks",
@@ -133,6 +134,12 @@ RAW_INDICATORS = TableSpec(
     serial_column="obs_id",
     optional=("response_id",),
 )
+BAR_CORRECTIONS = TableSpec(
+    "bar_corrections",
+    {**BAR_COLUMNS, "delivery_id": "bigint", **{f"replaced_{name}": kind for name, kind in BAR_VALUES.items()}},
+    key=(*BAR_KEY, "delivery_id"),
+    date_column="trade_date",
+)
 
 # Quarantine: input that the loads refused, as it landed.
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.operators.keys import are_few, broadcast_if_few, evenly_by
@@ -109,16 +109,18 @@ class StoredTable:
         return stored.join(broadcast_if_few(keys, count), keys.columns, "left_semi")
 
     def last_serial(self) -> int:
-        """The highest id. Ids rise from load to load, so the newest batch holds it."""
-        newest = self._batches()[-1:]
+        """The highest id. Ids rise from load to load, so the newest batch holds it if that is an append."""
+        newest = [batch for batch in self._batches()[-1:] if batch.replaces == _NOTHING]
         return (self._scan(newest) if newest else self.read()).agg(F.max(self.spec.serial_column)).first()[0] or 0
 
     def latest_date(self) -> date | None:
         """The greatest date in the table, found without reading the years before it."""
         live = {f"_batch={batch.name}" for batch in self._batches()}
         folders = (path.split("/")[-2:] for path in self._files.glob(self.root, "_batch=*/_year=*"))
-        years = [int(year.removeprefix("_year=")) for batch, year in folders if batch in live]
-        return self.read(date(max(years), 1, 1) if years else None).agg(F.max(self.spec.date_column)).first()[0]
+        years = {int(year.removeprefix("_year=")) for batch, year in folders if batch in live}
+        starts = [date(max(years), 1, 1), None] if years else [None]
+        found = (self.read(start).agg(F.max(self.spec.date_column)).first()[0] for start in starts)
+        return next(filter(None, found), None)
 
     def write(self, rows: DataFrame, mode: str = "append") -> Written:
         """Bulk-write rows. The mode says what to do if the table exists: 'fail', 'append' or 'replace'."""
@@ -151,12 +153,13 @@ class StoredTable:
                 stored = stored.join(F.broadcast(rows.select(*key)), key, "left_semi")
             return self.append(rows.join(stored, key, "left_anti"))
 
-    def upsert(self, rows: DataFrame) -> Written:
+    def upsert(self, rows: DataFrame, is_removal: Column | None = None) -> Written:
         """Insert or replace rows, one per key. Only the years in which a stored row is replaced are rewritten.
 
-        A table without a date column is rewritten whole if any of its rows is replaced.
+        A row for which `is_removal` holds only takes its key out of the table. A table without a date column is
+        rewritten whole if any of its rows is replaced.
         """
-        if not self.exists():
+        if not self.exists() and is_removal is None:
             return self.append(rows)
         key, dated = list(self.spec.key), self.spec.date_column
         with cached(rows):
@@ -164,12 +167,13 @@ class StoredTable:
             keys = broadcast_if_few(rows.select(*key), count)
             touched = stored.join(keys, key, "left_semi").select(F.year(dated) if dated else F.lit(_EVERYTHING))
             parts = sorted(part for (part,) in touched.distinct().collect())
+            kept = rows if is_removal is None else rows.where(~is_removal)
             if not parts:
-                return self.append(rows)
+                return self.append(kept)
             others = self.read()
             if dated:
                 others = self.read(date(parts[0], 1, 1), date(parts[-1], 12, 31)).where(F.year(dated).isin(parts))
-            return self._store(rows, "_".join(map(str, parts)), carried=others.join(keys, key, "left_anti"))
+            return self._store(kept, "_".join(map(str, parts)), carried=others.join(keys, key, "left_anti"))
 
     def unused_folders(self) -> list[str]:
         """Replaced batches and failed writes, for a retention policy to remove when no job runs."""

@@ -8,7 +8,7 @@ import pytest
 
 from tapehouse.market import Market
 from tapehouse.models.calendar import date_dimension, with_period_edges
-from tapehouse.models.dimensions import rule_based_listings, stock_dimension
+from tapehouse.models.dimensions import listings_from_rules, stock_dimension
 from tapehouse.models.economy import indicators_by_date, market_indicators_daily
 from tapehouse.models.measures import stock_returns, stock_volatility, volatility_model
 from tapehouse.models.staging import stage_stock_bars
@@ -127,7 +127,7 @@ def test_metadata_can_come_from_rules_alone(inputs):
         raw_stocks=[bar(ticker, "2026-01-05", 1) for ticker in ("BANK4.SA", "ODD3.SA")],
         sector_rules=[{"rule_rank": 1, "ticker_prefix": "BAN", "sector": "Lending", "subsector": "Banks"}],
     )
-    assert tuples(rule_based_listings(folder.spark, folder.root, large_caps=["BANK4.SA"])) == [
+    assert tuples(listings_from_rules(folder.spark, folder.root, large_caps=["BANK4.SA"])) == [
         ("BANK4.SA", "BANK S.A.", "Lending", "Banks", "Large Cap", "Novo Mercado"),
         ("ODD3.SA", "ODD3 S.A.", "Other", "Other", "Mid Cap", "Novo Mercado"),
     ]

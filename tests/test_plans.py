@@ -6,16 +6,27 @@ import pytest
 
 from tapehouse.market import Market
 from tapehouse.plans.adhoc import adhoc_warehouse_query
-from tapehouse.plans.builds import STAR_INPUTS, describe_models, full_refresh, rebuild_facts, write_indicator_dimension
+from tapehouse.plans.builds import (
+    STAR_INPUTS,
+    describe_models,
+    full_refresh,
+    rebuild_facts,
+    rebuild_marts,
+    write_indicator_dimension,
+)
+from tapehouse.plans.corrections import run_corrections
 from tapehouse.plans.incremental import append_facts, last_built_at, merge_late_facts
+from tapehouse.plans.period_reports import publish_reports
 from tapehouse.plans.runs import checked_range, run_backfill, run_daily
 from tapehouse.plans.series_backfill import backfill_series
 from tapehouse.quality.gates import Minimums
 from tapehouse.quality.verdicts import CheckFailed
 from tapehouse.schemas import (
+    BAR_CORRECTIONS,
     DATA_TEST_RESULTS,
     DIM_STOCK,
     FACT_DAILY_MARKET,
+    LANDED_BARS,
     LANDED_SERIES,
     MART_TABLES,
     QUARANTINE_TABLES,
@@ -205,6 +216,42 @@ def test_a_late_merge_writes_only_what_changed_and_survives_a_stop(inputs):
     assert second.count == 0 and warehouse.read(FACT_DAILY_MARKET).count() == 7
 
 
+def test_corrections_change_add_and_remove_facts_and_survive_stops(inputs):
+    folder = inputs(
+        raw_stocks=[*history("A3.SA", "2025-03-03", [10, 0, 30]), bar("A3.SA", "2026-03-02", 40)],
+        landed_bars=[
+            delivery("A3", "2025-03-03", 8.0),
+            delivery("A3", "2025-03-03", 9.0, fetched="2026-03-01"),
+            delivery("A3", "2025-03-04", 20.0),
+            delivery("A3", "2025-03-05", 30.0),
+            delivery("A3", "2025-03-06", 1.0),
+            delivery("A3", "2026-03-02", 2e6),
+        ],
+    )
+    warehouse, landed = sandbox(folder, *STAR_INPUTS), folder.read(LANDED_BARS)
+    rebuild_marts(warehouse)
+    for table in (RAW_STOCKS, FACT_DAILY_MARKET):
+        with outage(table):
+            run_corrections(warehouse, landed)
+    report = run_corrections(warehouse, landed)
+    assert report.corrected.count == 0 and report.failed_tests == ["fact_daily_market.daily_return valid_returns: 1"]
+    facts = tuples(warehouse.read(FACT_DAILY_MARKET), "trade_date", "close_price", "daily_return")
+    assert facts == [("2025-03-03", 8, None), ("2025-03-04", 20, 1.5), ("2025-03-05", 30, 0.5)]
+    assert tuples(warehouse.read(BAR_CORRECTIONS), "replaced_close_price") == [(0,), (10,), (40,)]
+    assert tuples(warehouse.read(RAW_STOCKS), "bar_id") == tuples(folder.read(RAW_STOCKS), "bar_id")
+
+
+def test_published_reports_replace_those_of_an_earlier_range(landing, warehouse):
+    first, last = day("2026-03-12"), day("2026-03-16")
+    publish_reports(warehouse, Market(landing), DateRange(first, last))
+    stored = publish_reports(warehouse, Market(landing), DateRange(last, last))
+    assert warehouse.table_names() == sorted(f"report_{name}" for name in stored) and len(stored) == 8
+    assert tuples(stored["cumulative_returns"], "daily_return_pct", "cumulative_return_pct") == [(100, 0)]
+    assert tuples(stored["stock_screener"], "company_name") == [("M3 S.A.",)]
+    with pytest.raises(ValueError, match="after its end"):
+        publish_reports(warehouse, Market(landing), DateRange(last, first))
+
+
 def test_a_full_refresh_reports_all_models_and_keeps_nothing_old(spark, awkward_dir):
     session = spark.newSession()
     assert tuples(describe_models(session).select("row_count").distinct()) == [(None,)]

@@ -6,16 +6,18 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from tapehouse.analytics.adjustments import real_and_dollar_returns, split_detection, total_return_indices
 from tapehouse.analytics.crises import crisis_leaders, crisis_peak_drawdowns, crisis_performance, crisis_sector_grid
 from tapehouse.analytics.drawdowns import drawdown_episodes, drawdown_series, max_drawdowns
 from tapehouse.analytics.peers import correlated_peers
+from tapehouse.analytics.period_ends import period_edge_prices
 from tapehouse.analytics.regimes import rate_regime_performance, regime_best_worst_sectors
 from tapehouse.analytics.screener import Screen, stock_screener
 from tapehouse.analytics.seasons import monthly_return_heatmap, monthly_seasonality, yearly_comparison
 from tapehouse.analytics.sectors import sector_performance
 from tapehouse.analytics.sensitivity import macro_sensitivity_fit, rolling_macro_correlations
 from tests.plans import final_plan
-from tests.rows import column, day, history, listing, observation, tuples, weekdays
+from tests.rows import bar, column, day, history, listing, observation, tuples, weekdays
 
 LISTINGS = [listing("A", "Shops"), listing("B", "Fuels")]
 
@@ -155,3 +157,44 @@ def test_the_smallest_step_of_a_rate_is_no_constant(spark, inputs, rate):
     moved = [np.corrcoef(returns[end - 59 : end + 1], steps[end - 59 : end + 1])[0, 1] for end in range(70, 130)]
     found = column(rolling_macro_correlations(spark, folder), "corr_selic")
     assert found == approx([None] * 70 + moved + [None] * 10, abs=1e-9)
+
+
+def test_splits_dividends_and_bad_ticks(spark, inputs):
+    days, adjusted = weekdays("2026-03-02", 12), [50, 50.5, 70, 50.5, 50.5, 60.6, 63, 63, 60, 30, 30, 60]
+    bars = [bar("A", on, 100, adj_close=value) for on, value in zip(days, adjusted)]
+    found = split_detection(spark, inputs(raw_stocks=[*bars, bar("A", days[1], 100, adj_close=1)]).root)
+    assert tuples(found, "trade_date", "event_kind", "base_date", "jump") == [
+        ("2026-03-04", "bad_tick", "2026-03-03", approx(70 / 50.5)),
+        ("2026-03-09", "split", "2026-03-06", 1.2),
+        ("2026-03-10", "dividend", "2026-03-09", approx(63 / 60.6)),
+        ("2026-03-12", "unexplained", "2026-03-11", approx(60 / 63)),
+        ("2026-03-13", "reverse_split", "2026-03-12", 0.5),
+        ("2026-03-17", "unconfirmed", "2026-03-16", 2),
+    ]
+
+
+def test_indices_compound_the_mean_return(spark, crash):
+    market = total_return_indices(spark, crash).where("is_market")
+    assert column(market, "return_count") == [0, 2, 2, 1, 1]
+    assert column(market, "index_level") == approx([100, 110, 88, 132, 198])
+
+
+def test_real_and_dollar_returns_need_the_month_before(spark, inputs):
+    folder = inputs(
+        raw_stocks=[bar("A", "2015-01-30", 100), bar("A", "2015-02-26", 132), bar("A", "2015-04-30", 1)],
+        raw_indicators=[
+            *(observation("1", *each) for each in [("2014-12-30", 2), ("2015-02-20", 4), ("2015-02-27", 9)]),
+            *(observation("433", "2015-02-01", value) for value in (10, 99)),
+        ],
+    ).root
+    assert tuples(real_and_dollar_returns(spark, folder)) == [approx(("A", "2015-02-01", 32, -34, 10, 20))]
+
+
+def test_prices_are_carried_forward_to_the_edges_of_quarters(spark, inputs):
+    folder = inputs(raw_stocks=[bar("A", "2025-09-26", 5), bar("A", "2025-10-01", 6)]).root
+    assert tuples(period_edge_prices(spark, folder).drop("ticker")) == [
+        ("2025-09-30", False, True, False, False, "2025-09-26", 5, 4),
+        ("2025-10-01", True, False, False, False, "2025-10-01", 6, 0),
+        ("2025-12-31", False, True, False, True, "2025-10-01", 6, 91),
+        ("2026-01-01", True, False, True, False, "2025-10-01", 6, 92),
+    ]
