@@ -50,12 +50,13 @@ LAYERS = {
 
 
 def view_models(market: Market) -> dict[str, DataFrame]:
-    """The staged and intermediate models. They are never stored."""
+    """The staged and intermediate models, and a summary that the data tests use. They are never stored."""
     return {
         "stage_stock_bars": with_intraday_moves(market.bars),
         "stage_indicators": market.observations,
         "stock_returns": returns_model(market.bars),
         "stock_volatility": volatility_model(market.bars),
+        VOLATILITY_COUNTS: volatility_row_counts(market.bars),
         "market_indicators_daily": indicators_by_date(market.observations, market.settings),
     }
 
@@ -139,15 +140,9 @@ def describe_models(spark: SparkSession) -> DataFrame:
     return reduce(DataFrame.union, (describe(model, layer) for layer, models in LAYERS.items() for model in models))
 
 
-def _standard_test_results(warehouse: Warehouse, settings: Settings) -> DataFrame:
-    models = built_models(warehouse, settings)
-    counts = {VOLATILITY_COUNTS: volatility_row_counts(models["stage_stock_bars"])}
-    return evaluate_tests(standard_tests(settings), models | counts)
-
-
 def run_data_tests(warehouse: Warehouse, settings: Settings = DEFAULTS) -> list[str]:
     """Run the standard tests, store their results under the run's time, and return the failures."""
-    results = _standard_test_results(warehouse, settings)
+    results = evaluate_tests(standard_tests(settings), built_models(warehouse, settings))
     stamped = results.withColumn("run_time", F.lit(settings.run_time))
     failures = failed_tests(warehouse.table(DATA_TEST_RESULTS).upsert(stamped).rows)
     for failure in failures:
@@ -195,5 +190,5 @@ def data_test_suite(
     if isinstance(warehouse, InputFolder):
         warehouse = sandbox(warehouse, *STAR_INPUTS)
         rebuild_marts(warehouse, settings)
-    results = _standard_test_results(warehouse, settings)
+    results = evaluate_tests(standard_tests(settings), built_models(warehouse, settings))
     return require_no_failure(results) if strict else results
