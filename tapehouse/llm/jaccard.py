@@ -5,7 +5,7 @@ document has a label of MinHash digits, and the tree is the trie of all labels,
 Similar documents share a long prefix in some tree. The prefix that must match starts as the whole label and
 is shortened until the target recall is reached, both by the odds at the threshold and by an audit against
 brute force. Documents under one such prefix are candidates, and all candidates that hang together are then
-verified exactly.
+verified exactly. A group that is too large for one tile is first split into `families`, which loses no link.
 
 The leaves are partitioned by range, so a prefix that very many documents share is spread over tasks.
 """
@@ -23,17 +23,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapehouse.llm.arrays import MEGABYTE, as_lists, byte_slices, flat_lists, offsets_of, pieces, ranges, runs
+from tapehouse.llm.families import split_into_families
 from tapehouse.llm.shingles import minhash_digits, shingle_sets, similarities
 from tapehouse.llm.similarity import BLOCK_ROWS, Copies, groups_of, link_within_groups, probes_of
 from tapehouse.llm.tables import materialised, prepare_tasks, read_table
 from tapehouse.llm.words import Hashes
-from tapehouse.operators.keys import broadcast_if_few
+from tapehouse.operators.keys import broadcast_if_few, salted_lookup
 from tapehouse.runtime import on_all_cores
 
 log = logging.getLogger(__name__)
 
 _DIGIT_BYTES = 2
 _MAX_PROBE_BYTES = 32_768
+_MEMBER = "node long, group long, group_size long, weight long, payload array<long>"
 
 
 @dataclass(frozen=True)
@@ -101,11 +103,12 @@ def similar_documents(docs: DataFrame, forest: Forest = Forest(), block_rows: in
     depth = forest.depth_for(_audit(texts, copies.distinct, forest))
 
     groups = groups_of(_candidate_edges(copies.distinct, forest, depth))
-    wanted = materialised(groups.join(copies.distinct.select("node", "digest", "weight"), "node"), "candidates")
-    members = _texts_of(texts, wanted).mapInArrow(
-        partial(_with_shingles, forest), "node long, group long, weight long, payload array<long>"
-    )
-    linked = link_within_groups(_with_enough_in_common(materialised(members, "shingles"), forest), forest, block_rows)
+    sized = salted_lookup(groups, groups.groupBy("group").agg(F.count("*").alias("group_size")), "group", "node")
+    wanted = materialised(sized.join(copies.distinct.select("node", "digest", "weight"), "node"), "candidates")
+    members = materialised(_texts_of(texts, wanted).mapInArrow(partial(_with_shingles, forest), _MEMBER), "shingles")
+    is_large = F.col("group_size") > block_rows
+    families = members.where(~is_large).unionByName(split_into_families(members.where(is_large), forest.threshold))
+    linked = link_within_groups(families.drop("group_size"), forest, block_rows)
     return copies.unfold(ids.select("id"), linked).withColumnRenamed("id", "doc_id")
 
 
@@ -132,18 +135,6 @@ def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.withColumnRenamed("id", "node").join(few, ["node", "digest"]).dropDuplicates(["node", "digest"])
 
 
-def _with_enough_in_common(members: DataFrame, forest: Forest) -> DataFrame:
-    """Leave out the members that share too few shingles with their whole group to be linked with anyone in it.
-
-    These are the documents that only a common passage made candidates, of which there can be very many.
-    """
-    shingles = members.select("node", "group", F.explode("payload").alias("shingle")).groupBy("group", "shingle")
-    unshared = shingles.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
-    counted = members.join(unshared.groupBy("node").agg(F.count("*").alias("unshared")), "node", "left")
-    shared = (F.size("payload") - F.zeroifnull("unshared")) / F.size("payload")
-    return counted.where(shared >= forest.threshold).drop("unshared")
-
-
 def _audit(texts: DataFrame, distinct: DataFrame, forest: Forest) -> dict[int, int]:
     """How many of the probes' true links to different sets match how many digits in their best tree."""
     chosen = probes_of(distinct.where(F.col("bytes") <= _MAX_PROBE_BYTES), forest.n_probes)
@@ -207,4 +198,4 @@ def _with_shingles(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterato
     for piece in pieces(batches, "text", MEGABYTE):
         sets = shingle_sets(piece["text"], forest.shingle_words)
         payload = as_lists(sets.values.view(np.int64), sets.counts)
-        yield piece.select(["node", "group", "weight"]).append_column("payload", payload)
+        yield piece.select(["node", "group", "group_size", "weight"]).append_column("payload", payload)
