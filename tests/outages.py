@@ -1,10 +1,13 @@
-"""Stopping a job at the worst moment."""
+"""Stopping a job at the worst moment, and taking its intermediate results away."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tapehouse.schemas import TableSpec
 from tapehouse.sources.filesystem import FileSystem
@@ -30,3 +33,41 @@ def outage(table: TableSpec, after: int = 0, committed: bool = False) -> Iterato
 
     with patch.object(FileSystem, "publish", publish_or_die), pytest.raises(Exception, match="made-up outage"):
         yield
+
+
+@contextmanager
+def lost_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
+    """Take half of each finished shuffle's output away once, as a lost executor would. Yields those shuffles' ids.
+
+    Spark has to run the tasks behind it again, often after some readers have already fetched their share.
+    """
+    environment = spark.sparkContext._jsc.sc().env()
+    shuffles, executor = environment.mapOutputTracker().shuffleStatuses(), environment.blockManager().shuffleServerId()
+
+    def shuffle_ids() -> set[int]:
+        return set(map(int, shuffles.keys().mkString(" ").split()))
+
+    def lose_output() -> None:
+        while not ended.wait(0.1):
+            for shuffle_id in shuffle_ids() - earlier - hit:
+                status = shuffles.get(shuffle_id)
+                if status.isDefined() and status.get().findMissingPartitions().isEmpty():
+                    hit.add(shuffle_id)
+                    for task in range(0, status.get().numAvailableMapOutputs(), 2):
+                        status.get().removeMapOutput(task, executor)
+
+    earlier, hit, ended = shuffle_ids(), set(), Event()
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        losing = pool.submit(lose_output)
+        try:
+            yield hit
+        finally:
+            ended.set()
+    losing.result()
+
+
+def with_many_tasks(spark: SparkSession) -> SparkSession:
+    """A new session that doesn't merge small partitions, so that even a small job can lose part of a shuffle."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
