@@ -17,16 +17,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
-def materialised(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into a Parquet table in the shared folder, where they outlive any executor.
-
-    Nothing needs the shuffle files behind a written table, so Spark is asked to free them at once.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    with _setting(spark, FREE_SHUFFLE_FILES, "true"):
+def write_table(rows: DataFrame, folder: str) -> None:
+    """Write Parquet into a new folder. Nothing needs the shuffle files behind it, so Spark frees them at once."""
+    with _setting(rows.sparkSession, FREE_SHUFFLE_FILES, "true"):
         rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialised(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, where they outlive any executor."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    write_table(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def prepare_tasks(spark: SparkSession) -> None:
