@@ -5,6 +5,9 @@ that the stage before it kept. All but the last return the columns of `docs`. Fu
 under any name, texts are taken whole however long they are, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +16,9 @@ from tapehouse.llm.decontamination import benchmark_items, drop_contaminated
 from tapehouse.llm.jaccard import drop_near_duplicates
 from tapehouse.llm.language import keep_known_languages, learn_profiles
 from tapehouse.llm.pii import redact_pii
-from tapehouse.llm.tables import materialised, read_table
+from tapehouse.llm.stages import run_stages
 from tapehouse.llm.tokenizer_files import TokenizerFile
+from tapehouse.runtime import build_session, scratch_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +75,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialised(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(spark, STAGES, sf_dir, scratch_folder(spark, "pipeline"))[-1].rows
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Turn a corpus into tokens, and list each stage's rows and folder. Run it again to resume after a stop."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="the folder for the stages' results, reachable by all executors")
+    args = parser.parse_args(arguments)
+    for result in run_stages(spark or build_session(), STAGES, args.corpus, args.out):
+        print(result.name, result.rows.count(), result.folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
