@@ -38,3 +38,13 @@ def test_redaction_updates_the_length(spark, sample_dir):
 
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_of(tmp_path, documents=[], benchmark=[])).count() == 0
+
+
+def test_command_lists_what_each_stage_kept(spark, tmp_path, capsys):
+    item = prose(100, 30)
+    rows = [(n, text, "aa") for n, text in enumerate([prose(1, 80), prose(1, 80), f"{prose(2, 80)} {item}", None])]
+    corpus_pipeline.main([folder_of(tmp_path, documents=rows, benchmark=[(1, item)]), str(tmp_path / "out")], spark)
+    names, counts, folders = zip(*(line.split("\t") for line in capsys.readouterr().out.splitlines()))
+    assert names == tuple(name for name, _ in corpus_pipeline.STAGES)
+    assert counts == ("3", "2", "1", "1", "1")
+    assert [row.doc_id for row in spark.read.parquet(folders[-1]).collect()] == [0]
