@@ -4,6 +4,9 @@ A passage that many documents share can chain any number of unrelated ones into
 all would take quadratic time. But with a group's shingles ordered from the rarest, two sets that reach a Jaccard
 threshold t share a shingle within the first 1 - t of each (Chaudhuri, Ganti and Kaushik, "A Primitive Operator
 for Similarity Joins in Data Cleaning", 2006). Only those leading shingles need to hold members together.
+
+Most members lead with rare shingles, which one shuffle counts. The others form the crowd, where the large families
+are. Two of them may be linked through common shingles alone, so the crowd is split by its own full counts.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tapehouse.llm.similarity import groups_of
 from tapehouse.llm.tables import materialised
+from tapehouse.operators.keys import are_few, salted_lookup
 from tapehouse.operators.ranking import top
 
 COMMON_FROM = 512
@@ -19,28 +23,50 @@ COMMON_FROM = 512
 def split_into_families(members: DataFrame, threshold: float, common_from: int = COMMON_FROM) -> DataFrame:
     """The rows of `members` (`node`, `group`, `payload`) that may have a link, with their family as `group`.
 
-    A `group` must be named after one of its nodes. Shingles with `common_from` holders or more all count as equally
-    common, and the members that lead with any of them stay together. That number changes the work, never the links.
+    A shingle is common if it has `common_from` holders or more. That number changes the work, never the links.
     """
-    rare = materialised(_rare_shingles(members, common_from), "rare-shingles")
-    n_leading = F.ceil(F.size("payload") * (1 - threshold)) + 1
-    rarest_first = Window.partitionBy("node").orderBy("holders", "first").rowsBetween(Window.unboundedPreceding, -1)
-    common = members.select("node", F.lit(common_from).alias("holders"), F.col("group").alias("first"))
-    ordered = rare.unionByName(common, allowMissingColumns=True).withColumn("n_rarer", F.sum("n").over(rarest_first))
-    sized = ordered.join(members.select("node", n_leading.alias("n_leading")), "node")
-    ties = sized.where(F.zeroifnull("n_rarer") < F.col("n_leading")).select("node", "first")
-    return members.drop("group").join(groups_of(ties), "node")
+    ties = materialised(_ties(members, _rare_shingles(members, common_from), threshold), "ties")
+    crowd = materialised(members.join(ties.where(F.isnull("first")), "node", "left_semi"), "crowd")
+    all_ties = ties.unionByName(_ties(crowd, _all_shingles(crowd), threshold)).dropna()
+    return members.drop("group").join(groups_of(all_ties), "node")
+
+
+def _ties(members: DataFrame, counted: DataFrame, threshold: float) -> DataFrame:
+    """Each `node` with the `first` holders of its leading shingles, and with a null if some weren't `counted`."""
+    tallies = counted.groupBy("node", "holders", "first").agg(F.count("*").alias("n"))
+    rest = members.select("node", (F.ceil(F.size("payload") * (1 - threshold)) + 1).alias("n_leading"))
+    rarest_first = Window.partitionBy("node").orderBy(F.asc_nulls_last("holders"), "first")
+    n_rarer = F.zeroifnull(F.sum("n").over(rarest_first.rowsBetween(Window.unboundedPreceding, -1)))
+    leads = n_rarer < F.max("n_leading").over(Window.partitionBy("node"))
+    ordered = tallies.unionByName(rest, allowMissingColumns=True).withColumn("leads", leads)
+    return ordered.where("leads").select("node", "first")
+
+
+def _held(members: DataFrame) -> DataFrame:
+    """Each `node` with each of its shingles, which are told apart by group."""
+    exploded = members.select("node", "group", F.explode("payload").alias("shingle"))
+    return exploded.select("node", F.xxhash64("group", "shingle").alias("shingle"))
 
 
 def _rare_shingles(members: DataFrame, common_from: int) -> DataFrame:
-    """How many, `n`, of each node's rare shingles have that number of `holders` and that `first` holder.
+    """The number of `holders` and the `first` holder of each rare shingle of each `node`.
 
     No task sends more than `common_from` holders of a shingle, which is enough to tell that it is common.
     """
-    held = members.select("node", "group", F.explode("payload").alias("shingle"))
-    alike = Window.partitionBy("group", "shingle")
-    counted = top(held, common_from, ["node"], per=["group", "shingle"]).select(
+    alike = Window.partitionBy("shingle")
+    counted = top(_held(members), common_from, ["node"], per=["shingle"]).select(
         "node", F.count("*").over(alike).alias("holders"), F.min("node").over(alike).alias("first")
     )
-    rare = counted.where(F.col("holders") < common_from)
-    return rare.groupBy("node", "holders", "first").agg(F.count("*").alias("n"))
+    return counted.where(F.col("holders") < common_from)
+
+
+def _all_shingles(members: DataFrame) -> DataFrame:
+    """The same for every shingle. Holders are counted before the shuffle, and never gathered in one task."""
+    held = _held(members)
+    census = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("first"))
+    shared = materialised(census.where(F.col("holders") > 1), "shared-shingles")
+    if are_few(shared.count()):
+        counted = held.join(F.broadcast(shared), "shingle", "left")
+    else:
+        counted = salted_lookup(held, shared, "shingle", "node")
+    return counted.withColumns({"holders": F.coalesce("holders", F.lit(1)), "first": F.coalesce("first", "node")})

@@ -3,7 +3,8 @@ from itertools import combinations
 
 import pytest
 
-from tapehouse.llm.families import split_into_families
+from tapehouse.llm.families import COMMON_FROM, split_into_families
+from tapehouse.operators import keys
 
 
 def families_of(spark, sets, **options):
@@ -19,6 +20,14 @@ def test_pairs_that_share_only_a_passage_fall_apart(spark):
     assert families_of(spark, twins + loners) == {node: node - node % 2 for node in range(len(twins))}
 
 
+@pytest.mark.parametrize("max_broadcast", [0, keys.MAX_BROADCAST_KEYS])
+def test_large_families_that_share_only_a_passage_fall_apart(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", max_broadcast)
+    stems = [set(range(-70, 0)) | set(range(100 * family, 100 * family + 30)) for family in range(3)]
+    sets = [stems[node % 3] | {1000 + node} for node in range(3 * (COMMON_FROM + 50))]
+    assert families_of(spark, sets) == {node: node % 3 for node in range(len(sets))}
+
+
 @pytest.mark.parametrize("common_from", [2, 5, 512])
 def test_no_link_crosses_families(spark, common_from):
     chance = random.Random(1)
