@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tapehouse.market import BuiltMarket, Market, open_market
 from tapehouse.models.calendar import date_dimension, with_period_edges
 from tapehouse.models.dimensions import indicator_dimension, stock_dimension
-from tapehouse.models.facts import FACT_MEASURES, daily_facts, measured_sessions
+from tapehouse.models.facts import daily_facts, fact_sessions
 from tapehouse.plans.builds import built_models
-from tapehouse.runtime import in_parallel
+from tapehouse.runtime import in_parallel, tasks_for
 from tapehouse.schemas import DIM_DATE, DIM_INDICATOR, DIM_STOCK, FACT_DAILY_MARKET, RAW_TABLES, SERIES_CATALOG
 from tapehouse.settings import DEFAULTS, Settings
 
@@ -34,17 +34,18 @@ def queryable_tables(market: Market) -> dict[str, DataFrame]:
 
 def _as_views(market: Market) -> dict[str, DataFrame]:
     """The star schema of a folder that stores none, as views over the raw tables."""
-    sessions = measured_sessions(market.bars, market.holidays, *FACT_MEASURES)
-    stocks, indicators = in_parallel(
+    stocks, indicators, tasks = in_parallel(
         market.tables.spark,
         lambda: stock_dimension(market.bars, market.listings),
         lambda: indicator_dimension(market.observations, market.tables.read(SERIES_CATALOG)),
+        lambda: tasks_for(market.bars),
     )
+    sessions = fact_sessions(market.bars, market.holidays, tasks)
     return {spec.name: market.tables.read(spec) for spec in RAW_TABLES} | {
         DIM_DATE.name: date_dimension(market.holidays, market.settings.calendar),
         DIM_STOCK.name: stocks,
         DIM_INDICATOR.name: indicators,
-        FACT_DAILY_MARKET.name: daily_facts(sessions, stocks, stocks.count(), market.context()),
+        FACT_DAILY_MARKET.name: daily_facts(sessions, tasks, stocks, stocks.count(), market.context()),
     }
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
+    most_rows_fetched: int = 0
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -42,3 +44,5 @@ def measured_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
         if metrics := event.get("Task Metrics"):
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            work.most_rows_fetched = max(work.most_rows_fetched, metrics["Shuffle Read Metrics"]["Total Records Read"])
