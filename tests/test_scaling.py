@@ -65,3 +65,7 @@ def test_a_late_merge_keeps_earlier_facts_and_bars_that_share_a_date(spark, inpu
     assert tuples(first.rows.select("ticker").distinct()) == [("CALM",), ("LATE",)] and second.count == 0
     rebuilt = fact_daily_market(spark, folder.root)
     assert tuples(warehouse.read(FACT_DAILY_MARKET), *rebuilt.columns) == tuples(rebuilt)
+
+
+def test_corrections_shuffle_no_whole_facts(cost_of):
+    assert cost_of("vendor_correction_run", BARS).bytes_shuffled < 2.5 * BUILD_BYTES
