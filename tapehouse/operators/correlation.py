@@ -22,8 +22,10 @@ from tapehouse.operators.ranking import top
 from tapehouse.operators.vectors import matrix_of
 from tapehouse.runtime import checkpointed, ship_library
 
-# Series per block. A tile works on a handful of square matrices of this side, 32 MB each.
+# Series per block. A tile holds two or three square matrices of this side, 32 MB each at most.
 BLOCK_SIZE = 2048
+# The dozen sums behind a correlation exist for only this many of a tile's rows at a time.
+_STRIP_ROWS = 128
 
 # Correlations keep this many decimals, so that noise in the last bits breaks no tie.
 _DECIMALS = 12
@@ -58,7 +60,7 @@ def nearest_series(series: DataFrame, count: int, min_days: int, block_size: int
     def best_of_tile(tile: Tile) -> pa.Table:
         found = []
         for view in tile.both_ways():
-            scores = np.ascontiguousarray(np.where(np.isnan(view.correlation), -np.inf, view.correlation))
+            scores = np.fmax(view.correlation, -np.inf, order="C")
             if view.on_diagonal:
                 np.fill_diagonal(scores, -np.inf)
             rows = np.arange(len(scores))
@@ -150,8 +152,22 @@ def pairwise_correlation(left: np.ndarray, right: np.ndarray, min_days: int) ->
     Sums over a pair's shared days are products with the other side's mask. Series are shifted by their
     median first: unlike the mean it ignores a price spike, so the sums of squares don't cancel.
     """
-    left_mask, right_mask = (np.isfinite(side).astype(float) for side in (left, right))
-    x, y = (np.nan_to_num(side - np.nanmedian(side, axis=1, keepdims=True)) for side in (left, right))
+    shape, centred_right = (len(left), len(right)), _centred(right)
+    days, correlation = np.empty(shape, dtype=np.int32), np.empty(shape)
+    for start in range(0, len(left), _STRIP_ROWS):
+        strip = slice(start, start + _STRIP_ROWS)
+        days[strip], correlation[strip] = _correlate_strip(*_centred(left[strip]), *centred_right, min_days)
+    return days, correlation
+
+
+def _centred(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values less their row's median, zero where they are missing, and the mask of those that are there."""
+    return np.nan_to_num(series - np.nanmedian(series, axis=1, keepdims=True)), np.isfinite(series).astype(float)
+
+
+def _correlate_strip(
+    x: np.ndarray, left_mask: np.ndarray, y: np.ndarray, right_mask: np.ndarray, min_days: int
+) -> tuple[np.ndarray, np.ndarray]:
     days = left_mask @ right_mask.T
     sum_x, sum_y = x @ right_mask.T, left_mask @ y.T
     squares_x, squares_y = days * (x * x @ right_mask.T), days * (left_mask @ (y * y).T)

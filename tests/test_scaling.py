@@ -1,11 +1,14 @@
 """What the large jobs may cost: bytes shuffled per bar, rows per task, and memory per tile."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from tapehouse.catalog import jobs
 from tapehouse.market import Market
+from tapehouse.operators.correlation import BLOCK_SIZE, pairwise_correlation
 from tapehouse.plans.builds import fact_daily_market
 from tapehouse.plans.incremental import last_built_at, merge_late_facts
 from tapehouse.schemas import FACT_DAILY_MARKET
@@ -69,3 +72,16 @@ def test_a_late_merge_keeps_earlier_facts_and_bars_that_share_a_date(spark, inpu
 
 def test_corrections_shuffle_no_whole_facts(cost_of):
     assert cost_of("vendor_correction_run", BARS).bytes_shuffled < 2.5 * BUILD_BYTES
+
+
+def test_a_full_tile_needs_little_more_memory_than_its_result():
+    left, right = np.random.default_rng(8).normal(size=(2, BLOCK_SIZE + 5, 80))
+    tracemalloc.start()
+    try:
+        days, correlation = pairwise_correlation(left, right, 60)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * correlation.nbytes
+    assert (days == 80).all()
+    np.testing.assert_allclose(correlation, np.corrcoef(left, right)[: len(left), len(left) :], atol=1e-11)
