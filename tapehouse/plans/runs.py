@@ -18,6 +18,7 @@ from tapehouse.ingest.bars import load_bars
 from tapehouse.ingest.result import LoadResult
 from tapehouse.ingest.series import load_series
 from tapehouse.market import Market
+from tapehouse.operators.keys import broadcast_if_few
 from tapehouse.plans.builds import (
     FACT_INPUTS,
     STAR_INPUTS,
@@ -195,7 +196,8 @@ def historical_backfill_run(
     inputs = InputFolder(spark, data_dir)
     warehouse = sandbox(inputs, *FACT_INPUTS, SERIES_CATALOG)
     report = run_backfill(warehouse, inputs, settings.history, minimums=minimums, settings=settings)
-    return report.facts.rows.join(warehouse.read(DIM_STOCK).select("stock_id", "sector"), "stock_id").select(
+    sectors = warehouse.read(DIM_STOCK).select("stock_id", "sector")
+    return report.facts.rows.join(broadcast_if_few(sectors, sectors.count()), "stock_id").select(
         *BAR_KEY,
         "stock_id",
         "sector",

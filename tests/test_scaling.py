@@ -85,3 +85,7 @@ def test_a_full_tile_needs_little_more_memory_than_its_result():
     assert peak < 3 * correlation.nbytes
     assert (days == 80).all()
     np.testing.assert_allclose(correlation, np.corrcoef(left, right)[: len(left), len(left) :], atol=1e-11)
+
+
+def test_a_backfill_shuffles_no_whole_facts(cost_of):
+    assert cost_of("historical_backfill_run", BARS + TICKERS).bytes_shuffled < BUILD_BYTES
