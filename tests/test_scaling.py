@@ -89,3 +89,7 @@ def test_a_full_tile_needs_little_more_memory_than_its_result():
 
 def test_a_backfill_shuffles_no_whole_facts(cost_of):
     assert cost_of("historical_backfill_run", BARS + TICKERS).bytes_shuffled < BUILD_BYTES
+
+
+def test_a_build_shuffles_no_whole_facts(cost_of):
+    assert cost_of("fact_daily_market", BARS).bytes_shuffled < BUILD_BYTES
