@@ -16,24 +16,30 @@ from tapehouse.market import DistinctMarket, Market
 from tapehouse.models.dimensions import with_listing
 from tapehouse.models.economy import with_context
 from tapehouse.operators.keys import broadcast_if_few
-from tapehouse.runtime import checkpointed, in_parallel
+from tapehouse.runtime import cached, in_parallel
 from tapehouse.schemas import BAR_KEY, OHLC, TableSpec
 from tapehouse.settings import DEFAULTS, DateRange, Settings
 from tapehouse.sources.files import InputFolder
 from tapehouse.sources.warehouse import Warehouse, open_tables, sandbox
 
 _MEASURES = ("daily_return", "monthly_return", "volatility_30d", "annualized_volatility")
+# The reports with far fewer rows than there are facts, which are gathered into few files.
+_SUMMARIES = ("sector_history", "market_trends", "stock_screener")
 
 
-def period_reports(market: Market, dates: DateRange) -> dict[str, DataFrame]:
-    """Seven reports over `dates`, and the screen of their last fact date, by name.
-
-    Earlier bars feed returns and volatility, but bases, peaks and correlations begin inside the range.
-    """
+def period_facts(market: Market, dates: DateRange) -> DataFrame:
+    """The facts of `dates` with all that the reports show. Earlier bars feed their returns and volatility."""
     if dates.start > dates.end:
         raise ValueError(f"The range starts on {dates.start}, after its end on {dates.end}")
     columns = (*OHLC, "volume", *_MEASURES, *HEADLINE_INDICATORS)
-    facts = checkpointed(market.facts(*columns, since=dates.start, until=dates.end))
+    return market.facts(*columns, since=dates.start, until=dates.end)
+
+
+def period_reports(facts: DataFrame, listings: DataFrame) -> dict[str, DataFrame]:
+    """Seven reports over `facts`, and the screen of their last date, by name.
+
+    Bases, peaks and correlations begin with each ticker's first row among `facts`.
+    """
     last_day = facts.where(F.col("trade_date") == facts.agg(F.max("trade_date")).first()[0])
     return {
         "stock_history": chart_rows(facts, RECENT_ROWS),
@@ -41,23 +47,32 @@ def period_reports(market: Market, dates: DateRange) -> dict[str, DataFrame]:
         "base100_comparison": rebase(facts),
         "drawdown_series": with_drawdown(facts.select(*BAR_KEY, "close_price")),
         "rolling_macro_correlations": roll_correlations(facts, ROLLING_WINDOW, MIN_PAIRS),
-        "sector_history": sectors_over_time(with_listing(facts, market.listings, "sector"), tuple(FREQUENCY_UNITS)),
+        "sector_history": sectors_over_time(with_listing(facts, listings, "sector"), tuple(FREQUENCY_UNITS)),
         "market_trends": market_by_day(facts, *HEADLINE_INDICATORS),
-        "stock_screener": apply_screens(last_day, market.listings, {"default": Screen()}, "company_name"),
+        "stock_screener": apply_screens(last_day, listings, {"default": Screen()}, "company_name"),
     }
 
 
 def publish_reports(warehouse: Warehouse, market: Market, dates: DateRange) -> dict[str, DataFrame]:
-    """Replace the table `report_<name>` with each of the `period_reports`, and return them as stored."""
+    """Replace the table `report_<name>` with each of the `period_reports`, and return them as stored.
+
+    Cached facts keep their partitions by ticker, so a report with a row per fact is computed and written in place.
+    """
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
-        return warehouse.table(TableSpec(f"report_{name}", dict(rows.dtypes))).replace(rows).rows
+        table = warehouse.table(TableSpec(f"report_{name}", dict(rows.dtypes)))
+        return table.replace(rows, rebalance=name in _SUMMARIES).rows
 
-    reports = period_reports(market, dates)
-    stored = in_parallel(warehouse.spark, *(partial(publish, *report) for report in reports.items()))
+    with cached(period_facts(market, dates)) as facts:
+        reports = period_reports(facts, _listings(market))
+        stored = in_parallel(warehouse.spark, *(partial(publish, *report) for report in reports.items()))
     return dict(zip(reports, stored, strict=True))
 
 
+def _listings(market: Market) -> DataFrame:
+    return broadcast_if_few(market.listings, market.listings.count())
+
+
 def period_report_run(
     spark: SparkSession,
     data_dir: str,
@@ -74,7 +89,7 @@ def period_report_run(
         "drawdown_series": ["drawdown_pct"],
         "rolling_macro_correlations": ["corr_selic", "corr_usd"],
     }
-    rows = with_listing(stored["stock_history"], market.listings, "company_name", "sector").select(
+    rows = with_listing(stored["stock_history"], _listings(market), "company_name", "sector").select(
         *BAR_KEY, "company_name", "sector", "close_price", "daily_return_pct", "volatility_pct", "is_recent"
     )
     for name, columns in shown.items():

@@ -93,3 +93,9 @@ def test_a_backfill_shuffles_no_whole_facts(cost_of):
 
 def test_a_build_shuffles_no_whole_facts(cost_of):
     assert cost_of("fact_daily_market", BARS).bytes_shuffled < BUILD_BYTES
+
+
+def test_period_reports_are_written_where_their_facts_lie(cost_of):
+    in_range = TICKERS * 515
+    # Twice to derive the facts, five times to set the reports side by side, and the rows by date.
+    assert cost_of("period_report_run", in_range).rows_shuffled < 10 * in_range
