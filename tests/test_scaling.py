@@ -99,3 +99,7 @@ def test_period_reports_are_written_where_their_facts_lie(cost_of):
     in_range = TICKERS * 515
     # Twice to derive the facts, five times to set the reports side by side, and the rows by date.
     assert cost_of("period_report_run", in_range).rows_shuffled < 10 * in_range
+
+
+def test_a_build_and_an_append_shuffle_no_whole_history_of_facts(cost_of):
+    assert cost_of("fact_incremental_append", BARS - TICKERS).bytes_shuffled < BUILD_BYTES
