@@ -103,3 +103,7 @@ def test_period_reports_are_written_where_their_facts_lie(cost_of):
 
 def test_a_build_and_an_append_shuffle_no_whole_history_of_facts(cost_of):
     assert cost_of("fact_incremental_append", BARS - TICKERS).bytes_shuffled < BUILD_BYTES
+
+
+def test_a_build_and_a_daily_run_shuffle_no_whole_history_of_facts(cost_of):
+    assert cost_of("daily_market_run", TICKERS).bytes_shuffled < BUILD_BYTES
