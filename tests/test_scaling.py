@@ -107,3 +107,7 @@ def test_a_build_and_an_append_shuffle_no_whole_history_of_facts(cost_of):
 
 def test_a_build_and_a_daily_run_shuffle_no_whole_history_of_facts(cost_of):
     assert cost_of("daily_market_run", TICKERS).bytes_shuffled < BUILD_BYTES
+
+
+def test_a_full_refresh_shuffles_no_whole_facts(cost_of):
+    assert cost_of("warehouse_full_refresh", 9).bytes_shuffled < BUILD_BYTES
