@@ -111,3 +111,7 @@ def test_a_build_and_a_daily_run_shuffle_no_whole_history_of_facts(cost_of):
 
 def test_a_full_refresh_shuffles_no_whole_facts(cost_of):
     assert cost_of("warehouse_full_refresh", 9).bytes_shuffled < BUILD_BYTES
+
+
+def test_the_data_tests_and_their_build_shuffle_no_whole_facts(cost_of):
+    assert cost_of("data_test_suite", 39).bytes_shuffled < BUILD_BYTES
