@@ -8,6 +8,7 @@ from tapehouse.market import Tickers, open_market
 from tapehouse.models.dimensions import with_listing
 from tapehouse.operators.ranking import both_ends
 from tapehouse.operators.timeseries import along_history
+from tapehouse.runtime import tasks_for
 from tapehouse.schemas import PERCENT
 from tapehouse.settings import DEFAULTS, Settings
 
@@ -113,8 +114,10 @@ def rank_stretches(facts: DataFrame, length: int, count: int) -> DataFrame:
     """Each ticker's highest and lowest returns over `length` trading days; stretches may overlap.
 
     `start_date` is a label, `length` calendar days before the end, and not the date of `start_price`.
+    Closes are tiny in a shuffle and many times larger in the sorts here, so tasks are sized by rows, not by bytes.
     """
-    stretches = facts.select(
+    histories = facts.repartition(tasks_for(facts), "ticker")
+    stretches = histories.select(
         "ticker",
         F.date_sub("trade_date", length).alias("start_date"),
         F.col("trade_date").alias("end_date"),

@@ -6,6 +6,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from tapehouse import runtime
 from tapehouse.catalog import jobs
 from tapehouse.market import Market
 from tapehouse.operators.correlation import BLOCK_SIZE, pairwise_correlation
@@ -115,3 +116,8 @@ def test_a_full_refresh_shuffles_no_whole_facts(cost_of):
 
 def test_the_data_tests_and_their_build_shuffle_no_whole_facts(cost_of):
     assert cost_of("data_test_suite", 39).bytes_shuffled < BUILD_BYTES
+
+
+def test_stretches_are_ranked_in_more_tasks_as_the_table_grows(cost_of, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_TASK_ROWS", DAYS // 4, raising=False)
+    assert cost_of("best_worst_periods", 10 * TICKERS).most_rows_fetched <= 2 * DAYS
