@@ -52,6 +52,15 @@ def test_percent_rank_counts_strictly_smaller_values(spark):
         assert row.share == pytest.approx(smaller / max(len(values) - 1, 1))
 
 
+@pytest.mark.parametrize("group_size", [0, 5_000_000])
+def test_percent_rank_is_the_same_for_any_stated_group_size(spark, group_size):
+    chance = random.Random(4)
+    values = [chance.choice([None, 0.0, 0.25, chance.lognormvariate(-4, 1)]) for _ in range(300)]
+    frame = spark.createDataFrame(enumerate(values), "member int, value double").withColumn("day", F.col("member") % 2)
+    stated = percent_rank(frame, "value", ["day"], "share", "member", group_size)
+    assert tuples(stated) == tuples(percent_rank(frame, "value", ["day"], "share", "member"))
+
+
 def test_both_ends_break_ties_the_same_way_and_skip_nulls(spark):
     rows = spark.createDataFrame([("b", 1), ("a", 1), ("c", 0), ("d", None)], "name string, score int")
     ends = tuples(both_ends(rows, "score", 2, "name"), "side", "place", "name")

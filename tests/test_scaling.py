@@ -20,6 +20,8 @@ TICKERS, DAYS = 16, 600
 BARS = TICKERS * DAYS
 # One shuffle of whole facts takes about 130 bytes a bar, and the narrow shuffles of a build about as much together.
 BUILD_BYTES = 220 * BARS
+# A bar goes to its ticker, its volatility to its day, and its rank back. With so few stocks, band counts add much.
+BUILD_ROWS = 5 * BARS
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +123,7 @@ def test_the_data_tests_and_their_build_shuffle_no_whole_facts(cost_of):
 def test_stretches_are_ranked_in_more_tasks_as_the_table_grows(cost_of, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_TASK_ROWS", DAYS // 4, raising=False)
     assert cost_of("best_worst_periods", 10 * TICKERS).most_rows_fetched <= 2 * DAYS
+
+
+def test_a_build_shuffles_the_bars_once(cost_of):
+    assert cost_of("fact_daily_market", BARS).rows_shuffled < BUILD_ROWS
