@@ -11,8 +11,9 @@ from tapehouse.catalog import jobs
 from tapehouse.market import Market
 from tapehouse.operators.correlation import BLOCK_SIZE, pairwise_correlation
 from tapehouse.plans.builds import fact_daily_market
-from tapehouse.plans.incremental import last_built_at, merge_late_facts
-from tapehouse.schemas import FACT_DAILY_MARKET
+from tapehouse.plans.incremental import append_facts, last_built_at, merge_late_facts
+from tapehouse.schemas import FACT_DAILY_MARKET, STOCK_TAILS
+from tapehouse.sources.files import InputFolder
 from tests.plans import measured_work
 from tests.rows import bar, delivery, history, observation, tuples, utc, weekdays, write_inputs
 
@@ -127,3 +128,11 @@ def test_stretches_are_ranked_in_more_tasks_as_the_table_grows(cost_of, monkeypa
 
 def test_a_build_shuffles_the_bars_once(cost_of):
     assert cost_of("fact_daily_market", BARS).rows_shuffled < BUILD_ROWS
+
+
+def test_an_append_shuffles_the_tails_once_and_writes_few_files(spark, market_dir, tmp_path):
+    warehouse = last_built_at(InputFolder(spark, market_dir), utc("2026-03-13"))
+    with measured_work(spark, tmp_path) as work:
+        appended = append_facts(warehouse, Market(warehouse))
+    assert appended.count == TICKERS and len(appended.rows.inputFiles()) == 1
+    assert work.rows_shuffled < 1.5 * warehouse.read(STOCK_TAILS).count()
