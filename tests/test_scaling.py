@@ -13,6 +13,7 @@ from tapehouse.operators.correlation import BLOCK_SIZE, pairwise_correlation
 from tapehouse.plans.builds import fact_daily_market
 from tapehouse.plans.incremental import append_facts, last_built_at, merge_late_facts
 from tapehouse.schemas import FACT_DAILY_MARKET, STOCK_TAILS
+from tapehouse.settings import DEFAULTS
 from tapehouse.sources.files import InputFolder
 from tests.plans import measured_work
 from tests.rows import bar, delivery, history, observation, tuples, utc, weekdays, write_inputs
@@ -136,3 +137,12 @@ def test_an_append_shuffles_the_tails_once_and_writes_few_files(spark, market_di
         appended = append_facts(warehouse, Market(warehouse))
     assert appended.count == TICKERS and len(appended.rows.inputFiles()) == 1
     assert work.rows_shuffled < 1.5 * warehouse.read(STOCK_TAILS).count()
+
+
+def calendar_rows() -> int:
+    """The calendar is shuffled to be written and for three of the data tests, however few the bars are."""
+    return 4 * ((DEFAULTS.calendar.end - DEFAULTS.calendar.start).days + 1)
+
+
+def test_a_build_and_a_daily_run_shuffle_the_bars_and_their_tails_once(cost_of):
+    assert cost_of("daily_market_run", TICKERS).rows_shuffled < BUILD_ROWS + 254 * TICKERS + calendar_rows()
