@@ -146,3 +146,7 @@ def calendar_rows() -> int:
 
 def test_a_build_and_a_daily_run_shuffle_the_bars_and_their_tails_once(cost_of):
     assert cost_of("daily_market_run", TICKERS).rows_shuffled < BUILD_ROWS + 254 * TICKERS + calendar_rows()
+
+
+def test_a_full_refresh_shuffles_the_bars_only_for_the_facts_and_the_volatility_view(cost_of):
+    assert cost_of("warehouse_full_refresh", 9).rows_shuffled < BUILD_ROWS + BARS + calendar_rows() / 4
