@@ -150,3 +150,7 @@ def test_a_build_and_a_daily_run_shuffle_the_bars_and_their_tails_once(cost_of):
 
 def test_a_full_refresh_shuffles_the_bars_only_for_the_facts_and_the_volatility_view(cost_of):
     assert cost_of("warehouse_full_refresh", 9).rows_shuffled < BUILD_ROWS + BARS + calendar_rows() / 4
+
+
+def test_the_data_tests_and_their_build_shuffle_the_bars_once(cost_of):
+    assert cost_of("data_test_suite", 39).rows_shuffled < BUILD_ROWS + calendar_rows()
