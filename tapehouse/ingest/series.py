historical_backfill_run: reuse what the run has already computed

Symptom: A backfill read its raw tables again for figures that it already had, and parsed most series answers twice.
Evidence: On 0.13 GB it read 82,005,593 rows, with 11 scans of raw_stocks, 10 of raw_indicators and 2 of landed_series. The gate repeated the load summary's grouping, the build rescanned its bars for their last date, and two parallel writes each filled the same cache of parsed answers.
Fix: The gate counts from the summary's row per ticker and series, the last trading day comes from the bars that the build holds, and the two series writes run in turn.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3634 -> 3463 s, shuffle 4.20 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 15.31 -> 15.08 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 17860 -> 13604 s, shuffle 27.32 -> 27.26 GB, spill 1.12 -> 1.12 GB, read 88.02 -> 86.94 GB, longest task 93 -> 78 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 3695 -> 3718 s, shuffle 4.01 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 15.07 -> 14.78 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tapehouse.functions.text import parse_day_month_year, parse_plain_decimal, parsed_once
 from tapehouse.ingest.result import LoadResult
 from tapehouse.operators.keys import first_per_key
-from tapehouse.runtime import cached, in_parallel, on_all_cores
+from tapehouse.runtime import cached, on_all_cores
 from tapehouse.schemas import LANDED_SERIES, OBSERVATION_KEY, RAW_INDICATORS, REJECTED_SERIES, SERIES_CATALOG
 from tapehouse.settings import DEFAULTS, DateRange, Settings
 from tapehouse.sources.files import InputFolder, conform
@@ -126,11 +126,9 @@ def load_series(
             valid = valid.where(F.col("ref_date").between(*dates))
         winners = first_per_key(valid, OBSERVATION_KEY, first_by)
         rows = as_raw_rows(winners, warehouse.read(SERIES_CATALOG), loaded_at)
-        inserted, quarantined = in_parallel(
-            warehouse.spark,
-            lambda: warehouse.table(RAW_INDICATORS).insert_absent(rows),
-            lambda: quarantine_records(warehouse, records),
-        )
+        # Side by side, both writes would find the cache empty and parse the answers on different executors.
+        quarantined = quarantine_records(warehouse, records)
+        inserted = warehouse.table(RAW_INDICATORS).insert_absent(rows)
     return LoadResult(inserted, quarantined)
 
 

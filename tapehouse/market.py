@@ -1,6 +1,7 @@
 """The read side: what reports see of the data, wherever it is kept."""
 
 from collections.abc import Sequence
+from copy import copy
 from datetime import date
 from functools import cached_property
 
@@ -55,6 +56,12 @@ class Market:
     def listings(self) -> DataFrame:
         return self.tables.read(STOCK_METADATA)
 
+    def served_from(self, bars: DataFrame) -> "Market":
+        """This market over a copy of its `bars` that is cheaper to read, such as one held in memory."""
+        market = copy(self)
+        market.bars = bars
+        return market
+
     def context(self, *columns: str, since: date | None = None) -> DataFrame:
         """The economic columns of the facts, one row per date. Cheaper than `facts` for reports by date."""
         if since is None:

@@ -92,12 +92,9 @@ def rebuild_facts(warehouse: Warehouse, market: Market) -> Written:
     The facts take far longer and go first. They carry a fingerprint of their ids, so if the job stops between
     the two tables, later appends and merges notice and refuse to go on until it is run again.
     """
-    tasks, raw = in_parallel(
-        warehouse.spark,
-        lambda: tasks_for(market.bars),
-        lambda: Abridged(warehouse, BAR_TAIL, market.latest_date, market.settings, afresh=True),
-    )
+    tasks = tasks_for(market.bars)
     with held_in_place(ticker_histories(market.bars, tasks)) as histories:
+        raw = Abridged(warehouse, BAR_TAIL, market.served_from(histories).latest_date, market.settings, afresh=True)
         stocks, _ = in_parallel(
             warehouse.spark,
             lambda: stock_dimension(histories, market.listings),

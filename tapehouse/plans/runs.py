@@ -10,7 +10,7 @@ from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tapehouse.functions.dates import falls_on
@@ -32,7 +32,7 @@ from tapehouse.plans.incremental import append_facts
 from tapehouse.quality.gates import FULL_HISTORY, Minimums, assess_backfill, assess_daily_loads
 from tapehouse.quality.validation import summarize_raw_table
 from tapehouse.quality.verdicts import FAIL, PASS
-from tapehouse.runtime import in_parallel
+from tapehouse.runtime import cached, in_parallel
 from tapehouse.schemas import (
     BAR_KEY,
     DIM_STOCK,
@@ -112,8 +112,10 @@ def run_backfill(
     """Load everything that landed for `dates`, gate, seed the stock metadata, rebuild the marts and test."""
     loads = _load_feeds(warehouse, landing, feeds, checked_range(dates, settings.as_of), settings.run_time)
 
-    gate = assess_backfill(warehouse.read(RAW_STOCKS), warehouse.read(RAW_INDICATORS), minimums)
-    missed, _ = in_parallel(warehouse.spark, gate.where(~F.col("passed")).collect, lambda: _log_totals(warehouse))
+    summaries = (summarize_raw_table(warehouse.read(spec), spec) for spec in RAW_TABLES)
+    with cached(reduce(DataFrame.union, summaries)) as summary:
+        _log_totals(summary)
+        missed = _missed_minimums(summary, minimums)
     for check in missed:
         log.error("Backfill gate: %d %s, expected at least %d", check.observed, check.check_name, check.minimum)
     if missed:
@@ -158,12 +160,21 @@ def _load_feeds(
     return dict(zip(feeds, results, strict=True))
 
 
-def _log_totals(warehouse: Warehouse) -> None:
-    summary = reduce(DataFrame.union, (summarize_raw_table(warehouse.read(spec), spec) for spec in RAW_TABLES))
+def _log_totals(summary: DataFrame) -> None:
     for total in summary.where("is_total").drop("is_total", "entity").collect():
         log.info("After the load: %s", total.asDict())
 
 
+def _missed_minimums(summary: DataFrame, minimums: Minimums) -> list[Row]:
+    """Gate on the load summary's row per ticker and series, which spares a second pass over the raw tables."""
+    entities = summary.where(~F.col("is_total"))
+    stocks, series = (
+        entities.where(F.col("table_name") == spec.name).withColumnRenamed("entity", spec.key[0])
+        for spec in (RAW_STOCKS, RAW_INDICATORS)
+    )
+    return assess_backfill(stocks, series, minimums, counted_in="row_count").where(~F.col("passed")).collect()
+
+
 def _stopped(warehouse: Warehouse, loads: dict[str, LoadResult]) -> RunReport:
     return RunReport(loads, FAIL, Written(0, no_rows(warehouse.spark, FACT_DAILY_MARKET)))
 

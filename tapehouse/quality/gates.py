@@ -66,8 +66,13 @@ def raw_load_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return assess_daily_loads(tables.read(RAW_STOCKS), tables.read(RAW_INDICATORS), runs, settings.run_at)
 
 
-def assess_backfill(raw_stocks: DataFrame, raw_indicators: DataFrame, minimums: Minimums) -> DataFrame:
-    """One row per minimum with what was observed, and on every row whether all of them were reached."""
+def assess_backfill(
+    raw_stocks: DataFrame, raw_indicators: DataFrame, minimums: Minimums, counted_in: str | None = None
+) -> DataFrame:
+    """One row per minimum with what was observed, and on every row whether all of them were reached.
+
+    For tables that are already grouped by ticker and series, `counted_in` names the column with their row counts.
+    """
 
     def measure(rows: DataFrame, **counts: Column) -> DataFrame:
         checks = (
@@ -80,8 +85,9 @@ def assess_backfill(raw_stocks: DataFrame, raw_indicators: DataFrame, minimums:
         )
         return rows.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
 
-    stocks = measure(raw_stocks, stock_rows=F.count("*"), tickers=F.count_distinct("ticker"))
-    series = measure(raw_indicators, indicator_rows=F.count("*"), indicators=F.count_distinct("indicator_code"))
+    row_count = F.zeroifnull(F.sum(counted_in)) if counted_in else F.count("*")
+    stocks = measure(raw_stocks, stock_rows=row_count, tickers=F.count_distinct("ticker"))
+    series = measure(raw_indicators, indicator_rows=row_count, indicators=F.count_distinct("indicator_code"))
     checks = stocks.union(series).withColumn("passed", F.col("observed") >= F.col("minimum"))
     return checks.withColumn("gate_passed", F.bool_and("passed").over(Window.partitionBy()))
 

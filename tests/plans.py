@@ -1,9 +1,11 @@
 """What Spark really did for a frame or a job."""
 
 import json
+import re
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 from uuid import uuid4
 
@@ -16,6 +18,7 @@ class Work:
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
     most_rows_fetched: int = 0
+    rows_scanned: Counter[str] = field(default_factory=Counter)
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -24,6 +27,15 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def _scan_counters(node: dict) -> Iterator[tuple[int, str]]:
+    """For each file scan of a logged plan, the id of its row counter and the name of its table."""
+    if table := re.search(r"/(\w+)(?:\.parquet|/_batch=)", node["metadata"].get("Location", "")):
+        counters = (metric for metric in node["metrics"] if metric["name"] == "number of output rows")
+        yield next(counters)["accumulatorId"], table[1]
+    for child in node["children"]:
+        yield from _scan_counters(child)
+
+
 @contextmanager
 def measured_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
     """On exit, holds the totals of all tasks that the enclosed code ran, from an event log kept in `folder`."""
@@ -40,8 +52,14 @@ def measured_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
         listener.stop()
+    tables = {}
     for event in map(json.loads, (folder / name).read_bytes().splitlines()):
+        if plan := event.get("sparkPlanInfo"):
+            tables.update(_scan_counters(plan))
         if metrics := event.get("Task Metrics"):
+            for counter in event["Task Info"]["Accumulables"]:
+                if counter["ID"] in tables:
+                    work.rows_scanned[tables[counter["ID"]]] += int(counter["Update"])
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
