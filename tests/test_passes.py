@@ -3,8 +3,9 @@
 import pytest
 
 from tapehouse.market import Market
-from tapehouse.plans.builds import STAR_INPUTS, rebuild_facts
+from tapehouse.plans.builds import STAR_INPUTS, rebuild_facts, rebuild_marts, run_data_tests
 from tapehouse.plans.runs import run_backfill
+from tapehouse.quality.data_tests import accepted_values, evaluate_tests, not_null, positive_value, relationship, unique
 from tapehouse.quality.gates import Minimums
 from tapehouse.schemas import STOCK_TAILS
 from tapehouse.settings import DEFAULTS
@@ -61,3 +62,36 @@ def test_a_build_finds_its_last_trading_day_among_the_bars_it_holds(spark, input
     # Once to size the tasks and once to fill them.
     assert work.rows_scanned["raw_stocks"] == 2 * len(bars)
     assert tuples(warehouse.read(STOCK_TAILS).select("through").distinct()) == [("2026-03-13",)]
+
+
+def test_the_data_tests_read_a_model_once_per_key(spark, market_files, tmp_path):
+    warehouse = sandbox(market_files, *STAR_INPUTS)
+    rebuild_marts(warehouse)
+    with measured_work(spark, tmp_path) as work:
+        assert run_data_tests(warehouse) == []
+    # The facts by date and by stock; the observations as raw rows, as staged ones and by date.
+    assert (work.rows_scanned["fact_daily_market"], work.rows_scanned["raw_indicators"]) == (2 * 60, 3 * 30)
+
+
+@pytest.mark.parametrize(
+    ("rows", "failures"),
+    [([], [0] * 7), ([(None, -1), (None, None), ("a", 0), ("a", 0), ("b", 1), ("c", None)], [2, 2, 2, 3, 1, 2, 3])],
+)
+def test_data_tests_count_the_same_together_as_alone(spark, rows, failures):
+    models = {
+        "child": spark.createDataFrame(rows, "code string, price int"),
+        "parent": spark.createDataFrame([("a",), ("a",), (None,)], "code string"),
+        "other_parent": spark.createDataFrame([("b",)], "code string"),
+    }
+    tests = [
+        not_null("child", "code"),
+        not_null("child", "price"),
+        positive_value("child", "price"),
+        unique("child", "code"),
+        accepted_values("child", "code", ["b"]),
+        relationship("child", "code", "parent"),
+        relationship("child", "code", "other_parent"),
+    ]
+    together = tuples(evaluate_tests(tests, models))
+    assert together == sorted(row for test in tests for row in tuples(evaluate_tests([test], models)))
+    assert [count for *_, count, _ in together] == failures
