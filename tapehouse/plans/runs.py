@@ -176,7 +176,7 @@ def _missed_minimums(summary: DataFrame, minimums: Minimums) -> list[Row]:
 
 
 def _stopped(warehouse: Warehouse, loads: dict[str, LoadResult]) -> RunReport:
-    return RunReport(loads, FAIL, Written(0, no_rows(warehouse.spark, FACT_DAILY_MARKET)))
+    return RunReport(loads, FAIL, Written(no_rows(warehouse.spark, FACT_DAILY_MARKET)))
 
 
 def daily_market_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

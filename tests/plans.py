@@ -52,10 +52,10 @@ def measured_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
         listener.stop()
-    tables = {}
-    for event in map(json.loads, (folder / name).read_bytes().splitlines()):
-        if plan := event.get("sparkPlanInfo"):
-            tables.update(_scan_counters(plan))
+    events = list(map(json.loads, (folder / name).read_bytes().splitlines()))
+    plans = (event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event)
+    tables = dict(counter for plan in plans for counter in _scan_counters(plan))
+    for event in events:
         if metrics := event.get("Task Metrics"):
             for counter in event["Task Info"]["Accumulables"]:
                 if counter["ID"] in tables:

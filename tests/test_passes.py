@@ -1,13 +1,16 @@
 """How often the end-to-end jobs pass over their tables, and that shared passes treat odd rows as separate ones do."""
 
+import logging
+
 import pytest
 
 from tapehouse.market import Market
 from tapehouse.plans.builds import STAR_INPUTS, rebuild_facts, rebuild_marts, run_data_tests
+from tapehouse.plans.period_reports import publish_reports
 from tapehouse.plans.runs import run_backfill
 from tapehouse.quality.data_tests import accepted_values, evaluate_tests, not_null, positive_value, relationship, unique
 from tapehouse.quality.gates import Minimums
-from tapehouse.schemas import STOCK_TAILS
+from tapehouse.schemas import RAW_STOCKS, STOCK_TAILS
 from tapehouse.settings import DEFAULTS
 from tapehouse.sources.warehouse import sandbox
 from tests.plans import measured_work
@@ -95,3 +98,22 @@ def test_data_tests_count_the_same_together_as_alone(spark, rows, failures):
     together = tuples(evaluate_tests(tests, models))
     assert together == sorted(row for test in tests for row in tuples(evaluate_tests([test], models)))
     assert [count for *_, count, _ in together] == failures
+
+
+def test_publishing_reads_no_report_back(spark, market_files, warehouse, tmp_path, caplog):
+    caplog.set_level(logging.WARNING, "tapehouse")
+    with measured_work(spark, tmp_path) as work:
+        stored = publish_reports(warehouse, Market(market_files), DEFAULTS.history)
+    assert set(+work.rows_scanned) == {"raw_stocks", "raw_indicators"}
+    assert len(warehouse.table_names()) == 8 and stored["stock_history"].count() == 60
+
+
+@pytest.mark.parametrize("level", [logging.INFO, logging.WARNING])
+def test_writes_tell_their_rows_when_asked_and_publish_no_empty_append(inputs, warehouse, caplog, level):
+    caplog.set_level(level, "tapehouse")
+    twice = bar("A", "2026-01-05", 1)
+    rows = inputs(raw_stocks=[twice, twice, bar(None, None, None)]).read(RAW_STOCKS)
+    table = warehouse.table(RAW_STOCKS)
+    writes = [table.replace(rows), table.append(rows.limit(0)), table.append(rows), table.truncate()]
+    assert [written.count for written in writes] == [3, 0, 3, 0] and table.version() == 3
+    assert ("raw_stocks: wrote 3 rows" in caplog.messages) == (level == logging.INFO)
