@@ -96,7 +96,9 @@ def roll_correlations(facts: DataFrame, window: int, min_pairs: int) -> DataFram
 
     def rolling(name: str) -> Column:
         sums = {term: F.col(f"{name}_{term}_{window}") for term in terms[name]}
-        return F.when(sums["count"] >= min_pairs, correlation_from_sums(sums)).alias(name)
+        # A null count gives a null result. Inside a condition, Spark would repeat the formula's decimal division.
+        enough = F.when(sums["count"] >= min_pairs, sums["count"])
+        return correlation_from_sums(sums | {"count": enough}).alias(name)
 
     return summed.select(*BAR_KEY, "daily_return", *map(rolling, terms))
 

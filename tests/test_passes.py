@@ -1,9 +1,11 @@
 """How often the end-to-end jobs pass over their tables, and that shared passes treat odd rows as separate ones do."""
 
 import logging
+from decimal import Decimal
 
 import pytest
 
+from tapehouse.analytics.sensitivity import ALL_INDICATORS, roll_correlations
 from tapehouse.market import Market
 from tapehouse.plans.builds import STAR_INPUTS, rebuild_facts, rebuild_marts, run_data_tests
 from tapehouse.plans.period_reports import publish_reports
@@ -14,7 +16,7 @@ from tapehouse.schemas import RAW_STOCKS, STOCK_TAILS
 from tapehouse.settings import DEFAULTS
 from tapehouse.sources.warehouse import sandbox
 from tests.plans import measured_work
-from tests.rows import bar, history, observation, tuples, weekdays
+from tests.rows import bar, column, history, observation, tuples, weekdays
 
 UNREACHABLE = Minimums(999, 999, 999, 999)
 
@@ -117,3 +119,33 @@ def test_writes_tell_their_rows_when_asked_and_publish_no_empty_append(inputs, w
     writes = [table.replace(rows), table.append(rows.limit(0)), table.append(rows), table.truncate()]
     assert [written.count for written in writes] == [3, 0, 3, 0] and table.version() == 3
     assert ("raw_stocks: wrote 3 rows" in caplog.messages) == (level == logging.INFO)
+
+
+def facts_of(spark, ticker, pairs):
+    """A fact for each made-up pair of a daily return and a level, which all indicators share."""
+    rows = [
+        (ticker, on, move, *[None if level is None else Decimal(level)] * len(ALL_INDICATORS))
+        for on, (move, level) in zip(weekdays("2026-02-02", len(pairs)), pairs, strict=True)
+    ]
+    levels = ", ".join(f"{name} decimal(18,6)" for name in ALL_INDICATORS.values())
+    return spark.createDataFrame(rows, f"ticker string, trade_date date, daily_return double, {levels}")
+
+
+def test_a_rolling_correlation_divides_its_decimals_once(spark, capsys):
+    rolling = roll_correlations(facts_of(spark, "A", [(0.1, 1), (0.2, 2)]), window=3, min_pairs=2)
+    rolling.collect()
+    rolling.explain("codegen")
+    assert capsys.readouterr().out.count(".$div(") == len(ALL_INDICATORS)
+
+
+@pytest.mark.parametrize(
+    ("ticker", "pairs", "expected"),
+    [
+        ("A", [], []),
+        ("A", [(0.1, 1), (0.1, 1), (0.1, 1), (0.2, 2)], [None, None, None, 1]),
+        (None, [(0.1, 3), (0.2, 2), (None, 9), (0.3, 1), (0.9, None)], [None, None, None, -1, None]),
+    ],
+)
+def test_a_rolling_correlation_needs_enough_complete_pairs_that_vary(spark, ticker, pairs, expected):
+    rolling = roll_correlations(facts_of(spark, ticker, pairs), window=4, min_pairs=3)
+    assert column(rolling, "corr_selic") == pytest.approx(expected)
