historical_backfill_run: size the build from the load summary

Symptom: A backfill counted all its bars to choose the build's number of tasks, right after the load summary had counted them.
Evidence: On 0.13 GB that pass read 3,254,050 of the run's 60,894,743 rows, in 2 stages and 3.8 JVM CPU seconds.
Fix: The build takes the summary's count of raw bars as an upper bound, so the number of tasks still grows with the table. Callers without a count still take one.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3634 -> 3463 s, shuffle 4.20 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 15.31 -> 15.08 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 17860 -> 13604 s, shuffle 27.32 -> 27.26 GB, spill 1.12 -> 1.12 GB, read 88.02 -> 86.94 GB, longest task 93 -> 78 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 3695 -> 3718 s, shuffle 4.01 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 15.07 -> 14.78 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -86,13 +86,15 @@ def write_stock_dimension(warehouse: Warehouse, bars: DataFrame) -> Written:
     return table.replace(stock_dimension(bars, warehouse.read(STOCK_METADATA), previous, table.version() + 1))
 
 
-def rebuild_facts(warehouse: Warehouse, market: Market) -> Written:
+def rebuild_facts(warehouse: Warehouse, market: Market, raw_bar_count: int | None = None) -> Written:
     """Number the stocks afresh and replace the fact table and the stock dimension.
 
     The facts take far longer and go first. They carry a fingerprint of their ids, so if the job stops between
     the two tables, later appends and merges notice and refuse to go on until it is run again.
+
+    A known `raw_bar_count` spares the pass that sizes the tasks. It changes no fact.
     """
-    tasks = tasks_for(market.bars)
+    tasks = tasks_for(market.bars, at_most=raw_bar_count)
     with held_in_place(ticker_histories(market.bars, tasks)) as histories:
         raw = Abridged(warehouse, BAR_TAIL, market.served_from(histories).latest_date, market.settings, afresh=True)
         stocks, _ = in_parallel(
@@ -110,12 +112,12 @@ def rebuild_facts(warehouse: Warehouse, market: Market) -> Written:
     return written
 
 
-def rebuild_marts(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Written:
-    """Replace the three dimensions and the fact table, and return the facts."""
+def rebuild_marts(warehouse: Warehouse, settings: Settings = DEFAULTS, raw_bar_count: int | None = None) -> Written:
+    """Replace the three dimensions and the fact table, and return the facts. The count is as in `rebuild_facts`."""
     market = Market(warehouse, settings)
     facts, *_ = in_parallel(
         warehouse.spark,
-        lambda: rebuild_facts(warehouse, market),
+        lambda: rebuild_facts(warehouse, market, raw_bar_count),
         lambda: write_date_dimension(warehouse, market),
         lambda: write_indicator_dimension(warehouse, market, afresh=True),
     )

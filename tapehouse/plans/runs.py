@@ -114,7 +114,7 @@ def run_backfill(
 
     summaries = (summarize_raw_table(warehouse.read(spec), spec) for spec in RAW_TABLES)
     with cached(reduce(DataFrame.union, summaries)) as summary:
-        _log_totals(summary)
+        row_counts = _log_totals(summary)
         missed = _missed_minimums(summary, minimums)
     for check in missed:
         log.error("Backfill gate: %d %s, expected at least %d", check.observed, check.check_name, check.minimum)
@@ -123,7 +123,7 @@ def run_backfill(
 
     if landing.find(STOCK_METADATA):
         warehouse.table(STOCK_METADATA).replace(landing.read(STOCK_METADATA))
-    facts = rebuild_marts(warehouse, settings)
+    facts = rebuild_marts(warehouse, settings, row_counts[RAW_STOCKS.name])
     return RunReport(loads, PASS, facts, run_data_tests(warehouse, settings))
 
 
@@ -160,9 +160,12 @@ def _load_feeds(
     return dict(zip(feeds, results, strict=True))
 
 
-def _log_totals(summary: DataFrame) -> None:
-    for total in summary.where("is_total").drop("is_total", "entity").collect():
+def _log_totals(summary: DataFrame) -> dict[str, int]:
+    """Log what each raw table holds, and return their row counts by name."""
+    totals = summary.where("is_total").drop("is_total", "entity").collect()
+    for total in totals:
         log.info("After the load: %s", total.asDict())
+    return {total.table_name: total.row_count for total in totals}
 
 
 def _missed_minimums(summary: DataFrame, minimums: Minimums) -> list[Row]:

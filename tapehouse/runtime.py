@@ -117,9 +117,13 @@ def spread(spark: SparkSession) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SPREAD)
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """Count `rows`, and say over how many tasks to deal them so that a task's share doesn't grow with the table."""
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+def tasks_for(rows: DataFrame, at_most: int | None = None) -> int:
+    """Over how many tasks to deal `rows` so that a task's share doesn't grow with the table.
+
+    They are counted, unless the caller knows how many there are `at_most`.
+    """
+    count = rows.count() if at_most is None else at_most
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(math.ceil(count / MAX_TASK_ROWS), min(count // MIN_TASK_ROWS + 1, cores))
 
 

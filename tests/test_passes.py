@@ -58,6 +58,18 @@ def test_the_backfill_gate_counts_null_keys_and_repeats_as_rows_only(inputs, cap
     ]
 
 
+def test_a_backfill_sizes_its_build_from_the_load_summary(spark, inputs, tmp_path):
+    twice = bar("A", "2026-03-13", 2)
+    bars = [bar(None, "2026-03-12", 1), bar("A", "2026-03-12", 1), twice, twice, bar("A", "2026-03-16", None)]
+    folder = inputs(raw_stocks=bars)
+    with measured_work(spark, tmp_path) as work:
+        report = run_backfill(sandbox(folder, *STAR_INPUTS), folder, DEFAULTS.history, minimums=Minimums(0, 0, 0, 0))
+    # For the highest id, the summary, the build, and the tests of four models.
+    assert work.rows_scanned["raw_stocks"] == 7 * len(bars)
+    returns = tuples(report.facts.rows.select("trade_date", "daily_return").dropna())
+    assert report.facts.count == 3 and returns == [("2026-03-13", 0.0), ("2026-03-13", 1.0)]
+
+
 def test_a_build_finds_its_last_trading_day_among_the_bars_it_holds(spark, inputs, tmp_path):
     friday, saturday = bar("A", "2026-03-13", 2), bar("A", "2026-03-14", 3)
     bars = [bar(None, "2026-03-12", 1), friday, friday, saturday, bar("A", "2026-03-16", None)]
